@@ -1,0 +1,44 @@
+"""Small general DataFrame helpers."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow puts them in the plan, so reading them starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which none of `columns` is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return rows.where(reduce(operator.and_, [F.isnotnull(column) for column in columns]))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping equal rows. A column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the rows whose keys occur in `other`. Null keys equal each other."""
+    wanted = other.select(*[F.col(key).alias(f"wanted_{key}") for key in keys]).distinct()
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], "left_semi")
+
+
+def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst copies a projected expression into the filters and lambdas that use it, which for a parsed
+    file means parsing it again for every use. It does not look through a generator.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
