@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.titles import plain_words
 from wagelens.operators.frames import union_all
+from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 from wagelens.sources.store import TableStore
 
@@ -58,16 +59,13 @@ class RegionModel:
         """Store the model as a table."""
         store.replace("region_model", self.verdicts)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The distinct `rows` with `predicted_region` and `confidence`, which are null only for an empty model."""
+    def predict(self, offers: DataFrame) -> DataFrame:
+        """Add `predicted_region` and `confidence`, which are null only if the model was fitted to nothing."""
         verdict = F.struct("confidence", "predicted_region")
+        titles = title_words(offers).join(self.verdicts, "word").groupBy("job_title").agg(F.max(verdict).alias("verdict"))
         default = self.verdicts.where(F.isnull("word")).select(verdict).scalar()
         return (
-            rows.withColumn("words", plain_words("job_title"))
-            .withColumn("word", F.explode_outer("words"))
-            .join(self.verdicts.select("word", verdict.alias("verdict")), "word", "left")
-            .groupBy(rows.columns)
-            .agg(F.max("verdict").alias("verdict"))
+            offers.join(materialize(titles), "job_title", "left")
             .withColumn("verdict", F.coalesce("verdict", default))
-            .select(*rows.columns, "verdict.predicted_region", "verdict.confidence")
+            .select(*offers.columns, "verdict.predicted_region", "verdict.confidence")
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wagelens.functions.salaries import MAX_SALARY, MIN_SALARY
 from wagelens.functions.titles import plain_words
 from wagelens.operators.frames import union_all
+from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 from wagelens.sources.store import TableStore
 
@@ -93,21 +94,22 @@ class SalaryModel:
         """Store all terms as one table, so that a reader never mixes two fits."""
         store.replace("salary_model", union_all([self.level, self.markets, self.words]))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The distinct `rows` with a `predicted_salary`. It is null only if the model was fitted to no offers."""
-        title_term = F.coalesce(_occupation_term() + F.sum("qualifier"), F.lit(0.0))
-        log_salary = self.level.scalar() + F.coalesce("market_term", F.lit(0.0)) + F.col("title_term")
+    def predict(self, offers: DataFrame) -> DataFrame:
+        """Add `predicted_salary`, which is null only if the model was fitted to nothing. Each title is priced once."""
+        titles = (
+            title_words(offers)
+            .join(self.words, "word")
+            .groupBy("job_title")
+            .agg((_occupation_term() + F.sum("qualifier")).alias("title_term"))
+        )
+        log_salary = self.level.scalar() + F.zeroifnull("market_term") + F.zeroifnull("title_term")
         salary = F.least(F.greatest(F.exp("log_salary"), F.lit(MIN_SALARY)), F.lit(MAX_SALARY))
         return (
-            rows.withColumn("words", plain_words("job_title"))
-            .withColumn("word", F.explode_outer("words"))
-            .join(self.words, "word", "left")
-            .groupBy(rows.columns)
-            .agg(title_term.alias("title_term"))
-            .withColumn("market", _market())
+            offers.withColumn("market", _market())
             .join(self.markets, "market", "left")
+            .join(materialize(titles), "job_title", "left")
             .withColumn("log_salary", log_salary)
-            .select(*rows.columns, F.when(F.isnotnull("log_salary"), salary).alias("predicted_salary"))
+            .select(*offers.columns, F.when(F.isnotnull("log_salary"), salary).alias("predicted_salary"))
         )
 
 

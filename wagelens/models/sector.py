@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.salaries import is_plausible
 from wagelens.functions.titles import plain_form, plain_words
-from wagelens.operators.frames import drop_missing, union_all
+from wagelens.operators.frames import union_all
 from wagelens.operators.gap import pay_gap, pay_gap_pct
 from wagelens.operators.offers import SALARY, salary_sums
-from wagelens.session import materialize, spread
+from wagelens.operators.titles import title_words
+from wagelens.session import materialize
 
 UNASSIGNED = "(unassigned)"
 
@@ -28,18 +29,18 @@ def assign_sectors(titles: DataFrame, phrases: DataFrame) -> DataFrame:
     `phrases` pairs a `sector` with a `phrase` that stands for it: its name, or a curated keyword. `match` is the
     largest share of the clues in a word of a phrase that one word of the title holds.
     """
-    grams = _letter_triples(phrases.select("sector", plain_words("phrase").alias("words")), "sector")
+    grams = _letter_triples(phrases.select("sector", F.explode(plain_words("phrase")).alias("word")))
     clues = (
         grams.withColumn("rivals", F.size(F.collect_set("sector").over(Window.partitionBy("triple"))))
         .where(F.col("rivals") == 1)
         .withColumn("clues", F.count("*").over(Window.partitionBy("sector", "word")))
         .select("triple", "sector", F.col("word").alias("sector_word"), "clues")
     )
-    worded = materialize(titles.select("job_title", plain_words("job_title").alias("words")))
+    worded = materialize(title_words(titles))
     # One clue is added below the line, so that a word with a single clue cannot make a perfect match.
     verdict = F.struct((F.col("found") / (F.col("clues") + 1)).alias("match"), "sector")
     words = (
-        _letter_triples(worded)
+        _letter_triples(worded.select("word"))
         .join(materialize(clues), "triple")
         .groupBy("word", "sector", "sector_word", "clues")
         .agg(F.count("*").alias("found"))
@@ -47,8 +48,7 @@ def assign_sectors(titles: DataFrame, phrases: DataFrame) -> DataFrame:
         .agg(F.max(verdict).alias("verdict"))
     )
     return (
-        worded.select("job_title", F.explode("words").alias("word"))
-        .join(materialize(words), "word")
+        worded.join(materialize(words), "word")
         .groupBy("job_title")
         .agg(F.max("verdict").alias("verdict"))
         .select("job_title", "verdict.sector", "verdict.match")
@@ -74,7 +74,7 @@ def sector_pay_gap(offers: DataFrame, sector_wages: DataFrame, keywords: DataFra
     strong = F.col("match") > _STRONG_MATCH
     strong_offers = F.sum(F.when(strong, F.col("offers")))
     sectors = (
-        titles.join(assign_sectors(spread(drop_missing(titles, "job_title")), phrases), "job_title", "left")
+        titles.join(assign_sectors(titles, phrases), "job_title", "left")
         .groupBy(F.coalesce("sector", F.lit(UNASSIGNED)).alias("sector"))
         .agg(
             F.count("job_title").alias("titles"),
@@ -97,9 +97,8 @@ def sector_pay_gap(offers: DataFrame, sector_wages: DataFrame, keywords: DataFra
     )
 
 
-def _letter_triples(worded: DataFrame, *kept: str) -> DataFrame:
-    """The distinct triples of each distinct word in the arrays `words`. A space marks the start of a word."""
+def _letter_triples(words: DataFrame) -> DataFrame:
+    """Each distinct row once for every distinct `triple` in its `word`. A space marks the start of a word."""
     padded = F.concat(F.lit(" "), "word")
     triples = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda start: F.substring(padded, start, 3))
-    words = worded.select(*kept, F.explode("words").alias("word")).distinct()
-    return words.withColumn("triple", F.explode(F.array_distinct(triples)))
+    return words.distinct().withColumn("triple", F.explode(F.array_distinct(triples)))

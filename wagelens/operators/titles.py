@@ -1,15 +1,21 @@
-"""Families of job titles that are spellings of one another."""
+"""The words of job titles, and families of titles that are spellings of one another."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.functions.titles import plain_form
+from wagelens.functions.titles import plain_form, plain_words
 from wagelens.operators.components import connected_components
 from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import salary_sums
 from wagelens.session import materialize, spread
 
 
+def title_words(offers: DataFrame) -> DataFrame:
+    """One row for each distinct `job_title` and `word` in it."""
+    titles = drop_missing(offers, "job_title").select("job_title").distinct()
+    return titles.select("job_title", F.explode(plain_words("job_title")).alias("word"))
+
+
 def title_families(offers: DataFrame, min_length: int = 10) -> DataFrame:
     """Each distinct title with its family, which is named after its most frequent member.
 

@@ -55,7 +55,7 @@ def sector_pay_gap(spark: SparkSession, data_dir: str, *, keywords_csv: str | No
     `keywords_csv` names CSV files with the columns `sector` and `phrase`, for jobs that are not named after their
     sector.
     """
-    figures = materialize(released_figures(spark, data_dir, "wages_by_sector"))
+    figures = materialize(released_figures(spark, data_dir, dataset="wages_by_sector"))
     keywords = read_csv_by_header(spark, keywords_csv, "sector string, phrase string") if keywords_csv else None
     offers = read_table(spark, data_dir, "job_listings")
     return sector.sector_pay_gap(offers, latest_release(figures, "wages_by_sector"), keywords)

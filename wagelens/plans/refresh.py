@@ -73,7 +73,7 @@ def pay_gap_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     salaries, figures = concurrently(
         spark,
         lambda: materialize(tally(crawled_offers(spark, data_dir), "region", "salary_offer")),
-        lambda: materialize(released_figures(spark, data_dir, SERIES)),
+        lambda: materialize(released_figures(spark, data_dir, dataset=SERIES)),
     )
     return national_comparison(salaries, latest_release(figures, SERIES), numeric_periods=True)
 
@@ -84,7 +84,7 @@ def refresh_replay(spark: SparkSession, data_dir: str, store: TableStore | None
     runs = union_all(
         read_table(spark, data_dir, name).select("run_id") for name in ("listing_pages", "landing_pages", "stat_files")
     )
-    history = comparison_history(runs, crawled_offers(spark, data_dir), released_figures(spark, data_dir, SERIES))
+    history = comparison_history(runs, crawled_offers(spark, data_dir), released_figures(spark, data_dir, dataset=SERIES))
     return store.replace("comparison_history", history.sortWithinPartitions("run_id"))
 
 

@@ -121,7 +121,10 @@ def upsert_wages(spark: SparkSession, data_dir: str, store: TableStore | None =
             tables.replace(REGIONAL_WAGES, uploads.starting_wages(read_table(spark, data_dir, "wages_by_region")))
         tables.upsert(REGIONAL_WAGES, uploads.changed_wages(tables.read(REGIONAL_WAGES), sent), ["region"])
 
-    concurrently(spark, merge, lambda: store.section("rejects").replace(REGIONAL_WAGES, uploads.rejected_uploads(sent)))
+    def set_aside() -> None:
+        store.section("rejects").upsert(REGIONAL_WAGES, uploads.rejected_uploads(sent), ["upload_id"])
+
+    concurrently(spark, merge, set_aside)
     return tables.read(REGIONAL_WAGES).drop("sent_at")
 
 

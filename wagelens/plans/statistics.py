@@ -52,7 +52,7 @@ def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | No
     return figures
 
 
-def released_figures(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def released_figures(spark: SparkSession, data_dir: str, *, dataset: str | None = None) -> DataFrame:
     """Clean the best download of every run and dataset, or of one dataset, and store nothing."""
     landing_pages, stat_files = read_table(spark, data_dir, "landing_pages"), _stat_files(spark, data_dir)
     if dataset:

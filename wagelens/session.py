@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wagelens.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -53,6 +55,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Results and default stores that lie in it go with it."""
+    system, path = filesystem.locate(spark, f"{shared_folder(spark)}/{_PROCESS_FOLDER}")
+    system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them with their lineage cut.
 

@@ -5,26 +5,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path as Hadoop names it."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, resolved against the session's default file system."""
-    filesystem, hadoop_path = _locate(spark, path)
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full URI."""
+    filesystem, hadoop_path = locate(spark, path)
+    filesystem.mkdirs(hadoop_path)
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is not a folder."""
-    filesystem, hadoop_path = _locate(spark, path)
+    filesystem, hadoop_path = locate(spark, path)
     return filesystem.isFile(hadoop_path)
 
 
 def read_last_match(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that sorts last among those matching a glob, or None if there is none."""
-    filesystem, hadoop_path = _locate(spark, pattern)
+    filesystem, hadoop_path = locate(spark, pattern)
     matches = filesystem.globStatus(hadoop_path)
     if not matches:
         return None
@@ -37,7 +39,7 @@ def read_last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def create_once(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises FileExistsError rather than replace one."""
-    filesystem, hadoop_path = _locate(spark, path)
+    filesystem, hadoop_path = locate(spark, path)
     draft = hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:

@@ -24,11 +24,10 @@ def write_archive(pages: DataFrame, root: str) -> None:
     Spark's text writer ends every row with a line break, so the tasks write the files themselves. A file gets
     its name only once it is whole, and a task that runs twice writes the same bytes to the same names.
     """
-    uri = filesystem.qualified(pages.sparkSession, root).replace("s3a://", "s3://", 1)
+    uri = filesystem.make_folder(pages.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = pyarrow.fs.FileSystem.from_uri(uri)
-        target.create_dir(base)
         for batch in batches:
             for folder in batch["folder"].unique().to_pylist():
                 target.create_dir(f"{base}/{folder}")
