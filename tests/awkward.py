@@ -29,24 +29,31 @@ AMOUNTS = [30_000.0] * 3 + [
     *[30_000.004, 30_000.005, 1.005, -2.675, 0.0, 35_000.0, 41_000.5, 99_999_999.99, 99_999_999.995],
     *[None, math.nan, math.inf, -math.inf],
 ]
-MARKUP = [
-    *['<div class="job">', '<DIV CLASS="Search-Box">', "<article class=offer>", "<div>", '<div class="job"/>'],
-    *["</div>"] * 4,
-    *["</article>", "<li>", "</li>", "</li>", "<span>", "</span>", "</font>", "<br>", "</br>", "<img src=x>", "<p>"],
-    *['<a href="/nabidka/1">Cook</a>', "<a href=/nabidka/2/> Head <b>waiter</b>&nbsp;</a>", '<a href="/nabidka/3"> </a>'],
-    *['<a href="/NABIDKA/4">Loud</a>', "<a title='a > b' href='/nabidka/5'>R&amp;D<!-- top --></a>"],
-    *['<a class="name" href="/nabidka/6">', '<h2 class="title">Driver</h2>', '<h3 class="POSITION"></h3>', "<h2>Plain</h2>"],
+CARDS = ['<div class="job">', '<DIV CLASS="Search-Box">', "<article class=offer>", "<div>", '<div class="job"/>']
+OTHER_TAGS = ["<li>", "</li>", "</li>", "<span>", "</span>", "</font>", "<br>", "</br>", "<img src=x>", "<p>"]
+LABELS = [
+    '<a href="/nabidka/1">Cook</a>',
+    "<a href=/nabidka/2/> Head <b>waiter</b>&nbsp;</a>",
+    '<a href="/nabidka/3"> </a>',
+    '<a href="/NABIDKA/4">Loud</a>',
+    "<a title='a > b' href='/nabidka/5'>R&amp;D<!-- top --></a>",
+    '<a class="name" href="/nabidka/6">',
+    '<h2 class="title">Driver</h2>',
+    '<h3 class="POSITION"></h3>',
+    "<h2>Plain</h2>",
     f'<h2 class="title">{"long " * 60}</h2>',
-    *[" 35 000 Kč ", "<i>42&#160;500&nbsp;K&#269;</i>", "<i>30 000 – 45 000 czk</i>", "<i>50 000 - 40 000 Kč</i>"] * 2,
-    *["<i>150 Kč/hod</i>", "<i>40\n000 Kč</i>", "<b>40 000</b> Kč", "<i>1 < 2, 99999999999999999999 Kč</i>"],
-    *["<!-- 33 000 Kč -->", "<script>x = \"<div class='job'>34 000 Kč</div>\"</script>", '<p data-pay="31 000 Kč">'],
 ]
-CELLS = [None] * 4 + ["North", "South", " North", "2024Q1", "9", "10", "45 000", "1,5", "12d", "NaN", "inf", "1e999", ""]
+PAY = [" 35 000 Kč ", "<i>42&#160;500&nbsp;K&#269;</i>", "<i>30 000 – 45 000 czk</i>", "<i>50 000 - 40 000 Kč</i>"]
+NO_PAY = ["<i>150 Kč/hod</i>", "<i>40\n000 Kč</i>", "<b>40 000</b> Kč", "<i>1 < 2, 99999999999999999999 Kč</i>"]
+HIDDEN = ["<!-- 33 000 Kč -->", "<script>x = \"<div class='job'>34 000 Kč</div>\"</script>", '<p data-pay="31 000 Kč">']
+MARKUP = CARDS + ["</div>"] * 4 + ["</article>"] + OTHER_TAGS + LABELS + PAY * 2 + NO_PAY + HIDDEN
+NOT_NUMBERS = ["45 000", "1,5", "12d", "NaN", "inf", "1e999", ""]
+CELLS = [None] * 4 + ["North", "South", " North", "2024Q1", "9", "10"] + NOT_NUMBERS
 NUMBERS = ["30000", "30000", " 41000.5 ", "4.5e4", "-.5", "+7.", "0"]
 
 
-def all_tables():
-    rng = random.Random(7)
+def all_tables(seed=7):
+    rng = random.Random(seed)
     landing_pages, stat_files = _downloads(rng)
     return {
         "portals": PORTALS,
@@ -117,17 +124,17 @@ def _sheet(rng):
     padding = [None] * rng.choice([0, 0, 1])
     labels = rng.choice([CELLS, ["9", "10", "2"], ["North", "South", "Úhrn"], ["2024Q1", "2024Q2", "10"]])
     width = rng.choice([1, 2, 2, 3, 5])
-    rows = [
-        [rng.choice(labels), rng.choice(NUMBERS + CELLS[2:]), *rng.choices(CELLS, k=3)][: rng.choice([width] * 4 + [0, 2])]
-        for _ in range(rng.choice([1, 2, 5, 14]))
-    ]
-    return [padding + row[:width] for row in rows]
+    rows = []
+    for _ in range(rng.choice([1, 2, 5, 14])):
+        cells = [rng.choice(labels), rng.choice(NUMBERS + CELLS[2:]), *rng.choices(CELLS, k=3)][:width]
+        rows.append(padding + cells[: rng.choice([width] * 4 + [0, 2])])
+    return rows
 
 
 def _raw_sheets(rng):
     rows = [
-        (sheet_id, index * rng_step, "wages_by_region", ["a", "b"], cells)
-        for sheet_id, rng_step in enumerate([1, 1, 5_000] * 20)
+        (sheet_id, index * step, "wages_by_region", ["a", "b"], cells)
+        for sheet_id, step in enumerate([1, 1, 5_000] * 20)
         for index, cells in enumerate(_sheet(rng))
     ]
     rows += rng.choices(rows, k=30)
@@ -166,7 +173,8 @@ def _downloads(rng):
                 content = rng.choice([content] * 12 + [content[: len(content) // 2], b"", None])
                 ordinal = rng.choice([1, 2, None]) if tier < 3 else None
                 fetched_at = START + timedelta(days=rng.randrange(3))
-                files.append((run, dataset, tier, ordinal, url, fetched_at, rng.choice([200] * 8 + [404, None]), content))
+                status = rng.choice([200] * 8 + [404, None])
+                files.append((run, dataset, tier, ordinal, url, fetched_at, status, content))
     rng.shuffle(files)
     return pages, [(file_id, *file) for file_id, file in enumerate(files)]
 
@@ -186,7 +194,8 @@ def _uploads(rng):
 
 
 def _handoff_files(rng):
-    times = ["2024-02-29 23:59:59", "2024-03-31 02:30:00.123456", "2025-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00"]
+    times = ["2024-02-29 23:59:59", "2024-03-31 02:30:00.123456"]
+    times += ["2025-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00"]
     values = {
         "region": [f"Region {number}" for number in range(25)] + ["NA"],
         "salary_offer": ["30000", "+45000", "-1", "007"] * 5 + ["2147483648", "3e4", " 1", None],

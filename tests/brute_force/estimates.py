@@ -28,7 +28,10 @@ def clipped_pay_gap(data_dir, max_rounds=50):
     rows = []
     for region, salaries in regions.items():
         kept, rounds = np.array(salaries), 0
-        while rounds < max_rounds and len(kept) > 1 and (extreme := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
+        while rounds < max_rounds and len(kept) > 1:
+            extreme = abs(kept - kept.mean()) > 3 * kept.std(ddof=1)
+            if not extreme.any():
+                break
             kept, rounds = kept[~extreme], rounds + 1
         kept = kept.tolist()
         gap = None if wage is None else fmean(kept) - wage
@@ -46,12 +49,14 @@ def _groups(items, links):
 
 
 def region_pay_effects(data_dir):
-    offers = [row for row in _known_offers(data_dir) if row.job_title is not None and 15_000 <= row.salary_offer <= 200_000]
+    offers = [row for row in _known_offers(data_dir) if row.job_title is not None]
+    offers = [row for row in offers if 15_000 <= row.salary_offer <= 200_000]
     if not offers:
         return []
     frame = pd.DataFrame(map(vars, offers))
     design = pd.get_dummies(frame["region"], dtype=float)
-    within_title = [data - data.groupby(frame["job_title"]).transform("mean") for data in (design, frame["salary_offer"])]
+    sides = design, frame["salary_offer"]
+    within_title = [side - side.groupby(frame["job_title"]).transform("mean") for side in sides]
     effects = pd.Series(np.linalg.lstsq(*within_title, rcond=1e-9)[0], design.columns)
     links = [(regions[0], other) for regions in frame.groupby("job_title")["region"].unique() for other in regions]
     rows = []

@@ -146,7 +146,8 @@ def discover_data_links(data_dir):
 
 
 def winners(data_dir):
-    linked = {(run, dataset, url): position for run, dataset, position, _, url, _ in reversed(discover_data_links(data_dir))}
+    links = reversed(discover_data_links(data_dir))
+    linked = {(run, dataset, url): position for run, dataset, position, _, url, _ in links}
     tiers = defaultdict(list)
     for file in downloads(data_dir):
         turn = linked.get((file.run_id, file.dataset, file.url)) if file.tier == 3 else file.ordinal
@@ -154,7 +155,8 @@ def winners(data_dir):
             tiers[file.run_id, file.dataset, file.tier].append((math.inf if turn is None else turn, file.file_id, file))
     chosen = {}
     for row in load(data_dir, "landing_pages") + load(data_dir, "stat_files"):
-        direct, guessed, listed = ([file for *_, file in sorted(tiers[row.run_id, row.dataset, tier])] for tier in (1, 2, 3))
+        in_order = [sorted(tiers[row.run_id, row.dataset, tier]) for tier in (1, 2, 3)]
+        direct, guessed, listed = ([file for *_, file in entries] for entries in in_order)
         tried = direct + [file for file in guessed if file.answered][:1] + listed
         chosen[row.run_id, row.dataset] = next((file for file in tried if file.clean), None)
     return chosen
@@ -240,7 +242,7 @@ def _by_name(records):
 
 def csv_scan(data_dir):
     rows = []
-    types = {"region": str, "salary_offer": integer, "job_title": str, "source": str, "page": integer, "scraped_at": time}
+    types = dict(region=str, salary_offer=integer, job_title=str, source=str, page=integer, scraped_at=time)
     for file in load(data_dir, "handoff_files"):
         if file.file_name == "job_listings.csv":
             for record_no, record in enumerate(_by_name(csv_records(file.content or "") or []), 1):

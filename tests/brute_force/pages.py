@@ -1,10 +1,10 @@
 """The page jobs, on a document tree from `html.parser`."""
 
-import hashlib
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import timedelta
+from hashlib import sha256
 from html.parser import HTMLParser
 from statistics import fmean
 
@@ -143,7 +143,7 @@ def crawls(data_dir):
 
 def page_scan(data_dir):
     return [
-        (page.page_id, page.run_id, page.source, page.region_slug, page.page, len(data), hashlib.sha256(data).hexdigest())
+        (page.page_id, page.run_id, page.source, page.region_slug, page.page, len(data), sha256(data).hexdigest())
         for page in load(data_dir, "listing_pages")
         if (data := (page.html or "").encode())
     ]
@@ -167,7 +167,8 @@ def salary_range_bias(data_dir):
             found[page.source].append((lower, upper if upper and upper >= lower else None))
     rows = []
     for source, pairs in found.items():
-        low, middle = fmean(lower for lower, _ in pairs), fmean((lower + (upper or lower)) / 2 for lower, upper in pairs)
+        low = fmean(lower for lower, _ in pairs)
+        middle = fmean((lower + (upper or lower)) / 2 for lower, upper in pairs)
         rows.append((source, len(pairs), sum(upper is not None for _, upper in pairs), low, middle, middle - low))
     return rows
 

@@ -83,17 +83,19 @@ def workbook(rows=(), sheet_data=None, shared_strings=""):
             return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
+    def cells(number, row):
+        return "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", row))
+
     if sheet_data is None:
-        sheet_data = "".join(
-            f'<row r="{number}">{"".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", row))}</row>'
-            for number, row in enumerate(rows, 1)
-            if row
-        )
+        sheet_data = "".join(f'<row r="{n}">{cells(n, row)}</row>' for n, row in enumerate(rows, 1) if row)
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def relations(*targets):
-        items = [f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{path}"/>' for n, (kind, path) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{path}"/>'
+            for number, (kind, path) in enumerate(targets)
+        ]
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
@@ -120,7 +122,8 @@ def workbook(rows=(), sheet_data=None, shared_strings=""):
 
 def exported_lines(store, name):
     """The lines of a CSV export in file order, with the header once."""
-    files = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(store.export_path(name)).glob("*.csv"))]
+    paths = sorted(Path(store.export_path(name)).glob("*.csv"))
+    files = [path.read_text(encoding="utf-8").splitlines() for path in paths]
     return files[0][:1] + [line for lines in files for line in lines[1:]]
 
 

@@ -3,20 +3,20 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from statistics import fmean, median
+from statistics import fmean, median, mode
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import estimates as brute_force
 from tests.support import as_tuples, assert_same_rows, load
+from wagelens.frames import literal_rows
 from wagelens.models.region import RegionModel
 from wagelens.models.salary import SalaryModel
 from wagelens.models.sector import sector_pay_gap
 from wagelens.operators import sketches
 from wagelens.operators.clipping import clipped_pay_gap
 from wagelens.operators.effects import region_pay_effects
-from wagelens.operators.frames import literal_rows
 from wagelens.plans import estimates, offers, statistics
 from wagelens.sources.tables import read_table
 
@@ -39,7 +39,8 @@ def by_region_and_period(rows):
 
 
 def test_wage_percentiles(spark, data_dir):
-    values = [row.value for row in load(data_dir, "wages_by_region") if row.value is not None and math.isfinite(row.value)]
+    values = [row.value for row in load(data_dir, "wages_by_region") if row.value is not None]
+    values = list(filter(math.isfinite, values))
     [(count, *found)] = as_tuples(statistics.wage_percentiles(spark, data_dir))
     assert count == len(values)
     if values:
@@ -137,12 +138,13 @@ def test_region_model_beats_the_largest_region_on_later_offers(spark, store, req
     listed = {row.region for row in load(data_dir, "region_names")}
     titled = [row for row in load(data_dir, "job_listings") if row.job_title is not None]
     later = [row for row in titled if row.region in listed and row.scraped_at >= TEST_FROM]
-    [(largest, _)] = Counter(row.region for row in titled if row.region in listed and row.scraped_at < TEST_FROM).most_common(1)
+    largest = mode(row.region for row in titled if row.region in listed and row.scraped_at < TEST_FROM)
     result = as_tuples(estimates.impute_region(spark, data_dir, store))
 
     unknown = Counter(row.job_title for row in titled if row.region in (None, "Neznamy"))
     tested = Counter(row.job_title for row in later)
-    assert_same_rows([row[:3] for row in result], {(row.job_title, unknown[row.job_title], tested[row.job_title]) for row in titled})
+    titles = {row.job_title for row in titled}
+    assert_same_rows([row[:3] for row in result], [(title, unknown[title], tested[title]) for title in titles])
     assert all(region in listed and 0 <= confidence <= 1 for *_, region, confidence in result)
     predicted = {row[0]: row[3] for row in result}
     accuracy = fmean(predicted[row.job_title] == row.region for row in later)
@@ -169,10 +171,11 @@ def test_no_training_offers_give_no_predictions(spark, tables, job):
 
 
 def test_offers_go_to_the_sector_that_their_title_names(spark):
-    official = {"Zdravotnictví": 50_000.0, "Stavebnictví": 38_000.0, "Zemědělství, lesnictví": 33_000.0, "Celkem": 44_000.0}
-    pay = {"Zdravotní sestra": 45_000, "ZEMEDELEC": 30_000, "Stavební dělník": 40_000, "Zedník": 42_000, "Kuchař": 33_000}
+    official = {"Zdravotnictví": 50_000, "Stavebnictví": 38_000, "Zemědělství, lesnictví": 33_000, "Celkem": 44_000}
+    pay = {"Zdravotní sestra": 45_000, "ZEMEDELEC": 30_000, "Stavební dělník": 40_000, "Zedník": 42_000}
+    pay |= {"Kuchař": 33_000, None: 35_000}
     result = sector_pay_gap(
-        literal_rows(spark, [*pay.items(), (None, 35_000), ("Zedník", 200)], "job_title string, salary_offer int"),
+        literal_rows(spark, [*pay.items(), ("Zedník", 200)], "job_title string, salary_offer int"),
         literal_rows(spark, official.items(), "region string, value double"),
         literal_rows(spark, [("Stavebnictví", "zedník")], "sector string, phrase string"),
     )

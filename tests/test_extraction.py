@@ -3,11 +3,14 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.awkward import PORTALS, REGION_NAMES
+from tests.awkward import MARKUP, PORTALS, REGION_NAMES
+from tests.brute_force.pages import page_offers
 from tests.support import assert_same_rows
+from wagelens.frames import literal_rows
 from wagelens.operators.extraction import extract_pages
-from wagelens.operators.frames import literal_rows
 from wagelens.plans import pages
 from wagelens.sources.page_archive import read_archive, write_archive
 from wagelens.sources.tables import SCHEMAS
@@ -23,7 +26,11 @@ CASES = [
     ("link.test", "<p><b>30 000</b> Kč</p>", []),
     ("link.test", "<p>30 000 Kč<script>31 000 Kč", [(30_000, None), (31_000, None)]),
     ("link.test", '<p>30 000 Kč<p data-pay="31 000 Kč', [(30_000, None)]),
-    ("card.test", "<div class=job><h2 class=title>Cook</h2><p>150 Kč<p>32 000 Kč<p>50 000 Kč</div>", [(32_000, "Cook")]),
+    (
+        "card.test",
+        "<div class=job><h2 class=title>Cook</h2><p>150 Kč<p>32 000 Kč<p>50 000 Kč</div>",
+        [(32_000, "Cook")],
+    ),
     ("card.test", "<div class=job><h2 class=title> </h2><a class=name>Firm</a>32 000 Kč</div>", [(32_000, None)]),
     ("card.test", NESTED, [(32_000, None), (32_000, None)]),
     ("any.test", NESTED, [(32_000, None)]),
@@ -37,9 +44,13 @@ def page(page_id, number, html, source="link.test", slug="north"):
     return page_id, 1, source, slug, number, datetime(2025, 1, 1), 200, html
 
 
+def extracted(spark, stored):
+    portals = literal_rows(spark, PORTALS, SCHEMAS["portals"])
+    return extract_pages(literal_rows(spark, stored, SCHEMAS["listing_pages"]), portals)
+
+
 def offers_on(spark, source, html):
-    stored = literal_rows(spark, [page(1, 1, html, source)], SCHEMAS["listing_pages"])
-    return list(map(tuple, extract_pages(stored, literal_rows(spark, PORTALS, SCHEMAS["portals"])).first().offers))
+    return list(map(tuple, extracted(spark, [page(1, 1, html, source)]).first().offers))
 
 
 @pytest.mark.parametrize(("source", "html", "expected"), CASES)
@@ -47,11 +58,21 @@ def test_offers_on_a_page(spark, source, html, expected):
     assert offers_on(spark, source, html) == expected
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=30).map("".join), min_size=30, max_size=30))
+def test_any_markup_gives_the_offers_of_its_document_tree(spark, documents):
+    cases = [(source, profile, html) for source, profile, _ in PORTALS for html in documents]
+    stored = [page(page_id, 1, html, source) for page_id, (source, _, html) in enumerate(cases)]
+    for row in extracted(spark, stored).collect():
+        _, profile, html = cases[row.page_id]
+        assert (row.method, list(map(tuple, row.offers))) == page_offers(html, profile), html
+
+
 @pytest.mark.parametrize("source", ["link.test", "card.test"])
 def test_a_very_long_page_is_read_to_its_end(spark, source):
     adverts = [(20_000 + number, f"Job {number}") for number in range(5_000)]
-    html = "".join(f'<div class=job><a class=title href="/nabidka/">{title}</a>{pay} Kč</div>' for pay, title in adverts)
-    assert offers_on(spark, source, html) == adverts
+    cards = [f'<div class=job><a class=title href="/nabidka/">{title}</a>{pay} Kč</div>' for pay, title in adverts]
+    assert offers_on(spark, source, "".join(cards)) == adverts
 
 
 def test_a_crawl_ends_before_its_first_page_without_offers(spark, tables):

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import files, pages
+from wagelens.frames import literal_rows
 from wagelens.functions import links, numbers, periods, salaries, titles
-from wagelens.operators.frames import literal_rows
 from wagelens.sources.sheets import with_csv_sheet
 
 BATCHES = settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -63,7 +63,12 @@ def test_money_needs_two_digits_before_a_currency(spark):
 
 
 def test_range_end_directly_follows_the_first_amount(spark):
-    cases = {"30 000 – 45 000 Kč": 45_000, "30000-45000": 45_000, "30 000 Kč - 45 000": None, "20 000, 30 000-45 000": None}
+    cases = {
+        "30 000 – 45 000 Kč": 45_000,
+        "30000-45000": 45_000,
+        "30 000 Kč - 45 000": None,
+        "20 000, 30 000-45 000": None,
+    }
     check(spark, salaries.parse_range_end, cases)
 
 

@@ -8,7 +8,7 @@ from wagelens.catalog import equivalent_sql, jobs
 
 JOBS = jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
-BRUTE_FORCE = {name: getattr(module, name) for module in (pages, files, estimates) for name in JOBS if name in vars(module)}
+BRUTE_FORCE = {name: slow for name, slow in (vars(pages) | vars(files) | vars(estimates)).items() if name in JOBS}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows
+from wagelens.frames import literal_rows
 from wagelens.operators.components import connected_components
-from wagelens.operators.frames import literal_rows
 from wagelens.operators.ordered import BLOCK, in_blocks, with_running
 from wagelens.operators.quantiles import percentile, ranked
 

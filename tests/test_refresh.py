@@ -1,7 +1,5 @@
 """The refresh as a whole: what it leaves behind, and how it copes with failures and restarts."""
 
-from pathlib import Path
-
 import pytest
 
 from tests import awkward
@@ -34,11 +32,14 @@ def refreshed(spark, awkward_dir):
 
 def test_all_stages_run_in_order_and_publish_every_offer(refreshed, awkward_dir):
     assert outcomes(refreshed) == [(stage, "succeeded") for stage in ("statistics", "offers", "publishing", "metrics")]
-    published = refreshed.read("serving/job_listings").select("batch_id", "region", "salary_offer", "job_title", "source")
+    served = refreshed.read("serving/job_listings")
+    published = served.select("batch_id", "region", "salary_offer", "job_title", "source")
     assert_same_rows(published, [offer[2:7] for offer in pages.ingest_offers(awkward_dir)])
 
 
-@pytest.mark.parametrize("table", ["wages_timeseries", "exports/job_listings", "publish_log", "exports/wages_comparison"])
+@pytest.mark.parametrize(
+    "table", ["wages_timeseries", "exports/job_listings", "publish_log", "exports/wages_comparison"]
+)
 def test_a_restart_ends_with_the_same_tables(spark, awkward_dir, store, refreshed, table):
     with stopping_at(table):
         refresh.full_refresh(spark, awkward_dir, store)
@@ -100,10 +101,11 @@ def test_pay_gap_exports_the_largest_gap_first(spark, worked_example, store):
 
 
 def test_regional_gap_reads_csv_files_from_other_tools(spark, worked_example, tmp_path):
-    Path(tmp_path, "offers.csv").write_bytes(b'note,salary_offer,region\r\n"a\r\nb",30000.0,South\r\n,NA,South\r\n,1,NA\r\n')
-    Path(tmp_path, "wages.csv").write_text("region,avg_wage\nSouth,29000\nNA,5\n", encoding="utf-8-sig")
-    paths = {"offers_csv": str(tmp_path / "offers.csv"), "wages_csv": str(tmp_path / "wages.csv")}
-    assert as_tuples(comparison.regional_pay_gap(spark, worked_example, **paths)) == [("South", 29_000.0, 30_000.0, 1, 1_000.0)]
+    offers, wages = tmp_path / "offers.csv", tmp_path / "wages.csv"
+    offers.write_bytes(b'note,salary_offer,region\r\n"a\r\nb",30000.0,South\r\n,NA,South\r\n,1,NA\r\n')
+    wages.write_text("region,avg_wage\nSouth,29000\nNA,5\n", encoding="utf-8-sig")
+    result = comparison.regional_pay_gap(spark, worked_example, offers_csv=str(offers), wages_csv=str(wages))
+    assert as_tuples(result) == [("South", 29_000.0, 30_000.0, 1, 1_000.0)]
 
 
 def test_dashboard_feed_writes_the_chart_data(spark, worked_example, store):

@@ -8,8 +8,8 @@ import pytest
 
 from tests.brute_force.files import judged_handoffs
 from tests.support import as_tuples, assert_same_rows, stopping_at
+from wagelens.frames import literal_rows
 from wagelens.operators.constraints import conform, split_valid
-from wagelens.operators.frames import literal_rows
 from wagelens.plans import serving as jobs
 from wagelens.sources.jdbc import JdbcServing
 from wagelens.sources.serving import (
@@ -79,7 +79,8 @@ def test_publishing_resumes_after_a_stop(spark, awkward_dir, store):
 
 
 def test_comparison_keeps_created_at_and_sets_unfit_rows_aside(spark, tables, store, serving):
-    data_dir = tables(job_listings=[offer("North", 30_000), offer("Rich", 330_000)], wages_timeseries=[("2025", 30_000.0)])
+    offers = [offer("North", 30_000), offer("Rich", 330_000)]
+    data_dir = tables(job_listings=offers, wages_timeseries=[("2025", 30_000.0)])
     versions = []
     for _ in range(2):
         jobs.publish_comparison(spark, data_dir, store, serving)
@@ -120,7 +121,8 @@ def test_a_batch_of_offers_counts_once(spark, store, serving):
 def test_merging_offers_resumes_after_a_stop(spark, awkward_dir, store):
     with stopping_at("wages_by_source", after=2):
         jobs.merge_wages_by_source(spark, awkward_dir, store)
-    assert_same_rows(jobs.merge_wages_by_source(spark, awkward_dir, store), jobs.merge_wages_by_source(spark, awkward_dir))
+    resumed = jobs.merge_wages_by_source(spark, awkward_dir, store)
+    assert_same_rows(resumed, jobs.merge_wages_by_source(spark, awkward_dir))
 
 
 def test_merging_uploads_again_or_late_changes_nothing(spark, tables, store):
@@ -149,5 +151,6 @@ def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, dat
             write(table, name, rows, mode)
 
     monkeypatch.setattr(database, "_write", write_with_repeats)
-    database.append(JOB_LISTINGS, conform(literal_rows(spark, [offer("North", 1)], SCHEMAS["job_listings"]), JOB_LISTINGS))
+    offers = literal_rows(spark, [offer("North", 1)], SCHEMAS["job_listings"])
+    database.append(JOB_LISTINGS, conform(offers, JOB_LISTINGS))
     assert database.read(JOB_LISTINGS).count() == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, exported_lines, load, stopping_at
 from wagelens import TableStore
-from wagelens.operators.frames import literal_rows
+from wagelens.frames import literal_rows
 from wagelens.plans import files
 from wagelens.session import materialize, shared_folder
 from wagelens.sources.store import MissingTableError
@@ -64,6 +64,14 @@ def test_many_upserts_are_folded_into_few_folders(store, rows):
     assert len({Path(file).parent for file in table.inputFiles()}) < 8
 
 
+def test_unused_folders_are_those_that_the_table_no_longer_reads(store, rows):
+    old = store.replace("t", rows(("a", 1)))
+    store.replace("t", rows(("a", 2)))
+    store.upsert("t", rows(("b", 3)), ["key"])
+    [unused] = store.unused_folders("t")
+    assert all(unused in file for file in old.inputFiles())
+
+
 def test_rows_of_another_shape_are_refused(store, rows):
     store.replace("t", rows(("a", 1)))
     with pytest.raises(ValueError, match="columns"):

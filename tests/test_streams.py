@@ -70,13 +70,19 @@ def test_shuffled_batches_with_a_failure_give_the_batch_answer(spark, configure,
 
 
 @pytest.mark.parametrize("name", ["stream_page_offers", "stream_advert_register"])
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward_dir, store, tmp_path, name):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward_dir, store, name):
     jobs()[name](spark, awkward_dir, store)
     for acknowledgement in Path(store.root).glob("streams/*/commits/*"):
         acknowledgement.unlink()
     assert_same_rows(jobs()[name](spark, awkward_dir, store), batch_answer(name, awkward_dir))
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, store):
+    jobs()["stream_daily_offers"](spark, awkward_dir, store)
+    assert "RocksDBStateStoreProvider" in Path(store.path("streams/daily_offers/offsets/0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_row_joins_two_sessions(spark, inbox, store):
     def seen(hour, region):
         return region, 1, None, "portal", 1, awkward.START.replace(hour=hour)

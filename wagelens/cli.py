@@ -59,7 +59,7 @@ def parser() -> argparse.ArgumentParser:
         if "store" in parameters:
             command.add_argument("--store", required=True, help="folder of the tables and exports that the job keeps")
         if "serving" in parameters:
-            command.add_argument("--jdbc", type=Path, help="JSON file with the url and properties of a serving database")
+            command.add_argument("--jdbc", type=Path, help="JSON file with a serving database's url and properties")
         for option in _options(job):
             kind = str if option.default is None else type(option.default)
             command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
@@ -68,7 +68,7 @@ def parser() -> argparse.ArgumentParser:
         result.add_argument("--output-csv", help="new folder for the result as CSV")
         result.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--scratch", help=f"shared folder for intermediate results, if not {SHARED_FOLDER_SETTING}")
+        command.add_argument("--scratch", help=f"shared folder to use as {SHARED_FOLDER_SETTING}")
     return root
 
 

@@ -46,4 +46,5 @@ def _without_separators(amount: Column) -> Column:
 
 def _plausible_amount(amount: Column, low: int, high: int) -> Column:
     number = _without_separators(amount).try_cast("int")
-    return F.when(is_plausible(number, low, high), number)
+    # Filtering an array of one evaluates the patterns once, where `when` would evaluate them three times.
+    return F.get(F.filter(F.array(number), lambda salary: is_plausible(salary, low, high)), 0)

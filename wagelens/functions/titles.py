@@ -15,7 +15,8 @@ def plain_form(title: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def decompose_and_lower(titles: pa.Array) -> pa.Array:
-        return pa.array([text and unicodedata.normalize("NFD", text).lower() for text in titles.to_pylist()], pa.string())
+        texts = [text and unicodedata.normalize("NFD", text).lower() for text in titles.to_pylist()]
+        return pa.array(texts, pa.string())
 
     unaccented = F.regexp_replace(decompose_and_lower(title), r"\p{M}++", "")
     return F.trim(F.regexp_replace(unaccented, r"(?U)\s++", " "))

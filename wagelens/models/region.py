@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.functions.titles import plain_words
-from wagelens.operators.frames import union_all
+from wagelens.operators.tallies import COPIES, row_count, tally
 from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 from wagelens.sources.store import TableStore
 
-# How many imaginary adverts, spread over the regions like all adverts, each word starts with.
-_PRIOR_ADVERTS = 10
+# How many imaginary offers, spread over the regions like all offers, each word starts with.
+_PRIOR_OFFERS = 10
 
 
 @dataclass(frozen=True)
@@ -28,22 +29,15 @@ class RegionModel:
 
     @classmethod
     def fit(cls, offers: DataFrame) -> "RegionModel":
-        """Fit to titled offers whose region is trusted. An advert counts once, however often it is seen."""
-        adverts = offers.select("job_title", "region", "source", "salary_offer").distinct()
-        titles = adverts.groupBy("job_title", "region").agg(F.count("*").alias("adverts"))
-        titles = materialize(titles.select(plain_words("job_title").alias("words"), "region", "adverts"))
-        priors = materialize(
-            titles.groupBy("region")
-            .agg(F.sum("adverts").alias("adverts"))
-            .select("region", (F.col("adverts") / titles.agg(F.sum("adverts")).scalar()).alias("share"))
-        )
-        smoothed = (F.col("adverts") + F.col("share") * _PRIOR_ADVERTS) / (
-            F.sum("adverts").over(Window.partitionBy("word")) + _PRIOR_ADVERTS
-        )
+        """Fit to titled offers whose region is trusted, or to a tally of them."""
+        titles = tally(offers, "job_title", "region")
+        titles = materialize(titles.select(plain_words("job_title").alias("words"), "region", COPIES))
+        overall_share = F.col(COPIES) / titles.agg(row_count()).scalar()
+        priors = materialize(tally(titles, "region").select("region", overall_share.alias("share")))
+        word_offers = F.sum(COPIES).over(Window.partitionBy("word"))
+        smoothed = (F.col(COPIES) + F.col("share") * _PRIOR_OFFERS) / (word_offers + _PRIOR_OFFERS)
         shares = (
-            titles.withColumn("word", F.explode("words"))
-            .groupBy("word", "region")
-            .agg(F.sum("adverts").alias("adverts"))
+            tally(titles.withColumn("word", F.explode("words")), "word", "region")
             .join(priors, "region")
             .select("word", "region", smoothed.alias("share"))
         )
@@ -62,7 +56,8 @@ class RegionModel:
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_region` and `confidence`, which are null only if the model was fitted to nothing."""
         verdict = F.struct("confidence", "predicted_region")
-        titles = title_words(offers).join(self.verdicts, "word").groupBy("job_title").agg(F.max(verdict).alias("verdict"))
+        known_words = title_words(offers).join(self.verdicts, "word")
+        titles = known_words.groupBy("job_title").agg(F.max(verdict).alias("verdict"))
         default = self.verdicts.where(F.isnull("word")).select(verdict).scalar()
         return (
             offers.join(materialize(titles), "job_title", "left")

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.functions.salaries import MAX_SALARY, MIN_SALARY
 from wagelens.functions.titles import plain_words
-from wagelens.operators.frames import union_all
 from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 from wagelens.sources.store import TableStore

@@ -8,9 +8,9 @@ clue to it, which rules out endings such as "-nictví" and means that a triple n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.functions.salaries import is_plausible
 from wagelens.functions.titles import plain_form, plain_words
-from wagelens.operators.frames import union_all
 from wagelens.operators.gap import pay_gap, pay_gap_pct
 from wagelens.operators.offers import SALARY, salary_sums
 from wagelens.operators.titles import title_words

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import quarter_start
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY, known_regions, salary_sums
 from wagelens.session import materialize
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import day_of, month_start
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY
 from wagelens.operators.ordered import in_blocks, with_running
 from wagelens.operators.quantiles import BELOW, TOTAL, median

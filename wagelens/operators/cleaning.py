@@ -7,9 +7,9 @@ so does the first remaining row if most of its live cells are missing, since tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing, with_computed
 from wagelens.functions.csv_text import column_index
 from wagelens.functions.numbers import parse_number
-from wagelens.operators.frames import drop_missing, with_computed
 
 KEPT = "kept_rows"
 FATES = ["empty_rows", "sparse_rows", "narrow_rows", "missing_keys", "missing_values", "bad_numbers", KEPT]
@@ -89,8 +89,9 @@ def with_clean_rows(sheets: DataFrame) -> DataFrame:
         live=F.sort_array(F.array_distinct(F.flatten(F.transform("rows", filled_columns)))),
         first_row=F.array_min(filled_rows["row_idx"]),
     )
-    kept = F.filter("rows", lambda row: _fate(row["row_idx"], row["cells"]) == KEPT)
-    return with_computed(laid_out, clean_rows=F.coalesce(F.transform(kept, clean), F.array())).drop("live", "first_row")
+    body = F.filter("rows", lambda row: ~_is_caption(row["row_idx"], row["cells"]))
+    kept = F.filter(F.transform(body, clean), lambda row: row["region"].isNotNull() & row["value"].isNotNull())
+    return with_computed(laid_out, clean_rows=F.coalesce(kept, F.array())).drop("live", "first_row")
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
@@ -120,13 +121,17 @@ def _live_cell(cells: Column, rank: int) -> Column:
     return F.get(cells, F.get("live", rank))
 
 
+def _is_caption(row_idx: Column, cells: Column) -> Column:
+    return (row_idx == F.col("first_row")) & (F.size(F.array_compact(cells)) * 2 < F.size("live"))
+
+
 def _fate(row_idx: Column, cells: Column) -> Column:
     """The first of `FATES` that applies to a row, given its sheet's `live` columns and `first_row`."""
-    filled, width, value = F.size(F.array_compact(cells)), F.size("live"), _live_cell(cells, 1)
+    value = _live_cell(cells, 1)
     return (
-        F.when(filled == 0, "empty_rows")
-        .when((row_idx == F.col("first_row")) & (filled * 2 < width), "sparse_rows")
-        .when(width < 2, "narrow_rows")
+        F.when(~F.exists(cells, F.isnotnull), "empty_rows")
+        .when(_is_caption(row_idx, cells), "sparse_rows")
+        .when(F.size("live") < 2, "narrow_rows")
         .when(_live_cell(cells, 0).isNull(), "missing_keys")
         .when(value.isNull(), "missing_values")
         .when(parse_number(value).isNull(), "bad_numbers")

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.frames import drop_missing
+from wagelens.frames import drop_missing
 from wagelens.operators.gap import against_national_wage
 from wagelens.operators.offers import SALARY
 from wagelens.operators.tallies import COPIES, mean, row_count, sample_stddev, tally
@@ -16,7 +16,8 @@ from wagelens.session import materialize, send_with_tasks
 send_with_tasks(__name__)
 
 _CLIPPED = (
-    "region string, rounds int, kept_offers bigint, dropped_offers bigint, avg_offer double, min_offer int, max_offer int"
+    "region string, rounds int, kept_offers bigint, dropped_offers bigint, "
+    "avg_offer double, min_offer int, max_offer int"
 )
 
 

@@ -15,7 +15,7 @@ send_with_tasks(__name__)
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Each `node` of the edges `a`-`b` with its `component`, which is named after one of its nodes.
 
-    In each round every node takes the name of its first neighbour in a fresh random order. That shrinks the graph
+    In each pass every node takes the name of its first neighbour in a fresh random order. That shrinks the graph
     by a constant factor, even along chains. What remains below `edges_per_task` edges is finished in one task.
     """
     edges = materialize(edges.select("a", "b"))
@@ -24,7 +24,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         renamings.append(materialize(_first_neighbours(edges, seed=len(renamings))))
         edges = materialize(_contracted(edges, renamings[-1]))
     schema = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).schema
-    # A node's name may be in use elsewhere in a later round, but only within the node's own component.
     labels = edges.coalesce(1).mapInArrow(_label_remainder, schema)
     for renaming in reversed(renamings):
         later = materialize(labels).toDF("component", "final")
@@ -45,9 +44,9 @@ def component_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("name")) for end in "ab"])
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("name")) for end in "ab"]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["name"].alias("component"))
     )

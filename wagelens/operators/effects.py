@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing, literal_rows
 from wagelens.functions.salaries import is_plausible
 from wagelens.operators.components import component_roots
-from wagelens.operators.frames import drop_missing, literal_rows
 from wagelens.operators.offers import SALARY, known_regions, salary_sums
 from wagelens.session import materialize
 
@@ -40,7 +40,7 @@ def region_pay_effects(offers: DataFrame, regions_in_memory: int = 500) -> DataF
         (F.sum("salary_sum") / F.sum("offers")).alias("avg_offer"),
         F.sum(lead).alias("lead"),
     )
-    shared = cells.where(F.col("offers") < F.col("title_offers")).select("job_title", "region", "offers", "title_offers")
+    shared = cells.where(F.col("offers") < F.col("title_offers"))
     few = regions.take(regions_in_memory + 1)
     return _solve_directly(few, shared) if len(few) <= regions_in_memory else _solve_iteratively(regions, shared)
 
@@ -58,7 +58,7 @@ def _solve_directly(regions: list, shared: DataFrame) -> DataFrame:
         a, b = np.nonzero(np.triu(ties, 1))
         yield pa.record_batch({"a": a, "b": b, "tie": ties[a, b]})
 
-    numbers = literal_rows(spark, [(row.region, number) for number, row in enumerate(regions)], "region string, number int")
+    numbers = literal_rows(spark, enumerate(row.region for row in regions), "number int, region string")
     ties = (
         shared.join(F.broadcast(numbers), "region")
         .groupBy("job_title")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import with_computed
 from wagelens.functions.regions import UNKNOWN_REGION
 from wagelens.functions.salaries import mentions_currency, parse_range_end, parse_salary, rejection_reason
-from wagelens.operators.frames import with_computed
-from wagelens.sources.markup import outline
+from wagelens.sources.markup import outline, text_nodes
 
 # How adverts are recognised in each page layout. The class patterns match anywhere in the attribute.
 ADVERT_LINK = "/nabidka/"
@@ -18,11 +18,11 @@ TITLE_CLASS = "(?i)title|name|position"
 
 def salary_mentions(pages: DataFrame) -> DataFrame:
     """One row per mention of money, with the page's columns, its `position`, `text`, `outcome` and `salary_offer`."""
-    mentions = F.filter(F.col("outline.texts.text"), mentions_currency)
-    rows = pages.withColumn("outline", outline("html")).select("*", F.posexplode(mentions).alias("position", "text"))
+    mentions = F.filter("texts", mentions_currency)
+    rows = pages.withColumn("texts", text_nodes("html")).select("*", F.posexplode(mentions).alias("position", "text"))
     text = F.col("text")
     return (
-        rows.drop("html", "outline")
+        rows.drop("html", "texts")
         .withColumns({"position": F.col("position") + 1, "salary_offer": parse_salary(text)})
         .withColumn("outcome", F.when(F.isnull("salary_offer"), rejection_reason(text)).otherwise("accepted"))
     )

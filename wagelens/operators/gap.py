@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import quarter_label, quarter_start
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY, mean_offers, region_offer_stats
 from wagelens.operators.quantiles import median, ranked
 from wagelens.operators.tallies import mean, row_count, tally

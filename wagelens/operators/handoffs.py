@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import with_computed
 from wagelens.functions.csv_text import column_index
 from wagelens.functions.numbers import parse_integer, parse_number
 from wagelens.functions.periods import parse_time
-from wagelens.operators.frames import with_computed
 from wagelens.operators.ordered import in_blocks, with_running
 from wagelens.session import materialize
 from wagelens.sources.sheets import with_csv_sheet

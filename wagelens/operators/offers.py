@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing, union_all
 from wagelens.functions.numbers import percentage, round_to_int
 from wagelens.functions.periods import month_start, quarter_label, quarter_start
 from wagelens.functions.regions import is_known_region
 from wagelens.functions.salaries import is_plausible
-from wagelens.operators.frames import drop_missing, union_all
 from wagelens.operators.quantiles import median, ranked
 from wagelens.operators.tallies import COPIES, counted, mean, row_count, sample_stddev, tally, value_count, value_sum
 from wagelens.session import materialize
@@ -127,6 +127,7 @@ def offers_report(offers: DataFrame) -> DataFrame:
         .agg(F.sum(COPIES).alias(COPIES), (F.grouping("job_title") == 0).alias("by_title"))
     )
     by_title, by_origin = tallies.where("by_title"), tallies.where("NOT by_title")
+    # This window has one row per portal.
     most_rows_first = Window.orderBy(F.desc("offers"), F.asc_nulls_last("source"))
     sections = {
         "total": salary_distribution(by_origin),
@@ -165,7 +166,8 @@ def offer_cube(offers: DataFrame) -> DataFrame:
     """Offer figures under every subset of region, portal and quarter.
 
     `rolled_up` adds 4, 2 and 1 for a region, portal and quarter that is left out, which tells it from a null
-    in the data. Rows are tallied before the cube multiplies them by eight.
+    in the data. Rows are tallied before the cube multiplies them by eight, and are partitioned by the value that is
+    counted, so that the eight copies are merged where they are made.
     """
     dimensions = ["region", "source", "quarter"]
     cell = ["rolled_up", *dimensions]
@@ -174,6 +176,7 @@ def offer_cube(offers: DataFrame) -> DataFrame:
     def cubed(column: str) -> DataFrame:
         return (
             tally(paid, *dimensions, column)
+            .repartition(column)
             .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
             .withColumns(
                 {

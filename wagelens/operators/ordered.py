@@ -14,22 +14,17 @@ from wagelens.session import materialize
 
 BLOCK = "block"
 _EDGE = "_edge"
-_INTEGER_BLOCK_BITS = 12
-
-
-def integer_block(column: str) -> Column:
-    """The block of an integer. It holds at most 4,096 distinct values, and a 32-bit column has 2**20 blocks."""
-    return F.shiftright(column, _INTEGER_BLOCK_BITS)
+_INTEGER_BLOCK_BITS = 16
 
 
 def in_blocks(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Add a column `block` that never falls as `order` rises within `keys`.
 
-    32-bit integers are cut by value. Other types are cut by a range shuffle, which samples the data and so
-    balances any distribution; its result is stored because a second sample would cut elsewhere.
+    32-bit integers are cut by value, into at most 65,536 blocks of at most 65,536 values. Other types are cut by a
+    range shuffle, which balances any distribution. Its result is stored, because a second one would cut elsewhere.
     """
     if dict(rows.dtypes)[order] == "int":
-        return rows.withColumn(BLOCK, integer_block(order))
+        return rows.withColumn(BLOCK, F.shiftright(order, _INTEGER_BLOCK_BITS))
     return materialize(rows.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id()))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.functions.csv_text import null_if_missing
 from wagelens.functions.numbers import parse_integer, parse_number, to_money
-from wagelens.operators.frames import union_all
 from wagelens.operators.handoffs import handoff_records
 from wagelens.sources.serving import JOB_LISTINGS, WAGES, WAGES_BY_SECTOR, WAGES_TIMESERIES, ServingTable
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.functions.links import is_csv_address, is_data_link, resolve_link
 from wagelens.operators.cleaning import with_clean_rows
-from wagelens.operators.frames import union_all
 from wagelens.operators.ordered import BLOCK, in_blocks, with_running
 from wagelens.sources.markup import outline
 from wagelens.sources.sheets import all_downloads
@@ -36,24 +36,34 @@ def chosen_downloads(landing_pages: DataFrame, stat_files: DataFrame) -> DataFra
     Direct addresses (tier 1) come first. Of the guessed addresses (tier 2) only the first that answers with a
     real CSV file gets a chance. Linked files (tier 3) come last, in the order of the landing page.
     """
-    linked = data_links(landing_pages).groupBy(*RELEASE, "url").agg(F.min("position").alias("link_position"))
-    tier, usable = F.col("tier"), F.size("clean_rows") > 0
+    tier = F.col("tier")
     answered = (F.col("characters") > _SHORTEST_GUESSED_FILE) & (F.size("rows") > 0)
     candidates = (
-        with_clean_rows(all_downloads(stat_files))
-        .where(F.when(tier == 2, answered).otherwise(usable))
-        .select(*RELEASE, "url", "ordinal", "file_id", "tier", "clean_rows")
-        .join(linked, [*RELEASE, "url"], "left")
-        .where((tier != 3) | F.isnotnull("link_position"))
+        with_clean_rows(all_downloads(stat_files.where(tier.isin(1, 2, 3))))
+        .where(F.when(tier == 2, answered).otherwise(F.size("clean_rows") > 0))
+        .select(*RELEASE, tier, "url", "ordinal", F.struct("file_id", tier, "clean_rows").alias("file"))
     )
-
-    def first_of(wanted_tier: int, order: str) -> Column:
-        turn = F.when(tier == wanted_tier, F.struct(F.isnull(order), order, "file_id"))
-        return F.min_by(F.struct("file_id", "tier", "clean_rows"), turn).alias(f"tier_{wanted_tier}")
-
-    firsts = candidates.groupBy(RELEASE).agg(first_of(1, "ordinal"), first_of(2, "ordinal"), first_of(3, "link_position"))
-    winner = F.coalesce("tier_1", F.when(F.size("tier_2.clean_rows") > 0, F.col("tier_2")), "tier_3")
-    return firsts.select(*RELEASE, winner.alias("winner")).where(F.isnotnull("winner")).select(*RELEASE, "winner.*")
+    links = data_links(landing_pages).select(*RELEASE, F.lit(3).alias("tier"), "url", "position")
+
+    def first(condition: Column, order: Column) -> Column:
+        return F.min_by("file", F.when(condition, F.struct(order.isNull(), order, "file.file_id")))
+
+    # Grouping files with their links, instead of joining them, shrinks an address before it is shuffled.
+    ordinal = F.when(tier < 3, F.col("ordinal"))
+    addresses = (
+        union_all([candidates, links])
+        .groupBy(*RELEASE, tier, "url")
+        .agg(first(F.isnotnull("file"), ordinal).alias("file"), F.min(F.coalesce(ordinal, "position")).alias("turn"))
+        .where(F.isnotnull("file"))
+    )
+    turn = F.col("turn")
+    tiers = addresses.groupBy(RELEASE).agg(
+        first(tier == 1, turn).alias("direct"),
+        first(tier == 2, turn).alias("guessed"),
+        first((tier == 3) & turn.isNotNull(), turn).alias("linked"),
+    )
+    winner = F.coalesce("direct", F.when(F.size("guessed.clean_rows") > 0, F.col("guessed")), "linked")
+    return tiers.select(*RELEASE, winner.alias("winner")).where(F.isnotnull("winner")).select(*RELEASE, "winner.*")
 
 
 def first_usable_source(landing_pages: DataFrame, stat_files: DataFrame) -> DataFrame:
@@ -93,7 +103,8 @@ def revisions(figures: DataFrame) -> DataFrame:
     ).drop(BLOCK)
 
     def step(earlier: str, later: str, is_new: bool) -> Column:
-        return F.struct(F.col(earlier).alias("previous_run_id"), F.col(later).alias("run_id"), F.lit(is_new).alias("new"))
+        ends = F.col(earlier).alias("previous_run_id"), F.col(later).alias("run_id")
+        return F.struct(*ends, F.lit(is_new).alias("new"))
 
     # A figure is the new value in the step that leads to its run and the old value in the step that leaves it.
     steps = F.inline(F.array(step("previous_run", "run_id", True), step("run_id", "next_run", False)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.frames import drop_missing, union_all
+from wagelens.frames import drop_missing, union_all
 from wagelens.operators.gap import pay_gap
 from wagelens.operators.offers import mean_offers
 from wagelens.operators.ordered import in_blocks, with_running

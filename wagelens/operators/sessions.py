@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import day_of
 from wagelens.functions.regions import is_known_region
-from wagelens.operators.frames import drop_missing
 
 ACTIVITY_KEY = ["source", "day", "hour", "region"]
 

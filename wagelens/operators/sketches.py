@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import month_label, month_start
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY
 from wagelens.operators.wages import PERCENTILES
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.titles import plain_form, plain_words
 from wagelens.operators.components import connected_components
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import salary_sums
 from wagelens.session import materialize, spread
 

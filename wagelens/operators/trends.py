@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.numbers import round_to_int
 from wagelens.functions.periods import day_of, month_number, month_start
 from wagelens.functions.salaries import is_plausible
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY, known_regions
-from wagelens.operators.ordered import BLOCK, integer_block
+from wagelens.operators.ordered import BLOCK
 from wagelens.operators.quantiles import BELOW, TOTAL, median
 from wagelens.operators.tallies import COPIES, counted, mean, row_count, tally, value_sum
 from wagelens.session import materialize
 
+# Blocks of 4,096 Kč balance the number of blocks in a window against the salaries in its median block.
+_ROLLING_BLOCK_BITS = 12
+
 
 def monthly_region_trend(offers: DataFrame) -> DataFrame:
     """Each known region's mean offer per month, against a month and a year before, and its rank that month."""
@@ -62,9 +65,8 @@ def rolling_offer_stats(offers: DataFrame, days: int = 28) -> DataFrame:
     salaries are copied. They show which block holds a window's median, and just that block is looked into.
     """
     paid = drop_missing(offers, "region", SALARY)
-    daily = materialize(
-        tally(paid, "region", day_of("scraped_at").alias("seen"), SALARY).withColumn(BLOCK, integer_block(SALARY))
-    )
+    daily = materialize(tally(paid, "region", day_of("scraped_at").alias("seen"), SALARY))
+    daily = daily.withColumn(BLOCK, F.shiftright(SALARY, _ROLLING_BLOCK_BITS))
     lags = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     window = Window.partitionBy("region", "day")
     blocks = (

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import union_all
 from wagelens.operators import dashboard, gap
-from wagelens.operators.frames import union_all
 from wagelens.operators.offers import SALARY, mean_offers, offer_totals
 from wagelens.operators.tallies import tally
 from wagelens.session import concurrently, materialize

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.regions import is_known_region
 from wagelens.functions.salaries import is_plausible
 from wagelens.models import sector
 from wagelens.models.region import RegionModel
 from wagelens.models.salary import FEATURES, SalaryModel
 from wagelens.operators import adjustments, clipping, effects, titles
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.offers import SALARY
 from wagelens.operators.quantiles import median, ranked
 from wagelens.operators.releases import latest_release
@@ -99,16 +99,16 @@ def impute_region(
     store = store or TableStore(spark)
     listed = read_table(spark, data_dir, "region_names").select("region", F.lit(True).alias("listed")).distinct()
     titled = drop_missing(read_table(spark, data_dir, "job_listings"), "job_title")
-    adverts = materialize(tally(titled, *FEATURES, SALARY, _is_test(test_from).alias("later")))
-    adverts = adverts.join(listed, "region", "left")
-    training, is_test = adverts.where("listed AND NOT later"), F.col("listed") & F.col("later")
+    cells = materialize(tally(titled, "job_title", "region", _is_test(test_from).alias("later")))
+    cells = cells.join(listed, "region", "left")
+    training, is_test = cells.where("listed AND NOT later"), F.col("listed") & F.col("later")
     RegionModel.fit(training).save(store)
-    counts = adverts.groupBy("job_title").agg(
+    counts = cells.groupBy("job_title").agg(
         row_count(~is_known_region()).alias("unknown_offers"), row_count(is_test).alias("test_offers")
     )
     predictions = drop_missing(materialize(RegionModel.load(store).predict(counts)), "predicted_region")
     largest = tally(training, "region").orderBy(F.desc(COPIES), "region").select("region").limit(1)
-    tested = adverts.where(is_test).join(predictions, "job_title").withColumn("largest_region", largest.scalar())
+    tested = cells.where(is_test).join(predictions, "job_title").withColumn("largest_region", largest.scalar())
     accuracies = [
         F.try_divide(row_count(F.col("region") == F.col(guess)), row_count()).alias(name)
         for name, guess in {"model_accuracy": "predicted_region", "largest_region_accuracy": "largest_region"}.items()

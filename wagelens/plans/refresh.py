@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import literal_rows, union_all
 from wagelens.operators import publishing
-from wagelens.operators.frames import literal_rows, union_all
 from wagelens.operators.gap import national_comparison
 from wagelens.operators.releases import latest_release
 from wagelens.operators.replay import comparison_history
@@ -84,8 +84,9 @@ def refresh_replay(spark: SparkSession, data_dir: str, store: TableStore | None
     runs = union_all(
         read_table(spark, data_dir, name).select("run_id") for name in ("listing_pages", "landing_pages", "stat_files")
     )
-    history = comparison_history(runs, crawled_offers(spark, data_dir), released_figures(spark, data_dir, dataset=SERIES))
-    return store.replace("comparison_history", history.sortWithinPartitions("run_id"))
+    offers, series = crawled_offers(spark, data_dir), released_figures(spark, data_dir, dataset=SERIES)
+    history = comparison_history(runs, offers, series)
+    return store.upsert("comparison_history", history.sortWithinPartitions("run_id"), ["run_id"])
 
 
 @contextmanager

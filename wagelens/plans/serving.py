@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing, union_all
 from wagelens.functions.numbers import MONEY, exact_mean_money, nan_to_null
 from wagelens.operators import publishing, uploads
 from wagelens.operators.constraints import (
@@ -19,7 +20,6 @@ from wagelens.operators.constraints import (
     keep_created_at,
     split_valid,
 )
-from wagelens.operators.frames import drop_missing, union_all
 from wagelens.operators.gap import national_comparison
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.serving import (
@@ -67,7 +67,7 @@ def publish_records(records: DataFrame, statuses: DataFrame, store: TableStore,
             rows = records.where(of_table).join(sound, "batch_id", "left_semi")
             serving.upsert(table, conform(publishing.newer_wages(rows, serving.read(table)), table))
         else:
-            due = sound.join(serving.batches(table), "batch_id", "left_anti")
+            due = materialize(sound.select("batch_id").join(serving.batches(table), "batch_id", "left_anti"))
             serving.append(table, conform(records.where(of_table).join(due, "batch_id", "left_semi"), table))
 
     concurrently(store.spark, *[partial(publish, table) for table in publishing.PUBLISHED_TABLES])

@@ -6,8 +6,9 @@ WITH days AS (
     GROUP BY ALL
 ),
 starts AS (
-    SELECT *, coalesce(day - lag(day) OVER (PARTITION BY source, region, job_title, salary_offer ORDER BY day) > 14, true) AS fresh
+    SELECT *, coalesce(day - lag(day) OVER advert > 14, true) AS fresh
     FROM days
+    WINDOW advert AS (PARTITION BY source, region, job_title, salary_offer ORDER BY day)
 ),
 spells AS (
     SELECT *, sum(fresh::INT) OVER (PARTITION BY source, region, job_title, salary_offer ORDER BY day)::INT AS spell_no

@@ -30,7 +30,8 @@ SELECT
     row_number() OVER (
         PARTITION BY section
         ORDER BY
-            CASE section WHEN 'best_paid' THEN -avg_salary WHEN 'worst_paid' THEN avg_salary ELSE -offers END NULLS LAST,
+            CASE section WHEN 'best_paid' THEN -avg_salary WHEN 'worst_paid' THEN avg_salary ELSE -offers END
+                NULLS LAST,
             label NULLS LAST
     )::INT AS position,
     label,

@@ -14,7 +14,12 @@ figures (section, position, label, value) AS (
 )
 SELECT *, NULL::DOUBLE AS diff_from_avg FROM figures
 UNION ALL
-SELECT 'top_wages', row_number() OVER (ORDER BY value DESC, region)::INT AS position, region, value, value - avg(value) OVER ()
+SELECT
+    'top_wages',
+    row_number() OVER (ORDER BY value DESC, region)::INT AS position,
+    region,
+    value,
+    value - avg(value) OVER ()
 FROM wages_by_region
 WHERE isfinite(value)
 QUALIFY position <= 10

@@ -8,6 +8,9 @@ WITH local AS (
 nationwide AS (
     SELECT job_title, round_even(avg(salary_offer), 0)::INT AS national_avg_salary FROM job_listings GROUP BY job_title
 )
-SELECT region, row_number() OVER (PARTITION BY region ORDER BY offers DESC, job_title)::INT AS position, * EXCLUDE region
+SELECT
+    region,
+    row_number() OVER (PARTITION BY region ORDER BY offers DESC, job_title)::INT AS position,
+    * EXCLUDE region
 FROM local JOIN nationwide USING (job_title)
 QUALIFY position <= 10

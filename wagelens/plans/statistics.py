@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import literal_rows, union_all
 from wagelens.operators import cleaning, releases, wages
-from wagelens.operators.frames import literal_rows, union_all
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.sheets import csv_downloads, workbook_downloads
 from wagelens.sources.store import TableStore
@@ -54,7 +54,7 @@ def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | No
 
 def released_figures(spark: SparkSession, data_dir: str, *, dataset: str | None = None) -> DataFrame:
     """Clean the best download of every run and dataset, or of one dataset, and store nothing."""
-    landing_pages, stat_files = read_table(spark, data_dir, "landing_pages"), _stat_files(spark, data_dir)
+    landing_pages, stat_files = _landing_pages(spark, data_dir), _stat_files(spark, data_dir)
     if dataset:
         landing_pages, stat_files = (rows.where(F.col("dataset") == dataset) for rows in (landing_pages, stat_files))
     return releases.released_figures(landing_pages, stat_files)
@@ -62,12 +62,12 @@ def released_figures(spark: SparkSession, data_dir: str, *, dataset: str | None
 
 def discover_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV files and workbooks that each landing page links to."""
-    return releases.data_links(read_table(spark, data_dir, "landing_pages"))
+    return releases.data_links(_landing_pages(spark, data_dir))
 
 
 def first_usable_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the download that supplies each run and dataset, or none if nothing yields clean rows."""
-    return releases.first_usable_source(read_table(spark, data_dir, "landing_pages"), _stat_files(spark, data_dir))
+    return releases.first_usable_source(_landing_pages(spark, data_dir), _stat_files(spark, data_dir))
 
 
 def statistics_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +157,8 @@ def statistics_report(spark: SparkSession, data_dir: str, store: TableStore | No
         return _figures("tables", table(name).agg(F.count("*").alias(name)), position)
 
     def top_wages() -> DataFrame:
-        top = wages.top_wage_regions(table("wages_by_region")).withColumnsRenamed({"region": "label", "avg_wage": "value"})
-        return top.select(F.lit("top_wages").alias("section"), "*")
+        top = wages.top_wage_regions(table("wages_by_region"))
+        return top.select(F.lit("top_wages"), "position", "region", "avg_wage", "diff_from_avg")
 
     def structure() -> DataFrame:
         as_stored = spark.read.parquet(table_path(data_dir, "wage_structure"))
@@ -220,16 +220,18 @@ def audit_tables(store: TableStore, names: Iterable[str]) -> DataFrame:
 
 def _figures(section: str, one_row: DataFrame, first_position: int = 1) -> DataFrame:
     """The columns of a one-row summary as the rows of a report section."""
-    figures = [
-        F.struct(F.lit(position).alias("position"), F.lit(name).alias("label"), F.col(name).cast("double").alias("value"))
-        for position, name in enumerate(one_row.columns, first_position)
-    ]
-    return one_row.select(F.lit(section), F.inline(F.array(*figures)), F.lit(None))
+    figures = [F.struct(F.lit(name), F.col(name).cast("double").alias("value")) for name in one_row.columns]
+    rows = one_row.select(F.posexplode(F.array(*figures)).alias("index", "figure"))
+    return rows.select(F.lit(section), F.col("index") + first_position, "figure.*", F.lit(None))
 
 
 def _create_wage_view(wages_by_region: DataFrame) -> None:
     wages.published_wages(wages_by_region).orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
 
 
+def _landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "landing_pages"))
+
+
 def _stat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "stat_files"))

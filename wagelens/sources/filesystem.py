@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    filesystem, hadoop_path = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+
+
 def read_last_match(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that sorts last among those matching a glob, or None if there is none."""
     filesystem, hadoop_path = locate(spark, pattern)

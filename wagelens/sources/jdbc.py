@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.operators.frames import literal_rows
+from wagelens.frames import literal_rows
 from wagelens.session import materialize
 from wagelens.sources.serving import ServingTable
 

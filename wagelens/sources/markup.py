@@ -1,11 +1,16 @@
-"""Decoding stored HTML into two flat arrays that Column expressions can work on.
+"""Decoding stored HTML into flat arrays that Column expressions can work on.
 
 Matching end tags to start tags is sequential, so it is done in Python, page by page. What counts as a salary,
-an advert or a data link is decided in Spark. Pages are tokenised with one pattern instead of `html.parser`,
-which is several times slower and reads broken markup differently from one Python release to the next.
+an advert or a data link is decided in Spark. Pages are split with one pattern instead of `html.parser`, which is
+three times slower and reads broken markup differently from one Python release to the next.
+
+Only text nodes with two digits in a row are handed back, since any amount of money has them. The bodies of
+comments, scripts and styles are text nodes too, but their character references are not decoded.
 """
 
 import re
+from collections.abc import Iterator
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
@@ -17,25 +22,27 @@ from wagelens.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-MAX_TEXT_LENGTH = 200
+MAX_TITLE_LENGTH = 200
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)|/(?!>))*+"""
-_TEXT_THEN_MARKUP = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)
-    (?: </([a-z][^\s/>]*+)[^>]*+>?
-      | <(script|style)(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</\3(?=[\s/>])[^>]*+>?|\Z)
-      | <([a-z][^\s/>]*+)({_ATTRIBUTES})(/>|>|)
-      | <!--(.*?)(?:--!?>|\Z)
-      | <[^>]*+>?
-      | \Z )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""<( /[^>]*+>?
+          | (?i:script)(?=[\s/>]){_IN_TAG}(?<!/)> .*? (?=</(?i:script)[\s/>]|\Z)
+          | (?i:style)(?=[\s/>]){_IN_TAG}(?<!/)> .*? (?=</(?i:style)[\s/>]|\Z)
+          | [a-zA-Z]{_IN_TAG}>?
+          | !-- .*? (?:-->|\Z)
+          | [!?][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>(.*)", re.ASCII | re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++|/\Z)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _TWO_DIGITS = re.compile("[0-9][0-9]")
 
+_START, _EMPTY, _END, _CODE, _COMMENT = range(5)
+
 _TEXT = pa.struct({"text": pa.string(), "parent": pa.int32()})
 _ELEMENT = pa.struct(
     {
@@ -52,64 +59,97 @@ _ELEMENT = pa.struct(
 _OUTLINE = pa.struct({"texts": pa.list_(_TEXT), "elements": pa.list_(_ELEMENT)})
 
 
-def outline(html: Column | str, containers: tuple[str, ...] = (), labels: tuple[str, ...] = ()) -> Column:
-    """A page as `texts` and `elements`, both in document order and both empty for null html.
+def text_nodes(html: Column | str) -> Column:
+    """A page's text nodes in document order. Cheaper than `outline`, as nesting is not worked out."""
+
+    @F.arrow_udf("array<string>")
+    def read_texts(pages: pa.Array) -> pa.Array:
+        return pa.array([_texts(tokens) for tokens in _tokenize(pages)], pa.list_(pa.string()))
 
-    `texts` are the text nodes that hold two digits in a row, which any amount of money does. The bodies of
-    comments, scripts and styles are text nodes too. `parent` is equal for nodes with the same direct parent.
+    return read_texts(html)
 
-    `elements` are those with a tag in `containers` or `labels`. An element holds the `texts` entries of the
-    first array from index `first_text` on, and the next `descendants` entries of its own. For `labels`, `text`
-    is the visible text: its pieces stripped, joined and cut to the length of a job title.
+
+def outline(html: Column | str, containers: tuple[str, ...] = (), labels: tuple[str, ...] = ()) -> Column:
+    """A page as `texts` and `elements`, both in document order. Nodes with the same direct parent share a `parent`.
+
+    `elements` are those with a tag in `containers` or `labels`. An element holds as many text nodes as its `texts`
+    says, from index `first_text` on, and the next `descendants` elements. For `labels`, `text` is the visible text:
+    its pieces stripped, joined and cut to the length of a job title.
     """
 
     @F.arrow_udf(from_arrow_type(_OUTLINE))
-    def outline_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([_outline(page or "", containers, labels) for page in pages.to_pylist()], _OUTLINE)
+    def read_outlines(pages: pa.Array) -> pa.Array:
+        return pa.array([_outline(tokens, {*containers, *labels}, labels) for tokens in _tokenize(pages)], _OUTLINE)
+
+    return read_outlines(html)
 
-    return outline_pages(html)
 
+def _tokenize(pages: pa.Array) -> Iterator[Iterator[tuple]]:
+    """Each page as pairs of a text and the markup after it. Pages share most tags, so each is read once per batch."""
+    read = cache(_read_markup)
+    for page in pages.to_pylist():
+        pieces = [*_MARKUP.split(page or ""), ""]
+        yield zip(pieces[::2], map(read, pieces[1::2]))
 
-def _outline(html: str, containers: tuple[str, ...], labels: tuple[str, ...]) -> tuple[list, list]:
+
+def _read_markup(markup: str) -> tuple:
+    """The markup's kind, its tag, the text hidden in it, and its class and href."""
+    if not (match := _TAG.match(markup)):
+        # A doctype, or a tag that is cut off, ends a text node just as an empty comment would.
+        return _COMMENT, None, markup[3:].removesuffix("-->") if markup.startswith("!--") else "", None
+    slash, tag, attributes, code = match.groups()
+    if slash or code:
+        return _END if slash else _CODE, tag.lower(), code, None
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    kind = _EMPTY if "/" in values or tag.lower() in _VOID_TAGS else _START
+    return kind, tag.lower(), "", (unescape(values.get("class", "")), unescape(values.get("href", "")))
+
+
+def _texts(tokens: Iterator[tuple]) -> list[str]:
+    found = []
+    for text, (_, _, hidden, _) in tokens:
+        if text:
+            found.append(unescape(text) if "&" in text else text)
+        if hidden:
+            found.append(hidden)
+    return list(filter(_TWO_DIGITS.search, found))
+
+
+def _outline(tokens: Iterator[tuple], wanted: set[str], labels: tuple[str, ...]) -> tuple[list, list]:
     texts, elements, visible = [], [], []
-    wanted = {*containers, *labels}
-    stack, open_tags, parent = [], {}, -1
-
-    def close_through(name: str | None) -> int:
-        while stack:
-            tag, outer, index, first_piece = stack.pop()
-            open_tags[tag] -= 1
-            if index is not None:
-                pieces = visible[first_piece : first_piece + MAX_TEXT_LENGTH] if tag in labels else ()
-                held = len(texts) - elements[index][-1], len(elements) - index - 1
-                elements[index] += (*held, "".join(pieces)[:MAX_TEXT_LENGTH])
-            if tag == name:
-                return outer
-        return -1
-
-    tokens = _TEXT_THEN_MARKUP.findall(html)
-    for node, (text, end_tag, _, code, tag, attributes, tag_end, comment) in enumerate(tokens):
+    open_tags, parents, unfinished = [None], [-1], []
+
+    def finish_from(depth: int) -> None:
+        """Complete the wanted elements that were opened at that depth or deeper."""
+        while unfinished and unfinished[-1][0] >= depth:
+            _, index, first_text, first_piece = unfinished.pop()
+            pieces = visible[first_piece : first_piece + MAX_TITLE_LENGTH] if elements[index][0] in labels else ()
+            elements[index] += (len(texts) - first_text, len(elements) - index - 1, "".join(pieces)[:MAX_TITLE_LENGTH])
+
+    for node, (text, (kind, tag, hidden, attributes)) in enumerate(tokens):
         if text:
-            text = unescape(text)
+            if "&" in text:
+                text = unescape(text)
             if _TWO_DIGITS.search(text):
-                texts.append((text, parent))
-            if text := text.strip():
+                texts.append((text, parents[-1]))
+            if unfinished and (text := text.strip()):
                 visible.append(text)
-        if end_tag:
-            if open_tags.get(end_tag := end_tag.lower()):
-                parent = close_through(end_tag)
-        elif tag_end:
-            tag, index = tag.lower(), None
+        if attributes:
             if tag in wanted:
-                found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-                index = len(elements)
-                css_class, href = unescape(found.get("class", "")), unescape(found.get("href", ""))
-                elements.append((tag, css_class, href, parent, len(texts)))
-            stack.append((tag, parent, index, len(visible)))
-            open_tags[tag] = open_tags.get(tag, 0) + 1
-            parent = close_through(tag) if tag_end == "/>" or tag in _VOID_TAGS else node
-        elif _TWO_DIGITS.search(hidden := code or comment):
-            # A comment lies in its parent, but code lies in its own script or style element.
-            texts.append((hidden, node if code else parent))
-    close_through(None)
+                unfinished.append((len(open_tags), len(elements), len(texts), len(visible)))
+                elements.append((tag, *attributes, parents[-1], len(texts)))
+            if kind == _START:
+                open_tags.append(tag)
+                parents.append(node)
+            else:
+                finish_from(len(open_tags))
+        elif kind == _END:
+            if open_tags[-1] == tag or tag in open_tags:
+                while open_tags.pop() != tag:
+                    parents.pop()
+                parents.pop()
+                finish_from(len(open_tags))
+        elif _TWO_DIGITS.search(hidden):
+            texts.append((hidden, node if kind == _CODE else parents[-1]))
+    finish_from(0)
     return texts, elements

@@ -1,6 +1,6 @@
 """A folder of saved listing pages: one HTML file per fetch, described by its path.
 
-    <root>/source=<portal>/region_slug=<slug>/run_id=<run>,page=<number>,page_id=<id>.html
+    <root>/<month of the fetch>/source=<portal>/region_slug=<slug>/run_id=<run>,page=<number>,page_id=<id>.html
 
 Portal and slug are URL-encoded. A page without a slug lies in the folder `no_region`.
 """
@@ -13,6 +13,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.functions.periods import day_of, month_label
 from wagelens.sources import filesystem
 
 _PATH = r"/source=([^/]*)/(no_region|region_slug=([^/]*))/run_id=(-?\d+),page=(-?\d+),page_id=(-?\d+)\.html\z"
@@ -38,9 +39,10 @@ def write_archive(pages: DataFrame, root: str) -> None:
                 target.move(draft, f"{base}/{folder}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
+    month = month_label(day_of("fetched_at"))
     slug = F.coalesce(F.concat(F.lit("region_slug="), F.url_encode("region_slug")), F.lit("no_region"))
     files = pages.where(F.col("html") != "").select(
-        F.concat(F.lit("source="), F.url_encode("source"), F.lit("/"), slug).alias("folder"),
+        F.format_string("%s/source=%s/%s", month, F.url_encode("source"), slug).alias("folder"),
         F.format_string("run_id=%d,page=%d,page_id=%d.html", "run_id", "page", "page_id").alias("name"),
         F.col("html").cast("binary"),
     )
@@ -48,7 +50,11 @@ def write_archive(pages: DataFrame, root: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The saved pages as a table. `root` may also be a portal's or a region's folder, or a glob of them."""
+    """The saved pages as a table.
+
+    Spark holds the names of all files that it reads in memory. To load a very large archive in parts, give the folder
+    of a month or a portal, or a glob of them, as `root`.
+    """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(root)
 
     def part(group: int) -> Column:

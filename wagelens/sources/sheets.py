@@ -7,9 +7,9 @@ cell. `rows` is null for a file that cannot be read. A file is one table cell, s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import with_computed
 from wagelens.functions.csv_text import has_open_quote, null_if_missing, split_fields, split_records
 from wagelens.functions.links import is_csv_address
-from wagelens.operators.frames import with_computed
 from wagelens.sources.workbooks import first_sheet_rows
 
 HTTP_OK = 200

@@ -2,8 +2,8 @@
 
 Overwriting a folder in place leaves it half-written when a job stops. Here every write goes to a new
 folder, and only then does a small numbered file name the folders that make up the table. Readers follow
-the highest number, so they see the old table or the new one. Nothing is ever deleted. A table has one
-writer at a time.
+the highest number, so they see the old table or the new one. A table has one writer at a time.
+Nothing is ever deleted here; `unused_folders` tells a retention job what it may remove.
 """
 
 import json
@@ -122,7 +122,7 @@ class TableStore:
         (version.patches if version.folders else version.folders).append(folder)
         self._commit(name, version)
         if len(version.patches) >= _PATCHES_BEFORE_REWRITE:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).sortWithinPartitions(*key), version.properties)
         return self._scan(name, [folder], rows.schema)
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
@@ -159,6 +159,13 @@ class TableStore:
                 log.info("%s: %s", name, row.asDict())
         return stored
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of a table, or of `exports/<name>`, that are left from old versions and unfinished writes."""
+        version = self._require(name)
+        in_use = {"_versions", *version.folders, *version.patches}
+        children = filesystem.child_names(self.spark, self.path(name))
+        return [f"{self.path(name)}/{child}" for child in children if child not in in_use]
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self.path(name)}/{folder}")

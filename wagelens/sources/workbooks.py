@@ -47,24 +47,26 @@ def _rows_or_none(content: bytes) -> list | None:
 
 
 def _first_sheet(package: zipfile.ZipFile) -> list:
-    workbook = next(path for kind, path in _related_parts(package, "").values() if kind == "officeDocument")
-    parts = _related_parts(package, workbook)
-    first_tab = ElementTree.fromstring(package.read(workbook)).find("{*}sheets/{*}sheet")
-    _, sheet = parts[next(value for name, value in first_tab.items() if name.endswith("}id"))]
+    workbook_path = next(path for kind, path in _related_parts(package, "").values() if kind == "officeDocument")
+    parts = _related_parts(package, workbook_path)
+    workbook = ElementTree.fromstring(package.read(workbook_path))
+    space = workbook.tag.removesuffix("workbook")
+    first_tab = workbook.find(f"{space}sheets")[0]
+    _, sheet_path = parts[next(value for name, value in first_tab.items() if name.endswith("}id"))]
     shared_texts = [
-        _rich_text(item)
+        _rich_text(item, space)
         for kind, path in parts.values()
         if kind == "sharedStrings"
-        for item in ElementTree.fromstring(package.read(path)).iterfind("{*}si")
+        for item in ElementTree.fromstring(package.read(path)).findall(f"{space}si")
     ]
-    rows, number = {}, 0
-    with package.open(sheet) as stream:
+    rows, number, row_tag = {}, 0, f"{space}row"
+    with package.open(sheet_path) as stream:
         for _, row in ElementTree.iterparse(stream):
-            if _name(row) == "row":
+            if row.tag == row_tag:
                 number = int(row.get("r", number + 1))
                 if not 0 < number <= _LAST_ROW:
                     raise ValueError(f"impossible row number {number}")
-                rows[number] = _cells(row, shared_texts)
+                rows[number] = _cells(row, space, shared_texts)
                 row.clear()
     return sorted(rows.items())
 
@@ -81,15 +83,14 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
+def _cells(row: ElementTree.Element, space: str, shared_texts: list[str]) -> list[str | None]:
     values, column = {}, 0
     for cell in row:
-        column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-        for part in cell:
-            if _name(part) == "is":
-                values[column] = _rich_text(part)
-            elif _name(part) == "v" and part.text:
-                values[column] = shared_texts[int(part.text)] if cell.get("t") == "s" else part.text
+        column = _column_number(address) if (address := cell.get("r")) else column + 1
+        if stored := cell.findtext(f"{space}v"):
+            values[column] = shared_texts[int(stored)] if cell.get("t") == "s" else stored
+        elif (inline := cell.find(f"{space}is")) is not None:
+            values[column] = _rich_text(inline, space)
     return [values.get(column) for column in range(1, max(values, default=0) + 1)]
 
 
@@ -100,10 +101,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    pieces = (node.text or "" for part in item if _name(part) in ("t", "r") for node in part.iter() if _name(node) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code.group(1), 16)), "".join(pieces))
-
-
-def _name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+def _rich_text(item: ElementTree.Element, space: str) -> str:
+    """The text of a string item, which holds it either directly or in differently formatted runs."""
+    text = "".join([part.findtext(f"{space}t", "") for part in (item, *item.findall(f"{space}r"))])
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code.group(1), 16)), text)

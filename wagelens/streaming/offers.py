@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import drop_missing
 from wagelens.functions.periods import day_of
 from wagelens.operators import sessions
 from wagelens.operators.adverts import ADVERT
-from wagelens.operators.frames import drop_missing
 from wagelens.operators.gap import national_comparison
 from wagelens.operators.offers import SALARY
 from wagelens.operators.tallies import tally

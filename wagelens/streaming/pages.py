@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import with_keys_of
 from wagelens.operators.crawls import CRAWL, follow_crawls, latest_fetches, sum_over_kept
 from wagelens.operators.extraction import extract_pages, offer_rows, with_region
-from wagelens.operators.frames import with_keys_of
 from wagelens.sources.store import TableStore
 from wagelens.sources.tables import read_spread_stream, read_table
 from wagelens.streaming.runner import keep_appending, keep_current
@@ -36,7 +36,9 @@ def stream_crawl_progress(
     fetches = latest_fetches(_extracted_pages(spark, data_dir), salary_sum=salary_sum)
 
     def follow(changed: DataFrame) -> None:
-        crawls = follow_crawls(with_keys_of(store.read("crawl_pages"), changed, CRAWL))
+        # Run ids rise with time, so this bound lets the scan skip the pages of older runs.
+        recent = store.read("crawl_pages").where(F.col("run_id") >= changed.agg(F.min("run_id")).scalar())
+        crawls = follow_crawls(with_keys_of(recent, changed, CRAWL))
         mean = F.try_divide(sum_over_kept("salary_sum"), "kept_offers").alias("avg_offer")
         store.upsert("crawl_progress", crawls.select(*CRAWL, "kept_pages", "kept_offers", mean), CRAWL)
 
