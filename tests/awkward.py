@@ -38,7 +38,7 @@ LABELS = [
     '<a href="/NABIDKA/4">Loud</a>',
     "<a title='a > b' href='/nabidka/5'>R&amp;D<!-- top --></a>",
     '<a class="name" href="/nabidka/6">',
-    '<h2 class="title">Driver</h2>',
+    '<h2 class="title">Welder</h2>',
     '<h3 class="POSITION"></h3>',
     "<h2>Plain</h2>",
     f'<h2 class="title">{"long " * 60}</h2>',

@@ -10,7 +10,7 @@ from tests.awkward import MARKUP, PORTALS, REGION_NAMES
 from tests.brute_force.pages import page_offers
 from tests.support import assert_same_rows
 from wagelens.frames import literal_rows
-from wagelens.operators.extraction import extract_pages
+from wagelens.operators.extraction import DEFAULT_RULES, PageRules, extract_pages, with_portal
 from wagelens.plans import pages
 from wagelens.sources.page_archive import read_archive, write_archive
 from wagelens.sources.tables import SCHEMAS
@@ -44,9 +44,9 @@ def page(page_id, number, html, source="link.test", slug="north"):
     return page_id, 1, source, slug, number, datetime(2025, 1, 1), 200, html
 
 
-def extracted(spark, stored):
+def extracted(spark, stored, rules=DEFAULT_RULES):
     portals = literal_rows(spark, PORTALS, SCHEMAS["portals"])
-    return extract_pages(literal_rows(spark, stored, SCHEMAS["listing_pages"]), portals)
+    return extract_pages(with_portal(literal_rows(spark, stored, SCHEMAS["listing_pages"]), portals), rules)
 
 
 def offers_on(spark, source, html):
@@ -75,6 +75,12 @@ def test_a_very_long_page_is_read_to_its_end(spark, source):
     assert offers_on(spark, source, "".join(cards)) == adverts
 
 
+def test_rules_can_follow_another_portal(spark):
+    rules = PageRules(card_tags=("li",), card_classes={"card": "ad"}, currencies=("€", "$"), min_salary=500)
+    html = "<li class=ad><h2 class=title>Cook</h2><i>32 000 Kč</i><i>1 200 €</i></li><div class=job>1 300 $</div>"
+    assert extracted(spark, [page(1, 1, html, "card.test")], rules).first().offers == [(1_200, "Cook")]
+
+
 def test_a_crawl_ends_before_its_first_page_without_offers(spark, tables):
     one = "<p>30 000 Kč</p>"
     stored = [

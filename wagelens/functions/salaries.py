@@ -1,5 +1,7 @@
 """Finding monthly salaries in free text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,16 +9,18 @@ from pyspark.sql import functions as F
 MIN_SALARY = 15_000
 MAX_SALARY = 200_000
 
-# Money is two digits before a currency. Its amount is the text's first stretch of digits and white space.
-_MONEY = r"(?iU)[0-9]{2}\s*+(?:Kč|CZK)"
+# The ways in which adverts write the currency.
+CURRENCIES = ("Kč", "CZK")
+
+# An amount is a stretch of digits and white space. Only plain and no-break spaces may separate its thousands.
 _AMOUNT = r"(?U)[0-9][0-9\s]++"
 _AMOUNT_AND_RANGE_END = rf"{_AMOUNT}(?:[-–]\s*+({_AMOUNT}))?"
 _SEPARATORS = r"(?U)[ \xA0]|\s++\z"
 
 
-def mentions_currency(text: Column) -> Column:
-    """Whether the text states an amount in Kč or CZK."""
-    return text.rlike(_MONEY)
+def mentions_currency(text: Column, currencies: tuple[str, ...] = CURRENCIES) -> Column:
+    """Whether two digits stand before one of the currencies, in any case."""
+    return text.rlike(rf"(?iU)[0-9][0-9]\s*+(?:{'|'.join(map(re.escape, currencies))})")
 
 
 def is_plausible(salary: Column, low: int = MIN_SALARY, high: int = MAX_SALARY) -> Column:

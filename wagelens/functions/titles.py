@@ -23,5 +23,5 @@ def plain_form(title: Column | str) -> Column:
 
 
 def plain_words(title: Column | str) -> Column:
-    """The distinct words of two or more letters in the title's plain form. Reference numbers are not words."""
+    """The distinct words of two or more letters in the title's plain form. Numbers are not words."""
     return F.array_distinct(F.regexp_extract_all(plain_form(title), F.lit(r"\p{L}{2,}"), 0))

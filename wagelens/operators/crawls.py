@@ -1,10 +1,13 @@
-"""Crawls: the pages that one run fetched from one portal for one region, and how far they count."""
+"""Crawls: the pages that one run fetched from one portal for one region, and how far they count.
+
+`pages` are listing pages that have been through `with_portal`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.periods import day_of
-from wagelens.operators.extraction import extract_pages, offer_rows, with_region
+from wagelens.operators.extraction import DEFAULT_RULES, PageRules, extract_pages, offer_rows, with_region
 from wagelens.sources.sheets import HTTP_OK
 
 CRAWL = ["run_id", "source", "region_slug"]
@@ -59,16 +62,16 @@ def sum_over_kept(field: str) -> Column:
     return F.aggregate("kept", F.lit(0).cast("bigint"), lambda total, page: total + page[field])
 
 
-def pagination_cutoff(pages: DataFrame, portals: DataFrame) -> DataFrame:
+def pagination_cutoff(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Where and why each crawl ends, and how many offers lie on either side of that point."""
-    crawls = follow_crawls(latest_fetches(extract_pages(pages, portals)))
+    crawls = follow_crawls(latest_fetches(extract_pages(pages, rules)))
     dropped = (F.col("stored_offers") - F.col("kept_offers")).alias("dropped_offers")
     return crawls.select(*CRAWL, "stored_pages", "kept_pages", "kept_offers", dropped, "stop_reason")
 
 
-def crawled_offers(pages: DataFrame, portals: DataFrame, region_names: DataFrame) -> DataFrame:
+def crawled_offers(pages: DataFrame, region_names: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """The offers on the kept pages of every crawl. Pages beyond their portal's cap are not even decoded."""
-    extracted = extract_pages(pages, portals, only=_is_within_cap())
+    extracted = extract_pages(pages.where(_is_within_cap()), rules)
     fetches = latest_fetches(extracted, profile=F.col("profile"), offers=F.col("offers"))
     kept = follow_crawls(fetches).select(*CRAWL, F.inline("kept"))
     return offer_rows(with_region(kept, region_names)).select(
@@ -76,11 +79,11 @@ def crawled_offers(pages: DataFrame, portals: DataFrame, region_names: DataFrame
     )
 
 
-def crawl_yield(pages: DataFrame, portals: DataFrame) -> DataFrame:
+def crawl_yield(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Per portal and week: how its fetches ended and what they yielded. Every fetch counts."""
     offers = F.size("offers")
     return (
-        extract_pages(pages, portals)
+        extract_pages(pages, rules)
         .groupBy("source", F.trunc(day_of("fetched_at"), "week").alias("week_start"))
         .agg(
             F.count("*").alias("fetches"),

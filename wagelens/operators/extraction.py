@@ -1,39 +1,84 @@
-"""Finding salaries and offers in stored listing pages. All of it is work within a row, without a shuffle."""
+"""Finding salaries and offers in stored listing pages. A page is worked on where it is read, without a shuffle."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.frames import with_computed
+from wagelens.functions import salaries
 from wagelens.functions.regions import UNKNOWN_REGION
-from wagelens.functions.salaries import mentions_currency, parse_range_end, parse_salary, rejection_reason
 from wagelens.sources.markup import outline, text_nodes
 
-# How adverts are recognised in each page layout. The class patterns match anywhere in the attribute.
-ADVERT_LINK = "/nabidka/"
-CARD_TAGS = ("article", "div")
-CARD_CLASSES = {"card": "(?i)offer|job|listing|search", "generic": "(?i)offer|job|listing"}
-TITLE_TAGS = ("h2", "h3", "a")
-TITLE_CLASS = "(?i)title|name|position"
+
+@dataclass(frozen=True)
+class PageRules:
+    """How adverts are recognised. The defaults are the portals' present markup.
+
+    Classes are regular expressions that may match anywhere in the attribute, in any case. `card_classes` has one for
+    each layout that shows adverts as cards.
+    """
+
+    advert_link: str = "/nabidka/"
+    card_tags: tuple[str, ...] = ("article", "div")
+    card_classes: Mapping[str, str] = field(
+        default_factory=lambda: {"card": "offer|job|listing|search", "generic": "offer|job|listing"}
+    )
+    title_tags: tuple[str, ...] = ("h2", "h3", "a")
+    title_class: str = "title|name|position"
+    currencies: tuple[str, ...] = salaries.CURRENCIES
+    min_salary: int = salaries.MIN_SALARY
+    max_salary: int = salaries.MAX_SALARY
+
+    def is_money(self, text: Column) -> Column:
+        """Whether a text node mentions money."""
+        return salaries.mentions_currency(text, self.currencies)
+
+    def salary(self, text: Column) -> Column:
+        """The salary that a text node offers, or null."""
+        return F.when(self.is_money(text), salaries.parse_salary(text, self.min_salary, self.max_salary))
+
+    def title(self, element: Column) -> Column:
+        """The text of an element that is marked as a title, or null."""
+        marked = element["tag"].isin(*self.title_tags) & element["class"].rlike(f"(?i){self.title_class}")
+        return F.when(marked, element["text"])
+
+    def is_advert_link(self, element: Column) -> Column:
+        """Whether an element links to an advert and has a text to name it by."""
+        return (element["tag"] == "a") & element["href"].contains(self.advert_link) & (element["text"] != "")
+
+    def is_card(self, element: Column) -> Column:
+        """Whether an element is a card in the layout that the page's `profile` names."""
+        matches = F.lit(False)
+        for profile, pattern in self.card_classes.items():
+            matches |= (F.col("profile") == profile) & element["class"].rlike(f"(?i){pattern}")
+        return element["tag"].isin(*self.card_tags) & matches
+
+
+DEFAULT_RULES = PageRules()
 
 
 def salary_mentions(pages: DataFrame) -> DataFrame:
     """One row per mention of money, with the page's columns, its `position`, `text`, `outcome` and `salary_offer`."""
-    mentions = F.filter("texts", mentions_currency)
-    rows = pages.withColumn("texts", text_nodes("html")).select("*", F.posexplode(mentions).alias("position", "text"))
+    mentions = F.posexplode(F.filter("texts", DEFAULT_RULES.is_money)).alias("position", "text")
     text = F.col("text")
     return (
-        rows.drop("html", "texts")
-        .withColumns({"position": F.col("position") + 1, "salary_offer": parse_salary(text)})
-        .withColumn("outcome", F.when(F.isnull("salary_offer"), rejection_reason(text)).otherwise("accepted"))
+        pages.withColumn("texts", text_nodes("html"))
+        .select("*", mentions)
+        .drop("html", "texts")
+        .withColumns({"position": F.col("position") + 1, "salary_offer": salaries.parse_salary(text)})
+        .withColumn("outcome", F.when(F.isnull("salary_offer"), salaries.rejection_reason(text)).otherwise("accepted"))
     )
 
 
 def salary_range_bias(pages: DataFrame) -> DataFrame:
     """Per portal: how much higher the mean salary would be if a range counted as its middle, not its lower end."""
-    lower, upper = F.col("salary_offer"), F.col("upper")
-    accepted = salary_mentions(pages.select("source", "html")).where(lower.isNotNull())
+    mentions = salary_mentions(pages.select("source", "html"))
+    lower, upper = F.col("lower"), F.col("upper")
     return (
-        accepted.withColumn("upper", parse_range_end(F.col("text")))
+        with_computed(mentions, lower=F.col("salary_offer"), upper=salaries.parse_range_end(F.col("text")))
+        .where(lower.isNotNull())
         .groupBy("source")
         .agg(
             F.count("*").alias("salaries"),
@@ -45,48 +90,46 @@ def salary_range_bias(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_pages(pages: DataFrame, portals: DataFrame, only: Column | None = None) -> DataFrame:
-    """The pages of the known portals, each with its portal's settings and, in place of its html:
+def with_portal(pages: DataFrame, portals: DataFrame) -> DataFrame:
+    """The pages of the known portals, each with its portal's layout `profile` and its `max_pages`."""
+    return pages.join(portals, "source")
+
+
+def extract_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+    """Replace the html of pages that have a `profile` with what it offers:
 
     - `offers`: an array of `salary_offer` and `job_title` in page order, empty if there are none;
     - `method`: `link`, `card`, or `fallback` where a page that should have cards has none;
     - `failed`: whether the fetch brought no html;
     - `rejected_mentions`: how many mentions of money were not plausible salaries.
-
-    `only` is a condition on a page and its portal's settings that is applied before any html is decoded.
     """
-    known = pages.join(portals, "source")
-    if only is not None:
-        known = known.where(only)
-    decoded = known.withColumn("outline", outline("html", CARD_TAGS, TITLE_TAGS)).select(
-        *[name for name in known.columns if name != "html"], F.isnull("html").alias("failed"), "outline.*"
-    )
+    passed_on = [name for name in pages.columns if name != "html"]
+    outlined = pages.withColumn("outline", outline("html", rules.card_tags, ("a", *rules.title_tags)))
+    # `salaries` runs parallel to the page's texts, and `titles` and `is_card` to its elements.
     marked = with_computed(
-        decoded,
-        salaries=F.transform("texts.text", lambda text: F.when(mentions_currency(text), parse_salary(text))),
-        titles=F.transform("elements", lambda element: F.when(_is_title(element), element["text"])),
-        is_card=F.transform("elements", _is_card),
-        links=F.reverse(F.filter("elements", _is_advert_link)),
+        outlined.select(*passed_on, F.isnull("html").alias("failed"), "outline.*"),
+        salaries=F.transform("texts.text", rules.salary),
+        titles=F.transform("elements", rules.title),
+        is_card=F.transform("elements", rules.is_card),
+        links=F.reverse(F.filter("elements", rules.is_advert_link)),
     )
-    marked = with_computed(marked, link_parents=F.col("links.parent"))
-    method = F.col("method")
-    marked = marked.withColumn(
-        "method",
+    method = (
         F.when(F.col("profile") == "link", "link")
         .when(F.array_contains("is_card", True), "card")
-        .when(F.col("profile").isin(*CARD_CLASSES), "fallback"),
+        .when(F.col("profile").isin(*rules.card_classes), "fallback")
     )
+    marked = with_computed(marked, method=method, link_parents=F.col("links.parent"))
     candidates = (
-        F.when(method == "link", F.zip_with("salaries", "texts.parent", _offer_beside_link))
-        .when(method == "card", F.transform("elements", _offer_in_card))
-        .when(method == "fallback", F.transform("salaries", lambda salary: _offer(salary, F.lit(None))))
+        F.when(F.col("method") == "link", F.zip_with("salaries", "texts.parent", _offer_beside_link))
+        .when(F.col("method") == "card", F.transform("elements", _offer_in_card))
+        .when(F.col("method") == "fallback", F.transform("salaries", lambda salary: _offer(salary, F.lit(None))))
         .otherwise(F.array())
     )
-    return with_computed(
-        marked,
-        offers=F.filter(candidates, lambda offer: offer["salary_offer"].isNotNull()),
-        rejected_mentions=F.size(F.filter("texts.text", mentions_currency)) - F.size(F.array_compact("salaries")),
-    ).drop("texts", "elements", "salaries", "titles", "is_card", "links", "link_parents")
+    offers = F.filter(candidates, lambda offer: offer["salary_offer"].isNotNull())
+    rejected = F.size(F.filter("texts.text", rules.is_money)) - F.size(F.array_compact("salaries"))
+    return with_computed(marked, offers=offers).select(
+        *passed_on, "offers", "method", "failed", rejected.alias("rejected_mentions")
+    )
 
 
 def offer_rows(extracted: DataFrame) -> DataFrame:
@@ -102,21 +145,6 @@ def with_region(pages: DataFrame, region_names: DataFrame) -> DataFrame:
     return named.withColumn("region", F.coalesce(regional, F.lit(UNKNOWN_REGION)))
 
 
-def _is_advert_link(element: Column) -> Column:
-    return (element["tag"] == "a") & element["href"].contains(ADVERT_LINK) & (element["text"] != "")
-
-
-def _is_title(element: Column) -> Column:
-    return element["tag"].isin(*TITLE_TAGS) & element["class"].rlike(TITLE_CLASS)
-
-
-def _is_card(element: Column) -> Column:
-    matches = F.lit(False)
-    for profile, pattern in CARD_CLASSES.items():
-        matches |= (F.col("profile") == profile) & element["class"].rlike(pattern)
-    return element["tag"].isin(*CARD_TAGS) & matches
-
-
 def _offer(salary: Column, title: Column) -> Column:
     return F.struct(salary.alias("salary_offer"), title.cast("string").alias("job_title"))
 

@@ -34,7 +34,7 @@ def ingest_offers(spark: SparkSession, data_dir: str, store: TableStore | None =
 
 def crawled_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the offers of every crawl, up to its first page without any, and store nothing."""
-    return crawls.crawled_offers(*_pages_and_portals(spark, data_dir), read_table(spark, data_dir, "region_names"))
+    return crawls.crawled_offers(_portal_pages(spark, data_dir), read_table(spark, data_dir, "region_names"))
 
 
 def page_scan(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -79,16 +79,16 @@ def extract_fallback_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where and why each crawl ends, and how many stored offers are left out for that."""
-    return crawls.pagination_cutoff(*_pages_and_portals(spark, data_dir))
+    return crawls.pagination_cutoff(_portal_pages(spark, data_dir))
 
 
 def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each portal's fetches and offers per week, which reveals lock-outs and changed layouts."""
-    return crawls.crawl_yield(*_pages_and_portals(spark, data_dir))
+    return crawls.crawl_yield(_portal_pages(spark, data_dir))
 
 
 def _offers_found_by(spark: SparkSession, data_dir: str, method: str, profiles: list[str]) -> DataFrame:
-    extracted = extraction.extract_pages(*_pages_and_portals(spark, data_dir), only=F.col("profile").isin(profiles))
+    extracted = extraction.extract_pages(_portal_pages(spark, data_dir).where(F.col("profile").isin(profiles)))
     offers = extraction.offer_rows(extracted.where(F.col("method") == method))
     return offers.select("page_id", "position", "salary_offer", "job_title")
 
@@ -97,5 +97,5 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "listing_pages"))
 
 
-def _pages_and_portals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _pages(spark, data_dir), read_table(spark, data_dir, "portals")
+def _portal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.with_portal(_pages(spark, data_dir), read_table(spark, data_dir, "portals"))

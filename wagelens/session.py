@@ -28,6 +28,7 @@ SESSION_DEFAULTS = {
 }
 
 _PROCESS_FOLDER = f"wagelens-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has a local master."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -45,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="wagelens-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -55,13 +61,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    _own_folders.add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results and default stores that lie in it go with it."""
-    system, path = filesystem.locate(spark, f"{shared_folder(spark)}/{_PROCESS_FOLDER}")
-    system.delete(path, True)
+    while _own_folders:
+        system, path = filesystem.locate(spark, _own_folders.pop())
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

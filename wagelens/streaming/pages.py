@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import with_keys_of
 from wagelens.operators.crawls import CRAWL, follow_crawls, latest_fetches, sum_over_kept
-from wagelens.operators.extraction import extract_pages, offer_rows, with_region
+from wagelens.operators.extraction import extract_pages, offer_rows, with_portal, with_region
 from wagelens.sources.store import TableStore
 from wagelens.sources.tables import read_spread_stream, read_table
 from wagelens.streaming.runner import keep_appending, keep_current
@@ -47,4 +47,5 @@ def stream_crawl_progress(
 
 
 def _extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_pages(read_spread_stream(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "portals"))
+    pages = read_spread_stream(spark, data_dir, "listing_pages")
+    return extract_pages(with_portal(pages, read_table(spark, data_dir, "portals")))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wagelens.session import runs_on_one_machine
 from wagelens.sources.store import TableStore
 
 # No stream here drops late rows, so their state only grows. RocksDB keeps it on disk instead of the heap.
@@ -85,9 +86,13 @@ def _start(writer: DataStreamWriter, store: TableStore, name: str, poll_interval
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query copies them at its start."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if runs_on_one_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would each open a database of their own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
