@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 from wagelens import TableStore, build_session
 from wagelens.sources.tables import SCHEMAS
 
@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -47,14 +48,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small data in many partitions and join it by shuffling, in a time zone with summer time."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Europe/Prague",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture

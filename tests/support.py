@@ -21,6 +21,13 @@ from pyspark.sql.types import StructType
 from wagelens.sources import filesystem
 from wagelens.sources.tables import SCHEMAS
 
+# Settings that keep small data in many partitions and join it by shuffling, in a time zone with summer time.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Europe/Prague",
+}
+
 
 def arrow_table(name, rows):
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

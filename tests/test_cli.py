@@ -4,6 +4,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
 from wagelens import cli
 from wagelens.catalog import jobs
 
@@ -19,6 +21,12 @@ def test_options_reach_the_job(spark, small_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "cells")).where("column_name = 'Kraj'").isEmpty()
 
 
+def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
+    arguments = ["full_refresh", "--data", str(tmp_path / "typo"), "--store", str(tmp_path / "store")]
+    with pytest.raises(SystemExit, match="no input folder"):
+        cli.run(spark, cli.parser().parse_args(arguments))
+
+
 def test_a_run_keeps_its_store_and_clears_only_its_own_scratch_files(small_dir, tmp_path):
     scratch, store = tmp_path / "scratch", tmp_path / "store"
     scratch.mkdir()

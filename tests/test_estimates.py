@@ -17,7 +17,7 @@ from wagelens.models.sector import sector_pay_gap
 from wagelens.operators import sketches
 from wagelens.operators.clipping import clipped_pay_gap
 from wagelens.operators.effects import region_pay_effects
-from wagelens.plans import estimates, offers, statistics
+from wagelens.plans import estimates, offers, wages
 from wagelens.sources.tables import read_table
 
 EARLY, TEST_FROM = datetime(2025, 1, 1), datetime(2025, 10, 1)
@@ -41,7 +41,7 @@ def by_region_and_period(rows):
 def test_wage_percentiles(spark, data_dir):
     values = [row.value for row in load(data_dir, "wages_by_region") if row.value is not None]
     values = list(filter(math.isfinite, values))
-    [(count, *found)] = as_tuples(statistics.wage_percentiles(spark, data_dir))
+    [(count, *found)] = as_tuples(wages.wage_percentiles(spark, data_dir))
     assert count == len(values)
     if values:
         assert_close_in_rank(found, values)

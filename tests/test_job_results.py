@@ -1,24 +1,49 @@
 """Every job with one right answer, against an independent statement of it, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.brute_force import estimates, files, pages
-from tests.support import assert_same_rows, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql
 from wagelens.catalog import equivalent_sql, jobs
 
 JOBS = jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 BRUTE_FORCE = {name: slow for name, slow in (vars(pages) | vars(files) | vars(estimates)).items() if name in JOBS}
 
+pytestmark = pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected jobs, started a few at a time, since on small tables each mostly waits for its next stage."""
+
+    def run(name, inputs):
+        session = spark.newSession()
+        for key, value in LIKE_A_CLUSTER.items() if inputs == "awkward" else ():
+            session.conf.set(key, value)
+        return JOBS[name](session, folders[inputs]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, equivalent_sql(JOBS[name]))
+def test_job_matches_its_sql(runs, folders, name, inputs):
+    result, expected = runs[name, inputs].result(), run_sql(folders[inputs], equivalent_sql(JOBS[name]))
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), BRUTE_FORCE[name](data_dir))
+def test_job_matches_brute_force(runs, folders, name, inputs):
+    assert_same_rows(runs[name, inputs].result(), BRUTE_FORCE[name](folders[inputs]))

@@ -6,24 +6,22 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from wagelens.plans import comparison, estimates, files, offers, pages, refresh, serving, statistics
+from wagelens.plans import comparison, estimates, files, offers, pages, refresh, serving, statistics, wages
 from wagelens.streaming import offers as offer_streams
 from wagelens.streaming import pages as page_streams
 from wagelens.streaming import wages as wage_streams
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(refresh, pages, statistics, files, serving, comparison, offers, estimates),
-    *(page_streams, offer_streams, wage_streams),
-)
+_BATCH_MODULES = (refresh, pages, statistics, files, serving, comparison, offers, wages, estimates)
+_STREAM_MODULES = (page_streams, offer_streams, wage_streams)
 
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a folder of input tables."""
     return {
         name: function
-        for module in _MODULES
+        for module in _BATCH_MODULES + _STREAM_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

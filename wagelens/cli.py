@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.catalog import Job, jobs
 from wagelens.session import SHARED_FOLDER_SETTING, build_session, discard_scratch
+from wagelens.sources import filesystem
 from wagelens.sources.csv_files import write_csv
 from wagelens.sources.jdbc import JdbcServing
 from wagelens.sources.store import TableStore
@@ -31,6 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that the parsed arguments name, then write or show its result."""
+    if not filesystem.exists(spark, arguments.data):
+        # A refresh would take a mistyped folder for two failed loads and carry on.
+        raise SystemExit(f"wagelens: there is no input folder {arguments.data}")
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
     if "store" in arguments:
         options["store"] = TableStore(spark, arguments.store)

@@ -72,6 +72,11 @@ def salary_stats(offers: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def source_stats(offers: DataFrame) -> DataFrame:
+    """`salary_stats` per portal, largest first."""
+    return salary_stats(offers, "source").orderBy(F.desc("offers"), F.asc_nulls_last("source"))
+
+
 def source_share(offers: DataFrame) -> DataFrame:
     """Each portal's offers and their percentage of all offers, largest first."""
     shares = _with_percentage(_rounded_stats(offers, "source"), offers)

@@ -22,7 +22,7 @@ def pay_gap(spark: SparkSession, data_dir: str, store: TableStore | None = None)
 
 
 def export_metrics(offers: DataFrame, series: DataFrame, store: TableStore, numeric_periods: bool = False) -> DataFrame:
-    """Export `wages_comparison` and `wages_by_source`, report their totals and return the comparison.
+    """Export `wages_comparison` and `wages_by_source`, report their totals and return the largest gap first.
 
     The offers are scanned once. Everything is derived from their tally by region, portal and salary.
     """
@@ -38,7 +38,7 @@ def export_metrics(offers: DataFrame, series: DataFrame, store: TableStore, nume
         lambda: store.export_csv("wages_comparison", gap.largest_gap_first(comparison)),
         lambda: store.report("gap_summary", gap.gap_summary(comparison)),
     )
-    return comparison
+    return gap.largest_gap_first(comparison)
 
 
 def regional_pay_gap(

@@ -19,7 +19,7 @@ def offer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each portal's number of offers and its mean, lowest and highest salary."""
-    return offers.salary_stats(_stored_offers(spark, data_dir), "source")
+    return offers.source_stats(_stored_offers(spark, data_dir))
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows, union_all
 from wagelens.operators import publishing
-from wagelens.operators.gap import national_comparison
+from wagelens.operators.gap import largest_gap_first, national_comparison
 from wagelens.operators.releases import latest_release
 from wagelens.operators.replay import comparison_history
 from wagelens.operators.tallies import tally
@@ -75,7 +75,7 @@ def pay_gap_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(tally(crawled_offers(spark, data_dir), "region", "salary_offer")),
         lambda: materialize(released_figures(spark, data_dir, dataset=SERIES)),
     )
-    return national_comparison(salaries, latest_release(figures, SERIES), numeric_periods=True)
+    return largest_gap_first(national_comparison(salaries, latest_release(figures, SERIES), numeric_periods=True))
 
 
 def refresh_replay(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Jobs that load the official statistics and report on them."""
+"""Jobs that decode, clean and load the official statistics."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows, union_all
-from wagelens.operators import cleaning, releases, wages
+from wagelens.operators import cleaning, releases
+from wagelens.plans.wages import create_wage_view
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.sheets import csv_downloads, workbook_downloads
 from wagelens.sources.store import TableStore
-from wagelens.sources.tables import read_table, table_path
+from wagelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,6 @@ DATASET_EXPORTS = {
     "wages_timeseries": ["csu_wages_timeseries"],
     "wage_structure": ["csu_wage_structure"],
 }
-WAGE_VIEW = "avg_wages_by_region"
-
-_REPORT_SCHEMA = "section string, position int, label string, value double, diff_from_avg double"
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -47,7 +45,7 @@ def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | No
         writes.extend(partial(store.export_csv, name, rows) for name in exports)
     concurrently(spark, *writes)
     if store.exists("wages_by_region"):
-        _create_wage_view(store.read("wages_by_region"))
+        create_wage_view(store.read("wages_by_region"))
     store.report("statistics_tables", audit_tables(store, DATASET_EXPORTS))
     return figures
 
@@ -103,95 +101,6 @@ def sheet_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.sheet_loss_audit(read_table(spark, data_dir, "raw_sheets"))
 
 
-def wage_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the SQL view `avg_wages_by_region` over the stored wages and read it, highest wage first."""
-    _create_wage_view(read_table(spark, data_dir, "wages_by_region"))
-    return spark.table(WAGE_VIEW)
-
-
-def latest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current national wage, against which offers are compared."""
-    return wages.latest_baseline(read_table(spark, data_dir, "wages_timeseries"))
-
-
-def top_wage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten highest official wages and their distance from the mean."""
-    return wages.top_wage_regions(read_table(spark, data_dir, "wages_by_region"))
-
-
-def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number, extremes and mean of the national wage series."""
-    return wages.series_summary(read_table(spark, data_dir, "wages_timeseries"))
-
-
-def structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records and regions of the wage structure."""
-    return wages.structure_profile(read_table(spark, data_dir, "wage_structure"))
-
-
-def wage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the top decile of the official regional wages."""
-    return wages.wage_percentiles(read_table(spark, data_dir, "wages_by_region"))
-
-
-def wage_rank(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rank all official wages, with their distance from the mean, and export the ranking."""
-    store = store or TableStore(spark)
-    ranking = materialize(wages.wage_rank(read_table(spark, data_dir, "wages_by_region")))
-    store.export_csv("csu_regional_summary", ranking.drop("diff_from_avg").orderBy("rank", "region"))
-    return ranking
-
-
-def statistics_report(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Report table sizes, the highest wages, the national series and the wage structure in one table.
-
-    The percentiles are reported and the ranking is exported alongside. Each part runs on its own: one whose table
-    is missing, damaged or laid out otherwise goes into the report `statistics_problems`, and the others go on.
-    """
-    store = store or TableStore(spark)
-
-    def table(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
-    def size(position: int, name: str) -> DataFrame:
-        return _figures("tables", table(name).agg(F.count("*").alias(name)), position)
-
-    def top_wages() -> DataFrame:
-        top = wages.top_wage_regions(table("wages_by_region"))
-        return top.select(F.lit("top_wages"), "position", "region", "avg_wage", "diff_from_avg")
-
-    def structure() -> DataFrame:
-        as_stored = spark.read.parquet(table_path(data_dir, "wage_structure"))
-        return _figures("structure", wages.structure_profile(as_stored))
-
-    names = ["wage_structure", "wages_by_region", "wages_timeseries"]
-    sections = {f"size of {name}": partial(size, position, name) for position, name in enumerate(names, 1)} | {
-        "top_wages": top_wages,
-        "series": lambda: _figures("series", wages.series_summary(table("wages_timeseries"))),
-        "structure": structure,
-    }
-    figures, problems = [], []
-
-    def attempt(part: str, action: Callable[[], object]) -> None:
-        try:
-            action()
-        except Exception as error:
-            log.warning("The statistics report goes without %s: %s", part, error)
-            problems.append((part, str(error)))
-
-    def add_section(build: Callable[[], DataFrame]) -> None:
-        # A section has ten rows at most.
-        figures.extend(build().collect())
-
-    parts = {name: partial(add_section, build) for name, build in sections.items()} | {
-        "percentiles": lambda: store.report("wage_percentiles", wage_percentiles(spark, data_dir)),
-        "ranking": lambda: wage_rank(spark, data_dir, store),
-    }
-    concurrently(spark, *[partial(attempt, *part) for part in parts.items()])
-    store.report("statistics_problems", literal_rows(spark, sorted(problems), "part string, problem string"))
-    return literal_rows(spark, sorted(figures, key=lambda row: row[:2]), _REPORT_SCHEMA)
-
-
 def table_row_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the offers and the stored statistics into the store, then check that all expected tables are there."""
     store = store or TableStore(spark)
@@ -218,17 +127,6 @@ def audit_tables(store: TableStore, names: Iterable[str]) -> DataFrame:
     )
 
 
-def _figures(section: str, one_row: DataFrame, first_position: int = 1) -> DataFrame:
-    """The columns of a one-row summary as the rows of a report section."""
-    figures = [F.struct(F.lit(name), F.col(name).cast("double").alias("value")) for name in one_row.columns]
-    rows = one_row.select(F.posexplode(F.array(*figures)).alias("index", "figure"))
-    return rows.select(F.lit(section), F.col("index") + first_position, "figure.*", F.lit(None))
-
-
-def _create_wage_view(wages_by_region: DataFrame) -> None:
-    wages.published_wages(wages_by_region).orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
-
-
 def _landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "landing_pages"))
 

@@ -18,6 +18,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is not a folder."""
     filesystem, hadoop_path = locate(spark, path)
