@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input arrives, and wherever they are stopped."""
 
+import os
 import random
 import shutil
 import threading
@@ -45,9 +46,10 @@ def inbox(tmp_path, awkward_dir):
     return str(folder)
 
 
-def deliver(inbox, table, rows):
+def deliver(inbox, table, rows, days_old=0):
     folder = Path(inbox, f"{table}.parquet")
     pq.write_table(arrow_table(table, rows), folder / ".arriving")
+    os.utime(folder / ".arriving", (time.time() - days_old * 86_400,) * 2)
     (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
@@ -83,6 +85,13 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_file_that_was_written_long_before_it_arrives_counts(spark, inbox, store):
+    for days_old in (0, 90):
+        deliver(inbox, "job_listings", [("North", 1, None, "portal", 1, awkward.START)], days_old)
+        days = jobs()["stream_daily_offers"](spark, inbox, store)
+    assert days.first().offers == 2
+
+
 def test_a_late_row_joins_two_sessions(spark, inbox, store):
     def seen(hour, region):
         return region, 1, None, "portal", 1, awkward.START.replace(hour=hour)

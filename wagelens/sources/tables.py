@@ -55,7 +55,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         path = f"{folder}/{{{file_name}}}"
     cores = spark.sparkContext.defaultParallelism
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None) or cores * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark ignores a file that was written more than a week before the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
