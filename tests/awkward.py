@@ -15,20 +15,15 @@ REGION_NAMES = [("north", "North"), ("up", "North"), ("east", "Východ"), ("sout
 DATASETS = ["wages_by_region", "wages_by_sector", "wages_timeseries", "wage_structure"]
 
 REGIONS = ["North"] * 6 + ["South", "Východ", "north", "North ", "", "Neznamy", None, "Žluč"]
-TITLES = ["Warehouse worker"] * 8 + [
-    *["warehouse  worker ", "Warehouse wörker", "Warehouse workers", "Warehouse wokers", "Warehouse wokerz"],
-    *["Cook", "cook", "Cool", "Locksmith", "Locksmiths", "Locksmithy", "", " ", "NA", "null", None, None, None],
-    *['Says "hi", twice', "Back\\slash\\", "Two\nlines", "Two\r\nlines", "Carriage\rreturn", "Fitter \N{WRENCH}"],
-    "Line\N{LINE SEPARATOR}separator",
-]
-SALARIES = [30_000] * 6 + [
-    *[30_001, 32_767, 32_768, 35_000, 36_864, 40_000, 41_001, 45_500, 60_000, 15_000, 14_999, 200_000, 200_001],
-    *[195_000, 0, -1, 180, 1_200_000, None, None],
-]
-AMOUNTS = [30_000.0] * 3 + [
-    *[30_000.004, 30_000.005, 1.005, -2.675, 0.0, 35_000.0, 41_000.5, 99_999_999.99, 99_999_999.995],
-    *[None, math.nan, math.inf, -math.inf],
-]
+TYPOS = ["warehouse  worker ", "Warehouse wörker", "Warehouse workers", "Warehouse wokers", "Warehouse wokerz"]
+SHORT_TITLES = ["Cook", "cook", "Cool", "Locksmith", "Locksmiths", "Locksmithy", "", " ", "NA", "null"]
+TO_QUOTE = ['Says "hi", twice', "Back\\slash\\", "Two\nlines", "Two\r\nlines", "Carriage\rreturn"]
+RARE_CHARACTERS = ["Fitter \N{WRENCH}", "Line\N{LINE SEPARATOR}separator"]
+TITLES = ["Warehouse worker"] * 8 + TYPOS + SHORT_TITLES + [None] * 3 + TO_QUOTE + RARE_CHARACTERS
+SALARIES = [30_000] * 6 + [30_001, 32_767, 32_768, 35_000, 36_864, 40_000, 41_001, 45_500, 60_000]
+SALARIES += [15_000, 14_999, 200_000, 200_001, 195_000, 0, -1, 180, 1_200_000, None, None]
+AMOUNTS = [30_000.0] * 3 + [30_000.004, 30_000.005, 1.005, -2.675, 0.0, 35_000.0, 41_000.5]
+AMOUNTS += [99_999_999.99, 99_999_999.995, None, math.nan, math.inf, -math.inf]
 CARDS = ['<div class="job">', '<DIV CLASS="Search-Box">', "<article class=offer>", "<div>", '<div class="job"/>']
 OTHER_TAGS = ["<li>", "</li>", "</li>", "<span>", "</span>", "</font>", "<br>", "</br>", "<img src=x>", "<p>"]
 LABELS = [

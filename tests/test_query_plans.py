@@ -67,5 +67,10 @@ def test_csv_text_is_split_once_and_without_python(plans_of):
     assert "EqualTo(status,200)" in scans(plans, "stat_files")[0]
 
 
+def test_each_download_and_landing_page_is_decoded_once(plans_of):
+    plans = plans_of("ingest_statistics")
+    assert plans.count("FEFF") == plans.count("read_workbooks(") == plans.count("read_outlines(") == 1
+
+
 def test_top_titles_are_limited_before_the_shuffle(plans_of):
     assert re.search(r"WindowGroupLimit .*Partial", plans_of("top_titles_per_region"))

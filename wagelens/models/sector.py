@@ -88,7 +88,11 @@ def sector_pay_gap(offers: DataFrame, sector_wages: DataFrame, keywords: DataFra
         wages.join(sectors, "sector", "full")
         .fillna(0, ["titles", "offers", "strong_offers"])
         .select(
-            *["sector", "titles", "offers", "avg_offer", "avg_wage"],
+            "sector",
+            "titles",
+            "offers",
+            "avg_offer",
+            "avg_wage",
             pay_gap().alias("pay_gap"),
             pay_gap_pct().alias("pay_gap_pct"),
             "strong_offers",

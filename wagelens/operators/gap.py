@@ -129,7 +129,13 @@ def gap_by_title(offers: DataFrame, wages: DataFrame) -> DataFrame:
     )
     medians = ranked(priced, ["job_title"], SALARY).groupBy("job_title").agg(median(SALARY).alias("median_offer"))
     return figures.join(medians, "job_title").select(
-        *["job_title", "offers", "regions", "avg_offer", "median_offer", "avg_wage", "offers_above"],
+        "job_title",
+        "offers",
+        "regions",
+        "avg_offer",
+        "median_offer",
+        "avg_wage",
+        "offers_above",
         F.try_divide("avg_offer", "avg_wage").alias("pay_ratio"),
     )
 

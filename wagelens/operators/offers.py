@@ -148,7 +148,13 @@ def offers_report(offers: DataFrame) -> DataFrame:
         "section",
         F.coalesce("position", F.lit(1)).alias("position"),
         F.coalesce("source", "region", "job_title").alias("label"),
-        *["offers", "percentage", "avg_salary", "min_salary", "max_salary", "median_salary", "stddev_salary"],
+        "offers",
+        "percentage",
+        "avg_salary",
+        "min_salary",
+        "max_salary",
+        "median_salary",
+        "stddev_salary",
     )
 
 

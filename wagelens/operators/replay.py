@@ -46,7 +46,13 @@ def comparison_history(runs: DataFrame, offers: DataFrame, series: DataFrame) ->
         drop_missing(in_place, "offers_run_id")
         .join(means.withColumnRenamed("run_id", "offers_run_id"), "offers_run_id")
         .select(
-            *["run_id", "region", "offers_run_id", "baseline_run_id", "offers", "avg_offer", "avg_wage"],
+            "run_id",
+            "region",
+            "offers_run_id",
+            "baseline_run_id",
+            "offers",
+            "avg_offer",
+            "avg_wage",
             pay_gap().alias("pay_gap"),
         )
     )

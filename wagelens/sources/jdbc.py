@@ -18,6 +18,7 @@ class JdbcServing:
 
     Spark commits a JDBC write partition by partition, and a task that is run again inserts its rows again. So the
     executors fill a staging table, and one transaction moves its rows into place if their number is right.
+    Tables are read back through one connection, which suits the small keyed ones that the jobs merge into.
     """
 
     def __init__(

@@ -18,7 +18,13 @@ def stream_page_offers(
     store = store or TableStore(spark)
     pages = with_region(_extracted_pages(spark, data_dir), read_table(spark, data_dir, "region_names"))
     offers = offer_rows(pages).select(
-        *["page_id", "position", "region", "salary_offer", "job_title", "source", "page"],
+        "page_id",
+        "position",
+        "region",
+        "salary_offer",
+        "job_title",
+        "source",
+        "page",
         F.col("fetched_at").alias("scraped_at"),
     )
     return keep_appending(store, "page_offers", offers, poll_interval)
