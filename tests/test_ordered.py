@@ -42,6 +42,13 @@ def test_a_hot_group_is_cut_into_even_blocks(spark, like_a_cluster):
     assert in_blocks(rows, ["key"], "place").groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 2_000
 
 
+def test_no_block_outgrows_its_bound_however_few_partitions_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    blocks = in_blocks(spark.range(200_000).select((199_999 - F.col("id")).alias("place")), [], "place")
+    assert blocks.groupBy(BLOCK).count().agg(F.max("count")).first()[0] == 65_536
+    assert with_running(blocks, [], "place", sum_before={"earlier": F.lit(1)}).where("earlier <> place").isEmpty()
+
+
 @pytest.mark.parametrize("data_type", ["int", "double"])
 def test_percentiles_equal_numpy(spark, like_a_cluster, data_type):
     rng = random.Random(5)

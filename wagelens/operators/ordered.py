@@ -14,18 +14,19 @@ from wagelens.session import materialize
 
 BLOCK = "block"
 _EDGE = "_edge"
-_INTEGER_BLOCK_BITS = 16
+_BLOCK_BITS = 16
 
 
 def in_blocks(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Add a column `block` that never falls as `order` rises within `keys`.
+    """Add a column `block` that never falls as `order` rises within `keys`. A block has 65,536 values at most.
 
-    32-bit integers are cut by value, into at most 65,536 blocks of at most 65,536 values. Other types are cut by a
-    range shuffle, which balances any distribution. Its result is stored, because a second one would cut elsewhere.
+    32-bit integers are cut by value. Rows ordered by any other type are sorted across the cluster and counted off.
+    That result is stored, because a second sort would sample other partition bounds and so cut elsewhere.
     """
     if dict(rows.dtypes)[order] == "int":
-        return rows.withColumn(BLOCK, F.shiftright(order, _INTEGER_BLOCK_BITS))
-    return materialize(rows.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id()))
+        return rows.withColumn(BLOCK, F.shiftright(order, _BLOCK_BITS))
+    counted_off = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    return materialize(rows.orderBy(*keys, order).withColumn(BLOCK, counted_off))
 
 
 def with_running(
