@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import subprocess
 import sys
 from pathlib import Path
@@ -8,6 +9,8 @@ import pytest
 
 from wagelens import cli
 from wagelens.catalog import jobs
+from wagelens.sources.jdbc import JdbcServing
+from wagelens.sources.serving import WAGES_COMPARISON
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -21,6 +24,16 @@ def test_options_reach_the_job(spark, small_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "cells")).where("column_name = 'Kraj'").isEmpty()
 
 
+def test_the_serving_database_is_a_setting(spark, small_dir, tmp_path):
+    url, settings = "jdbc:derby:memory:command_line;create=true", tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": url}))
+    options = ["--data", small_dir, "--store", str(tmp_path / "store"), "--jdbc", str(settings)]
+    cli.run(spark, cli.parser().parse_args(["publish_comparison", *options, "--output-csv", str(tmp_path / "result")]))
+    published = JdbcServing(spark, url).read(WAGES_COMPARISON).count()
+    assert spark.read.csv(str(tmp_path / "result"), header=True).count() == published > 0
+    assert not (tmp_path / "store" / "serving").exists()
+
+
 def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
     arguments = ["full_refresh", "--data", str(tmp_path / "typo"), "--store", str(tmp_path / "store")]
     with pytest.raises(SystemExit, match="no input folder"):

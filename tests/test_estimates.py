@@ -188,6 +188,18 @@ def test_offers_go_to_the_sector_that_their_title_names(spark):
     assert_same_rows(result.select("sector", "offers", "pay_gap", "strong_offers"), expected)
 
 
+def test_keywords_come_from_a_file_and_wages_from_the_latest_run(spark, tables, tmp_path):
+    releases = [
+        (run, run, "wages_by_sector", 1, 1, "/a.csv", EARLY, 200, f"a,b\nBuilding,{wage}".encode())
+        for run, wage in ((1, 30_000), (2, 35_000))
+    ]
+    data_dir = tables(stat_files=releases, landing_pages=[], job_listings=[("North", 40_000, "Mason", None, 1, EARLY)])
+    keywords = tmp_path / "keywords.csv"
+    keywords.write_text("phrase,sector\nmason,Building\nmason,No such sector\n,Building\n")
+    result = estimates.sector_pay_gap(spark, data_dir, keywords_csv=str(keywords))
+    assert as_tuples(result.select("sector", "strong_pay_gap")) == [("Building", 5_000.0)]
+
+
 def test_every_plausible_offer_is_in_one_sector(spark, data_dir):
     plausible = sum(15_000 <= (row.salary_offer or 0) <= 200_000 for row in load(data_dir, "job_listings"))
     sectors = estimates.sector_pay_gap(spark, data_dir).collect()

@@ -118,6 +118,13 @@ def test_a_batch_of_offers_counts_once(spark, store, serving):
     assert_same_rows(serving.read(WAGES_BY_SOURCE).drop("created_at"), expected)
 
 
+def test_keys_that_differ_only_in_case_or_spacing_stay_apart(spark, serving):
+    serving.create(WAGES)
+    for region in ("North", "North ", "north", "North"):
+        serving.upsert(WAGES, conform(literal_rows(spark, [(region,)], "region string"), WAGES))
+    assert_same_rows(serving.read(WAGES).select("region"), [("North",), ("North ",), ("north",)])
+
+
 def test_merging_offers_resumes_after_a_stop(spark, awkward_dir, store):
     with stopping_at("wages_by_source", after=2):
         jobs.merge_wages_by_source(spark, awkward_dir, store)

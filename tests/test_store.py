@@ -89,6 +89,14 @@ def test_csv_export_tells_null_from_empty_text_and_replaces_the_last_one(spark,
     ]
 
 
+def test_malformed_hand_off_files_are_reported_and_the_others_read(spark, tables, store):
+    # Made up for the test: a record that is too long, an open quote, a lost file and a sound one.
+    contents = ["region\na,b", 'region\n"a', None, "region\nNorth"]
+    handed_off = [(batch, "job_listings.csv", datetime(2025, 1, 1), text) for batch, text in enumerate(contents)]
+    assert as_tuples(files.csv_scan(spark, tables(handoff_files=handed_off), store).select("region")) == [("North",)]
+    assert_same_rows(store.read("reports/malformed_files").select("batch_id"), [(0,), (1,)])
+
+
 def test_json_records_round_trip(spark, data_dir):
     columns = ["region", "salary_offer", "source", "job_title"]
     records = as_tuples(files.json_records(spark, data_dir))

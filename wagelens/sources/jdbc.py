@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows
 from wagelens.session import materialize
@@ -12,6 +13,9 @@ from wagelens.sources.serving import ServingTable
 
 _LOAD_ATTEMPTS = 3
 
+# Many databases ignore case or trailing spaces when they compare text, so keys are matched by a digest in this column.
+_KEY_DIGEST = "key_digest"
+
 
 class JdbcServing:
     """Serving tables in a database that speaks standard SQL, such as PostgreSQL.
@@ -27,14 +31,12 @@ class JdbcServing:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
-        key_type: str = "VARCHAR(1000)",
     ):
         """`properties` hold the user, password and driver class. `connections` limits the parallel writers."""
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
-        self._key_type = key_type
 
     def create(self, table: ServingTable) -> None:
         self._write(table, table.name, literal_rows(self._spark, [], table.schema.toDDL()), "ignore")
@@ -45,11 +47,11 @@ class JdbcServing:
             indexed = unique_indexes.next()
             unique_indexes.close()
             if not indexed:
-                _execute(connection, f'CREATE UNIQUE INDEX "{table.name}_key" ON "{table.name}" ({_quoted(table.key)})')
+                _execute(connection, f'CREATE UNIQUE INDEX "{table.name}_key" ON "{table.name}" ("{_KEY_DIGEST}")')
                 connection.commit()
 
     def read(self, table: ServingTable) -> DataFrame:
-        return self._query(f'"{table.name}"')
+        return self._query(f'"{table.name}"').select(*table.columns)
 
     def batches(self, table: ServingTable) -> DataFrame:
         return self._query(f'(SELECT DISTINCT "batch_id" FROM "{table.name}") batches')
@@ -58,7 +60,7 @@ class JdbcServing:
         self._load(table, rows, superseded=None)
 
     def upsert(self, table: ServingTable, rows: DataFrame) -> None:
-        same_key = " AND ".join(f'staged."{column}" = "{table.name}"."{column}"' for column in table.key)
+        same_key = f'staged."{_KEY_DIGEST}" = "{table.name}"."{_KEY_DIGEST}"'
         self._load(table, rows, superseded=f'EXISTS (SELECT 1 FROM "{{staging}}" staged WHERE {same_key})')
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
@@ -67,7 +69,7 @@ class JdbcServing:
     def _load(self, table: ServingTable, rows: DataFrame, superseded: str | None) -> None:
         """Delete the rows that meet the SQL condition `superseded` and insert `rows`, in one transaction."""
         rows = materialize(rows)
-        expected, columns = rows.count(), _quoted(table.columns)
+        expected, columns = rows.count(), _quoted([*table.columns, _KEY_DIGEST] if table.key else table.columns)
         for _ in range(_LOAD_ATTEMPTS):
             with self._staged(table, rows) as staging, self._connect() as connection:
                 if superseded:
@@ -91,11 +93,11 @@ class JdbcServing:
                 connection.commit()
 
     def _write(self, table: ServingTable, name: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("numPartitions", self._connections)
+        options = {"numPartitions": self._connections}
         if table.key:
-            # Some databases can neither index nor compare their default type for text.
-            writer = writer.option("createTableColumnTypes", ", ".join(f"{key} {self._key_type}" for key in table.key))
-        writer.jdbc(self._url, f'"{name}"', mode, self._properties)
+            rows = rows.withColumn(_KEY_DIGEST, F.sha2(F.to_json(F.struct(*table.key)), 256))
+            options["createTableColumnTypes"] = f"{_KEY_DIGEST} VARCHAR(64)"
+        rows.write.options(**options).jdbc(self._url, f'"{name}"', mode, self._properties)
 
     def _query(self, source: str) -> DataFrame:
         return self._spark.read.jdbc(self._url, source, properties={"fetchsize": "10000", **self._properties})
