@@ -1,6 +1,6 @@
 """The corpus operators bound to the input tables with their production settings. Each takes a session and a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows
@@ -8,8 +8,11 @@ from wagelens.llm import simhash, warc
 from wagelens.llm.chat import rotate_perspectives
 from wagelens.llm.corpus import read_corpus, tokenizer_file
 from wagelens.llm.digest_index import DigestIndex, text_digests
+from wagelens.llm.licenses import scan_licenses
 from wagelens.llm.near_duplicates import near_duplicate_groups
 from wagelens.llm.packing import pack_documents
+from wagelens.llm.segmentation import encode_n_best
+from wagelens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wagelens.llm.url_filter import judge_urls
 from wagelens.session import scratch_path
 
@@ -22,8 +25,15 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+FOLDS = 5
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states, with their places and any changes to their wording."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +42,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus(spark, data_dir, "pages"), rules).drop("url")
 
 
+def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of every document's three best segmentations, each checked by decoding it."""
+    return encode_n_best(read_corpus(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the same text that stays.
 
@@ -51,6 +66,18 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it was `held_out` of the training."""
+    scores = score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents. A fifth of them is held out, so that it can be measured."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the group that it falls in at two differing bits."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
@@ -70,3 +97,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
