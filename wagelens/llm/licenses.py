@@ -98,7 +98,8 @@ class LicenseScanner:
         self._wordings = [_split(wording)[0] for _, wording in templates]
         self._longest = max(map(len, self._wordings))
         self._reach = max(map(self._farthest_from_cue, self._wordings))
-        self._plain = _compressor(None)
+        # Zstandard parses differently without any dictionary, so the yardstick gets one that matches nothing.
+        self._plain = _compressor(("\0" * 8,))
         self._primed = [_compressor(wording) for wording in self._wordings]
         self._full_savings = [
             max(_size(self._plain, wording) - _size(primed, wording), 1)
@@ -193,9 +194,11 @@ def _densest(runs: list[Match]) -> list[Match]:
     return best
 
 
-def _compressor(wording: Words | None) -> zstandard.ZstdCompressor:
-    content = wording and zstandard.ZstdCompressionDict(_spelled(wording), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=content, write_content_size=False, write_dict_id=False)
+def _compressor(wording: Words) -> zstandard.ZstdCompressor:
+    # Faster levels and shorter matches pick up chance repeats, which blur the savings of short templates.
+    settings = zstandard.ZstdCompressionParameters.from_level(19, source_size=4096 + 32 * len(wording), min_match=6)
+    content = zstandard.ZstdCompressionDict(_spelled(wording), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
 def _size(compressor: zstandard.ZstdCompressor, words: Words) -> int:
