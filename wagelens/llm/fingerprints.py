@@ -79,10 +79,10 @@ def close_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6, tile
 
 
 def with_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 512) -> DataFrame:
-    """Add to stored `prints` what lies within `radius` bits of each row's fingerprint.
+    """Each `doc_id` and `fingerprint` of stored `prints`, with what lies within `radius` bits of it.
 
     `neighbours` counts the other rows there, equal fingerprints included, and `first_neighbour_id` is the smallest
-    `doc_id` there, the row's own included. Columns that already have these names are replaced.
+    `doc_id` there, the row's own included. Both are null for a null fingerprint. Other columns are ignored.
     """
     close = close_fingerprints(prints, radius, blocks, tile_size).select(
         "fingerprint",
@@ -94,7 +94,7 @@ def with_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_si
         .groupBy("fingerprint")
         .agg((F.sum("copies") - 1).alias("neighbours"), F.min("doc_id").alias("first_neighbour_id"))
     )
-    return skew.salted_lookup(prints.drop("neighbours", "first_neighbour_id"), around, "fingerprint")
+    return skew.salted_lookup(prints.select("doc_id", "fingerprint"), around, "fingerprint")
 
 
 def _classes(prints: DataFrame) -> DataFrame:

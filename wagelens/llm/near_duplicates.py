@@ -63,7 +63,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def spanning_links(fingerprints: DataFrame, max_distance: int = 2, tile_size: int = 512) -> DataFrame:
     """Edges `a`-`b` that connect distinct fingerprints exactly as all their links within `max_distance` would.
 
-    Links are reduced to a forest where they are verified, so a dense cloud of near copies never yields all its pairs.
+    Where links are verified, each linked set is reduced to a star around one of its members, so a dense cloud of near
+    copies never yields all its pairs. An edge may thus stand for a chain of links.
     """
     segments = simhash.bit_ranges(max_distance // 2 + 1)
     values = F.array_distinct(F.array(*[F.col("fingerprint").bitwiseAND(simhash.mask(bits)) for bits in segments]))

@@ -151,7 +151,7 @@ def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, co
 
 
 def _open(path: str) -> io.BufferedReader:
-    system, location = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    system, location = fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
     return io.BufferedReader(system.open_input_file(location), 1 << 20)
 
 
