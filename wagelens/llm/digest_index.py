@@ -49,7 +49,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that a delivery of `text_digests` would add: each new digest with its smallest id."""
-        delivered = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Stored first, or the optimizer would move the join below the aggregation and send all copies to one task.
+        delivered = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
         return delivered.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
