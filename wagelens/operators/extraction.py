@@ -100,25 +100,26 @@ def extract_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFra
 
     - `offers`: an array of `salary_offer` and `job_title` in page order, empty if there are none;
     - `method`: `link`, `card`, or `fallback` where a page that should have cards has none;
-    - `failed`: whether the fetch brought no html;
+    - `failed`: whether the fetch brought no html, or html that could not be decoded, for the reason in `error`;
     - `rejected_mentions`: how many mentions of money were not plausible salaries.
     """
     passed_on = [name for name in pages.columns if name != "html"]
     outlined = pages.withColumn("outline", outline("html", rules.card_tags, ("a", *rules.title_tags)))
     # `salaries` runs parallel to the page's texts, and `titles` and `is_card` to its elements.
     marked = with_computed(
-        outlined.select(*passed_on, F.isnull("html").alias("failed"), "outline.*"),
+        outlined.select(*passed_on, (F.isnull("html") | F.isnotnull("outline.error")).alias("failed"), "outline.*"),
         salaries=F.transform("texts.text", rules.salary),
         titles=F.transform("elements", rules.title),
         is_card=F.transform("elements", rules.is_card),
-        links=F.reverse(F.filter("elements", rules.is_advert_link)),
+        links=F.sort_array(F.transform(F.filter("elements", rules.is_advert_link), _last_link_first)),
     )
     method = (
         F.when(F.col("profile") == "link", "link")
         .when(F.array_contains("is_card", True), "card")
         .when(F.col("profile").isin(*rules.card_classes), "fallback")
     )
-    marked = with_computed(marked, method=method, link_parents=F.col("links.parent"))
+    marked = with_computed(marked, method=method, paid=_filled_places("salaries"), titled=_filled_places("titles"))
+    marked = with_computed(marked, **{f"next_{name}": _next_marks(name) for name in ("paid", "titled", "links")})
     candidates = (
         F.when(F.col("method") == "link", F.zip_with("salaries", "texts.parent", _offer_beside_link))
         .when(F.col("method") == "card", F.transform("elements", _offer_in_card))
@@ -128,7 +129,7 @@ def extract_pages(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFra
     offers = F.filter(candidates, lambda offer: offer["salary_offer"].isNotNull())
     rejected = F.size(F.filter("texts.text", rules.is_money)) - F.size(F.array_compact("salaries"))
     return with_computed(marked, offers=offers).select(
-        *passed_on, "offers", "method", "failed", rejected.alias("rejected_mentions")
+        *passed_on, "offers", "method", "failed", "error", rejected.alias("rejected_mentions")
     )
 
 
@@ -149,17 +150,41 @@ def _offer(salary: Column, title: Column) -> Column:
     return F.struct(salary.alias("salary_offer"), title.cast("string").alias("job_title"))
 
 
+def _filled_places(values: str) -> Column:
+    """Marks for the non-null items of an array: each one's `place` and `value`."""
+    marks = F.transform(values, lambda value, place: F.struct(place.alias("place"), value.alias("value")))
+    return F.filter(marks, lambda mark: mark["value"].isNotNull())
+
+
+def _last_link_first(link: Column, index: Column) -> Column:
+    """A link as a mark at its parent. Parents count from -1, which is the page itself."""
+    return F.struct((link["parent"] + 1).alias("place"), -index, link["text"].alias("value"))
+
+
+def _next_marks(marks: str) -> Column:
+    """For every place up to the last of the sorted marks, the index of the first mark at or after it.
+
+    Built once for a page, it answers each card or salary in constant time, however deeply the cards are nested.
+    """
+
+    def since_previous(mark: Column, index: Column) -> Column:
+        return F.array_repeat(index, mark["place"] - F.coalesce(F.get(marks, index - 1)["place"], F.lit(-1)))
+
+    return F.flatten(F.transform(marks, since_previous))
+
+
+def _first_within(marks: str, start: Column, length: Column | int) -> Column:
+    mark = F.get(marks, F.get(f"next_{marks}", start))
+    return F.when(mark["place"] < start + length, mark["value"])
+
+
 def _offer_beside_link(salary: Column, parent: Column) -> Column:
-    """A salary takes its title from the last advert link with the same parent; `links` is in reverse order."""
-    return _offer(salary, F.get("links", (F.array_position("link_parents", parent) - 1).cast("int"))["text"])
+    """A salary takes its title from the last advert link with the same parent."""
+    return _offer(salary, _first_within("links", parent + 1, 1))
 
 
 def _offer_in_card(element: Column, index: Column) -> Column:
     """A card offers its first plausible salary under its first title element."""
-
-    def first_within(values: str, start: Column, length: Column) -> Column:
-        return F.get(F.array_compact(F.slice(values, start + 1, length)), 0)
-
-    salary = first_within("salaries", element["first_text"], element["texts"])
-    title = F.nullif(first_within("titles", index + 1, element["descendants"]), F.lit(""))
+    salary = _first_within("paid", element["first_text"], element["texts"])
+    title = F.nullif(_first_within("titled", index + 1, element["descendants"]), F.lit(""))
     return F.when(F.get("is_card", index), _offer(salary, title))

@@ -9,6 +9,7 @@ comments, scripts and styles are text nodes too, but their character references
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -40,6 +41,8 @@ _MARKUP = re.compile(
 _TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++|/\Z)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _TWO_DIGITS = re.compile("[0-9][0-9]")
+# Eight digits after any leading zeros are beyond Unicode already, so further ones change nothing.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 _START, _EMPTY, _END, _CODE, _COMMENT = range(5)
 
@@ -56,7 +59,7 @@ _ELEMENT = pa.struct(
         "text": pa.string(),
     }
 )
-_OUTLINE = pa.struct({"texts": pa.list_(_TEXT), "elements": pa.list_(_ELEMENT)})
+_OUTLINE = pa.struct({"texts": pa.list_(_TEXT), "elements": pa.list_(_ELEMENT), "error": pa.string()})
 
 
 def text_nodes(html: Column | str) -> Column:
@@ -75,11 +78,19 @@ def outline(html: Column | str, containers: tuple[str, ...] = (), labels: tuple[
     `elements` are those with a tag in `containers` or `labels`. An element holds as many text nodes as its `texts`
     says, from index `first_text` on, and the next `descendants` elements. For `labels`, `text` is the visible text:
     its pieces stripped, joined and cut to the length of a job title.
+
+    Should decoding a page fail, that page alone is left empty, with the reason in `error`.
     """
 
+    def attempt(tokens: Iterator[tuple]) -> tuple:
+        try:
+            return *_outline(tokens, {*containers, *labels}, labels), None
+        except Exception as error:
+            return [], [], f"{type(error).__name__}: {error}"
+
     @F.arrow_udf(from_arrow_type(_OUTLINE))
     def read_outlines(pages: pa.Array) -> pa.Array:
-        return pa.array([_outline(tokens, {*containers, *labels}, labels) for tokens in _tokenize(pages)], _OUTLINE)
+        return pa.array([attempt(tokens) for tokens in _tokenize(pages)], _OUTLINE)
 
     return read_outlines(html)
 
@@ -87,11 +98,19 @@ def outline(html: Column | str, containers: tuple[str, ...] = (), labels: tuple[
 def _tokenize(pages: pa.Array) -> Iterator[Iterator[tuple]]:
     """Each page as pairs of a text and the markup after it. Pages share most tags, so each is read once per batch."""
     read = cache(_read_markup)
-    for page in pages.to_pylist():
-        pieces = [*_MARKUP.split(page or ""), ""]
+    for page in pages.cast(pa.large_binary()).to_pylist():
+        pieces = [*_MARKUP.split((page or b"").decode(errors="replace")), ""]
         yield zip(pieces[::2], map(read, pieces[1::2]))
 
 
+def _unescape(text: str) -> str:
+    """Decode character references, also those with more digits than Python converts to a number."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _read_markup(markup: str) -> tuple:
     """The markup's kind, its tag, the text hidden in it, and its class and href."""
     if not (match := _TAG.match(markup)):
@@ -102,14 +121,14 @@ def _read_markup(markup: str) -> tuple:
         return _END if slash else _CODE, tag.lower(), code, None
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     kind = _EMPTY if "/" in values or tag.lower() in _VOID_TAGS else _START
-    return kind, tag.lower(), "", (unescape(values.get("class", "")), unescape(values.get("href", "")))
+    return kind, tag.lower(), "", (_unescape(values.get("class", "")), _unescape(values.get("href", "")))
 
 
 def _texts(tokens: Iterator[tuple]) -> list[str]:
     found = []
     for text, (_, _, hidden, _) in tokens:
         if text:
-            found.append(unescape(text) if "&" in text else text)
+            found.append(_unescape(text) if "&" in text else text)
         if hidden:
             found.append(hidden)
     return list(filter(_TWO_DIGITS.search, found))
@@ -118,6 +137,7 @@ def _texts(tokens: Iterator[tuple]) -> list[str]:
 def _outline(tokens: Iterator[tuple], wanted: set[str], labels: tuple[str, ...]) -> tuple[list, list]:
     texts, elements, visible = [], [], []
     open_tags, parents, unfinished = [None], [-1], []
+    open_by_name = defaultdict(int)
 
     def finish_from(depth: int) -> None:
         """Complete the wanted elements that were opened at that depth or deeper."""
@@ -129,11 +149,11 @@ def _outline(tokens: Iterator[tuple], wanted: set[str], labels: tuple[str, ...])
     for node, (text, (kind, tag, hidden, attributes)) in enumerate(tokens):
         if text:
             if "&" in text:
-                text = unescape(text)
+                text = _unescape(text)
             if _TWO_DIGITS.search(text):
                 texts.append((text, parents[-1]))
             if unfinished and (text := text.strip()):
-                visible.append(text)
+                visible.append(text[:MAX_TITLE_LENGTH])
         if attributes:
             if tag in wanted:
                 unfinished.append((len(open_tags), len(elements), len(texts), len(visible)))
@@ -141,13 +161,16 @@ def _outline(tokens: Iterator[tuple], wanted: set[str], labels: tuple[str, ...])
             if kind == _START:
                 open_tags.append(tag)
                 parents.append(node)
+                open_by_name[tag] += 1
             else:
                 finish_from(len(open_tags))
         elif kind == _END:
-            if open_tags[-1] == tag or tag in open_tags:
-                while open_tags.pop() != tag:
+            if open_by_name[tag]:
+                closed = None
+                while closed != tag:
+                    closed = open_tags.pop()
                     parents.pop()
-                parents.pop()
+                    open_by_name[closed] -= 1
                 finish_from(len(open_tags))
         elif _TWO_DIGITS.search(hidden):
             texts.append((hidden, node if kind == _CODE else parents[-1]))
