@@ -1,86 +1,62 @@
 """Regional means that misread salaries cannot distort: extremes are discarded until none is left."""
 
-from bisect import bisect_left
-from itertools import accumulate
+from math import isqrt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing
 from wagelens.operators.gap import against_national_wage
 from wagelens.operators.offers import SALARY
-from wagelens.operators.tallies import COPIES, mean, row_count, sample_stddev, tally
-from wagelens.session import materialize, send_with_tasks
+from wagelens.operators.tallies import COPIES, row_count, tally
+from wagelens.session import materialize
 
-send_with_tasks(__name__)
 
-_CLIPPED = (
-    "region string, rounds int, kept_offers bigint, dropped_offers bigint, "
-    "avg_offer double, min_offer int, max_offer int"
-)
-
-
-def clipped_pay_gap(
-    offers: DataFrame, series: DataFrame, deviations: int = 3, max_rounds: int = 50, salaries_per_task: int = 2_000_000
-) -> DataFrame:
+def clipped_pay_gap(offers: DataFrame, series: DataFrame, deviations: int = 3, max_rounds: int = 50) -> DataFrame:
     """Each region's gap after repeatedly discarding salaries over `deviations` standard deviations from the mean.
 
-    The work is done on a count per distinct salary. While no region has more than `salaries_per_task` of those, one
-    task takes a region through all rounds. Otherwise each round is an aggregation across the cluster.
+    A round is one aggregation over the counts per distinct salary, for the regions that still have extremes. Its sums
+    and bounds are whole numbers, so a salary that lies exactly on a bound stays.
     """
     salaries = materialize(tally(drop_missing(offers, "region", SALARY), "region", SALARY))
-    if salaries.groupBy("region").count().where(F.col("count") > salaries_per_task).isEmpty():
-        clipped = salaries.groupBy("region").applyInPandas(lambda rows: _clip(rows, deviations, max_rounds), _CLIPPED)
-    else:
-        clipped = _clip_across_tasks(salaries, deviations, max_rounds)
-    return against_national_wage(clipped, series).drop("avg_wage", "pay_gap_pct")
-
+    amount = F.col(SALARY).cast("decimal(10,0)")
+
+    def describe(kept: DataFrame, rounds: int, all_offers: Column) -> DataFrame:
+        figures = kept.groupBy("region").agg(
+            F.lit(rounds).alias("rounds"),
+            row_count().alias("kept_offers"),
+            (all_offers - row_count()).alias("dropped_offers"),
+            (F.sum(amount * F.col(COPIES)).cast("double") / row_count()).alias("avg_offer"),
+            F.min(SALARY).alias("min_offer"),
+            F.max(SALARY).alias("max_offer"),
+            F.sum(amount * F.col(COPIES)).alias("total"),
+            F.sum(amount * amount * F.col(COPIES)).alias("squares"),
+        )
+        return figures.withColumn("bounds", _bounds(deviations))
 
-def _clip(region: pd.DataFrame, deviations: int, max_rounds: int) -> pd.DataFrame:
-    """Narrow a range over one region's sorted salaries. Whole numbers keep the test exact at the boundary."""
-    region = region.sort_values(SALARY)
-    salaries, copies = region[SALARY].tolist(), region[COPIES].tolist()
-    moments = [[0, *accumulate(n * salary**power for salary, n in zip(salaries, copies))] for power in range(3)]
-    start, end = 0, len(salaries)
-    for rounds in range(max_rounds + 1):
-        count, total, squares = (moment[end] - moment[start] for moment in moments)
+    low, high = F.col("bounds")[0], F.col("bounds")[1]
+    settled = (F.col("min_offer") >= low) & (F.col("max_offer") <= high)
+    regions = materialize(describe(salaries, 0, row_count()))
+    for rounds in range(1, max_rounds + 1):
+        if regions.where(~settled).isEmpty():
+            break
+        kept = salaries.join(regions.where(~settled), "region").where(F.col(SALARY).between(low, high))
+        narrowed = describe(kept, rounds, F.max(F.col("kept_offers") + F.col("dropped_offers")))
+        regions = materialize(narrowed.union(regions.where(settled)).hint("rebalance"))
+    return against_national_wage(regions, series).drop("total", "squares", "bounds", "avg_wage", "pay_gap_pct")
 
-        def side(salary: int) -> int:
-            distance = count * salary - total
-            is_extreme = distance**2 * (count - 1) > deviations**2 * count * (count * squares - total**2)
-            return distance if is_extreme else 0
 
-        narrowed = bisect_left(salaries, 0, start, end, key=side), bisect_left(salaries, 1, start, end, key=side)
-        if narrowed == (start, end) or rounds == max_rounds:
-            break
-        start, end = narrowed
-    figures = rounds, count, moments[0][-1] - count, total / count, salaries[start], salaries[end - 1]
-    return pd.DataFrame([(region["region"].iloc[0], *figures)])
+def _bounds(deviations: int) -> Column:
+    """A region's lowest and highest salary that stay. The products outgrow Spark's decimals, but not Python's ints."""
 
+    def bounds(count: int, total: int, squares: int) -> list[int]:
+        reach = isqrt(deviations**2 * count * (count * squares - total**2) // max(count - 1, 1))
+        return [-((reach - total) // count), (total + reach) // count]
 
-def _clip_across_tasks(salaries: DataFrame, deviations: int, max_rounds: int) -> DataFrame:
-    def describe(kept: DataFrame) -> DataFrame:
-        return materialize(
-            kept.groupBy("region").agg(
-                (F.max("rounds") + (row_count() < F.max("kept_offers")).cast("int")).alias("rounds"),
-                row_count().alias("kept_offers"),
-                (F.max(F.col("kept_offers") + F.col("dropped_offers")) - row_count()).alias("dropped_offers"),
-                mean(SALARY).alias("avg_offer"),
-                F.min(SALARY).alias("min_offer"),
-                F.max(SALARY).alias("max_offer"),
-                F.coalesce(sample_stddev(SALARY, F.rint("avg_offer")), F.lit(0.0)).alias("stddev"),
-            )
-        )
+    @F.arrow_udf("array<bigint>")
+    def bounds_of_regions(counts: pa.Array, totals: pa.Array, squares: pa.Array) -> pa.Array:
+        sums = zip(counts.to_pylist(), totals.to_pylist(), squares.to_pylist())
+        return pa.array([bounds(*map(int, region)) for region in sums], pa.list_(pa.int64()))
 
-    whole = salaries.groupBy("region").agg(row_count().alias("kept_offers"), mean(SALARY).alias("avg_offer"))
-    whole = materialize(whole.withColumns({"rounds": F.lit(0), "dropped_offers": F.lit(0)}))
-    regions = describe(salaries.join(whole, "region"))
-    stays = F.col(SALARY).between(F.col("min_offer"), F.col("max_offer")) & (
-        F.abs(F.col(SALARY) - F.col("avg_offer")) <= F.col("stddev") * deviations
-    )
-    for number in range(1, max_rounds + 1):
-        regions = describe(salaries.join(regions, "region").where(stays))
-        if regions.where(F.col("rounds") == number).isEmpty():
-            break
-    return regions.drop("stddev")
+    return bounds_of_regions("kept_offers", "total", "squares")

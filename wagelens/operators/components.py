@@ -11,8 +11,10 @@ from wagelens.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` of the edges `a`-`b` with its `component`, which is named after one of its nodes.
 
     In each pass every node takes the name of its first neighbour in a fresh random order. That shrinks the graph

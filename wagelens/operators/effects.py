@@ -5,27 +5,22 @@ per region, `L x = lead`: `lead` sums how far the region's salaries lie above th
 Laplacian of the graph in which shared titles connect regions. It fixes `x` up to a constant per connected group.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing, literal_rows
+from wagelens.frames import drop_missing
 from wagelens.functions.salaries import is_plausible
-from wagelens.operators.components import component_roots
 from wagelens.operators.offers import SALARY, known_regions, salary_sums
 from wagelens.session import materialize
 
 _TOLERANCE = 1e-12
 
 
-def region_pay_effects(offers: DataFrame, regions_in_memory: int = 500) -> DataFrame:
+def region_pay_effects(offers: DataFrame) -> DataFrame:
     """Each known region's mean offer, and its `adjusted_offer` with the mix of job titles taken out.
 
-    Up to `regions_in_memory` regions, the equations are summed in one pass and solved directly. With more, they
-    are solved by conjugate gradients on DataFrames.
+    The offers are scanned once. The equations are solved by conjugate gradients, each step being one pass over the
+    counts per region and shared title. Regions that share their common titles need about ten steps.
     """
     rows = drop_missing(known_regions(offers), "job_title").where(is_plausible(F.col(SALARY)))
     title = Window.partitionBy("job_title")
@@ -40,81 +35,38 @@ def region_pay_effects(offers: DataFrame, regions_in_memory: int = 500) -> DataF
         (F.sum("salary_sum") / F.sum("offers")).alias("avg_offer"),
         F.sum(lead).alias("lead"),
     )
-    shared = cells.where(F.col("offers") < F.col("title_offers"))
-    few = regions.take(regions_in_memory + 1)
-    return _solve_directly(few, shared) if len(few) <= regions_in_memory else _solve_iteratively(regions, shared)
-
-
-def _solve_directly(regions: list, shared: DataFrame) -> DataFrame:
-    spark, size = shared.sparkSession, len(regions)
+    return _solve(materialize(regions), cells.where(F.col("offers") < F.col("title_offers")))
 
-    def sum_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ties = np.zeros((size, size))
-        for batch in batches:
-            numbers, weights = batch["cells"].flatten().flatten()
-            titles = np.zeros((batch.num_rows, size))
-            titles[batch["cells"].value_parent_indices().to_numpy(), numbers.to_numpy()] = weights.to_numpy()
-            ties += titles.T @ titles
-        a, b = np.nonzero(np.triu(ties, 1))
-        yield pa.record_batch({"a": a, "b": b, "tie": ties[a, b]})
 
-    numbers = literal_rows(spark, enumerate(row.region for row in regions), "number int, region string")
-    ties = (
-        shared.join(F.broadcast(numbers), "region")
-        .groupBy("job_title")
-        .agg(F.collect_list(F.struct("number", F.col("offers") / F.sqrt("title_offers"))).alias("cells"))
-        .select("cells")
-        .mapInArrow(sum_ties, "a bigint, b bigint, tie double")
-        .groupBy("a", "b")
-        .agg(F.sum("tie").alias("tie"))
-    )
-    a, b, tie = (column.to_numpy() for column in ties.toArrow().columns)
-    offers, means, leads = (np.array([row[name] for row in regions], float) for name in ("offers", "avg_offer", "lead"))
-    laplacian = np.zeros((size, size))
-    laplacian[a, b] = laplacian[b, a] = -tie
-    laplacian -= np.diag(laplacian.sum(axis=1))
-    # This term settles each group's constant: its levels must average to its mean salary.
-    groups = component_roots(a, b, size)
-    weights = (groups[:, None] == groups) * offers
-    anchor = offers[:, None] * weights / weights.sum(axis=1, keepdims=True)
-    levels = means + np.linalg.solve(laplacian + anchor, leads - laplacian @ means)
-    return literal_rows(
-        spark,
-        [(row.region, row.offers, row.avg_offer, level) for row, level in zip(regions, levels)],
-        "region string, offers bigint, avg_offer double, adjusted_offer double",
-    )
+def _solve(regions: DataFrame, shared: DataFrame) -> DataFrame:
+    """Conjugate gradients from the plain means, with one reduction per step (Chronopoulos and Gear, 1989).
 
-
-def _solve_iteratively(regions: DataFrame, shared: DataFrame) -> DataFrame:
-    """Conjugate gradients from the plain means. Scaling the steps by 1 / offers leaves each group's mean as it is."""
+    Scaling the residuals by 1 / offers leaves each group's mean as it is.
+    """
 
     def with_image(state: DataFrame) -> DataFrame:
-        """Add `image`, the Laplacian applied to `direction`."""
-        weighted = F.col("offers") * F.col("direction")
+        """Add `image`, the Laplacian applied to `probe`."""
+        weighted = F.col("offers") * F.col("probe")
         title_part = F.sum(weighted).over(Window.partitionBy("job_title")) * F.col("offers") / F.col("title_offers")
-        images = (
-            shared.join(state.select("region", "direction"), "region")
-            .withColumn("image", weighted - title_part)
-            .groupBy("region")
-            .agg(F.sum("image").alias("image"))
+        images = shared.join(state.select("region", "probe"), "region").select(
+            "region", (weighted - title_part).alias("image")
         )
-        return materialize(state.drop("image").join(images, "region", "left").fillna({"image": 0.0}))
-
-    def total(state: DataFrame, term: Column) -> float:
-        return state.agg(F.sum(term)).first()[0]
-
-    level, residual, direction, image = map(F.col, ("adjusted_offer", "residual", "direction", "image"))
-    state = with_image(regions.withColumns({"adjusted_offer": F.col("avg_offer"), "direction": F.col("avg_offer")}))
-    state = state.withColumn("residual", F.col("lead") - image)
-    good_enough = total(state, F.col("offers") * (level * _TOLERANCE) ** 2)
-    last_error = None
-    for _ in range(10 * state.count()):
-        error = total(state, residual**2 / F.col("offers"))
-        if error <= good_enough:
+        rows = state.withColumn("image", F.lit(0.0)).unionByName(images, allowMissingColumns=True)
+        return materialize(rows.groupBy("region").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]]))
+
+    level, residual, probe, image = map(F.col, ("adjusted_offer", "residual", "probe", "image"))
+    state = with_image(regions.withColumns({"adjusted_offer": F.col("avg_offer"), "probe": F.col("avg_offer")}))
+    size, good_enough = state.agg(F.count("*"), F.sum(F.col("offers") * (level * _TOLERANCE) ** 2)).first()
+    state = state.withColumns({"residual": F.col("lead") - image, "direction": F.lit(0.0), "effect": F.lit(0.0)})
+    last_error, step = float("inf"), 1.0
+    for _ in range(10 * size + 1):
+        state = with_image(state.withColumn("probe", residual / F.col("offers")))
+        error, curvature = state.agg(F.sum(residual * probe), F.sum(image * probe)).first()
+        if not size or error <= good_enough:
             return state.select("region", "offers", "avg_offer", "adjusted_offer")
-        momentum = error / last_error if last_error else 0.0
-        state = with_image(state.withColumn("direction", residual / F.col("offers") + direction * momentum))
-        step = error / total(state, direction * image)
-        state = state.withColumns({"adjusted_offer": level + direction * step, "residual": residual - image * step})
-        last_error = error
+        momentum, last_error = error / last_error, error
+        step = error / (curvature - momentum * error / step)
+        direction, effect = probe + F.col("direction") * momentum, image + F.col("effect") * momentum
+        moved = {"adjusted_offer": level + direction * step, "residual": residual - effect * step}
+        state = state.withColumns({**moved, "direction": direction, "effect": effect})
     raise ArithmeticError("The region levels did not converge.")

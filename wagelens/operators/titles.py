@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing
 from wagelens.functions.titles import plain_form, plain_words
-from wagelens.operators.components import connected_components
+from wagelens.operators.components import EDGES_PER_TASK, connected_components
 from wagelens.operators.offers import salary_sums
 from wagelens.session import materialize, spread
 
@@ -16,16 +16,16 @@ def title_words(offers: DataFrame) -> DataFrame:
     return titles.select("job_title", F.explode(plain_words("job_title")).alias("word"))
 
 
-def title_families(offers: DataFrame, min_length: int = 10) -> DataFrame:
+def title_families(offers: DataFrame, min_length: int = 10, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each distinct title with its family, which is named after its most frequent member.
 
     Titles are linked if their plain forms are equal, or are one typo apart and both at least `min_length` long.
-    A family is everything that a chain of links reaches.
+    A family is everything that a chain of links reaches. `edges_per_task` bounds memory and changes no result.
     """
     titles = salary_sums(drop_missing(offers, "job_title"), "job_title")
     titles = materialize(titles.withColumn("form", plain_form("job_title")))
     forms = materialize(titles.where(F.length("form") >= min_length).select("form").distinct())
-    components = connected_components(typo_links(spread(forms)))
+    components = connected_components(typo_links(spread(forms)), edges_per_task)
     members = materialize(
         titles.join(components.withColumnRenamed("node", "form"), "form", "left").withColumn(
             "component", F.coalesce("component", "form")
