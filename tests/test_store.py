@@ -1,19 +1,23 @@
 """The table store, its exports, and the shared scratch folder."""
 
 import json
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, assert_same_rows, exported_lines, load, stopping_at
+from tests.support import Stop, as_tuples, assert_same_rows, exported_lines, load, stopping_at
 from wagelens import TableStore
 from wagelens.frames import literal_rows
 from wagelens.plans import files
 from wagelens.session import materialize, shared_folder
-from wagelens.sources.store import MissingTableError
+from wagelens.sources import filesystem
+from wagelens.sources import store as store_module
+from wagelens.sources.store import KEPT_VERSIONS_SETTING, MissingTableError
 
 
 @pytest.fixture
@@ -64,7 +68,49 @@ def test_many_upserts_are_folded_into_few_folders(store, rows):
     assert len({Path(file).parent for file in table.inputFiles()}) < 8
 
 
-def test_unused_folders_are_those_that_the_table_no_longer_reads(store, rows):
+def test_small_upserts_leave_the_bulk_alone_and_their_files_stay_few(spark, store, rows):
+    bulk = store.replace("t", spark.range(100_000).selectExpr("cast(id AS string) AS key", "-1 AS value")).inputFiles()
+    for value in range(100):
+        store.upsert("t", rows((str(value), value)), ["key"], cleared=rows((str(value - 1), 0)))
+    assert set(bulk) <= set(store.read("t").inputFiles())
+    assert as_tuples(store.read("t").where("key < 100")) == [("99", 99)] and store.read("t").count() == 100_000 - 99
+    assert len(list(Path(store.path("t")).glob("_versions/*.json"))) == 2
+    assert len(list(Path(store.path("t")).iterdir())) <= 20
+
+
+def test_the_number_of_readable_versions_is_a_setting(store, rows, configure):
+    configure({KEPT_VERSIONS_SETTING: "3"})
+    versions = [store.replace("t", rows(("a", value))) for value in range(5)]
+    assert as_tuples(versions[2]) == [("a", 2)] and len(store.unused_folders("t")) == 2
+
+
+def test_files_of_an_earlier_run_are_listed_but_never_removed(store, rows, monkeypatch):
+    earlier = store.replace("t", rows(("a", 0)))
+    path = store.export_csv("t", earlier)
+    monkeypatch.setattr(store_module, "_own_files", defaultdict(store_module._OwnFiles))
+    for value in (1, 2, 3):
+        assert store.export_csv("t", store.replace("t", rows(("a", value)))) == path
+    assert as_tuples(earlier) == [("a", 0)] and as_tuples(store.read_csv_export("t")) == [("a", 3)]
+    assert len(store.unused_folders("exports/t")) == 1
+
+
+def test_an_export_keeps_its_path_leaves_one_copy_and_outlasts_a_stop(store, rows):
+    folder = Path(store.path("exports/wages"))
+    for value in (1, 2):
+        assert store.export_csv("wages", rows(("a", value))) == str(folder / "current")
+    assert [file.parent.name for file in folder.rglob("*.csv")] == ["current"]
+    with stopping_at("wages", after=1):
+        store.export_csv("wages", rows(("a", 3)))
+    assert exported_lines(store, "wages") == ["key,value", "a,2"]
+    with mock.patch.object(filesystem, "rename", side_effect=Stop), pytest.raises(Stop):
+        store.export_csv("wages", rows(("a", 4)))
+    assert exported_lines(store, "wages") == ["key,value", "a,4"] and (folder / "current").exists()
+    store.export_csv("wages", rows(("a", 5)))
+    assert [file.parent.name for file in folder.rglob("*.csv")] == ["current"]
+
+
+def test_unused_folders_are_those_that_the_table_no_longer_reads(store, rows, configure):
+    configure({KEPT_VERSIONS_SETTING: "3"})
     old = store.replace("t", rows(("a", 1)))
     store.replace("t", rows(("a", 2)))
     store.upsert("t", rows(("b", 3)), ["key"])

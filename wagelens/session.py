@@ -69,8 +69,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results and default stores that lie in it go with it."""
     while _own_folders:
-        system, path = filesystem.locate(spark, _own_folders.pop())
-        system.delete(path, True)
+        filesystem.remove(spark, _own_folders.pop())
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,11 +11,17 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, in the form in which tasks can open it with `pyarrow.fs`."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent, and return its full URI."""
+    """Create a folder if it is absent, and return its `uri`."""
     filesystem, hadoop_path = locate(spark, path)
     filesystem.mkdirs(hadoop_path)
-    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+    return uri(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +42,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (filesystem, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder that this process has made, and say whether it was there."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.delete(hadoop_path, True)
+
+
 def read_last_match(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that sorts last among those matching a glob, or None if there is none."""
     filesystem, hadoop_path = locate(spark, pattern)

@@ -3,27 +3,38 @@
 Overwriting a folder in place leaves it half-written when a job stops. Here every write goes to a new
 folder, and only then does a small numbered file name the folders that make up the table. Readers follow
 the highest number, so they see the old table or the new one. A table has one writer at a time.
-Nothing is ever deleted here; `unused_folders` tells a retention job what it may remove.
+An export's files lie at the fixed path `exports/<name>/current`, for readers that know nothing of this.
+
+A process removes the superseded folders and version files that it wrote itself, so a long-running job does not
+pile them up. It never removes those of an earlier run; `unused_folders` lists them for a retention job.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
+from wagelens.frames import union_all
 from wagelens.session import scratch_path
 from wagelens.sources import filesystem
 from wagelens.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+# The session setting for how many versions of a table stay readable, the current one included.
+KEPT_VERSIONS_SETTING = "spark.wagelens.store.keptVersions"
+
+_KEPT_VERSIONS = 2
 _VERSION = "_version"
-_PATCHES_BEFORE_REWRITE = 16
+_CLEARED = "_cleared"
+_CURRENT = "current"
+_MOST_PATCHES = 16
 _LOGGED_REPORT_ROWS = 20
 
 
@@ -43,6 +54,17 @@ class _Version:
     properties: dict = field(default_factory=dict)
 
 
+@dataclass
+class _OwnFiles:
+    """The versions and folders of one table that this process has written and not yet removed."""
+
+    versions: list[_Version] = field(default_factory=list)
+    folders: set[str] = field(default_factory=set)
+
+
+_own_files: dict[str, _OwnFiles] = defaultdict(_OwnFiles)
+
+
 class TableStore:
     """Named Parquet tables, CSV or JSON exports and reports under one root folder."""
 
@@ -64,16 +86,11 @@ class TableStore:
         return self._latest(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+        """The table as it is now. Later writes do not change the returned DataFrame while its version is kept."""
         version = self._require(name)
-        schema = StructType.fromJson(version.schema)
         if not version.patches:
-            return self._scan(name, version.folders, schema)
-        schema = schema.add(_VERSION, LongType())
-        rows = self._scan(name, version.folders + version.patches, schema).fillna({_VERSION: 0})
-        newest = self._scan(name, version.patches, schema).groupBy(version.key).agg(F.max(_VERSION).alias(_VERSION))
-        overridden = [rows[c].eqNullSafe(newest[c]) for c in version.key] + [rows[_VERSION] < newest[_VERSION]]
-        return rows.join(newest, overridden, "left_anti").drop(_VERSION)
+            return self._scan(name, version.folders, StructType.fromJson(version.schema))
+        return self._patched(name, version).where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
@@ -108,30 +125,40 @@ class TableStore:
         version.folders.append(self._write(name, rows))
         self._commit(name, version)
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: list[str], cleared: DataFrame | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows with the same keys, and return them as stored.
 
-        Null keys equal each other, and a key may have several rows. Only `rows` are written, so the cost
-        follows the batch; the table is rewritten once enough batches have piled up to slow down readers.
+        The keys in `cleared` lose their stored rows in the same step, even if `rows` has none for them. Null keys equal
+        each other, and a key may have several rows. Only the changes are written, so the cost follows the batch.
         """
         version = self._successor(name, rows)
         if version.patches and version.key != list(key):
             raise ValueError(f"{name} is keyed by {version.key}, not by {key}")
         version.key = list(key)
-        folder = self._write(name, rows.withColumn(_VERSION, F.lit(version.number).cast("bigint")))
-        (version.patches if version.folders else version.folders).append(folder)
+        if len(version.patches) >= _MOST_PATCHES:
+            version = self._folded(name, version)
+        marks = [] if cleared is None else [cleared.select(*key, F.lit(True).alias(_CLEARED))]
+        folder = self._write(name, union_all([rows, *marks]).withColumn(_VERSION, F.lit(version.number).cast("bigint")))
+        (version.patches if version.folders or version.patches or marks else version.folders).append(folder)
         self._commit(name, version)
-        if len(version.patches) >= _PATCHES_BEFORE_REWRITE:
-            self.replace(name, self.read(name).sortWithinPartitions(*key), version.properties)
-        return self._scan(name, [folder], rows.schema)
+        return self._with_marks(name, [folder], rows.schema).where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
-        """Replace the export of that name with the files that `write` puts in a new folder, and return the folder."""
-        name, folder = f"exports/{name}", uuid.uuid4().hex
+        """Replace the export of that name with the files that `write` puts in a new folder, and return its fixed path.
+
+        The old files stay at that path until the new ones are complete; then two renames exchange them.
+        """
+        name, folder = f"exports/{name}", self._new_folder(f"exports/{name}")
+        root = self.path(name)
         version = _Version(self._next_number(name), rows.schema.jsonValue(), [folder])
-        write(rows, f"{self.path(name)}/{folder}")
+        write(rows, f"{root}/{folder}")
+        filesystem.create_once(self.spark, f"{root}/{folder}/_folder", folder)
         self._commit(name, version)
-        return f"{self.path(name)}/{folder}"
+        if superseded := filesystem.read_last_match(self.spark, f"{root}/{_CURRENT}/_folder"):
+            filesystem.rename(self.spark, f"{root}/{_CURRENT}", f"{root}/{superseded}")
+        filesystem.rename(self.spark, f"{root}/{folder}", f"{root}/{_CURRENT}")
+        self._retire(name, kept_versions=1)
+        return f"{root}/{_CURRENT}"
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Replace the export of that name with `rows` as CSV, and return its folder."""
@@ -142,9 +169,10 @@ class TableStore:
         return self.export(name, lines, lambda rows, path: rows.write.text(path))
 
     def export_path(self, name: str) -> str:
-        """The folder that holds the current files of an export."""
+        """The folder of an export's current files: its fixed path, unless a job stopped before moving them there."""
         name = f"exports/{name}"
-        return f"{self.path(name)}/{self._require(name).folders[0]}"
+        unmoved = f"{self.path(name)}/{self._require(name).folders[0]}"
+        return unmoved if filesystem.exists(self.spark, unmoved) else f"{self.path(name)}/{_CURRENT}"
 
     def read_csv_export(self, name: str) -> DataFrame:
         """Read a CSV export with the schema it was written with."""
@@ -162,12 +190,47 @@ class TableStore:
     def unused_folders(self, name: str) -> list[str]:
         """The folders of a table, or of `exports/<name>`, that are left from old versions and unfinished writes."""
         version = self._require(name)
-        in_use = {"_versions", *version.folders, *version.patches}
+        in_use = {"_versions", _CURRENT, *version.folders, *version.patches}
         children = filesystem.child_names(self.spark, self.path(name))
         return [f"{self.path(name)}/{child}" for child in children if child not in in_use]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _patched(self, name: str, version: _Version) -> DataFrame:
+        """The rows and clearing marks that no later patch overrides."""
+        schema = StructType.fromJson(version.schema)
+        rows = self._with_marks(name, version.folders + version.patches, schema)
+        patches = self._with_marks(name, version.patches, schema)
+        newest = patches.groupBy(version.key).agg(F.max(_VERSION).alias(_VERSION))
+        overridden = [rows[c].eqNullSafe(newest[c]) for c in version.key] + [rows[_VERSION] < newest[_VERSION]]
+        return rows.join(newest, overridden, "left_anti")
+
+    def _folded(self, name: str, version: _Version) -> _Version:
+        """Merge the newer patches into one, along with each older folder that is no larger than they are together.
+
+        The bulk of a table is thus rewritten only once it has taken in changes of its own size.
+        """
+        root = self.path(name)
+        bulk = sum(filesystem.size(self.spark, f"{root}/{folder}") for folder in version.folders)
+        sizes = [filesystem.size(self.spark, f"{root}/{folder}") for folder in version.patches]
+        first = len(sizes) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first or bulk > sum(sizes):
+            merged = self._patched(name, replace(version, folders=[], patches=version.patches[first:]))
+            return replace(version, patches=[*version.patches[:first], self._write(name, merged)])
+        whole = self.read(name).sortWithinPartitions(*version.key)
+        return replace(version, folders=[self._write(name, whole)], patches=[])
+
+    def _with_marks(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+        marked = StructType([*schema, *StructType.fromDDL(f"{_VERSION} bigint, {_CLEARED} boolean")])
+        return self._scan(name, folders, marked).fillna({_VERSION: 0, _CLEARED: False})
+
+    def _new_folder(self, name: str) -> str:
         folder = uuid.uuid4().hex
+        _own_files[self.path(name)].folders.add(folder)
+        return folder
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.path(name)}/{folder}")
         return folder
 
@@ -196,6 +259,18 @@ class TableStore:
         version.number += 1
         return version
 
+    def _version_file(self, name: str, version: _Version) -> str:
+        return f"{self.path(name)}/_versions/{version.number:012d}.json"
+
     def _commit(self, name: str, version: _Version) -> None:
-        path = f"{self.path(name)}/_versions/{version.number:012d}.json"
-        filesystem.create_once(self.spark, path, json.dumps(asdict(version)))
+        filesystem.create_once(self.spark, self._version_file(name, version), json.dumps(asdict(version)))
+        _own_files[self.path(name)].versions.append(version)
+        self._retire(name, max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, None) or _KEPT_VERSIONS), 1))
+
+    def _retire(self, name: str, kept_versions: int) -> None:
+        """Remove what this process wrote for the table and none of its latest versions uses."""
+        own = _own_files[self.path(name)]
+        while len(own.versions) > kept_versions:
+            filesystem.remove(self.spark, self._version_file(name, own.versions.pop(0)))
+        unused = own.folders.difference(*[version.folders + version.patches for version in own.versions])
+        own.folders -= {folder for folder in unused if filesystem.remove(self.spark, f"{self.path(name)}/{folder}")}
