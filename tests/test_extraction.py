@@ -1,5 +1,6 @@
 """Hand-worked pages and crawls. The markup, broken or not, is made up for the tests."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows
 from wagelens.frames import literal_rows
 from wagelens.operators.extraction import DEFAULT_RULES, PageRules, extract_pages, with_portal
 from wagelens.plans import pages
+from wagelens.sources import markup
 from wagelens.sources.page_archive import read_archive, write_archive
 from wagelens.sources.tables import SCHEMAS
 
@@ -75,6 +77,30 @@ def test_a_very_long_page_is_read_to_its_end(spark, source):
     assert offers_on(spark, source, "".join(cards)) == adverts
 
 
+@pytest.mark.parametrize("source", ["link.test", "card.test"])
+def test_unclosed_cards_and_stray_end_tags_take_linear_time(spark, source):
+    adverts = [(20_000 + number, f"Job {number}") for number in range(64_000)]
+    cards = [f'<div class=job><a class=title href="/nabidka/">{title}</a>{pay} Kč</font>' for pay, title in adverts]
+    started = time.monotonic()
+    assert offers_on(spark, source, "".join(cards)) == adverts
+    assert time.monotonic() - started < 40
+
+
+def test_references_of_any_length_are_decoded(spark, tables):
+    padded_three, beyond_unicode = "&#" + "0" * 5_000 + "51;", "&#" + "1" * 5_000 + ";"
+    html = f'<li><a class="{beyond_unicode}" href="/nabidka/">A{beyond_unicode}</a>{padded_three}0 000 Kč</li>'
+    assert offers_on(spark, "link.test", html) == [(30_000, "A\N{REPLACEMENT CHARACTER}")]
+    mentions = pages.parse_salaries(spark, tables(listing_pages=[page(1, 1, html)]))
+    assert_same_rows(mentions, [(1, 1, "accepted", 30_000)])
+
+
+def test_an_error_in_decoding_stays_with_its_page(spark, monkeypatch):
+    monkeypatch.setattr(markup, "_unescape", lambda text: text if "&" not in text else 1 / 0)
+    result = extracted(spark, [page(1, 1, "<p>30 000 Kč &amp; more"), page(2, 1, "<p>30 000 Kč")])
+    expected = [(1, 0, True, "ZeroDivisionError: division by zero"), (2, 1, False, None)]
+    assert_same_rows(result.selectExpr("page_id", "size(offers)", "failed", "error"), expected)
+
+
 def test_rules_can_follow_another_portal(spark):
     rules = PageRules(card_tags=("li",), card_classes={"card": "ad"}, currencies=("€", "$"), min_salary=500)
     html = "<li class=ad><h2 class=title>Cook</h2><i>32 000 Kč</i><i>1 200 €</i></li><div class=job>1 300 $</div>"
@@ -108,4 +134,7 @@ def test_archive_round_trip_keeps_any_name_and_every_byte(spark, tmp_path):
     root = str(tmp_path / "my archive")
     for _ in range(2):
         write_archive(rows, root)
-    assert_same_rows(read_archive(spark, root), rows.drop("fetched_at", "status"))
+    archive = read_archive(spark, root)
+    assert_same_rows(archive, rows.drop("fetched_at", "status"))
+    assert archive.inputFiles() == []
+    assert read_archive(spark, f"{root}/2025-01/source=link.test").count() == 1

@@ -13,10 +13,12 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.frames import literal_rows
 from wagelens.functions.periods import day_of, month_label
 from wagelens.sources import filesystem
 
 _PATH = r"/source=([^/]*)/(no_region|region_slug=([^/]*))/run_id=(-?\d+),page=(-?\d+),page_id=(-?\d+)\.html\z"
+_FILES_PER_BATCH = 256
 
 
 def write_archive(pages: DataFrame, root: str) -> None:
@@ -25,7 +27,7 @@ def write_archive(pages: DataFrame, root: str) -> None:
     Spark's text writer ends every row with a line break, so the tasks write the files themselves. A file gets
     its name only once it is whole, and a task that runs twice writes the same bytes to the same names.
     """
-    uri = filesystem.make_folder(pages.sparkSession, root).replace("s3a://", "s3://", 1)
+    uri = filesystem.make_folder(pages.sparkSession, root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = pyarrow.fs.FileSystem.from_uri(uri)
@@ -50,17 +52,43 @@ def write_archive(pages: DataFrame, root: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The saved pages as a table.
+    """The saved pages below `root`, which may also be the folder of a month or a portal, as a table.
 
-    Spark holds the names of all files that it reads in memory. To load a very large archive in parts, give the folder
-    of a month or a portal, or a glob of them, as `root`.
+    Only the folders are listed here. Tasks list their files, which are then dealt out evenly to be read.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(root)
+    uri = filesystem.uri(spark, root)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, _ = pyarrow.fs.FileSystem.from_uri(uri)
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            paths = [file.path for file in archive.get_file_info(pyarrow.fs.FileSelector(folder))]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, _ = pyarrow.fs.FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with archive.open_input_stream(path) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                paths = batch["path"].slice(start, _FILES_PER_BATCH)
+                yield pa.record_batch({"path": paths, "content": [content(path) for path in paths.to_pylist()]})
+
+    folders = [(folder,) for folder in _page_folders(*pyarrow.fs.FileSystem.from_uri(uri))]
+    files = (
+        literal_rows(spark, folders, "folder string")
+        .mapInArrow(list_files, "path string")
+        .where(F.col("path").rlike(_PATH))
+        .repartition(2 * spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(read_files, "path string, content binary")
+    )
 
     def part(group: int) -> Column:
         return F.regexp_extract("path", _PATH, group)
 
-    return files.where(F.col("path").rlike(_PATH)).select(
+    return files.select(
         part(6).cast("bigint").alias("page_id"),
         part(4).cast("bigint").alias("run_id"),
         F.url_decode(part(1)).alias("source"),
@@ -68,3 +96,13 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
         part(5).cast("int").alias("page"),
         F.col("content").cast("string").alias("html"),
     )
+
+
+def _page_folders(archive: pyarrow.fs.FileSystem, folder: str) -> Iterator[str]:
+    """The folders that hold pages, found without listing any of them."""
+    if folder.rpartition("/")[2].startswith(("region_slug=", "no_region")):
+        yield folder
+        return
+    for child in archive.get_file_info(pyarrow.fs.FileSelector(folder)):
+        if not child.is_file:
+            yield from _page_folders(archive, child.path)
