@@ -56,12 +56,12 @@ def test_failed_or_empty_loads_leave_the_old_tables_in_use(spark, awkward_dir, e
         assert_same_rows(got, wanted)
 
 
-def test_a_later_refresh_publishes_only_what_is_new(spark, tables, awkward_dir, store, refreshed):
+def test_a_later_refresh_publishes_new_runs_late_pages_and_repeated_fetches(spark, tables, awkward_dir, store, refreshed):
     earlier = awkward.all_tables()
-    earlier["listing_pages"] = [page for page in earlier["listing_pages"] if page[1] < 9]
+    earlier["listing_pages"] = [page for page in earlier["listing_pages"] if page[1] < 9 and page[0] < 300]
     refresh.full_refresh(spark, tables(**earlier), store)
     refresh.full_refresh(spark, awkward_dir, store)
-    assert store.read("serving/job_listings").count() == refreshed.read("serving/job_listings").count()
+    assert_same_rows(*[tables.read("serving/job_listings").drop("created_at") for tables in (store, refreshed)])
 
 
 def test_an_error_in_publishing_ends_the_run(spark, awkward_dir, store):

@@ -5,12 +5,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force.files import judged_handoffs
 from tests.support import as_tuples, assert_same_rows, stopping_at
 from wagelens.frames import literal_rows
 from wagelens.operators.constraints import conform, split_valid
 from wagelens.plans import serving as jobs
+from wagelens.plans.refresh import publish_store
 from wagelens.sources.jdbc import JdbcServing
 from wagelens.sources.serving import (
     JOB_LISTINGS,
@@ -22,6 +24,7 @@ from wagelens.sources.serving import (
     StoredServing,
 )
 from wagelens.sources.tables import SCHEMAS
+from wagelens.streaming.wages import stream_wage_upserts
 
 TIME = datetime(2025, 1, 1)
 
@@ -58,7 +61,7 @@ def test_each_sound_file_is_published_once_and_the_greatest_batch_wins(spark, ta
 
     wages = [("North", Decimal("5.01")), ("South", Decimal("6.00")), ("West", Decimal("4.00"))]
     assert_same_rows(serving.read(WAGES).select("region", "avg_wage"), wages)
-    assert_same_rows(serving.read(JOB_LISTINGS).drop("created_at"), [("North", 30_000, None, None, 5)])
+    assert_same_rows(serving.read(JOB_LISTINGS).drop("created_at"), [("North", 30_000, None, None, "handoff", 5)])
     assert serving.read(WAGES_BY_SECTOR).where("created_at IS NOT NULL").count() == 2
     assert all(serving.read(table).columns == list(table.columns) for table in SERVING_TABLES)
     failures = store.read("publish_log").where("status = 'failed'").select("table_name", "reason")
@@ -135,9 +138,9 @@ def test_merging_offers_resumes_after_a_stop(spark, awkward_dir, store):
 def test_merging_uploads_again_or_late_changes_nothing(spark, tables, store):
     wages = [("North", 1.0), ("South", 2.0)]
     uploads = [(1, "North", 3.0, TIME), (2, "West", 4.0, TIME), (3, None, 5.0, TIME), (3, None, 5.0, TIME)]
-    with stopping_at("regional_wages", after=1):
+    with stopping_at("serving/csu_wages", after=2):
         jobs.upsert_wages(spark, tables(wages_by_region=wages, wage_uploads=uploads), store)
-    assert store.section("serving").read("regional_wages").where("action = 'kept'").count() == 2
+    assert store.section("serving").read("csu_wages").where("upload_id IS NULL").count() == 2
 
     expected = [
         ("North", Decimal("3.00"), "updated", 1),
@@ -146,7 +149,69 @@ def test_merging_uploads_again_or_late_changes_nothing(spark, tables, store):
     ]
     for sent in (uploads, uploads, [(9, "North", 9.0, datetime(2024, 1, 1))]):
         assert_same_rows(jobs.upsert_wages(spark, tables(wages_by_region=wages, wage_uploads=sent), store), expected)
-    assert as_tuples(store.section("rejects").read("regional_wages")) == [(3, None, 5.0, TIME, "missing_region")]
+    assert as_tuples(store.section("rejects").read("csu_wages")) == [(3, None, 5.0, TIME, "missing_region")]
+
+
+@pytest.mark.parametrize("merge", [jobs.upsert_wages, stream_wage_upserts])
+def test_uploads_and_publications_share_one_table(spark, like_a_cluster, tables, store, serving, merge):
+    def publish(batch_id, amount):
+        files = [(batch_id, "csu_wages.csv", TIME, f"region,value\nNorth,{amount}\n")]
+        jobs.publish_tables(spark, tables(handoff_files=files), store, serving)
+
+    skipped_by_summer_time = datetime(2025, 3, 30, 2, 30, 0, 5)
+    data_dir = tables(wages_by_region=[("North", 1.0)], wage_uploads=[(1, "North", 200.0, skipped_by_summer_time)])
+    publish(1, 100)
+    merge(spark, data_dir, store, serving)
+    publish(1, 100)
+    assert as_tuples(serving.read(WAGES).select("avg_wage", "sent_at")) == [(200, skipped_by_summer_time)]
+    publish(2, 300)
+    merge(spark, data_dir, store, serving)
+    assert as_tuples(serving.read(WAGES).select("avg_wage")) == [(300,)]
+
+
+def test_a_new_delivery_adds_to_the_means_and_a_repeated_one_counts_once(spark, tables, store):
+    first, second = [offer("North", 20_000)] * 2, [offer("North", 50_000)]
+    for delivery in (first, second, first):
+        result = jobs.merge_wages_by_source(spark, tables(job_listings=delivery), store)
+    assert as_tuples(result) == [("North", "portal", Decimal("30000.00"), 3)]
+
+
+def test_the_offers_of_one_day_are_merged_in_two_batches(spark, tables, store):
+    jobs.merge_wages_by_source(spark, tables(job_listings=[offer("North", salary) for salary in range(20)]), store)
+    assert store.read("offer_sums").select("batch").distinct().count() == 2
+
+
+def test_refreshes_publish_exactly_the_stored_offers_and_leave_hand_offs_alone(spark, tables, store, serving):
+    def refresh_with(*salaries_by_run):
+        stored = [(run, "North", salary, "NA") for run, salary in salaries_by_run]
+        schema = "run_id long, region string, salary_offer int, job_title string"
+        store.replace("job_listings", literal_rows(spark, stored, schema))
+        statuses = publish_store(store, serving)
+        served = serving.read(JOB_LISTINGS).select("batch_id", "region", "salary_offer", "job_title")
+        assert_same_rows(served, [*stored, (1, "South", 9, None)])
+        return sorted(as_tuples(statuses.select("batch_id", "status", "published_rows")))
+
+    handed_off = tables(handoff_files=[(1, "job_listings.csv", TIME, "region,salary_offer\nSouth,9\n")])
+    jobs.publish_tables(spark, handed_off, store, serving)
+    assert refresh_with((1, 10), (2, 20)) == [(1, "published", 1), (2, "published", 1)]
+    assert refresh_with((1, 11), (1, 12), (1, 12)) == [(1, "published", 3), (2, "withdrawn", 0)]
+
+
+def test_an_unchanged_batch_is_not_written_again_unless_its_table_was_replaced(spark, tables, store):
+    files = [(1, "job_listings.csv", TIME, "region,salary_offer\nSouth,9\n")]
+    data_dir, served = tables(handoff_files=files, job_listings=[]), []
+    for job in (jobs.publish_tables, jobs.publish_tables, jobs.conform_offers, jobs.publish_tables):
+        job(spark, data_dir, store)
+        served.append(StoredServing(store).read(JOB_LISTINGS).collect())
+    assert served[0] == served[1] and list(map(len, served)) == [1, 1, 0, 1]
+
+
+def test_a_database_table_is_read_through_several_connections(spark, database):
+    database.create(JOB_LISTINGS)
+    offers = literal_rows(spark, [offer("North", 1)] * 400, SCHEMAS["job_listings"])
+    database.replace(JOB_LISTINGS, conform(offers, JOB_LISTINGS))
+    sizes = [row["count"] for row in database.read(JOB_LISTINGS).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == 400
 
 
 def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, database, monkeypatch):
@@ -159,5 +224,5 @@ def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, dat
 
     monkeypatch.setattr(database, "_write", write_with_repeats)
     offers = literal_rows(spark, [offer("North", 1)], SCHEMAS["job_listings"])
-    database.append(JOB_LISTINGS, conform(offers, JOB_LISTINGS))
+    database.replace(JOB_LISTINGS, conform(offers, JOB_LISTINGS))
     assert database.read(JOB_LISTINGS).count() == 1

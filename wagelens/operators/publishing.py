@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.frames import union_all
-from wagelens.functions.csv_text import null_if_missing
 from wagelens.functions.numbers import parse_integer, parse_number, to_money
 from wagelens.operators.handoffs import handoff_records
-from wagelens.sources.serving import JOB_LISTINGS, WAGES, WAGES_BY_SECTOR, WAGES_TIMESERIES, ServingTable
+from wagelens.sources.serving import BATCH, JOB_LISTINGS, WAGES, WAGES_BY_SECTOR, WAGES_TIMESERIES, ServingTable
 
 PUBLISHED_TABLES = (WAGES, WAGES_BY_SECTOR, WAGES_TIMESERIES, JOB_LISTINGS)
 FILE = ["batch_id", "table_name"]
@@ -30,11 +29,11 @@ def records_from_files(files: DataFrame) -> DataFrame:
 
 
 def records_from_table(rows: DataFrame, table: ServingTable, batch_id: Column) -> DataFrame:
-    """The records that a stored table would give as hand-off files, without the detour through one text cell."""
+    """A stored table's rows as records to publish. Its text stays as it is: only in a file does `NA` mean null."""
 
     def field(names: list[str]) -> Column:
         present = [name for name in names if name in rows.columns]
-        return null_if_missing((F.col(present[0]) if present else F.lit(None)).cast("string"))
+        return (F.col(present[0]) if present else F.lit(None)).cast("string")
 
     return _checked(
         rows.select(
@@ -48,22 +47,25 @@ def records_from_table(rows: DataFrame, table: ServingTable, batch_id: Column) -
 
 
 def file_statuses(records: DataFrame, expected_batches: DataFrame | None = None) -> DataFrame:
-    """Each file's `status` and `published_rows`, and the `reason` if it failed.
+    """Each file's `status` and `published_rows`, the `reason` if it failed, and a `digest` of its records.
 
     Every `batch_id` in `expected_batches` gets a status for all published tables, `skipped` if it lacks their file.
     """
     keyed_region = F.when(F.col("table_name") == WAGES.name, F.col("region"))
     repeated = F.when(F.isnotnull("key") & (F.col("records") > 1), "repeated_region")
+    content = F.xxhash64(*_FIELDS, *map(F.isnull, _FIELDS)).cast("decimal(20,0)")
     tallied = (
         records.groupBy(*FILE, keyed_region.alias("key"), "problem")
-        .agg(F.count_if("is_record").alias("records"))
-        .select(*FILE, "records", F.coalesce("problem", repeated).alias("problem"))
+        .agg(F.count_if("is_record").alias("records"), F.sum(content).alias("content"))
+        .select(*FILE, "records", "content", F.coalesce("problem", repeated).alias("problem"))
     )
     if expected_batches is not None:
         names = F.explode(F.lit([table.name for table in PUBLISHED_TABLES])).alias("table_name")
         tallied = union_all([tallied, expected_batches.select("batch_id", names, F.lit(0).alias("records"))])
     files = tallied.groupBy(FILE).agg(
-        F.sum("records").alias("records"), F.sort_array(F.collect_set("problem")).alias("problems")
+        F.sum("records").alias("records"),
+        F.sum("content").alias("content"),
+        F.sort_array(F.collect_set("problem")).alias("problems"),
     )
     failed = F.size("problems") > 0
     return files.select(
@@ -71,17 +73,21 @@ def file_statuses(records: DataFrame, expected_batches: DataFrame | None = None)
         F.when(failed, "failed").when(F.col("records") == 0, "skipped").otherwise("published").alias("status"),
         F.when(failed, 0).otherwise(F.col("records")).alias("published_rows"),
         F.when(failed, F.array_join("problems", ", ")).alias("reason"),
+        F.concat_ws(":", "records", "content").alias("digest"),
     )
 
 
 def newer_wages(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each region's wage from its greatest batch, unless the stored one is from that batch or a later one."""
-    latest = records.groupBy("region").agg(
+    """Each region's wage from its greatest batch, unless the stored one is from a greater batch of the same origin.
+
+    A region remembers its last upload, so that sending that one again does not undo a later publication.
+    """
+    latest = records.groupBy("region", "origin").agg(
         F.max_by("avg_wage", "batch_id").alias("avg_wage"), F.max("batch_id").alias("batch_id")
     )
-    held = stored.select(F.col("region").alias("held_region"), F.col("batch_id").alias("held_batch"))
-    outdated = (F.col("region") == F.col("held_region")) & (F.col("batch_id") <= F.col("held_batch"))
-    return latest.join(held, outdated, "left_anti")
+    held = stored.select("region", "upload_id", "sent_at", "upload_action", F.struct(*BATCH).alias("held"))
+    outdated = F.col("origin").eqNullSafe(F.col("held.origin")) & (F.col("batch_id") < F.col("held.batch_id"))
+    return latest.join(held, "region", "left").where(~outdated)
 
 
 def _checked(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def accepted_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
-    """Each region's accepted upload that was sent last, whenever it arrived. Works on a stream as well."""
+    """Each region's accepted upload that was sent last, whenever it arrived."""
     newest = F.max(F.struct("sent_at", "upload_id", "avg_wage")).alias("newest")
     regions = accepted_uploads(uploads).groupBy("region").agg(newest)
     return regions.select("region", "newest.avg_wage", "newest.upload_id", "newest.sent_at")
@@ -28,28 +28,18 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
 
 def starting_wages(wages: DataFrame) -> DataFrame:
     """The table before any upload: each region of the statistics with its greatest storable wage."""
-    return (
-        wages.groupBy("region")
-        .agg(F.max(to_money(F.col("value"))).alias("avg_wage"))
-        .withColumns(
-            {
-                "action": F.lit("kept"),
-                "upload_id": F.lit(None).cast("bigint"),
-                "sent_at": F.lit(None).cast("timestamp_ntz"),
-            }
-        )
-    )
+    return wages.groupBy("region").agg(F.max(to_money(F.col("value"))).alias("avg_wage"))
 
 
 def changed_wages(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows to upsert into `stored`. An upload that is not newer than the one in the table changes nothing."""
+    """The rows to upsert into `stored`. An upload that is not newer than a region's last one changes nothing."""
     held = stored.select("region", F.struct("sent_at", "upload_id").alias("held"))
     return (
         newest_uploads(uploads)
         .join(held, "region", "left")
         .where(F.isnull("held") | (F.struct("sent_at", "upload_id") > F.col("held")))
-        .withColumn("action", F.when(F.isnull("held"), "inserted").otherwise("updated"))
-        .select(stored.columns)
+        .withColumn("upload_action", F.when(F.isnull("held"), "inserted").otherwise("updated"))
+        .drop("held")
     )
 
 

@@ -19,7 +19,15 @@ from wagelens.plans.pages import OFFERS_TABLE, crawled_offers, ingest_offers
 from wagelens.plans.serving import publish_records
 from wagelens.plans.statistics import ingest_statistics, released_figures
 from wagelens.session import concurrently, materialize
-from wagelens.sources.serving import JOB_LISTINGS, WAGES, WAGES_BY_SECTOR, WAGES_TIMESERIES, Serving, StoredServing
+from wagelens.sources.serving import (
+    JOB_LISTINGS,
+    REFRESH,
+    WAGES,
+    WAGES_BY_SECTOR,
+    WAGES_TIMESERIES,
+    Serving,
+    StoredServing,
+)
 from wagelens.sources.store import TableStore
 from wagelens.sources.tables import SCHEMAS, read_table
 
@@ -48,24 +56,38 @@ def full_refresh(
     with _stage(store, "publishing", essential=True):
         publish_store(store, serving or StoredServing(store))
     with _stage(store, "metrics", essential=True):
-        offers, series = _table_or_empty(store, OFFERS_TABLE), _table_or_empty(store, SERIES)
-        return export_metrics(offers, series, store, numeric_periods=True)
+        return export_stored_metrics(store)
 
 
-def publish_store(store: TableStore, serving: Serving) -> DataFrame:
+def publish_store(store: TableStore, serving: Serving, runs: DataFrame | None = None) -> DataFrame:
     """Publish the stored wages and offers under the rules for hand-off files, and return the statuses.
 
-    What one run loaded into one table counts as one file, so a later refresh adds only the new runs' offers.
+    What one run loaded into one table counts as one file. Afterwards the offers published by refreshes are exactly
+    the stored ones: a run whose offers changed is replaced, and one that has none left is withdrawn. With `runs`,
+    only the offers of those `run_id`s are looked at.
     """
+
+    def in_runs(rows: DataFrame) -> DataFrame:
+        return rows if runs is None else rows.join(runs.select(F.col("run_id").alias("batch_id")), "batch_id", "semi")
+
+    def published_offers(ledger: DataFrame) -> DataFrame:
+        return in_runs(ledger.where(F.col("table_name") == JOB_LISTINGS.name))
+
     offers = _table_or_empty(store, OFFERS_TABLE)
     run = F.col("run_id") if "run_id" in offers.columns else F.lit(0)
-    files = [publishing.records_from_table(offers, JOB_LISTINGS, run)]
+    files = [in_runs(publishing.records_from_table(offers, JOB_LISTINGS, run))]
     for dataset, table in _PUBLISHED_DATASETS.items():
         if store.exists(dataset):
             run = F.lit(store.properties(dataset).get("run_id", 0))
             files.append(publishing.records_from_table(store.read(dataset), table, run))
     records = union_all(files)
-    return publish_records(records, publishing.file_statuses(records), store, serving)
+    return publish_records(records, publishing.file_statuses(records), REFRESH, store, serving, published_offers)
+
+
+def export_stored_metrics(store: TableStore) -> DataFrame:
+    """Compare the stored offers with the stored national wage, export the result and return it."""
+    offers, series = _table_or_empty(store, OFFERS_TABLE), _table_or_empty(store, SERIES)
+    return export_metrics(offers, series, store, numeric_periods=True)
 
 
 def pay_gap_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

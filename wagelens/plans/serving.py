@@ -4,9 +4,10 @@ The serving tables lie in the store unless a job is given another `serving`, suc
 rows always go to the store's section `rejects`.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing, union_all
@@ -23,8 +24,13 @@ from wagelens.operators.constraints import (
 from wagelens.operators.gap import national_comparison
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.serving import (
+    BATCH,
+    BATCH_LEDGER,
+    HANDOFF,
     JOB_LISTINGS,
     SERVING_TABLES,
+    UPLOAD,
+    WAGES,
     WAGES_BY_SOURCE,
     WAGES_COMPARISON,
     Serving,
@@ -34,7 +40,7 @@ from wagelens.sources.serving import (
 from wagelens.sources.store import TableStore
 from wagelens.sources.tables import read_table
 
-REGIONAL_WAGES = "regional_wages"
+_BATCHES_PER_DELIVERY = 2
 
 
 def publish_tables(
@@ -48,30 +54,51 @@ def publish_tables(
     files = read_table(spark, data_dir, "handoff_files")
     records = materialize(publishing.records_from_files(spread(files)))
     statuses = publishing.file_statuses(records, expected_batches=files)
-    return publish_records(records, statuses, store, serving or StoredServing(store)).drop(REASON)
+    published = publish_records(records, statuses, HANDOFF, store, serving or StoredServing(store))
+    return published.drop("origin", REASON)
 
 
-def publish_records(records: DataFrame, statuses: DataFrame, store: TableStore, serving: Serving) -> DataFrame:
-    """Write the records of the files with the status `published`, log all statuses and return them.
+def publish_records(
+    records: DataFrame,
+    statuses: DataFrame,
+    origin: str,
+    store: TableStore,
+    serving: Serving,
+    expected: Callable[[DataFrame], DataFrame] = lambda ledger: ledger.limit(0),
+) -> DataFrame:
+    """Make the serving tables hold the records of each file with the status `published`; log and return all statuses.
 
-    Each serving table takes its rows in one step and knows its batches, so no attempt publishes a file twice.
+    A file is written only if the ledger does not have its digest, and then in place of its batch's earlier rows.
+    `expected` picks from the ledger the files that ought to be among the statuses; those that are not are `withdrawn`.
+    The ledger forgets a digest before the rows change and learns the new one after, so a stop anywhere does no harm.
     """
-    statuses, *_ = concurrently(
-        store.spark, lambda: materialize(statuses), *[partial(serving.create, table) for table in SERVING_TABLES]
+    concurrently(store.spark, *[partial(serving.create, table) for table in (*SERVING_TABLES, BATCH_LEDGER)])
+    ledger = serving.read(BATCH_LEDGER).where(F.col("origin") == origin)
+    files = materialize(
+        statuses.join(expected(ledger).select(publishing.FILE), publishing.FILE, "full")
+        .fillna({"status": "withdrawn", "published_rows": 0, "digest": "0"})
+        .join(ledger.select(*publishing.FILE, F.col("digest").alias("held")), publishing.FILE, "left")
+        .withColumn("origin", F.lit(origin))
     )
+    due = files.where(F.col("status").isin("published", "withdrawn") & ~F.col("digest").eqNullSafe(F.col("held")))
 
     def publish(table: ServingTable) -> None:
         of_table = F.col("table_name") == table.name
-        sound = statuses.where(of_table & (F.col("status") == "published"))
+        batches = due.where(of_table).select(BATCH)
+        rows = records.where(of_table).join(batches, "batch_id")
         if table.key:
-            rows = records.where(of_table).join(sound, "batch_id", "left_semi")
             serving.upsert(table, conform(publishing.newer_wages(rows, serving.read(table)), table))
         else:
-            due = materialize(sound.select("batch_id").join(serving.batches(table), "batch_id", "left_anti"))
-            serving.append(table, conform(records.where(of_table).join(due, "batch_id", "left_semi"), table))
+            serving.replace_batches(table, batches, conform(rows, table))
 
+    serving.upsert(BATCH_LEDGER, conform(due.drop("digest"), BATCH_LEDGER))
     concurrently(store.spark, *[partial(publish, table) for table in publishing.PUBLISHED_TABLES])
-    return store.upsert("publish_log", statuses, publishing.FILE)
+    logged, _ = concurrently(
+        store.spark,
+        lambda: store.upsert("publish_log", files.drop("digest", "held"), ["origin", *publishing.FILE]),
+        lambda: serving.upsert(BATCH_LEDGER, conform(due, BATCH_LEDGER)),
+    )
+    return logged
 
 
 def conform_offers(
@@ -83,11 +110,18 @@ def conform_offers(
     columns = ["region", "salary_offer", "source", "job_title"]
     valid, invalid = split_valid(read_table(spark, data_dir, "job_listings").select(columns), JOB_LISTINGS)
     verdict = F.when(F.col(REASON) == "missing_salary_offer", "missing_salary").otherwise(F.col(REASON))
-    serving.create(JOB_LISTINGS)
+
+    def replace_offers() -> None:
+        for table in (JOB_LISTINGS, BATCH_LEDGER):
+            serving.create(table)
+        replaced = serving.read(BATCH_LEDGER).where(F.col("table_name") == JOB_LISTINGS.name)
+        serving.upsert(BATCH_LEDGER, conform(replaced.drop("digest"), BATCH_LEDGER))
+        serving.replace(JOB_LISTINGS, valid)
+
     rejects, _ = concurrently(
         spark,
         lambda: store.section("rejects").replace(JOB_LISTINGS.name, invalid.select(*columns, verdict.alias("verdict"))),
-        lambda: serving.replace(JOB_LISTINGS, valid),
+        replace_offers,
     )
     return serving.read(JOB_LISTINGS).select(*columns, F.lit("published").alias("verdict")).unionByName(rejects)
 
@@ -110,22 +144,42 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_wages(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge the uploaded wages into the table of regional wages, which starts from the official figures."""
+def upsert_wages(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, serving: Serving | None = None
+) -> DataFrame:
+    """Merge the uploaded wages into the serving table `csu_wages`, and say what they did to each region.
+
+    Regions of the official figures that the table lacks are put in first.
+    """
     store = store or TableStore(spark)
-    tables = store.section("serving")
+    serving = serving or StoredServing(store)
     sent = read_table(spark, data_dir, "wage_uploads")
 
     def merge() -> None:
-        if not tables.exists(REGIONAL_WAGES):
-            tables.replace(REGIONAL_WAGES, uploads.starting_wages(read_table(spark, data_dir, "wages_by_region")))
-        tables.upsert(REGIONAL_WAGES, uploads.changed_wages(tables.read(REGIONAL_WAGES), sent), ["region"])
+        serving.create(WAGES)
+        official = uploads.starting_wages(read_table(spark, data_dir, "wages_by_region"))
+        serving.upsert(WAGES, conform(official.join(serving.read(WAGES), "region", "left_anti"), WAGES))
+        merge_uploads(sent, serving)
+
+    concurrently(spark, merge, partial(set_rejected_uploads_aside, sent, store))
+    uploaded = F.col("origin") == UPLOAD
+    return serving.read(WAGES).select(
+        "region",
+        "avg_wage",
+        F.when(uploaded, F.col("upload_action")).otherwise("kept").alias("action"),
+        F.when(uploaded, F.col("upload_id")).alias("upload_id"),
+    )
 
-    def set_aside() -> None:
-        store.section("rejects").upsert(REGIONAL_WAGES, uploads.rejected_uploads(sent), ["upload_id"])
 
-    concurrently(spark, merge, set_aside)
-    return tables.read(REGIONAL_WAGES).drop("sent_at")
+def merge_uploads(sent: DataFrame, serving: Serving) -> None:
+    """Give each region in `csu_wages` its newest accepted upload. Late and repeated uploads change nothing."""
+    changed = uploads.changed_wages(serving.read(WAGES), sent)
+    serving.upsert(WAGES, conform(changed.withColumn("origin", F.lit(UPLOAD)), WAGES))
+
+
+def set_rejected_uploads_aside(sent: DataFrame, store: TableStore) -> None:
+    """Record each upload that `csu_wages` cannot take, once, with the reason."""
+    store.section("rejects").upsert(WAGES.name, uploads.rejected_uploads(sent), ["upload_id"])
 
 
 def wage_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -156,15 +210,26 @@ def publish_comparison(
 def merge_wages_by_source(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, serving: Serving | None = None
 ) -> DataFrame:
-    """Bring the serving table `wages_by_source` up to date, merging the offers one calendar year at a time."""
+    """Merge each delivery of offers into the serving table `wages_by_source`, once however often it comes.
+
+    A delivery is a file of the offers table, known by its name and its content. One scan sums up all of them, and
+    their offers are then merged in two batches, each with half of every delivery.
+    """
     store = store or TableStore(spark)
     serving = serving or StoredServing(store)
-    serving.create(WAGES_BY_SOURCE)
     offers = read_table(spark, data_dir, "job_listings")
-    for (year,) in sorted(offers.select(F.year("scraped_at")).distinct().collect()):
-        start, end = (F.make_date(F.lit(edge), F.lit(1), F.lit(1)).cast("timestamp_ntz") for edge in (year, year + 1))
-        batch = offers.where((F.col("scraped_at") >= start) & (F.col("scraped_at") < end))
-        merge_offer_batch(f"year {year}", batch, store, serving)
+    file = F.substring_index("_metadata.file_path", "/job_listings.parquet", -1).alias("file")
+    content = F.xxhash64(*offers.columns, *map(F.isnull, offers.columns))
+    sums = materialize(
+        offers.groupBy(file, F.pmod(content, F.lit(_BATCHES_PER_DELIVERY)).alias("part"), *WAGES_BY_SOURCE.key).agg(
+            *_salary_sums(), F.sum(content.cast("decimal(20,0)")).alias("content")
+        )
+    )
+    deliveries = sums.groupBy("file").agg(F.concat_ws(":", "file", F.sum("content")).alias("delivery"))
+    named = drop_missing(sums, *WAGES_BY_SOURCE.key).join(deliveries, "file")
+    for part in range(_BATCHES_PER_DELIVERY):
+        batch = named.where(F.col("part") == part).withColumn("batch", F.concat_ws(":", "delivery", "part"))
+        _merge_sums(batch.select("batch", *WAGES_BY_SOURCE.key, "offers", "salary_sum"), store, serving)
     return serving.read(WAGES_BY_SOURCE).drop("created_at")
 
 
@@ -174,12 +239,16 @@ def merge_offer_batch(batch_name: str, offers: DataFrame, store: TableStore, ser
     Each batch's exact sums are kept under its name, and the means are derived from them. A batch that is delivered
     again, or resumed after a stop, replaces its own sums and so counts once.
     """
+    groups = drop_missing(offers, *WAGES_BY_SOURCE.key).groupBy(F.lit(batch_name).alias("batch"), *WAGES_BY_SOURCE.key)
+    _merge_sums(groups.agg(*_salary_sums()), store, serving)
+
+
+def _salary_sums() -> list[Column]:
+    return [F.count("salary_offer").alias("offers"), F.sum("salary_offer").alias("salary_sum")]
+
+
+def _merge_sums(sums: DataFrame, store: TableStore, serving: Serving) -> None:
     pair = list(WAGES_BY_SOURCE.key)
-    sums = (
-        drop_missing(offers, *pair)
-        .groupBy(F.lit(batch_name).alias("batch"), *pair)
-        .agg(F.count("salary_offer").alias("offers"), F.sum("salary_offer").alias("salary_sum"))
-    )
     touched = store.upsert("offer_sums", sums, ["batch", *pair])
     means = (
         store.read("offer_sums")

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows
 from wagelens.session import materialize
-from wagelens.sources.serving import ServingTable
+from wagelens.sources.serving import BATCH, ServingTable
 
 _LOAD_ATTEMPTS = 3
 
 # Many databases ignore case or trailing spaces when they compare text, so keys are matched by a digest in this column.
 _KEY_DIGEST = "key_digest"
 
+# Every row gets one of so many numbers in this column, by which readers divide a table among their connections.
+_SHARD, _SHARDS = "shard", 1024
+
 
 class JdbcServing:
     """Serving tables in a database that speaks standard SQL, such as PostgreSQL.
 
     Spark commits a JDBC write partition by partition, and a task that is run again inserts its rows again. So the
     executors fill a staging table, and one transaction moves its rows into place if their number is right.
-    Tables are read back through one connection, which suits the small keyed ones that the jobs merge into.
     """
 
     def __init__(
@@ -32,7 +34,7 @@ class JdbcServing:
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        """`properties` hold the user, password and driver class. `connections` limits the parallel writers."""
+        """`properties` hold the user, password and driver class. `connections` limits the parallel tasks."""
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
@@ -51,29 +53,28 @@ class JdbcServing:
                 connection.commit()
 
     def read(self, table: ServingTable) -> DataFrame:
-        return self._query(f'"{table.name}"').select(*table.columns)
-
-    def batches(self, table: ServingTable) -> DataFrame:
-        return self._query(f'(SELECT DISTINCT "batch_id" FROM "{table.name}") batches')
+        # Filters stay in Spark, since a database compares text by its own collation, or not at all.
+        options = {"fetchsize": "10000", "pushDownPredicate": "false", **self._properties}
+        rows = self._spark.read.jdbc(self._url, f'"{table.name}"', _SHARD, 0, _SHARDS, self._connections, None, options)
+        return rows.select(*[F.col(name).cast(data_type) for name, data_type in table.columns.items()])
 
-    def append(self, table: ServingTable, rows: DataFrame) -> None:
-        self._load(table, rows, superseded=None)
+    def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
+        with self._staged(table, batches.select(BATCH)) as staged_batches:
+            self._load(table, rows, superseded=_has_key_in(staged_batches))
 
     def upsert(self, table: ServingTable, rows: DataFrame) -> None:
-        same_key = f'staged."{_KEY_DIGEST}" = "{table.name}"."{_KEY_DIGEST}"'
-        self._load(table, rows, superseded=f'EXISTS (SELECT 1 FROM "{{staging}}" staged WHERE {same_key})')
+        self._load(table, rows, superseded=_has_key_in("{staging}"))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         self._load(table, rows, superseded="1 = 1")
 
-    def _load(self, table: ServingTable, rows: DataFrame, superseded: str | None) -> None:
+    def _load(self, table: ServingTable, rows: DataFrame, superseded: str) -> None:
         """Delete the rows that meet the SQL condition `superseded` and insert `rows`, in one transaction."""
         rows = materialize(rows)
-        expected, columns = rows.count(), _quoted([*table.columns, _KEY_DIGEST] if table.key else table.columns)
+        expected, columns = rows.count(), _quoted([*table.columns, _KEY_DIGEST, _SHARD])
         for _ in range(_LOAD_ATTEMPTS):
             with self._staged(table, rows) as staging, self._connect() as connection:
-                if superseded:
-                    _execute(connection, f'DELETE FROM "{table.name}" WHERE {superseded.format(staging=staging)}')
+                _execute(connection, f'DELETE FROM "{table.name}" WHERE {superseded.format(staging=staging)}')
                 move = f'INSERT INTO "{table.name}" ({columns}) SELECT {columns} FROM "{staging}"'
                 if _execute(connection, move) == expected:
                     connection.commit()
@@ -93,14 +94,14 @@ class JdbcServing:
                 connection.commit()
 
     def _write(self, table: ServingTable, name: str, rows: DataFrame, mode: str) -> None:
-        options = {"numPartitions": self._connections}
-        if table.key:
-            rows = rows.withColumn(_KEY_DIGEST, F.sha2(F.to_json(F.struct(*table.key)), 256))
-            options["createTableColumnTypes"] = f"{_KEY_DIGEST} VARCHAR(64)"
-        rows.write.options(**options).jdbc(self._url, f'"{name}"', mode, self._properties)
-
-    def _query(self, source: str) -> DataFrame:
-        return self._spark.read.jdbc(self._url, source, properties={"fetchsize": "10000", **self._properties})
+        # Some databases shift a time without a zone by the session's zone, so it travels as text.
+        zoneless = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
+        added = {
+            _KEY_DIGEST: F.sha2(F.to_json(F.struct(*(table.key or BATCH))), 256),
+            _SHARD: F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SHARDS)),
+        }
+        options = {"numPartitions": self._connections, "createTableColumnTypes": f"{_KEY_DIGEST} VARCHAR(64)"}
+        rows.withColumns(zoneless | added).write.options(**options).jdbc(self._url, f'"{name}"', mode, self._properties)
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -118,6 +119,10 @@ class JdbcServing:
             connection.close()
 
 
+def _has_key_in(staging: str) -> str:
+    return f'"{_KEY_DIGEST}" IN (SELECT "{_KEY_DIGEST}" FROM "{staging}")'
+
+
 def _execute(connection, sql: str) -> int:
     return connection.createStatement().executeLargeUpdate(sql)
 

@@ -26,10 +26,19 @@ class ServingTable:
         return StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in self.columns.items()))
 
 
-# Published rows remember their batch, which is how a second attempt knows what the first has done.
-_PUBLISHED = {"batch_id": "bigint", "created_at": "timestamp"}
+# A published row remembers its batch: a batch of hand-off files, or the run that a refresh loaded it from.
+BATCH = ["origin", "batch_id"]
+HANDOFF, REFRESH, UPLOAD = "handoff", "refresh", "upload"
 
-WAGES = ServingTable("csu_wages", {"region": "string", "avg_wage": MONEY, **_PUBLISHED}, ("region",), ("region",))
+_PUBLISHED = {"origin": "string", "batch_id": "bigint", "created_at": "timestamp"}
+_LAST_UPLOAD = {"upload_id": "bigint", "sent_at": "timestamp_ntz", "upload_action": "string"}
+
+WAGES = ServingTable(
+    "csu_wages",
+    {"region": "string", "avg_wage": MONEY, **_LAST_UPLOAD, **_PUBLISHED},
+    required=("region",),
+    key=("region",),
+)
 WAGES_BY_SECTOR = ServingTable(
     "csu_wages_by_sector", {"region": "string", "sector": "string", "avg_wage": MONEY, "employees": "int", **_PUBLISHED}
 )
@@ -78,6 +87,13 @@ SERVING_TABLES = (
     WAGES_COMPARISON,
 )
 
+# The digest of what each table holds of each batch, so that publishing need not read the tables. Null is "unknown".
+BATCH_LEDGER = ServingTable(
+    "published_batches",
+    {"table_name": "string", "origin": "string", "batch_id": "bigint", "digest": "string"},
+    key=("table_name", *BATCH),
+)
+
 
 class Serving(Protocol):
     """A place for the serving tables. Every write takes effect whole or not at all."""
@@ -88,11 +104,8 @@ class Serving(Protocol):
     def read(self, table: ServingTable) -> DataFrame:
         """The table's rows."""
 
-    def batches(self, table: ServingTable) -> DataFrame:
-        """The distinct `batch_id` values in the table."""
-
-    def append(self, table: ServingTable, rows: DataFrame) -> None:
-        """Add the rows."""
+    def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
+        """Put the rows in place of all that the table holds of these batches. A batch without rows is removed."""
 
     def upsert(self, table: ServingTable, rows: DataFrame) -> None:
         """Add the rows, each in place of the one with its key."""
@@ -113,11 +126,8 @@ class StoredServing:
     def read(self, table: ServingTable) -> DataFrame:
         return self._tables.read(table.name)
 
-    def batches(self, table: ServingTable) -> DataFrame:
-        return self.read(table).select("batch_id").distinct()
-
-    def append(self, table: ServingTable, rows: DataFrame) -> None:
-        self._tables.append(table.name, rows)
+    def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
+        self._tables.upsert(table.name, rows, BATCH, cleared=batches)
 
     def upsert(self, table: ServingTable, rows: DataFrame) -> None:
         self._tables.upsert(table.name, rows, list(table.key))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from wagelens.session import runs_on_one_machine
 from wagelens.sources.store import TableStore
@@ -19,39 +19,34 @@ _STATE_DEFAULTS = {
 }
 
 
-def start_upserts(
+def for_each_batch(
+    store: TableStore, name: str, rows: DataFrame, apply: Callable[[DataFrame], None], poll_interval: str | None = None
+) -> None:
+    """Hand the rows that each micro-batch adds or changes to `apply`. After a stop the last batch may come again."""
+    _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), store, name, poll_interval)
+
+
+def keep_current(
     store: TableStore,
     name: str,
     rows: DataFrame,
     key: list[str],
     poll_interval: str | None = None,
     then: Callable[[DataFrame], None] | None = None,
-) -> StreamingQuery:
-    """Start upserting the rows that each micro-batch changes into a stored table.
+) -> DataFrame:
+    """Upsert the rows that each micro-batch changes into a stored table, and return the table when the stream ends.
 
-    `then` receives the changed rows once they are stored, and updates the tables that derive from them. After a stop
-    the last batch may come again. Its rows hold new totals, not increments, so that does no harm.
+    `then` receives the changed rows once they are stored, and updates the tables that derive from them. The rows hold
+    new totals, not increments, so a batch that comes again does no harm.
     """
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
+    def apply(changed: DataFrame) -> None:
         stored = store.upsert(name, changed, key)
         if then:
             then(stored)
 
     store.create(name, rows.schema)
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply), store, name, poll_interval)
-
-
-def keep_current(
-    store: TableStore,
-    name: str,
-    rows: DataFrame,
-    key: list[str],
-    poll_interval: str | None = None,
-    then: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Run `start_upserts` to its end and return the table."""
-    await_all(start_upserts(store, name, rows, key, poll_interval, then))
+    for_each_batch(store, name, rows, apply, poll_interval)
     table = store.read(name)
     if then and not table.inputFiles():
         # Nothing has ever arrived. The derived tables should exist all the same.
@@ -62,25 +57,19 @@ def keep_current(
 def keep_appending(store: TableStore, name: str, rows: DataFrame, poll_interval: str | None = None) -> DataFrame:
     """Append to a Parquet folder in the store and return it. Spark's file sink makes each row count once."""
     writer = rows.writeStream.format("parquet").option("path", store.path(name))
-    await_all(_start(writer, store, name, poll_interval))
+    _run(writer, store, name, poll_interval)
     return store.spark.read.schema(rows.schema).parquet(store.path(name))
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, or the wait is interrupted, stop the others."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _start(writer: DataStreamWriter, store: TableStore, name: str, poll_interval: str | None) -> StreamingQuery:
+def _run(writer: DataStreamWriter, store: TableStore, name: str, poll_interval: str | None) -> None:
+    """Start the stream and wait for its end. If the wait is interrupted, stop it."""
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     with _state_defaults(store.spark):
-        return writer.option("checkpointLocation", store.path(f"streams/{name}")).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", store.path(f"streams/{name}")).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager

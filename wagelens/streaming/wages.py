@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.operators.cleaning import with_clean_rows
-from wagelens.operators.uploads import newest_uploads, rejected_uploads
+from wagelens.plans.serving import merge_uploads, set_rejected_uploads_aside
+from wagelens.sources.serving import UPLOAD, WAGES, Serving, StoredServing
 from wagelens.sources.sheets import all_downloads
 from wagelens.sources.store import TableStore
 from wagelens.sources.tables import read_spread_stream, read_stream
-from wagelens.streaming.runner import await_all, keep_current, start_upserts
+from wagelens.streaming.runner import for_each_batch, keep_current
 
 
 def stream_statistics_files(
@@ -28,14 +29,24 @@ def stream_statistics_files(
 
 
 def stream_wage_upserts(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, *, poll_interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    serving: Serving | None = None,
+    *,
+    poll_interval: str | None = None,
 ) -> DataFrame:
-    """Keep each region's most recently sent wage, and set the uploads that cannot be stored aside, once each."""
+    """Keep each region's most recently sent wage in `csu_wages`, and return the rows that uploads have set.
+
+    Uploads that cannot be stored are set aside, once each.
+    """
     store = store or TableStore(spark)
-    serving, rejects, name = store.section("serving"), store.section("rejects"), "uploaded_wages"
-    uploads = read_stream(spark, data_dir, "wage_uploads")
-    await_all(
-        start_upserts(serving, name, newest_uploads(uploads), ["region"], poll_interval),
-        start_upserts(rejects, name, rejected_uploads(uploads), ["upload_id"], poll_interval),
-    )
-    return serving.read(name)
+    serving = serving or StoredServing(store)
+    serving.create(WAGES)
+
+    def apply(sent: DataFrame) -> None:
+        merge_uploads(sent, serving)
+        set_rejected_uploads_aside(sent, store)
+
+    for_each_batch(store, WAGES.name, read_stream(spark, data_dir, "wage_uploads"), apply, poll_interval)
+    return serving.read(WAGES).where(F.col("origin") == UPLOAD).select("region", "avg_wage", "upload_id", "sent_at")
