@@ -5,6 +5,7 @@ import random
 import shutil
 import threading
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,7 +26,7 @@ STREAMS = {
     "stream_daily_offers": ("job_listings", "daily_offers"),
     "stream_advert_register": ("job_listings", "advert_register"),
     "stream_crawl_sessions": ("job_listings", "crawl_sessions"),
-    "stream_wage_upserts": ("wage_uploads", "serving/uploaded_wages"),
+    "stream_wage_upserts": ("wage_uploads", "serving/csu_wages"),
 }
 
 
@@ -102,11 +103,23 @@ def test_a_late_row_joins_two_sessions(spark, inbox, store):
     assert as_tuples(jobs()["stream_crawl_sessions"](spark, inbox, store).select("offers", "regions")) == [(3, 2)]
 
 
+def test_only_the_sessions_beside_a_late_row_are_written_again(spark, inbox, store):
+    def seen(day, hour, minute):
+        return "North", 1, None, "portal", 1, datetime(2025, 1, day, hour, minute)
+
+    deliver(inbox, "job_listings", [seen(1, 9, 0), seen(5, 0, 20), seen(9, 9, 0)])
+    before = set(jobs()["stream_crawl_sessions"](spark, inbox, store).inputFiles())
+    deliver(inbox, "job_listings", [seen(4, 23, 20)])
+    sessions = jobs()["stream_crawl_sessions"](spark, inbox, store)
+    assert_same_rows(sessions.selectExpr("day(session_start)", "offers"), [(1, 1), (4, 2), (9, 1)])
+    assert spark.read.parquet(*set(sessions.inputFiles()) - before).where("offers > 0").count() == 1
+
+
 def test_a_rejected_upload_is_recorded_once_however_often_it_comes(spark, inbox, store):
     for _ in range(2):
         deliver(inbox, "wage_uploads", [(1, "North", 1e9, awkward.START)] * 2)
         assert jobs()["stream_wage_upserts"](spark, inbox, store).isEmpty()
-    assert as_tuples(store.read("rejects/uploaded_wages").select("upload_id", "reason")) == [(1, "value_does_not_fit")]
+    assert as_tuples(store.read("rejects/csu_wages").select("upload_id", "reason")) == [(1, "value_does_not_fit")]
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, inbox, store):

@@ -9,6 +9,8 @@ from wagelens.functions.regions import is_known_region
 
 ACTIVITY_KEY = ["source", "day", "hour", "region"]
 
+_LONGEST_PAUSE = "INTERVAL 1 HOUR"
+
 
 def hourly_activity(offers: DataFrame) -> DataFrame:
     """The number and the first and last time of the offers per portal, clock hour and known region.
@@ -33,7 +35,7 @@ def crawl_sessions(activity: DataFrame) -> DataFrame:
     """The sessions in `hourly_activity`. A portal's window holds one row per hour, however many offers there are."""
     hour = ["source", "day", "hour"]
     in_time_order = Window.partitionBy("source").orderBy("day", "hour")
-    paused = F.col("first_at") > F.lag("last_at").over(in_time_order) + F.expr("INTERVAL 1 HOUR")
+    paused = F.col("first_at") > F.lag("last_at").over(in_time_order) + F.expr(_LONGEST_PAUSE)
     hours = (
         activity.groupBy(hour)
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
@@ -51,3 +53,21 @@ def crawl_sessions(activity: DataFrame) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def sessions_beside(sessions: DataFrame, changed: DataFrame) -> DataFrame:
+    """The sessions that `changed` activity may extend or join: those on the days within an hour of it."""
+    reach = [F.col("first_at") - F.expr(_LONGEST_PAUSE), F.col("last_at") + F.expr(_LONGEST_PAUSE)]
+    days = changed.select("source", F.explode(F.array(*[time.cast("date") for time in reach])).alias("day")).distinct()
+    return _by_day(sessions).join(days, ["source", "day"], "left_semi").drop("day").distinct()
+
+
+def activity_in(activity: DataFrame, sessions: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `changed` rows of the activity and those that the `sessions` were drawn from, once each."""
+    spans = _by_day(sessions.select("source", "session_start", "session_end"))
+    within = F.col("first_at").between(F.col("session_start"), F.col("session_end"))
+    return activity.join(spans, ["source", "day"]).where(within).select(changed.columns).union(changed).distinct()
+
+
+def _by_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", F.explode(F.sequence(day_of("session_start"), day_of("session_end"))))

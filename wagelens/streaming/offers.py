@@ -75,14 +75,16 @@ def stream_crawl_sessions(
     """Keep each portal's crawl sessions current: its stretches of offers without a pause of more than an hour.
 
     Spark's session windows would need a watermark, which drops late rows, and would give one task a whole portal.
-    The state is a summary per clock hour instead, from which the sessions of each portal in a batch are redrawn.
+    The state is a summary per clock hour instead, from which the sessions beside the changed hours are redrawn.
     """
     store = store or TableStore(spark)
     hours = sessions.hourly_activity(read_stream(spark, data_dir, "job_listings"))
 
     def redraw(changed: DataFrame) -> None:
-        touched = store.read("crawl_hours").join(changed.select("source").distinct(), "source", "left_semi")
-        store.upsert("crawl_sessions", sessions.crawl_sessions(touched), ["source"])
+        store.create("crawl_sessions", sessions.crawl_sessions(changed).schema)
+        stale = sessions.sessions_beside(store.read("crawl_sessions"), changed)
+        redrawn = sessions.crawl_sessions(sessions.activity_in(store.read("crawl_hours"), stale, changed))
+        store.upsert("crawl_sessions", redrawn, ["source", "session_start"], cleared=stale)
 
     keep_current(store, "crawl_hours", hours, sessions.ACTIVITY_KEY, poll_interval, then=redraw)
     return store.read("crawl_sessions")
