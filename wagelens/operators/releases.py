@@ -7,6 +7,7 @@ from wagelens.frames import union_all
 from wagelens.functions.links import is_csv_address, is_data_link, resolve_link
 from wagelens.operators.cleaning import with_clean_rows
 from wagelens.operators.ordered import BLOCK, in_blocks, with_running
+from wagelens.session import concurrently, materialize
 from wagelens.sources.markup import outline
 from wagelens.sources.sheets import all_downloads
 
@@ -30,20 +31,27 @@ def data_links(landing_pages: DataFrame) -> DataFrame:
     )
 
 
-def chosen_downloads(landing_pages: DataFrame, stat_files: DataFrame) -> DataFrame:
-    """For each run and dataset that has one: the first download with clean rows, as `file_id`, `tier`, `clean_rows`.
-
-    Direct addresses (tier 1) come first. Of the guessed addresses (tier 2) only the first that answers with a
-    real CSV file gets a chance. Linked files (tier 3) come last, in the order of the landing page.
-    """
+def candidate_downloads(stat_files: DataFrame) -> DataFrame:
+    """The downloads that take part in the choice, with their `clean_rows` and the number of those, `kept_rows`."""
     tier = F.col("tier")
     answered = (F.col("characters") > _SHORTEST_GUESSED_FILE) & (F.size("rows") > 0)
-    candidates = (
+    kept_rows = F.size("clean_rows").cast("bigint")
+    return (
         with_clean_rows(all_downloads(stat_files.where(tier.isin(1, 2, 3))))
-        .where(F.when(tier == 2, answered).otherwise(F.size("clean_rows") > 0))
-        .select(*RELEASE, tier, "url", "ordinal", F.struct("file_id", tier, "clean_rows").alias("file"))
+        .where(F.when(tier == 2, answered).otherwise(kept_rows > 0))
+        .select(*RELEASE, "file_id", tier, "url", "ordinal", kept_rows.alias("kept_rows"), "clean_rows")
     )
-    links = data_links(landing_pages).select(*RELEASE, F.lit(3).alias("tier"), "url", "position")
+
+
+def chosen_downloads(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """For each run and dataset that has one: the first candidate with clean rows, as `file_id`, `tier`, `kept_rows`.
+
+    Direct addresses (tier 1) come first. Of the guessed addresses (tier 2) only the first that answers with a
+    real CSV file gets a chance. Linked files (tier 3) come last, in the order of their `data_links`. No sheet is
+    shuffled for this.
+    """
+    tier = F.col("tier")
+    files = candidates.select(*RELEASE, tier, "url", "ordinal", F.struct("file_id", tier, "kept_rows").alias("file"))
 
     def first(condition: Column, order: Column) -> Column:
         return F.min_by("file", F.when(condition, F.struct(order.isNull(), order, "file.file_id")))
@@ -51,7 +59,7 @@ def chosen_downloads(landing_pages: DataFrame, stat_files: DataFrame) -> DataFra
     # Grouping files with their links, instead of joining them, shrinks an address before it is shuffled.
     ordinal = F.when(tier < 3, F.col("ordinal"))
     addresses = (
-        union_all([candidates, links])
+        union_all([files, links.select(*RELEASE, F.lit(3).alias("tier"), "url", "position")])
         .groupBy(*RELEASE, tier, "url")
         .agg(first(F.isnotnull("file"), ordinal).alias("file"), F.min(F.coalesce(ordinal, "position")).alias("turn"))
         .where(F.isnotnull("file"))
@@ -62,24 +70,29 @@ def chosen_downloads(landing_pages: DataFrame, stat_files: DataFrame) -> DataFra
         first(tier == 2, turn).alias("guessed"),
         first((tier == 3) & turn.isNotNull(), turn).alias("linked"),
     )
-    winner = F.coalesce("direct", F.when(F.size("guessed.clean_rows") > 0, F.col("guessed")), "linked")
+    winner = F.coalesce("direct", F.when(F.col("guessed.kept_rows") > 0, F.col("guessed")), "linked")
     return tiers.select(*RELEASE, winner.alias("winner")).where(F.isnotnull("winner")).select(*RELEASE, "winner.*")
 
 
 def first_usable_source(landing_pages: DataFrame, stat_files: DataFrame) -> DataFrame:
     """Every run and dataset with its chosen download, if any, and the number of clean rows in it."""
     releases = landing_pages.select(RELEASE).union(stat_files.select(RELEASE)).withColumn("kept_rows", F.lit(0))
-    winners = chosen_downloads(landing_pages, stat_files).withColumn("kept_rows", F.size("clean_rows").cast("bigint"))
     return (
-        union_all([winners, releases])
+        union_all([chosen_downloads(candidate_downloads(stat_files), data_links(landing_pages)), releases])
         .groupBy(RELEASE)
         .agg(*[F.max(name).alias(name) for name in ("file_id", "tier", "kept_rows")])
     )
 
 
 def released_figures(landing_pages: DataFrame, stat_files: DataFrame) -> DataFrame:
-    """The clean rows of every chosen download."""
-    return chosen_downloads(landing_pages, stat_files).select(*RELEASE, "file_id", F.inline("clean_rows"))
+    """The clean rows of every chosen download. The candidates are stored, so that each is decoded once."""
+    candidates, links = concurrently(
+        stat_files.sparkSession,
+        lambda: materialize(candidate_downloads(stat_files)),
+        lambda: materialize(data_links(landing_pages)),
+    )
+    winners = candidates.join(chosen_downloads(candidates, links).select("file_id"), "file_id", "left_semi")
+    return winners.select(*RELEASE, "file_id", F.inline("clean_rows"))
 
 
 def latest_release(figures: DataFrame, dataset: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows, union_all
 from wagelens.operators import cleaning, releases
-from wagelens.plans.wages import create_wage_view
+from wagelens.plans.wages import WAGE_VIEW, export_wage_view, open_wage_view
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.sheets import csv_downloads, workbook_downloads
 from wagelens.sources.store import TableStore
@@ -36,20 +36,29 @@ def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | No
     figures = materialize(released_figures(spark, data_dir))
     last_runs = figures.agg(*[F.max(F.when(F.col("dataset") == name, F.col("run_id"))) for name in DATASET_EXPORTS])
     writes = []
-    for (dataset, exports), run_id in zip(DATASET_EXPORTS.items(), last_runs.first()):
+    for dataset, run_id in zip(DATASET_EXPORTS, last_runs.first()):
         if run_id is None:
             log.warning("No usable download of %s; its table stays as it is.", dataset)
             continue
-        rows = figures.where((F.col("dataset") == dataset) & (F.col("run_id") == run_id)).select("region", "value")
-        writes.append(partial(store.replace, dataset, rows, {"run_id": run_id}))
-        writes.extend(partial(store.export_csv, name, rows) for name in exports)
+        rows = figures.where((F.col("dataset") == dataset) & (F.col("run_id") == run_id))
+        writes.append(partial(store_dataset, dataset, rows, {"run_id": run_id}, store))
     concurrently(spark, *writes)
-    if store.exists("wages_by_region"):
-        create_wage_view(store.read("wages_by_region"))
+    if store.exists(f"exports/{WAGE_VIEW}"):
+        open_wage_view(store)
     store.report("statistics_tables", audit_tables(store, DATASET_EXPORTS))
     return figures
 
 
+def store_dataset(dataset: str, figures: DataFrame, properties: dict, store: TableStore) -> None:
+    """Replace a dataset's exports and then its table, so that a table's properties also vouch for its exports."""
+    rows = figures.select("region", "value")
+    exports = [partial(store.export_csv, name, rows) for name in DATASET_EXPORTS[dataset]]
+    if dataset == "wages_by_region":
+        exports.append(partial(export_wage_view, rows, store))
+    concurrently(store.spark, *exports)
+    store.replace(dataset, rows, properties)
+
+
 def released_figures(spark: SparkSession, data_dir: str, *, dataset: str | None = None) -> DataFrame:
     """Clean the best download of every run and dataset, or of one dataset, and store nothing."""
     landing_pages, stat_files = _landing_pages(spark, data_dir), _stat_files(spark, data_dir)

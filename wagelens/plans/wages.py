@@ -21,15 +21,31 @@ _REPORTED_TABLES = ["wage_structure", "wages_by_region", "wages_timeseries"]
 _REPORT_SCHEMA = "section string, position int, label string, value double, diff_from_avg double"
 
 
-def wage_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the SQL view `avg_wages_by_region` over the stored wages and read it, highest wage first."""
-    create_wage_view(read_table(spark, data_dir, "wages_by_region"))
+def wage_view(spark: SparkSession, data_dir: str, *, from_store: str | None = None) -> DataFrame:
+    """Create the SQL view `avg_wages_by_region` over the stored wages and read it, highest wage first.
+
+    With `from_store`, the wages are those that the last refresh left in that store.
+    """
+    if from_store:
+        return open_wage_view(TableStore(spark, from_store))
+    published = wages.published_wages(read_table(spark, data_dir, "wages_by_region"))
+    published.orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
     return spark.table(WAGE_VIEW)
 
 
-def create_wage_view(wages_by_region: DataFrame) -> None:
-    """Offer the published regional wages to this session's SQL as the view `avg_wages_by_region`."""
-    wages.published_wages(wages_by_region).orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
+def export_wage_view(wages_by_region: DataFrame, store: TableStore) -> None:
+    """Put the rows of `avg_wages_by_region` at their fixed path in the store, as Parquet."""
+    store.export(WAGE_VIEW, wages.published_wages(wages_by_region), lambda rows, path: rows.write.parquet(path))
+
+
+def open_wage_view(store: TableStore) -> DataFrame:
+    """Offer a store's `avg_wages_by_region` to this session's SQL. Each query of it sees the latest refresh."""
+    path = store.export_path(WAGE_VIEW).replace("`", "``")
+    store.spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {WAGE_VIEW} AS "
+        f"SELECT region, avg_wage FROM parquet.`{path}` ORDER BY avg_wage DESC, region"
+    )
+    return store.spark.table(WAGE_VIEW)
 
 
 def latest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,7 @@ def with_workbook_sheet(files: DataFrame, content: Column, header_row: int = 1)
 
 def csv_downloads(stat_files: DataFrame) -> DataFrame:
     """The successful CSV downloads as sheets, with their length in `characters`. Only UTF-8 is readable."""
-    files = with_computed(
-        stat_files.where((F.col("status") == HTTP_OK) & _is_csv_download()),
-        _text=F.try_validate_utf8(F.col("content").cast("string")),
-    )
-    files = files.withColumn("characters", F.char_length("_text"))
-    return with_csv_sheet(files, F.col("_text")).drop("content", "_text")
+    return _with_csv_content(stat_files.where((F.col("status") == HTTP_OK) & _is_csv_download()), F.col("content"))
 
 
 def workbook_downloads(stat_files: DataFrame, header_row: int = 1) -> DataFrame:
@@ -55,8 +50,16 @@ def workbook_downloads(stat_files: DataFrame, header_row: int = 1) -> DataFrame:
 
 
 def all_downloads(stat_files: DataFrame) -> DataFrame:
-    """Every successful download as a sheet. Only the workbooks pass through Python."""
-    return csv_downloads(stat_files).unionByName(workbook_downloads(stat_files), allowMissingColumns=True)
+    """Every successful download as the `rows` of a sheet, from one scan. Only the workbooks pass through Python."""
+    is_csv, content = _is_csv_download(), F.col("content")
+    files = with_workbook_sheet(stat_files.where(F.col("status") == HTTP_OK), F.when(~is_csv, content))
+    files = _with_csv_content(files.drop("header").withColumnRenamed("rows", "_workbook"), F.when(is_csv, content))
+    return files.withColumn("rows", F.coalesce("_workbook", "rows")).drop("header", "_workbook")
+
+
+def _with_csv_content(files: DataFrame, content: Column) -> DataFrame:
+    texts = with_computed(files, _text=F.try_validate_utf8(content.cast("string"))).drop("content")
+    return with_csv_sheet(texts.withColumn("characters", F.char_length("_text")), F.col("_text")).drop("_text")
 
 
 def _is_csv_download() -> Column:
