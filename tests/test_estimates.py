@@ -13,10 +13,11 @@ from tests.support import as_tuples, assert_same_rows, load
 from wagelens.frames import literal_rows
 from wagelens.models.region import RegionModel
 from wagelens.models.salary import SalaryModel
-from wagelens.models.sector import sector_pay_gap
+from wagelens.models.sector import assign_sectors, sector_pay_gap
 from wagelens.operators import sketches
 from wagelens.operators.clipping import clipped_pay_gap
 from wagelens.operators.effects import region_pay_effects
+from wagelens.operators.titles import title_families
 from wagelens.plans import estimates, offers, wages
 from wagelens.sources.tables import read_table
 
@@ -93,24 +94,35 @@ def test_frequent_titles_among_far_more_titles_than_counters(spark):
 
 
 @pytest.mark.parametrize("max_rounds", [1, 50])
-@pytest.mark.parametrize("salaries_per_task", [0, 1_000])
-def test_clipping_in_one_task_or_across_tasks(spark, awkward_dir, max_rounds, salaries_per_task):
+def test_clipping_stops_after_its_last_round(spark, awkward_dir, max_rounds):
     tables = [read_table(spark, awkward_dir, name) for name in ("job_listings", "wages_timeseries")]
-    result = clipped_pay_gap(*tables, max_rounds=max_rounds, salaries_per_task=salaries_per_task)
+    result = clipped_pay_gap(*tables, max_rounds=max_rounds)
     assert_same_rows(result, brute_force.clipped_pay_gap(awkward_dir, max_rounds))
 
 
-@pytest.mark.parametrize("regions_in_memory", [0, 100])
-def test_region_effects_along_a_chain_and_in_separate_groups(spark, tables, regions_in_memory):
+def test_a_salary_at_exactly_three_deviations_stays(spark, tables):
+    pay = {"On": [40_000] * 17 + [36_500, 43_500], "Beyond": [40_000] * 18 + [36_500, 43_500], "Lone": [-(2**31)]}
+    rows = [(region, salary, None, None, 1, EARLY) for region, salaries in pay.items() for salary in salaries]
+    result = estimates.clipped_pay_gap(spark, tables(job_listings=rows, wages_timeseries=[]))
+    expected = [("On", 0, 19, 0), ("Beyond", 1, 18, 2), ("Lone", 0, 1, 0)]
+    assert_same_rows(result.select("region", "rounds", "kept_offers", "dropped_offers"), expected)
+
+
+def test_title_families_are_the_same_when_contracted_across_tasks(spark, awkward_dir):
+    result = title_families(read_table(spark, awkward_dir, "job_listings"), edges_per_task=0)
+    assert_same_rows(result, brute_force.title_families(awkward_dir))
+
+
+def test_region_effects_along_a_chain_and_in_separate_groups(spark, tables):
     pay = [("A", "x", 20), ("A", "x", 21), ("B", "x", 30), ("B", "y", 50), ("C", "y", 45), ("C", "only here", 99)]
     pay += [("D", "z", 20), ("E", "z", 40), ("E", "z", 44), ("F", "alone", 33)]
     data_dir = tables(job_listings=[(region, amount * 1_000, title, None, 1, EARLY) for region, title, amount in pay])
-    result = region_pay_effects(read_table(spark, data_dir, "job_listings"), regions_in_memory)
+    result = region_pay_effects(read_table(spark, data_dir, "job_listings"))
     assert_same_rows(result, brute_force.region_pay_effects(data_dir))
 
 
 def test_region_effects_by_conjugate_gradients(spark, small_dir):
-    result = region_pay_effects(read_table(spark, small_dir, "job_listings"), regions_in_memory=0)
+    result = region_pay_effects(read_table(spark, small_dir, "job_listings"))
     assert_same_rows(result, brute_force.region_pay_effects(small_dir))
 
 
@@ -180,12 +192,33 @@ def test_offers_go_to_the_sector_that_their_title_names(spark):
         literal_rows(spark, [("Stavebnictví", "zedník")], "sector string, phrase string"),
     )
     expected = [
-        ("Zdravotnictví", 1, -5_000.0, 1),
-        ("Stavebnictví", 2, 3_000.0, 2),
-        ("Zemědělství, lesnictví", 1, -3_000.0, 1),
-        ("(unassigned)", 2, -10_000.0, 0),
+        ("Zdravotnictví", 1, -5_000.0, 1 / 6),
+        ("Stavebnictví", 2, 3_000.0, 2 / 6),
+        ("Zemědělství, lesnictví", 1, -3_000.0, 1 / 6),
+        ("(unassigned)", 2, -10_000.0, 2 / 6),
     ]
-    assert_same_rows(result.select("sector", "offers", "pay_gap", "strong_offers"), expected)
+    assert_same_rows(result.select("sector", "offers", "pay_gap", "offer_share"), expected)
+
+
+def test_a_faint_likeness_to_a_sector_name_assigns_nothing(spark):
+    health, transport, farming = "Zdravotní a sociální péče", "Doprava a skladování", "Zemědělství, lesnictví"
+    names = [health, transport, farming, "Stavebnictví", "Vzdělávání", "Peněžnictví a pojišťovnictví"]
+    right = {"Zdravotní sestra": health, "Sociální pracovník": health, "Zemědělec": farming, "Dispečer dopravy": transport}
+    decoys = ["Účetní", "Právník", "Sales manager", "Kuchař", "Opravář", "Asistentka ředitele", "Pekař", "Dělník"]
+    assigned = assign_sectors(
+        literal_rows(spark, [(title,) for title in [*right, *decoys]], "job_title string"),
+        literal_rows(spark, zip(names, names), "sector string, phrase string"),
+    )
+    assert dict(as_tuples(assigned.select("job_title", "sector"))) == right
+
+
+def test_sectors_learned_from_labels_are_right_for_nine_in_ten_later_adverts(spark, sample_dir):
+    labels = read_table(spark, sample_dir, "sector_labels").dropna().distinct()
+    earlier, later = (labels.where(f"labelled_at {side} '2025-10-01'") for side in ("<", ">="))
+    assigned = assign_sectors(later, literal_rows(spark, [], "sector string, phrase string"), earlier)
+    guesses = dict(as_tuples(assigned.select("job_title", "sector")))
+    verdicts = [guesses[row.job_title] == row.sector for row in later.collect() if row.job_title in guesses]
+    assert fmean(verdicts) >= 0.9 and len(verdicts) >= 0.6 * later.count()
 
 
 def test_keywords_come_from_a_file_and_wages_from_the_latest_run(spark, tables, tmp_path):
@@ -197,7 +230,7 @@ def test_keywords_come_from_a_file_and_wages_from_the_latest_run(spark, tables,
     keywords = tmp_path / "keywords.csv"
     keywords.write_text("phrase,sector\nmason,Building\nmason,No such sector\n,Building\n")
     result = estimates.sector_pay_gap(spark, data_dir, keywords_csv=str(keywords))
-    assert as_tuples(result.select("sector", "strong_pay_gap")) == [("Building", 5_000.0)]
+    assert as_tuples(result.select("sector", "pay_gap")) == [("Building", 5_000.0)]
 
 
 def test_every_plausible_offer_is_in_one_sector(spark, data_dir):

@@ -1,5 +1,8 @@
 """The economic sector of an offer, from its job title.
 
+Adverts whose sector was looked up are the best evidence: a word that they nearly always place in one sector assigns
+it. Without such a word, the sectors' names are tried. A title with neither kind of evidence stays unassigned.
+
 Czech occupations tend to share a stem with their sector: "zdravotní sestra" with "Zdravotnictví", "zemědělec"
 with "Zemědělství". Words are cut into letter triples. A triple that occurs in the names of just one sector is a
 clue to it, which rules out endings such as "-nictví" and means that a triple never leads to two sectors.
@@ -8,11 +11,12 @@ clue to it, which rules out endings such as "-nictví" and means that a triple n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.frames import union_all
+from wagelens.frames import drop_missing, union_all
 from wagelens.functions.salaries import is_plausible
 from wagelens.functions.titles import plain_form, plain_words
 from wagelens.operators.gap import pay_gap, pay_gap_pct
 from wagelens.operators.offers import SALARY, salary_sums
+from wagelens.operators.tallies import COPIES, row_count, tally
 from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 
@@ -20,47 +24,35 @@ UNASSIGNED = "(unassigned)"
 
 # The plain forms of the labels that the statistics give to the row for the whole economy.
 _TOTAL_LABEL = r"\A(?:uhrn|celkem|(?:cr|ceska republika) celkem)\z"
-_STRONG_MATCH = 0.5
+_MIN_NAME_MATCH = 0.5
+_MIN_LABEL_AGREEMENT = 0.6
 
 
-def assign_sectors(titles: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The best `sector` for each `job_title` that has any clue, with a `match` from 0 to 1.
+def assign_sectors(titles: DataFrame, phrases: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The `sector` of each `job_title` with a word that clearly points to one, and that word's `match` from 0 to 1.
 
-    `phrases` pairs a `sector` with a `phrase` that stands for it: its name, or a curated keyword. `match` is the
-    largest share of the clues in a word of a phrase that one word of the title holds.
+    `labels` are adverts with a `job_title` and a `sector`. `phrases` pairs a `sector` with a `phrase` that stands for
+    it: its name, or a curated keyword.
     """
-    grams = _letter_triples(phrases.select("sector", F.explode(plain_words("phrase")).alias("word")))
-    clues = (
-        grams.withColumn("rivals", F.size(F.collect_set("sector").over(Window.partitionBy("triple"))))
-        .where(F.col("rivals") == 1)
-        .withColumn("clues", F.count("*").over(Window.partitionBy("sector", "word")))
-        .select("triple", "sector", F.col("word").alias("sector_word"), "clues")
-    )
     worded = materialize(title_words(titles))
-    # One clue is added below the line, so that a word with a single clue cannot make a perfect match.
-    verdict = F.struct((F.col("found") / (F.col("clues") + 1)).alias("match"), "sector")
-    words = (
-        _letter_triples(worded.select("word"))
-        .join(materialize(clues), "triple")
-        .groupBy("word", "sector", "sector_word", "clues")
-        .agg(F.count("*").alias("found"))
-        .groupBy("word")
-        .agg(F.max(verdict).alias("verdict"))
-    )
+    evidence = [_words_like_phrases(worded.select("word"), phrases).withColumn("labelled", F.lit(False))]
+    if labels is not None:
+        evidence.append(_labelled_words(labels).withColumn("labelled", F.lit(True)))
     return (
-        worded.join(materialize(words), "word")
+        worded.join(materialize(union_all(evidence)), "word")
         .groupBy("job_title")
-        .agg(F.max("verdict").alias("verdict"))
+        .agg(F.max(F.struct("labelled", "match", "sector")).alias("verdict"))
         .select("job_title", "verdict.sector", "verdict.match")
     )
 
 
-def sector_pay_gap(offers: DataFrame, sector_wages: DataFrame, keywords: DataFrame | None = None) -> DataFrame:
-    """Each sector's plausible offers against its official wage.
+def sector_pay_gap(
+    offers: DataFrame, sector_wages: DataFrame, keywords: DataFrame | None = None, labels: DataFrame | None = None
+) -> DataFrame:
+    """Each sector's plausible offers, and their `offer_share` of all, against its official wage.
 
     `sector_wages` has the sector's name as `region`, and `keywords` may add pairs of `sector` and `phrase`. Offers
-    without a title or a clue form the sector `(unassigned)`, which is set against the wage of the whole economy.
-    The columns `strong_offers` and `strong_pay_gap` leave out the titles that match their sector only faintly.
+    without clear evidence form the sector `(unassigned)`, which is set against the wage of the whole economy.
     """
     label = F.when(plain_form("region").rlike(_TOTAL_LABEL), UNASSIGNED).otherwise(F.col("region"))
     wages = materialize(
@@ -71,36 +63,71 @@ def sector_pay_gap(offers: DataFrame, sector_wages: DataFrame, keywords: DataFra
     if keywords is not None:
         phrases = union_all([phrases, keywords.join(named, "sector", "left_semi")])
     titles = materialize(salary_sums(offers.where(is_plausible(F.col(SALARY))), "job_title"))
-    strong = F.col("match") > _STRONG_MATCH
-    strong_offers = F.sum(F.when(strong, F.col("offers")))
     sectors = (
-        titles.join(assign_sectors(titles, phrases), "job_title", "left")
+        titles.join(assign_sectors(titles, phrases, labels), "job_title", "left")
         .groupBy(F.coalesce("sector", F.lit(UNASSIGNED)).alias("sector"))
         .agg(
             F.count("job_title").alias("titles"),
             F.sum("offers").alias("offers"),
             (F.sum("salary_sum") / F.sum("offers")).alias("avg_offer"),
-            strong_offers.alias("strong_offers"),
-            (F.sum(F.when(strong, F.col("salary_sum"))) / strong_offers).alias("strong_avg_offer"),
         )
     )
     return (
         wages.join(sectors, "sector", "full")
-        .fillna(0, ["titles", "offers", "strong_offers"])
+        .fillna(0, ["titles", "offers"])
         .select(
             "sector",
             "titles",
             "offers",
+            F.try_divide("offers", titles.agg(F.sum("offers")).scalar()).alias("offer_share"),
             "avg_offer",
             "avg_wage",
             pay_gap().alias("pay_gap"),
             pay_gap_pct().alias("pay_gap_pct"),
-            "strong_offers",
-            (F.col("strong_avg_offer") - F.col("avg_wage")).alias("strong_pay_gap"),
         )
     )
 
 
+def _labelled_words(labels: DataFrame) -> DataFrame:
+    """The words whose adverts mostly agree on a `sector`, with that share as `match`.
+
+    A town or a rank can agree by chance, through the occupation that it stood beside. So each title speaks only
+    through its most telling word.
+    """
+    adverts = tally(drop_missing(labels, "job_title", "sector"), "job_title", "sector")
+    worded = materialize(adverts.withColumn("word", F.explode(plain_words("job_title"))))
+    # One advert is added below the line, so that a single label, which may be mistaken, assigns nothing.
+    words = materialize(
+        tally(worded, "word", "sector")
+        .groupBy("word")
+        .agg((F.max(COPIES) / (row_count() + 1)).alias("match"), F.max(F.struct(COPIES, "sector")).alias("most"))
+        .select("word", "match", "most.sector")
+        .where(F.col("match") > _MIN_LABEL_AGREEMENT)
+    )
+    telling = worded.drop("sector").join(words, "word").groupBy("job_title")
+    return telling.agg(F.max(F.struct("match", "word", "sector")).alias("best")).select("best.*").distinct()
+
+
+def _words_like_phrases(words: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The words that hold most of the clues in some word of a sector's phrase, with that share as `match`."""
+    grams = _letter_triples(phrases.select("sector", F.explode(plain_words("phrase")).alias("word")))
+    clues = (
+        grams.withColumn("rivals", F.size(F.collect_set("sector").over(Window.partitionBy("triple"))))
+        .where(F.col("rivals") == 1)
+        .withColumn("clues", F.count("*").over(Window.partitionBy("sector", "word")))
+        .select("triple", "sector", F.col("word").alias("sector_word"), "clues")
+    )
+    # One clue is added below the line, so that a word with a single clue cannot make a match.
+    return (
+        _letter_triples(words)
+        .join(materialize(clues), "triple")
+        .groupBy("word", "sector", "sector_word", "clues")
+        .agg((F.count("*") / (F.col("clues") + 1)).alias("match"))
+        .where(F.col("match") > _MIN_NAME_MATCH)
+        .select("word", "sector", "match")
+    )
+
+
 def _letter_triples(words: DataFrame) -> DataFrame:
     """Each distinct row once for every distinct `triple` in its `word`. A space marks the start of a word."""
     padded = F.concat(F.lit(" "), "word")

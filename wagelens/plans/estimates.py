@@ -16,9 +16,10 @@ from wagelens.operators.releases import latest_release
 from wagelens.operators.tallies import COPIES, mean, row_count, tally
 from wagelens.plans.statistics import released_figures
 from wagelens.session import concurrently, materialize
+from wagelens.sources import filesystem
 from wagelens.sources.csv_files import read_csv_by_header
 from wagelens.sources.store import TableStore
-from wagelens.sources.tables import read_table
+from wagelens.sources.tables import read_table, table_path
 
 TEST_FROM = "2025-10-01"
 
@@ -52,13 +53,15 @@ def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_pay_gap(spark: SparkSession, data_dir: str, *, keywords_csv: str | None = None) -> DataFrame:
     """Sort the offers into economic sectors by their titles and compare each with its latest official wage.
 
-    `keywords_csv` names CSV files with the columns `sector` and `phrase`, for jobs that are not named after their
-    sector.
+    It learns from the table `sector_labels`, if there is one. `keywords_csv` names CSV files with the columns `sector`
+    and `phrase`, for jobs that are neither labelled nor named after their sector.
     """
     figures = materialize(released_figures(spark, data_dir, dataset="wages_by_sector"))
     keywords = read_csv_by_header(spark, keywords_csv, "sector string, phrase string") if keywords_csv else None
     offers = read_table(spark, data_dir, "job_listings")
-    return sector.sector_pay_gap(offers, latest_release(figures, "wages_by_sector"), keywords)
+    has_labels = filesystem.exists(spark, table_path(data_dir, "sector_labels"))
+    labels = read_table(spark, data_dir, "sector_labels").distinct() if has_labels else None
+    return sector.sector_pay_gap(offers, latest_release(figures, "wages_by_sector"), keywords, labels)
 
 
 def predict_salary(

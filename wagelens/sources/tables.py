@@ -33,6 +33,7 @@ SCHEMAS = {
     "wage_structure": STATISTICS_SCHEMA,
     "wage_uploads": "upload_id bigint, region string, value double, sent_at timestamp_ntz",
     "handoff_files": "batch_id bigint, file_name string, written_at timestamp_ntz, content string",
+    "sector_labels": "label_id bigint, job_title string, sector string, labelled_at timestamp_ntz",
 }
 
 
