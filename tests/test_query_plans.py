@@ -16,6 +16,7 @@ ONE_SCAN_OF_THE_OFFERS = [
     "salary_distribution",
     "pay_gap_by_quarter",
     "pay_gap_by_title",
+    "matched_pay_growth",
     "rolling_offer_stats",
     "repeat_advert_effect",
     "cross_portal_premium",
@@ -74,3 +75,14 @@ def test_each_download_and_landing_page_is_decoded_once(plans_of):
 
 def test_top_titles_are_limited_before_the_shuffle(plans_of):
     assert re.search(r"WindowGroupLimit .*Partial", plans_of("top_titles_per_region"))
+
+
+@pytest.mark.parametrize("name", ["first_usable_source", "ingest_statistics"])
+def test_downloads_are_scanned_once_and_chosen_without_their_sheets(plans_of, name):
+    plans = plans_of(name)
+    assert sum("content" in scan for scan in scans(plans, "stat_files")) == 1
+    assert not re.search(r"Aggregate.*clean_rows|named_struct\(file_id.*clean_rows, ", plans)
+
+
+def test_all_batches_of_offers_come_from_one_scan(plans_of):
+    assert len(scans(plans_of("merge_wages_by_source"), "job_listings")) == 1

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing
 from wagelens.functions.numbers import round_to_int
-from wagelens.functions.periods import day_of, month_number, month_start
+from wagelens.functions.periods import day_of, month_number, month_start, quarter_label, quarter_start
 from wagelens.functions.salaries import is_plausible
 from wagelens.operators.offers import SALARY, known_regions
 from wagelens.operators.ordered import BLOCK
-from wagelens.operators.quantiles import BELOW, TOTAL, median
-from wagelens.operators.tallies import COPIES, counted, mean, row_count, tally, value_sum
+from wagelens.operators.quantiles import BELOW, TOTAL, median, ranked
+from wagelens.operators.tallies import COPIES, counted, mean, row_count, tally, value_count, value_sum
+from wagelens.operators.wages import published_wages
 from wagelens.session import materialize
 
 # Blocks of 4,096 Kč balance the number of blocks in a window against the salaries in its median block.
@@ -34,6 +35,34 @@ def monthly_region_trend(offers: DataFrame) -> DataFrame:
     )
 
 
+def matched_pay_growth(offers: DataFrame, series: DataFrame) -> DataFrame:
+    """Per region and quarter: the median ratio of a job's pay to its pay a year before, and that of the national wage.
+
+    A job is a title in a region on a portal, and its pay is its median plausible salary in the quarter. Only jobs seen
+    in both quarters are compared, so a changing mix of adverts does not show as growth.
+    """
+    job, period = ["region", "job_title", "source"], ["region", "quarter"]
+    paid = drop_missing(offers, *job).where(is_plausible(F.col(SALARY)))
+    pay = ranked(paid.withColumn("quarter", quarter_start("scraped_at")), [*job, "quarter"], SALARY)
+    pay = materialize(pay.groupBy(*job, "quarter").agg(median(SALARY).alias("pay")))
+    year_before = pay.select(*job, F.add_months("quarter", 12).alias("quarter"), F.col("pay").alias("earlier_pay"))
+    ratios = pay.join(year_before, [*job, "quarter"], "left").withColumn("ratio", F.col("pay") / F.col("earlier_pay"))
+    counts = [row_count().alias("jobs"), value_count("ratio").alias("matched_jobs")]
+    growth = (
+        ranked(ratios, period, "ratio")
+        .groupBy(period)
+        .agg(*counts, median("ratio").alias("offer_ratio"))
+        .withColumns({"quarter": quarter_label("quarter"), "earlier": quarter_label(F.add_months("quarter", -12))})
+    )
+    wages = published_wages(series).groupBy("region").agg(F.max("avg_wage"))
+    return (
+        growth.join(wages.toDF("quarter", "wage"), "quarter", "left")
+        .join(wages.toDF("earlier", "earlier_wage"), "earlier", "left")
+        .withColumn("wage_ratio", F.try_divide("wage", "earlier_wage"))
+        .select(*period, "jobs", "matched_jobs", "offer_ratio", "wage_ratio")
+    )
+
+
 def forecast_region_offers(offers: DataFrame, horizon: int = 3, min_months: int = 6) -> DataFrame:
     """Fit a straight line to each known region's monthly means and extend it past the table's last month."""
     months = materialize(_monthly_means(offers.where(is_plausible(F.col(SALARY)))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.frames import union_all
-from wagelens.operators import dashboard, gap
+from wagelens.operators import dashboard, gap, trends
 from wagelens.operators.offers import SALARY, mean_offers, offer_totals
 from wagelens.operators.tallies import tally
 from wagelens.session import concurrently, materialize
@@ -116,6 +116,12 @@ def pay_gap_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.gap_by_quarter(offers, series)
 
 
+def matched_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the yearly growth of advertised pay for the same jobs beside that of the national wage."""
+    offers, series = read_table(spark, data_dir, "job_listings"), read_table(spark, data_dir, "wages_timeseries")
+    return trends.matched_pay_growth(offers, series)
+
+
 def pay_gap_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every job title's offers with the official wages of the regions that advertise it."""
     offers, wages = read_table(spark, data_dir, "job_listings"), read_table(spark, data_dir, "wages_by_region")
