@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from hashlib import sha256
 from html.parser import HTMLParser
+from itertools import takewhile
 from statistics import fmean
 
 from tests.support import load
@@ -203,6 +204,23 @@ def ingest_offers(data_dir):
     ]
 
 
+def apply_deliveries(data_dir):
+    latest, standing, log = defaultdict(dict), defaultdict(set), []
+    for new in sorted(extracted_pages(data_dir), key=lambda page: page.page_id):
+        crawl = new.run_id, new.source, new.region_slug
+        latest[crawl][new.page] = new
+        in_order = map(latest[crawl].get, range(1, new.portal.max_pages + 1))
+        offers = {
+            (page.page_id, position, page.run_id, page.region, *offer, page.source, page.page)
+            for page in takewhile(lambda page: page and page.offers, in_order)
+            for position, offer in enumerate(page.offers, 1)
+        }
+        for change, changed in (("published", offers - standing[crawl]), ("withdrawn", standing[crawl] - offers)):
+            log += [(new.page_id, *offer[:2], change, *offer[2:]) for offer in changed]
+        standing[crawl] = offers
+    return log
+
+
 def pagination_cutoff(data_dir):
     rows = []
     for key, pages, kept, cap in crawls(data_dir):

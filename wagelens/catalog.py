@@ -2,18 +2,18 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from wagelens.plans import comparison, estimates, files, offers, pages, refresh, serving, statistics, wages
+from wagelens.plans import comparison, deliveries, estimates, files, offers, pages, refresh, serving, statistics, wages
 from wagelens.streaming import offers as offer_streams
 from wagelens.streaming import pages as page_streams
 from wagelens.streaming import wages as wage_streams
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (refresh, pages, statistics, files, serving, comparison, offers, wages, estimates)
+_BATCH_MODULES = (refresh, deliveries, pages, statistics, files, serving, comparison, offers, wages, estimates)
 _STREAM_MODULES = (page_streams, offer_streams, wage_streams)
 
 
@@ -32,6 +32,5 @@ def jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """A plain DuckDB statement of what the job returns, where there is one. The tests hold the job to it."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -11,6 +11,7 @@ from wagelens.operators.extraction import DEFAULT_RULES, PageRules, extract_page
 from wagelens.sources.sheets import HTTP_OK
 
 CRAWL = ["run_id", "source", "region_slug"]
+OFFER_COLUMNS = ["page_id", "position", "run_id", "region", "salary_offer", "job_title", "source", "page"]
 
 
 def latest_fetches(extracted: DataFrame, **kept: Column) -> DataFrame:
@@ -40,7 +41,7 @@ def follow_crawls(fetches: DataFrame) -> DataFrame:
         F.max("max_pages").alias("max_pages"),
         F.count("*").alias("stored_pages"),
         F.sum("offer_count").alias("stored_offers"),
-        F.sort_array(F.collect_list(F.when(_is_within_cap(), fetch))).alias("pages"),
+        F.sort_array(F.collect_list(F.when(is_within_cap(), fetch))).alias("pages"),
     )
     productive = F.filter("pages", lambda page: page["offer_count"] > 0)
     crawls = crawls.withColumn("kept", F.filter(productive, lambda page, index: page["page"] == index + 1))
@@ -71,12 +72,10 @@ def pagination_cutoff(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> Dat
 
 def crawled_offers(pages: DataFrame, region_names: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """The offers on the kept pages of every crawl. Pages beyond their portal's cap are not even decoded."""
-    extracted = extract_pages(pages.where(_is_within_cap()), rules)
+    extracted = extract_pages(pages.where(is_within_cap()), rules)
     fetches = latest_fetches(extracted, profile=F.col("profile"), offers=F.col("offers"))
     kept = follow_crawls(fetches).select(*CRAWL, F.inline("kept"))
-    return offer_rows(with_region(kept, region_names)).select(
-        "page_id", "position", "run_id", "region", "salary_offer", "job_title", "source", "page"
-    )
+    return offer_rows(with_region(kept, region_names)).select(OFFER_COLUMNS)
 
 
 def crawl_yield(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
@@ -98,5 +97,6 @@ def crawl_yield(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def _is_within_cap() -> Column:
+def is_within_cap() -> Column:
+    """Whether a page has a number that its portal's crawls can reach."""
     return F.col("page").between(1, F.col("max_pages"))
