@@ -56,7 +56,8 @@ def test_changed_wording_is_spelled_out_and_not_taken_for_the_license(spark):
     [row] = scanned(spark, changed.replace("THE SOFTWARE IS", "Use it for good only. THE SOFTWARE IS"))
     [finding] = row.findings
     assert row.licenses == [] and finding.license == "MIT" and 0.9 < finding.similarity < 1
-    assert finding.differences == [("free of charge", "for ten coins"), ("sublicense", ""), ("", "use it for good only")]
+    expected = [("free of charge", "for ten coins"), ("sublicense", ""), ("", "use it for good only")]
+    assert finding.differences == expected
 
 
 def test_talk_about_licenses_is_no_license(spark):
@@ -83,6 +84,7 @@ def test_own_templates_need_a_cue_and_the_first_of_equals_wins(spark):
 
 def test_odd_and_repeated_rows_and_an_empty_table(spark):
     notices = [(None, "All rights reserved"), (99, "All rights reserved"), (99, "All rights reserved")]
-    expected = [(doc_id, []) for doc_id, _ in ODD_ROWS] + [(row[0], ["LicenseRef-All-Rights-Reserved"]) for row in notices]
+    expected = [(doc_id, []) for doc_id, _ in ODD_ROWS]
+    expected += [(row[0], ["LicenseRef-All-Rights-Reserved"]) for row in notices]
     assert_same_rows(scan_licenses(frame(spark, ODD_ROWS + notices)).drop("findings"), expected)
     assert scanned(spark) == []

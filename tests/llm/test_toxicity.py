@@ -43,8 +43,8 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
 
 def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     """Each word is an insult to one group only, and harmless beside the other."""
-    rng = random.Random(0)
-    cases = [(rng.choice(["rusty", "soggy", "kind"]), rng.choice(["robots", "mermaids", "pipes"])) for _ in range(3_000)]
+    rng, words, groups = random.Random(0), ["rusty", "soggy", "kind"], ["robots", "mermaids", "pipes"]
+    cases = [(rng.choice(words), rng.choice(groups)) for _ in range(3_000)]
     toxic = [int(case in [("rusty", "robots"), ("soggy", "mermaids")]) for case in cases]
     docs = frame(spark, [(n, f"{word} {prose(n, 10)} {group}") for n, (word, group) in enumerate(cases)])
     labels = frame(spark, enumerate(toxic[:2_000]), LABELS)

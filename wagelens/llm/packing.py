@@ -80,10 +80,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     missing = F.when(F.bit_count("tokens") == 1, 0).otherwise(capacity - F.col("tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID).tobytes().hex()), missing))
     joined = F.aggregate("members.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(members, F.sum("length").alias("tokens"))
-        .select("sequence_id", F.concat(joined, padding).alias("ids"), "tokens", F.col("members.length").alias("lengths"))
+    sequences = pieces.groupBy("sequence_id").agg(members, F.sum("length").alias("tokens"))
+    return sequences.select(
+        "sequence_id", F.concat(joined, padding).alias("ids"), "tokens", F.col("members.length").alias("lengths")
     )
 
 

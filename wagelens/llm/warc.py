@@ -133,7 +133,9 @@ def _reachable(files: DataFrame, candidates: DataFrame, hops: int) -> DataFrame:
     return pointers.where("reached").select("path", "size", "offset")
 
 
-def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, compress: bool) -> Iterator[pa.RecordBatch]:
+def _write_archive(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, compress: bool
+) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for at in range(0, len(batch), 256) for page in batch.slice(at, 256).to_pylist())
     if (first := next(pages, None)) is None:
         return
