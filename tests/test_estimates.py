@@ -203,7 +203,8 @@ def test_offers_go_to_the_sector_that_their_title_names(spark):
 def test_a_faint_likeness_to_a_sector_name_assigns_nothing(spark):
     health, transport, farming = "Zdravotní a sociální péče", "Doprava a skladování", "Zemědělství, lesnictví"
     names = [health, transport, farming, "Stavebnictví", "Vzdělávání", "Peněžnictví a pojišťovnictví"]
-    right = {"Zdravotní sestra": health, "Sociální pracovník": health, "Zemědělec": farming, "Dispečer dopravy": transport}
+    right = {"Zdravotní sestra": health, "Sociální pracovník": health, "Zemědělec": farming}
+    right["Dispečer dopravy"] = transport
     decoys = ["Účetní", "Právník", "Sales manager", "Kuchař", "Opravář", "Asistentka ředitele", "Pekař", "Dělník"]
     assigned = assign_sectors(
         literal_rows(spark, [(title,) for title in [*right, *decoys]], "job_title string"),

@@ -56,7 +56,7 @@ def test_failed_or_empty_loads_leave_the_old_tables_in_use(spark, awkward_dir, e
         assert_same_rows(got, wanted)
 
 
-def test_a_later_refresh_publishes_new_runs_late_pages_and_repeated_fetches(spark, tables, awkward_dir, store, refreshed):
+def test_a_later_refresh_publishes_new_runs_and_late_pages(spark, tables, awkward_dir, store, refreshed):
     earlier = awkward.all_tables()
     earlier["listing_pages"] = [page for page in earlier["listing_pages"] if page[1] < 9 and page[0] < 300]
     refresh.full_refresh(spark, tables(**earlier), store)
