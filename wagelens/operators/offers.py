@@ -138,13 +138,10 @@ def offers_report(offers: DataFrame) -> DataFrame:
         "total": salary_distribution(by_origin),
         "titled": _rounded_stats(drop_missing(by_title, "job_title")),
         "sources": _rounded_stats(by_origin, "source").withColumn("position", F.row_number().over(most_rows_first)),
-        "top_regions": top_regions_by_offers(by_origin),
-        "best_paid": best_paid_regions(by_origin),
-        "worst_paid": worst_paid_regions(by_origin),
         "top_titles": top_job_titles(by_title),
     }
-    report = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return _with_percentage(report, by_origin).select(
+    named = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+    return _with_percentage(union_all([*named, _regional_sections(by_origin)]), by_origin).select(
         "section",
         F.coalesce("position", F.lit(1)).alias("position"),
         F.coalesce("source", "region", "job_title").alias("label"),
@@ -237,6 +234,18 @@ def offer_quality(offers: DataFrame, region_names: DataFrame) -> DataFrame:
     )
 
 
+def _regional_sections(offers: DataFrame) -> DataFrame:
+    """The three rankings of the known regions, from one aggregation of their figures."""
+    rankings = "'top_regions', 10, -offers, 'best_paid', 5, -bigint(avg_salary), 'worst_paid', 5, bigint(avg_salary)"
+    in_order = Window.partitionBy("section").orderBy(F.asc_nulls_last("ranked_by"), "region")
+    return (
+        _rounded_stats(known_regions(offers), "region")
+        .selectExpr("*", f"stack(3, {rankings}) AS (section, places, ranked_by)")
+        .withColumn("position", F.row_number().over(in_order))
+        .where("position <= 10 AND position <= places")
+    )
+
+
 def _rounded_stats(offers: DataFrame, *keys: str) -> DataFrame:
     return salary_stats(offers, *keys).withColumn("avg_salary", round_to_int(F.col("avg_salary")))
 
