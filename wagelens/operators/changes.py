@@ -17,7 +17,8 @@ def page_changes(fetches: DataFrame) -> DataFrame:
     last fetch of each page number. It is carried from fetch to fetch by a split window, so a crawl may have any
     number of repeats.
     """
-    numbers = range(1, (fetches.agg(F.max("page")).first()[0] or 1) + 1)
+    # No crawl gets further than there are different page numbers, which the cap keeps few.
+    numbers = range(1, max(fetches.select("page").distinct().count(), 1) + 1)
     fetch = F.struct("page_id", "productive")
     own = {f"page_{number}": F.when(F.col("page") == number, fetch) for number in numbers}
     events = fetches.select(*CRAWL, "page", "page_id", (F.size("offers") > 0).alias("productive"))

@@ -22,7 +22,7 @@ from wagelens.operators.releases import RELEASE
 from wagelens.plans.pages import OFFERS_TABLE
 from wagelens.plans.refresh import export_stored_metrics, publish_store
 from wagelens.plans.statistics import DATASET_EXPORTS, store_dataset
-from wagelens.plans.wages import WAGE_VIEW, open_wage_view
+from wagelens.plans.wages import open_wage_view
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.serving import Serving, StoredServing
 from wagelens.sources.store import TableStore
@@ -130,8 +130,7 @@ def _update_statistics(landing_pages: DataFrame, stat_files: DataFrame, store: T
             store_dataset(dataset, figures, source, store)
 
     concurrently(store.spark, *[partial(reload, dataset) for dataset in DATASET_EXPORTS])
-    if store.exists(f"exports/{WAGE_VIEW}"):
-        open_wage_view(store)
+    open_wage_view(store)
 
 
 def _backlog(spark: SparkSession, data_dir: str, applied: DataFrame, parts: int) -> Iterator[Delivery]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows, union_all
 from wagelens.operators import cleaning, releases
-from wagelens.plans.wages import WAGE_VIEW, export_wage_view, open_wage_view
+from wagelens.plans.wages import export_wage_view, open_wage_view
 from wagelens.session import concurrently, materialize, spread
 from wagelens.sources.sheets import csv_downloads, workbook_downloads
 from wagelens.sources.store import TableStore
@@ -43,9 +43,11 @@ def ingest_statistics(spark: SparkSession, data_dir: str, store: TableStore | No
         rows = figures.where((F.col("dataset") == dataset) & (F.col("run_id") == run_id))
         writes.append(partial(store_dataset, dataset, rows, {"run_id": run_id}, store))
     concurrently(spark, *writes)
-    if store.exists(f"exports/{WAGE_VIEW}"):
-        open_wage_view(store)
-    store.report("statistics_tables", audit_tables(store, DATASET_EXPORTS))
+    concurrently(
+        spark,
+        lambda: open_wage_view(store),
+        lambda: store.report("statistics_tables", audit_tables(store, DATASET_EXPORTS)),
+    )
     return figures
 
 

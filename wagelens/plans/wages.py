@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagelens.frames import literal_rows
 from wagelens.operators import wages
 from wagelens.session import concurrently, materialize
-from wagelens.sources.store import TableStore
+from wagelens.sources.store import MissingTableError, TableStore
 from wagelens.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,11 @@ def wage_view(spark: SparkSession, data_dir: str, *, from_store: str | None = No
 
     With `from_store`, the wages are those that the last refresh left in that store.
     """
-    if from_store:
-        return open_wage_view(TableStore(spark, from_store))
-    published = wages.published_wages(read_table(spark, data_dir, "wages_by_region"))
-    published.orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
+    if not from_store:
+        published = wages.published_wages(read_table(spark, data_dir, "wages_by_region"))
+        published.orderBy(F.desc("avg_wage"), "region").createOrReplaceTempView(WAGE_VIEW)
+    elif not open_wage_view(TableStore(spark, from_store)):
+        raise MissingTableError(f"{from_store} holds no regional wages")
     return spark.table(WAGE_VIEW)
 
 
@@ -38,14 +39,19 @@ def export_wage_view(wages_by_region: DataFrame, store: TableStore) -> None:
     store.export(WAGE_VIEW, wages.published_wages(wages_by_region), lambda rows, path: rows.write.parquet(path))
 
 
-def open_wage_view(store: TableStore) -> DataFrame:
-    """Offer a store's `avg_wages_by_region` to this session's SQL. Each query of it sees the latest refresh."""
+def open_wage_view(store: TableStore) -> bool:
+    """Offer a store's `avg_wages_by_region` to this session's SQL, and say whether the store has it.
+
+    Each query of the view sees the latest refresh.
+    """
+    if not store.exists(f"exports/{WAGE_VIEW}"):
+        return False
     path = store.export_path(WAGE_VIEW).replace("`", "``")
     store.spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {WAGE_VIEW} AS "
         f"SELECT region, avg_wage FROM parquet.`{path}` ORDER BY avg_wage DESC, region"
     )
-    return store.spark.table(WAGE_VIEW)
+    return True
 
 
 def latest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
