@@ -37,7 +37,7 @@ def rotate_perspectives(
     - `turn_mask`: for each message, whether the model learns from it, which it does from the assistant's;
     - `loss_spans`: `start` and `end`, in code points from 0, of what the assistant says, end marker included.
 
-    A dialogue is one segment unless its turn numbers go beyond `segment_turns`, or it has more rows than that.
+    A dialogue is one segment unless its turn numbers go beyond `segment_turns`, or it has over twice as many rows.
     Its segments, sorted and concatenated, are the whole dialogue; none grows with the dialogue's length.
 
     Turns that tie are all kept, as are repeated rows, in an order fixed by their content. A null turn comes last,
@@ -71,7 +71,7 @@ def _in_segments(messages: DataFrame, segment_turns: int) -> DataFrame:
         F.ceil(F.count("*") / segment_turns).alias("parts")
     )
     is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id")) & (F.col("first_turn") == F.col("crowded_turn"))
-    crowded = materialize(sizes.where(F.col("parts") > 1))
+    crowded = materialize(sizes.where(F.col("parts") > 2))
     roomy = ranged.join(crowded, is_crowded, "left_anti").withColumn("part", F.lit(0).cast("long"))
     # Identical rows hash alike, so they are counted first and their copies dealt out by number.
     dealt = (
