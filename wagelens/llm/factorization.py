@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from wagelens.llm.batches import offsets_of
 from wagelens.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -36,13 +37,15 @@ class FactorizationMachine:
         rank: int = 8,
         weight_penalty: float = 0.5,
         factor_penalty: float = 4.0,
+        dropout: float = 0.2,
         steps: int = 600,
         batch_rows: int = 1024,
     ) -> "FactorizationMachine":
         """Minimise the summed log loss plus an L1 penalty on the weights and an L2 penalty on the factors.
 
-        The weights are fitted alone first, so that pairs explain only what single terms cannot. The same examples in
-        the same order give the same model. With `rank=0` it is a logistic regression.
+        The weights are fitted alone first, so that pairs explain only what single terms cannot. Each step hides the
+        share `dropout` of the terms, so that one which tends to come with others learns to count alone as well.
+        The same examples in the same order give the same model. With `rank=0` it is a logistic regression.
         """
         random = np.random.default_rng(0)
         prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
@@ -53,7 +56,7 @@ class FactorizationMachine:
             for step in range(1, steps + 1):
                 batch = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
                 penalties = (0, weight_penalty * np.sign(model.weights), factor_penalty * model.factors)
-                gradients = model._gradients(examples.take(batch), labels[batch])
+                gradients = model._gradients(_thinned(examples.take(batch), dropout, random), labels[batch])
                 for optimiser, gradient, penalty in zip(optimisers, gradients, penalties):
                     optimiser.descend(gradient / len(batch) + penalty / len(labels), step, steps)
         return model
@@ -90,5 +93,10 @@ class _Adam:
         self._values -= self._rate * (1 - (step - 1) / steps) * direction
 
 
+def _thinned(examples: pa.ListArray, dropout: float, random: np.random.Generator) -> pa.ListArray:
+    stays = random.random(len(examples.values)) >= dropout
+    return pa.ListArray.from_arrays(offsets_of(stays)[examples.offsets.to_numpy()], examples.values.filter(stays))
+
+
 def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return examples.value_parent_indices().to_numpy(), examples.flatten().to_numpy()
