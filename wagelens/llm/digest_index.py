@@ -27,7 +27,7 @@ class DigestIndex:
     The index is a Parquet table at `path`, bucketed and sorted by digest, so a delivery is merged against it without
     shuffling it. Any later session opens it by its path. Without a path, a new index is made in the shared folder.
     `buckets` defaults to the session's shuffle partitions and is fixed when the index is made. It takes one
-    writer at a time.
+    writer at a time. Used in a `with` block, it leaves the catalog at the end; its files and results remain.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
@@ -42,6 +42,12 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """The index as it stands now."""
         self._spark.catalog.refreshTable(self._table)

@@ -55,10 +55,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = text_digests(read_corpus(spark, data_dir, "documents"))
     lowest, highest = digests.agg(F.min("doc_id"), F.max("doc_id")).fillna(0).first()
     is_older = F.coalesce(F.col("doc_id") <= (lowest + highest) // 2, F.lit(False))
-    index = DigestIndex(spark)
-    for delivery in (is_older, ~is_older):
-        index.add(digests.where(delivery))
-    return index.verdicts(digests).drop("text_hash")
+    with DigestIndex(spark) as index:
+        for delivery in (is_older, ~is_older):
+            index.add(digests.where(delivery))
+        return index.verdicts(digests).drop("text_hash")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
