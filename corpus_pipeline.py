@@ -23,7 +23,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in their runs of white space, keep the one with the smallest id."""
-    return drop_exact_duplicates(docs, DigestIndex(spark))
+    with DigestIndex(spark) as index:
+        return drop_exact_duplicates(docs, index)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
