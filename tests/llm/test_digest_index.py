@@ -34,9 +34,9 @@ def test_odd_texts_and_a_hot_one(spark, like_a_cluster):
 
 def test_a_reopened_index_knows_earlier_deliveries_and_a_repeat_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "the 'index'")
-    assert_same_rows(kept(spark, [(5, "a"), (6, "a"), (7, "b")], DigestIndex(spark, path, 3)), [(5, "a"), (7, "b")])
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    with DigestIndex(spark, path, 3) as index:
+        first = kept(spark, [(5, "a"), (6, "a"), (7, "b")], index)
+    assert_same_rows(first, [(5, "a"), (7, "b")])
     reopened = DigestIndex(spark, path, 5)
     for _ in range(2):
         assert_same_rows(kept(spark, [(1, "a"), (9, "c"), (8, "c")], reopened), [(8, "c")])
@@ -62,5 +62,11 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     assert_same_rows(result.selectExpr("doc_id", "left(text, 1)"), [(1, "a"), (None, "b"), (1, "d"), (2, None)])
 
 
+def test_the_texts_cross_one_shuffle(spark, like_a_cluster, plans):
+    text = plans(drop_exact_duplicates(frame(spark, [(1, "a"), (2, "b")]), DigestIndex(spark)))
+    one_for_the_texts_and_one_for_the_ids = 2
+    assert len(re.findall(r"Exchange hashpartitioning\(.*key#", text)) == one_for_the_texts_and_one_for_the_ids
+
+
 def test_an_empty_delivery(spark):
     assert kept(spark, [], DigestIndex(spark)).isEmpty()

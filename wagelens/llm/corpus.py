@@ -53,14 +53,15 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     The texts cross one shuffle, and repeats of a row are thinned out before it.
     """
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
+    # The window and the join share a shuffle only if their key is one plain column that is never null.
     rows = docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).alias("key"),
+        F.concat_ws(":", F.col("doc_id").cast("long"), text_hash()).alias("key"),
         F.xxhash64(F.to_json(F.struct(*others))).alias("tie_break"),
         F.struct("*").alias("row"),
     )
     return (
         rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("tie_break")))
         .where(F.col("repeat") == 1)
-        .join(chosen.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
+        .join(chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias("key")), "key", "left_semi")
         .select("row.*")
     )
