@@ -23,6 +23,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 4 << 20) ->
     for batch in batches:
         for start, end in stretches(pc.binary_length(batch["text"]).to_numpy(), text_bytes):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
