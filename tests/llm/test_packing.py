@@ -43,7 +43,8 @@ def checked_sequences(pieces, rows, path, capacity):
 
 
 def test_sample_documents_fill_their_classes_with_little_padding(spark, sample_dir, path):
-    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    # Sequence ids must stay distinct when one task runs several partitions.
+    pieces = queries.packed_pieces(spark, sample_dir).coalesce(2).collect()
     sequences = checked_sequences(pieces, table_rows(sample_dir, "documents", "doc_id", "text"), path, 2048)
     assert sum(piece.length for piece in pieces) >= 0.97 * 2048 * len(sequences)
     regular = [members for members in sequences if members[0].size_class not in (None, 32)]

@@ -2,12 +2,11 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -60,14 +59,17 @@ def pack_documents(
                     yield Piece(doc_id, start, len(ids), ids[start : start + length])
                     start += length
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = enumerate(harmonic_bins(pieces(batches), capacity, classes), TaskContext.get().partitionId() << 32)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(filter(len, batches), None)) is None:
+            return
+        bins = harmonic_bins(pieces(chain([first], batches)), capacity, classes)
+        sequences = enumerate(bins, first["partition"][0].as_py() << 32)
         while some := list(islice(sequences, _TOKENS_PER_BATCH // capacity + 1)):
             rows = [row for number, (size_class, members) in some for row in _placed(members, number, size_class)]
             yield pa.record_batch(list(zip(*rows)), _PIECES)
 
     # In a fixed order, a task that is run again fills the same sequences.
-    ordered = spread(texts(docs)).sortWithinPartitions("doc_id", "text")
+    ordered = spread(texts(docs)).sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
