@@ -64,7 +64,7 @@ def fit_toxicity(
     Labels with a null are ignored, and of conflicting ones toxic wins. Labels without a document are ignored too.
     With no example at all, every text scores 1/3.
     """
-    label = F.max(F.col("toxic").cast("int")).alias("toxic")
+    label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic")
     marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
     drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     sample = spread(texts(docs)).join(F.broadcast(drawn), "doc_id")
