@@ -17,7 +17,7 @@ from wagelens.session import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents in `sf_dir` takes for toxic."""
+    """Drop what a model of the labelled documents in `sf_dir` takes for toxic. Equal rows share their fate."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
