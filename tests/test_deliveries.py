@@ -23,7 +23,7 @@ def test_a_late_page_publishes_others_and_a_failed_repeat_withdraws_them(spark,
 
 def test_growing_input_with_a_stop_and_a_repeat(spark, tables, awkward_dir, store):
     early = awkward.all_tables()
-    early |= {"listing_pages": early["listing_pages"][:170], "landing_pages": early["landing_pages"][1::2]}
+    early |= {"listing_pages": early["listing_pages"][20:170], "landing_pages": early["landing_pages"][1::2]}
     apply_deliveries(spark, tables(**early | {"stat_files": early["stat_files"][::3]}), store, deliveries=1)
     with stopping_at("serving/job_listings"):
         apply_deliveries(spark, awkward_dir, store, deliveries=1)

@@ -5,7 +5,7 @@ follows from those, so a delivery that comes again, or is resumed after a stop,
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -32,7 +32,8 @@ CHANGE_LOG = "offer_changes"
 PAGE_ERRORS = "reports/page_errors"
 
 _APPLIED = "delivered/applied"
-_APPLIED_SCHEMA = "run_id bigint, dataset string, file_id bigint, last_page_id bigint"
+_APPLIED_SCHEMA = "page_id bigint, run_id bigint, dataset string, file_id bigint"
+_KEYS = {"listing_pages": ["page_id"], "landing_pages": RELEASE, "stat_files": ["file_id"]}
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,15 @@ def apply_deliveries(
 
     The backlog is worked off in so many `deliveries`, oldest first, and all results are current after each.
     """
+    if deliveries < 1:
+        raise ValueError("There must be at least one delivery.")
     store = store or TableStore(spark)
     settings = [read_table(spark, data_dir, name) for name in ("portals", "region_names")]
     store.create(_APPLIED, StructType.fromDDL(_APPLIED_SCHEMA))
     for delivery in _backlog(spark, data_dir, materialize(store.read(_APPLIED)), deliveries):
         apply_delivery(delivery, *settings, store, serving or StoredServing(store))
-        applied = [
-            delivery.landing_pages.select(RELEASE),
-            delivery.stat_files.select("file_id"),
-            delivery.listing_pages.agg(F.max("page_id").alias("last_page_id")),
-        ]
-        store.upsert(_APPLIED, union_all(applied), [*RELEASE, "file_id", "last_page_id"])
+        applied = union_all(getattr(delivery, name).select(key) for name, key in _KEYS.items())
+        store.upsert(_APPLIED, applied, applied.columns)
     return store.read(CHANGE_LOG).select("cause_page_id", *OFFER_COLUMNS[:2], "change", *OFFER_COLUMNS[2:])
 
 
@@ -134,16 +133,12 @@ def _update_statistics(landing_pages: DataFrame, stat_files: DataFrame, store: T
 
 
 def _backlog(spark: SparkSession, data_dir: str, applied: DataFrame, parts: int) -> Iterator[Delivery]:
-    """The rows that have not been applied. Pages are stored in the order of their ids, so one mark covers them."""
-    pages, landing_pages, files = (read_table(spark, data_dir, field.name) for field in fields(Delivery))
-    if (last_page_id := applied.agg(F.max("last_page_id")).first()[0]) is not None:
-        pages = pages.where(F.col("page_id") > last_page_id)
-    return map(
-        Delivery,
-        _stretches(pages, F.col("page_id"), parts),
-        _stretches(landing_pages.join(applied, RELEASE, "left_anti"), F.col("run_id"), parts),
-        _stretches(files.join(applied, "file_id", "left_anti"), F.col("file_id"), parts),
-    )
+    """The rows that have not been applied. Their range is found from the keys alone, so old content is not read."""
+    unseen = [
+        _stretches(read_table(spark, data_dir, name).join(applied, key, "left_anti"), F.col(key[0]), parts)
+        for name, key in _KEYS.items()
+    ]
+    return map(Delivery, *unseen)
 
 
 def _stretches(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:
