@@ -1,8 +1,10 @@
 """The lattice of a SentencePiece vocabulary: forward Viterbi scores, and backward A* search for the n best paths."""
 
 import heapq
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,38 @@ class PieceLattice:
     def __init__(self, model: SentencePieceProcessor):
         ids = range(model.get_piece_size())
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        self.pieces = {model.id_to_piece(i): i for i in ids if not any(is_kind(i) for is_kind in special)}
-        self._longest = max(map(len, self.pieces))
+        self._pieces = {model.id_to_piece(i): i for i in ids if not any(is_kind(i) for is_kind in special)}
+        self._longest = max(map(len, self._pieces))
         self._unknown = model.unk_id()
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._has_bytes = self._unknown not in self._byte_ids
         self._scores = np.array([*map(model.get_score, ids), -np.inf])
-        self._scores[self._unknown] = self._scores[list(self.pieces.values())].min() - _UNKNOWN_PENALTY
-        prefixes = sorted({piece[:end] for piece in self.pieces for end in range(len(piece) + 1)})
+        self._scores[self._unknown] = self._scores[list(self._pieces.values())].min() - _UNKNOWN_PENALTY
+        prefixes = sorted({piece[:end] for piece in self._pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self._trie_edges = pa.array([-1, *[nodes[prefix[:-1]] << _CODE_BITS | ord(prefix[-1]) for prefix in prefixes[1:]]])
-        self._trie_pieces = np.array([self.pieces.get(prefix, _NO_PIECE) for prefix in prefixes], np.int32)
+        self._trie_edges = pa.array([-1, *[nodes[text[:-1]] << _CODE_BITS | ord(text[-1]) for text in prefixes[1:]]])
+        self._trie_pieces = np.array([self._pieces.get(prefix, _NO_PIECE) for prefix in prefixes], np.int32)
+        pairs = np.array([*{pair for piece in self._pieces for pair in pairwise(map(ord, piece))}], int).reshape(-1, 2)
+        joining = np.unique(pairs)
+        self._letters = np.zeros(1 << _CODE_BITS, np.uint16)
+        self._letters[joining] = np.arange(len(joining)) + 1
+        self._separable = np.ones((len(joining) + 1,) * 2, bool)
+        self._separable[*self._letters[pairs].T] = False
+
+    def words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """Normalised texts cut wherever no piece could span the cut, and the place of each text's first word.
+
+        That is before spaces and around most punctuation, and between most characters of scripts without spaces.
+        """
+        joined, text_starts = "".join(texts), offsets_of([len(text) for text in texts])
+        letters = self._letters[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+        is_cut = np.ones(len(letters) + 1, bool)
+        is_cut[1:-1] = self._separable[letters[:-1], letters[1:]]
+        is_cut[text_starts] = True
+        cuts, content = np.flatnonzero(is_cut), f"{joined} ".encode()
+        byte_cuts = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)[cuts].astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(content))
+        return words, np.searchsorted(cuts, text_starts)
 
     def best_paths(self, words: pa.Array) -> pa.RecordBatch:
         """Each word's best `ids`, their `score`, and its `margin` over the second-best path, infinite if none."""
@@ -51,41 +74,37 @@ class PieceLattice:
         The search starts at the end. The forward score of a position is exactly the best that the way back from there
         can add, so paths are completed in order of their scores and no hopeless one is ever followed.
         """
-        edges, forward = self._forward(words)
         bounds = list(accumulate(map(len, words), initial=0))
+        forward = array("d", [0])
+        for word in words:
+            for end in range(1, len(word) + 1):
+                forward.append(max([forward[-length] + score for length, score, _ in self._edges_to(word, end)]))
+
         order = count()
         # Of equally good hypotheses the one nearest the start goes first, or ties would be explored in breadth.
         agenda = [(0.0, bounds[-1], next(order), None)]
         while agenda:
             shortfall, position, _, tail = heapq.heappop(agenda)
-            if position == 0:
+            if position:
+                word = bisect_left(bounds, position) - 1
+                for length, score, spelling in self._edges_to(words[word], position - bounds[word]):
+                    detour = forward[position] - (forward[position - length] + score)
+                    heapq.heappush(agenda, (shortfall + detour, position - length, next(order), (word, spelling, tail)))
+            else:
                 ids = [[] for _ in words]
-                for word_ids, end in zip(ids, bounds[1:]):
-                    while tail and tail[0] <= end:
-                        _, spelling, tail = tail
-                        word_ids += spelling
+                while tail:
+                    word, spelling, tail = tail
+                    ids[word] += spelling
                 yield forward[-1] - shortfall, ids
-            for start, spelling, score in edges[position]:
-                detour = forward[position] - (forward[start] + score)
-                heapq.heappush(agenda, (shortfall + detour, start, next(order), (position, spelling, tail)))
 
-    def _forward(self, words: Sequence[str]) -> tuple[list[list[tuple]], list[float]]:
-        """For each position, the edges that end there and the score of the best path up to there."""
-        edges, forward = [[]], [0.0]
-        for word in words:
-            base = len(forward) - 1
-            for end, character in enumerate(word, 1):
-                arriving = [
-                    (base + start, [piece], self._scores.item(piece))
-                    for start in range(max(end - self._longest, 0), end)
-                    if (piece := self.pieces.get(word[start:end])) is not None
-                ]
-                if character not in self.pieces:
-                    spelling = self._byte_ids[list(character.encode())].tolist() if self._has_bytes else [self._unknown]
-                    arriving.append((base + end - 1, spelling, self._scores.item(self._unknown)))
-                edges.append(arriving)
-                forward.append(max(forward[start] + score for start, _, score in arriving))
-        return edges, forward
+    def _edges_to(self, word: str, end: int) -> Iterator[tuple[int, float, list[int]]]:
+        """The length, score and ids of every piece that ends after `end` characters of the word."""
+        for start in range(max(end - self._longest, 0), end):
+            if (piece := self._pieces.get(word[start:end])) is not None:
+                yield end - start, self._scores.item(piece), [piece]
+        if word[end - 1] not in self._pieces:
+            spelling = self._byte_ids[list(word[end - 1].encode())].tolist() if self._has_bytes else [self._unknown]
+            yield 1, self._scores.item(self._unknown), spelling
 
     def _viterbi(self, words: pa.Array) -> pa.RecordBatch:
         """The forward pass for many words side by side. Each word is laid out after a slot that is its start."""
@@ -139,5 +158,5 @@ class PieceLattice:
         widths = np.ones(len(ids), np.int64)
         widths[ids == self._unknown] += np.searchsorted([0x80, 0x800, 0x10000], unknown, side="right")
         ids = ids.repeat(widths)
-        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ids[ids == self._unknown] = self._byte_ids[list(unknown.tobytes().decode("utf-32-le").encode())]
         return ids, places.repeat(widths)

@@ -22,7 +22,7 @@ send_with_tasks(__name__)
 _SPACE = "▁"
 _IDS_AT_ONCE = 1 << 18
 _SEGMENTATIONS = pa.schema(
-    {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "ids": pa.list_(pa.int32()), "lossless": pa.bool_()}
+    dict(doc_id=pa.int64(), rank=pa.int32(), score=pa.float64(), ids=pa.list_(pa.int32()), lossless=pa.bool_())
 )
 
 
@@ -80,7 +80,7 @@ class PieceCodec:
         in some word loses at least that word's margin. Only the n - 1 words with the smallest margins can therefore
         vary among the n best paths, and the search skips the rest of the chain.
         """
-        words, word_offsets = self._words(values)
+        words, word_offsets = self._lattice.words([self._model.normalize(text) for text in values])
         best = self._cache.look_up(words)
         ids, id_offsets = best["ids"].values.to_numpy(), best["ids"].offsets.to_numpy()
         scores, margins = best["score"].to_numpy(), best["margin"].to_numpy()
@@ -100,27 +100,11 @@ class PieceCodec:
         dummy_prefix = " " if self._model.normalize("a").startswith(_SPACE) else ""
         for first, last in stretches(lengths, _IDS_AT_ONCE):
             flat = ids[first:last].flatten().fill_null(-1).to_numpy()
-            spelled = self._surfaces.take(np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._model.unk_id()))
-            _, offsets, content = spelled.buffers()
+            known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._model.unk_id())
+            _, offsets, content = self._surfaces.take(known).buffers()
             for start, end in pairwise(np.frombuffer(offsets, np.int32)[offsets_of(lengths[first:last])].tolist()):
                 yield str(memoryview(content)[start:end], "utf-8", "replace").removeprefix(dummy_prefix)
 
-    def _words(self, values: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The normalised texts cut before each run of spaces, and where each text's words begin."""
-        normalised = [self._model.normalize(text).encode() for text in values]
-        content, text_offsets = b"".join(normalised), offsets_of([len(text) for text in normalised])
-        data, space = np.frombuffer(content, np.uint8), _SPACE.encode()
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._pieces_stay_in_words:
-            leads = np.flatnonzero(data == space[0])
-            spaces = leads[(data[leads + 1] == space[1]) & (data[leads + 2] == space[2])]
-            is_cut[spaces] = True
-            is_cut[spaces + len(space)] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        return words, np.searchsorted(cuts, text_offsets)
-
     @cached_property
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition)
@@ -133,10 +117,6 @@ class PieceCodec:
     def _cache(self) -> WordCache:
         return WordCache(self._lattice.best_paths, capacity=300_000)
 
-    @cached_property
-    def _pieces_stay_in_words(self) -> bool:
-        return not any(_SPACE in piece.lstrip(_SPACE) for piece in self._lattice.pieces)
-
     @cached_property
     def _surfaces(self) -> pa.Array:
         def surface(i: int) -> bytes:
