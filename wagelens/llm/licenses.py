@@ -64,7 +64,8 @@ def scan_licenses(
     """Each row's `doc_id`, the sorted `licenses` whose exact wording its whole text holds, and all `findings`.
 
     `templates` pairs licenses with their wordings, each of which must hold a match of the pattern `cues`. The words
-    around the cues in a text form the candidate blocks. Case, punctuation, line breaks and list numbers do not count.
+    around the cues in a text form a candidate block if three in a row occur in some template. Case, punctuation,
+    line breaks and list numbers do not count.
 
     A finding has its `license`, its `start` and `end` in code points, the `saved_bytes`, its `similarity` and the
     `differences` between the expected and the found words. A changed text is a finding down to `min_similarity`, but
@@ -97,6 +98,8 @@ class LicenseScanner:
         self._licenses = [name for name, _ in templates]
         self._wordings = [_split(wording)[0] for _, wording in templates]
         self._longest = max(map(len, self._wordings))
+        self._phrase_words = min(3, *map(len, self._wordings))
+        self._phrases = {phrase for wording in self._wordings for phrase in self._phrases_in(wording)}
         self._reach = max(map(self._farthest_from_cue, self._wordings))
         # Zstandard parses differently without any dictionary, so the yardstick gets one that matches nothing.
         self._plain = _compressor(("\0" * 8,))
@@ -136,7 +139,8 @@ class LicenseScanner:
         blocks = [(start, end)]
         while blocks:
             start, end = blocks.pop()
-            if any(map(self._cue.search, words[start:end])) and (best := self._best_in(words[start:end])):
+            block = words[start:end]
+            if not self._phrases.isdisjoint(self._phrases_in(block)) and (best := self._best_in(block)):
                 first, last = start + best.start, start + best.end
                 if last - first >= _NOTICE_WORDS or _NEGATIONS.isdisjoint(words[max(first - 2, 0) : first]):
                     yield best._replace(start=first, end=last)
@@ -166,6 +170,9 @@ class LicenseScanner:
         ]
         return Finding(self._licenses[number], start, end, saved_bytes, similarity, list(filter(any, gaps)))
 
+    def _phrases_in(self, words: Words) -> Iterator[Words]:
+        return zip(*[words[skipped:] for skipped in range(self._phrase_words)])
+
     def _cue_places(self, words: Words) -> list[int]:
         return [place for place, word in enumerate(words) if self._cue.search(word)]
 
