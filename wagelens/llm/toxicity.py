@@ -67,7 +67,7 @@ def fit_toxicity(
     label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic")
     marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
     drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    sample = spread(texts(docs)).join(F.broadcast(drawn), "doc_id")
+    sample = spread(materialize(texts(docs).join(F.broadcast(drawn), "doc_id").hint("rebalance")))
     vocabulary = _telling_terms(sample, max_terms, min_evidence)
 
     def numbered(values: pa.Array) -> pa.Array:
