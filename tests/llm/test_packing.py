@@ -54,7 +54,7 @@ def test_sample_documents_fill_their_classes_with_little_padding(spark, sample_d
 
 @pytest.mark.parametrize("vocabulary", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_texts_with_either_kind_of_tokenizer(spark, vocabulary):
-    rows = ODD_ROWS + [(100 + number, prose(number, number % 7)) for number in range(400)]
+    rows = ODD_ROWS + [(100 + number, prose(number, number % 7)) for number in range(400)] + [(99, "a \x01 b\x01")]
     path = tokenizer_file(vocabulary)
     pieces = pack_documents(frame(spark, rows), path, end_id=1, capacity=100, classes=8)
     checked_sequences(pieces.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), rows, path, 100)

@@ -52,7 +52,7 @@ def pack_documents(
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, text_bytes=8 << 20):
             for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
                 ids, start = np.append(body, np.array(end_id, ID)), 0
                 for length in cut_lengths(len(ids), capacity, classes, max_slack):

@@ -17,6 +17,8 @@ send_with_tasks(__name__)
 
 ID = np.dtype("<u4")
 _BYTES_PER_CALL = 1 << 14
+_IDS = pa.list_(pa.uint32())
+_DIVIDER = " \x01 "
 _SPACING_PROBE = " The cat's\t9 lives,\r\nthe  end .\x0b\x0cOk "
 
 
@@ -48,7 +50,7 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._tokenize)
+        return WordCache(self._tokenize_words)
 
     @cached_property
     def _drops_white_space(self) -> bool:
@@ -57,9 +59,25 @@ class TextEncoder:
         return self._tokenizer.encode(" ", add_special_tokens=False).ids == [] and whole == list(chain(*by_word))
 
     def _tokenize(self, texts: pa.Array) -> pa.RecordBatch:
-        kind = pa.list_(pa.uint32())
-        parts = [pa.array([], kind)]
+        parts = [pa.array([], _IDS)]
         for start, end in stretches(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], kind))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.record_batch({"ids": pa.concat_arrays(parts)})
+
+    def _tokenize_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode many words as one text, with a divider after each, which is much cheaper than one by one."""
+        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        if len(divider) != 1:
+            return self._tokenize(words)
+        parts = [pa.array([], _IDS)]
+        for start, end in stretches(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL // 8):
+            text = _DIVIDER.join([*words[start:end].to_pylist(), ""])
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+            ends = np.flatnonzero(ids == divider)
+            if len(ends) == end - start:
+                parts.append(pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != divider]))
+            else:
+                # One of the words holds the divider's id itself.
+                parts.append(self._tokenize(words[start:end])["ids"])
         return pa.record_batch({"ids": pa.concat_arrays(parts)})
