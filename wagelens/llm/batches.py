@@ -1,11 +1,14 @@
 """Helpers for Arrow batches inside tasks."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 from wagelens.session import send_with_tasks
 
@@ -31,6 +34,17 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def broadcast_with_code(spark: SparkSession, helper: object) -> Broadcast:
+    """Broadcast an object together with its class, so that executors need not have this package."""
+    content = cloudpickle.dumps(helper)
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (content,)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 class WordCache:
     """Remembers what a costly function makes of each word, since a corpus repeats most of its words.
 

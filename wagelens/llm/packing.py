@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagelens.llm.batches import text_slices
+from wagelens.llm.batches import broadcast_with_code, text_slices
 from wagelens.llm.corpus import texts
 from wagelens.llm.token_ids import ID, TextEncoder
 from wagelens.session import send_with_tasks, spread
@@ -49,7 +49,7 @@ def pack_documents(
     A null or empty text is just `end_id`. Each row is a document, also if it is repeated or its id is null.
     Other columns are ignored, and an empty table gives no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = broadcast_with_code(docs.sparkSession, TextEncoder(tokenizer_path))
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in text_slices(batches, text_bytes=8 << 20):

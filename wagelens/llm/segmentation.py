@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from wagelens.llm.batches import WordCache, offsets_of, stretches, text_slices
+from wagelens.llm.batches import WordCache, broadcast_with_code, offsets_of, stretches, text_slices
 from wagelens.llm.corpus import texts
 from wagelens.llm.lattice import PieceLattice
 from wagelens.session import send_with_tasks, spread
@@ -40,7 +40,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_path))
+    codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_bytes=2 << 20):
@@ -59,7 +59,7 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     Null or no ids give the empty text. Control pieces spell nothing, an id that is null or not in the vocabulary
     reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(PieceCodec(model_path))
+    codec = broadcast_with_code(rows.sparkSession, PieceCodec(model_path))
 
     def decode(ids: pa.Array) -> pa.Array:
         return pa.array(codec.value.decode(ids), pa.string())

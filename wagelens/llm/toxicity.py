@@ -40,9 +40,10 @@ class ToxicityModel:
 
     def score(self, column: str = "text") -> Column:
         """The probability that the whole text is toxic. A null or empty text scores as one without any known term."""
+        machine, vocabulary = self.machine, self.vocabulary
 
         def scores(values: pa.Array) -> pa.Array:
-            return pa.array(self.machine.predict(known_terms(values, self.vocabulary)))
+            return pa.array(machine.predict(known_terms(values, vocabulary)))
 
         return F.arrow_udf(scores, "double")(or_empty(column))
 
