@@ -65,7 +65,7 @@ def test_talk_about_licenses_is_no_license(spark):
         "This is not licensed under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
         "Released under the Moon License.",
-        "The driver's license was released to all, rights or no rights.",
+        "The fishing license was released to all, rights or no rights.",
     ]
     assert [row.findings for row in scanned(spark, *decoys)] == [[]] * 4
 
