@@ -56,6 +56,13 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     assert accuracy(rank=0) < 0.92 and accuracy(rank=8) > 0.99
 
 
+def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
+    toxic = [int(number % 4 == 0) for number in range(600)]
+    docs = frame(spark, [(n, prose(n, 20) + " turnip" * (1 + label)) for n, label in enumerate(toxic)])
+    model = fit_toxicity(docs, frame(spark, enumerate(toxic[:400]), LABELS))
+    assert_same_rows(score_toxicity(docs, model).select("doc_id", "predicted"), list(enumerate(toxic)))
+
+
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     clean = ODD_ROWS + [(None, "fine"), (60, "twice"), (60, "twice")]
     docs = frame(spark, [*clean, (70, prose(1, 100_000) + " NUMBSKULLS"), (None, "numbskull")])

@@ -35,7 +35,7 @@ class FactorizationMachine:
         labels: np.ndarray,
         terms: int,
         rank: int = 8,
-        weight_penalty: float = 0.5,
+        weight_penalty: float | np.ndarray = 0.5,
         factor_penalty: float = 4.0,
         dropout: float = 0.2,
         steps: int = 600,
@@ -46,6 +46,7 @@ class FactorizationMachine:
         The weights are fitted alone first, so that pairs explain only what single terms cannot. Each step hides the
         share `dropout` of the terms, so that one which tends to come with others learns to count alone as well.
         The same examples in the same order give the same model. With `rank=0` it is a logistic regression.
+        `weight_penalty` is one number for all terms, or one for each.
         """
         random = np.random.default_rng(0)
         prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))

@@ -23,9 +23,17 @@ from wagelens.session import materialize, send_with_tasks, spread
 send_with_tasks(__name__)
 
 THRESHOLD = 0.5
-STEM_LENGTHS = (4, 5, 6)
-
-_TERM_BITS = 40
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+COUNTED_REPEATS = 3
+# The G statistic that chance exceeds once in a hundred.
+SIGNIFICANT = 6.63
+
+# A text has one term for each of these sizes in bytes that it reaches.
+_SIZES = 1 << np.arange(8, 24)
+_SIZE_TERMS = np.arange(len(_SIZES)) * COUNTED_REPEATS
+_SIZE_PENALTY = 0.1
+_HASH_BITS = 40
+_TERM_BITS = _HASH_BITS + COUNTED_REPEATS.bit_length()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 19
 _TALLY_BYTES = 1 << 23
@@ -53,14 +61,15 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_terms: int = 4096,
-    min_evidence: float = 6.63,
+    min_evidence: float = SIGNIFICANT,
     rank: int = 8,
 ) -> ToxicityModel:
     """Learn from the `labels` (`doc_id`, `toxic`) of at most `max_examples` documents, drawn by a hash of the id.
 
     The cluster counts their terms and keeps the `max_terms` that go most clearly with or against the label, each
     with a G statistic of at least `min_evidence`, by default the 1% level. The machine is fitted in memory, on those
-    terms alone.
+    terms and the text's size, since a long text meets more of them by chance. The clearer a term's evidence, the less
+    its weight is shrunk, as in the adaptive lasso (Zou, JASA 2006).
 
     Labels with a null are ignored, and of conflicting ones toxic wins. Labels without a document are ignored too.
     With no example at all, every text scores 1/3.
@@ -69,7 +78,7 @@ def fit_toxicity(
     marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
     drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     sample = spread(materialize(texts(docs).join(F.broadcast(drawn), "doc_id").hint("rebalance")))
-    vocabulary = _telling_terms(sample, max_terms, min_evidence)
+    vocabulary, penalties = _telling_terms(sample, max_terms, min_evidence)
 
     def numbered(values: pa.Array) -> pa.Array:
         return known_terms(values, vocabulary)
@@ -82,7 +91,7 @@ def fit_toxicity(
         .sort_by("doc_id")
     )
     terms, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(terms, toxic, len(vocabulary), rank))
+    return ToxicityModel(vocabulary, FactorizationMachine.fit(terms, toxic, len(vocabulary), rank, penalties))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,10 +106,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def hashed_terms(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every term in the texts.
+    """The row and the hash of every occurrence of a term in the texts.
 
     Terms are the lower-cased runs of letters, marks and digits, and their first few characters, which the forms of a
-    word share. All are hashed at once, as differences of one running polynomial over the characters.
+    word share. All are hashed at once, as differences of one running polynomial over the characters. Hashes are
+    multiples of `COUNTED_REPEATS`, which leaves room to number a term's first occurrences in a text.
     """
     lowered = pc.utf8_lower(values)
     codes = np.frombuffer((" ".join(lowered.to_pylist()) + " ").encode("utf-32-le"), np.uint32)
@@ -117,34 +127,43 @@ def hashed_terms(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stops = np.concatenate([ends, *[starts[longer] + length for longer, length in zip(has_stem, STEM_LENGTHS)]])
     hashes = (sums[stops] - sums[starts][word]) * inverses[starts][word]
     mixed = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)
-    return rows[word], (mixed >> (64 - _TERM_BITS)).astype(np.int64)
+    terms = (mixed >> (64 - _HASH_BITS)).astype(np.int64) * COUNTED_REPEATS
+    sized, size = np.nonzero(pc.binary_length(values).to_numpy()[:, None] >= _SIZES)
+    return np.concatenate([rows[word], sized]), np.concatenate([terms, _SIZE_TERMS[size]])
 
 
 def known_terms(values: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
-    """For each text, the places in `vocabulary` of its distinct terms."""
+    """For each text, the places in `vocabulary` of its terms. A second and a third occurrence are terms too."""
+    hashes = pa.array(vocabulary.to_numpy() // COUNTED_REPEATS * COUNTED_REPEATS)
     parts = [pa.array([], pa.list_(pa.int32()))]
     for start, end in stretches(pc.binary_length(values).to_numpy(), _SLICE_BYTES):
         rows, terms = hashed_terms(values[start:end])
+        known = pc.is_in(terms, hashes).to_numpy(zero_copy_only=False)
+        rows, terms = _numbered_repeats(rows[known], terms[known])
         places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-        rows, places = _once_per_row(rows[places >= 0], places[places >= 0])
+        rows, places = rows[places >= 0], places[places >= 0]
         offsets = offsets_of(np.bincount(rows, minlength=end - start))
         parts.append(pa.ListArray.from_arrays(offsets, places.astype(np.int32)))
     return pa.concat_arrays(parts)
 
 
-def _once_per_row(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(rows << _TERM_BITS | terms)
-    keys = keys[np.diff(keys, prepend=-1) > 0]
+def _numbered_repeats(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, each hash once, then plus 1 if it occurs a second time, and so on up to `COUNTED_REPEATS`."""
+    keys, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
+    repeats = np.arange(COUNTED_REPEATS)
+    keys = (keys[:, None] + repeats)[counts[:, None] > repeats]
     return keys >> _TERM_BITS, keys & ((1 << _TERM_BITS) - 1)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> pa.Array:
+def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> tuple[pa.Array, np.ndarray]:
+    """The vocabulary, and the penalty on the weight of each of its terms."""
     examples, all_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not all_toxic or all_toxic == examples:
-        return pa.array([], pa.int64())
+        return pa.array([], pa.int64()), np.zeros(0)
     counts = (
         sample.select("text", "toxic")
         .mapInArrow(_tally_terms, "term long, docs long, toxic long")
+        .where(F.col("term") > int(_SIZE_TERMS[-1]))
         .groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     )
@@ -156,7 +175,9 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> pa
     docs, toxic = F.col("docs"), F.col("toxic")
     evidence = deviance(docs, toxic) + deviance(examples - docs, all_toxic - toxic)
     telling = counts.where((docs > 1) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term").limit(max_terms)
-    return telling.select("term").toArrow()["term"].combine_chunks().sort()
+    chosen = telling.select("term", (SIGNIFICANT / F.greatest(evidence, F.lit(SIGNIFICANT))).alias("penalty"))
+    terms, penalties = (column.to_numpy() for column in chosen.toArrow().sort_by("term").columns)
+    return pa.array(np.append(_SIZE_TERMS, terms)), np.append(np.full(len(_SIZES), _SIZE_PENALTY), penalties)
 
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +185,7 @@ def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _TALLY_BYTES):
         labelled = []
         for part in text_slices([batch], _SLICE_BYTES):
-            rows, terms = _once_per_row(*hashed_terms(part["text"]))
+            rows, terms = _numbered_repeats(*hashed_terms(part["text"]))
             labelled.append(terms << 1 | part["toxic"].to_numpy()[rows])
         keys, docs = np.unique(np.concatenate(labelled), return_counts=True)
         yield pa.record_batch({"term": keys >> 1, "docs": docs, "toxic": docs * (keys & 1)})
