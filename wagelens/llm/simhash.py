@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wagelens.llm.corpus import words
 
 BITS = 64
-_LANE = 32
 
 
 def vote(
@@ -36,13 +35,12 @@ def vote(
             F.when(F.col("_term") == "", 0).otherwise(weight(F.col("_term"))).cast("long").alias("_weight"),
         )
     )
-    # One 64-bit sum tallies two bits of the hash, each in a lane of its own.
-    ayes = [
-        F.expr(f"sum((shiftrightunsigned(_hash, {bit}) & {1 << _LANE | 1}) * _weight) AS _ayes{bit}")
-        for bit in range(_LANE)
-    ]
+    # Shifting a bit into the sign and back fills the word with it, which masks the weight without a branch.
+    masks = [f"shiftright(shiftleft(_hash, {BITS - 1 - bit}), {BITS - 1})" for bit in range(BITS)]
+    ayes = [F.expr(f"sum({mask} & _weight) AS _ayes{bit}") for bit, mask in enumerate(masks)]
+    elected = [f"if(_ayes{bit} * 2 > _votes, shiftleft(1L, {bit}), 0L)" for bit in range(BITS)]
     tallies = terms.groupBy(*keys).agg(F.sum("_weight").alias("_votes"), *ayes)
-    return tallies.select(*keys, F.expr(" | ".join(map(_elected, range(BITS)))).alias("fingerprint"))
+    return tallies.select(*keys, F.expr(" | ".join(elected)).alias("fingerprint"))
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -71,8 +69,3 @@ def mask(*ranges: range) -> Column:
     """The number that has the bits of these ranges set."""
     unsigned = sum(1 << bit for bits in ranges for bit in bits)
     return F.lit(int.from_bytes(unsigned.to_bytes(8), signed=True)).cast("long")
-
-
-def _elected(bit: int) -> str:
-    ayes = f"(shiftrightunsigned(_ayes{bit % _LANE}, {bit - bit % _LANE}) & {(1 << _LANE) - 1})"
-    return f"if({ayes} * 2 > _votes, shiftleft(1L, {bit}), 0L)"
