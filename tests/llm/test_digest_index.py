@@ -55,6 +55,17 @@ def test_the_index_is_sorted_and_merged_without_a_shuffle(spark, tmp_path, plans
     assert "Exchange" not in text.rpartition("Sort [")[2]
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    index = DigestIndex(spark, buckets=2)
+    for first in (0, 50):
+        index.add(text_digests(frame(spark, [(number, str(number)) for number in range(first, first + 80)])))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), buckets=3)
+    assert sum(pq.read_metadata(file).num_rows > 0 for file in Path(copy.path).glob("*.parquet")) == 3
+    assert_same_rows(*[each.entries().selectExpr("hex(digest) AS digest", "keep_id") for each in (copy, index)])
+    assert_same_rows(kept(spark, [(500, "7"), (501, "new")], copy), [(501, "new")])
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     docs = frame(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b  c"), (None, "b c"), (1, "d"), (2, None), (3, "")])
     result = drop_exact_duplicates(docs, DigestIndex(spark))

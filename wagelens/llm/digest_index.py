@@ -63,6 +63,16 @@ class DigestIndex:
         """Append a delivery's new texts. Repeating it, also after a stop half-way, adds only what is missing."""
         self.unseen(digests).write.insertInto(self._table)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new `path` with one file per bucket, where this index has one per bucket and delivery.
+
+        Give more `buckets` when the corpus has outgrown them. This index stays as it is, and a copy that was stopped
+        half-way is finished by asking for it again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For each row of added `digests`: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`, `text_hash`.
 
