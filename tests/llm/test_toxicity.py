@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, frame, prose, table_rows
 from tests.support import as_tuples, assert_same_rows
 from wagelens.llm import queries
 from wagelens.llm.corpus import read_corpus
-from wagelens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from wagelens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -73,6 +73,14 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = frame(spark, [*ODD_ROWS, (70, "you numbskull")])
+    for name, fitted in {"taught": model, "untaught": fit_toxicity(docs, frame(spark, [], LABELS))}.items():
+        fitted.save(spark, str(tmp_path / name))
+        loaded = ToxicityModel.load(spark, str(tmp_path / name))
+        assert_same_rows(score_toxicity(docs, loaded), score_toxicity(docs, fitted))
+
+
 def test_no_documents_no_labels_or_no_toxic_ones(spark, model):
     assert score_toxicity(frame(spark, []), model).isEmpty()
     docs = frame(spark, [(1, "a"), (2, "b"), (3, "c")])

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing
+from wagelens.frames import drop_missing, literal_rows
 from wagelens.llm.batches import offsets_of, stretches, text_slices
 from wagelens.llm.corpus import or_empty, texts
 from wagelens.llm.factorization import FactorizationMachine
@@ -37,6 +37,7 @@ _TERM_BITS = _HASH_BITS + COUNTED_REPEATS.bit_length()
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 19
 _TALLY_BYTES = 1 << 23
+_SAVED_MODEL = "terms array<long>, bias array<double>, weights array<double>, factors array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,19 @@ class ToxicityModel:
 
         return F.arrow_udf(scores, "double")(or_empty(column))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later deliveries can be judged by the same one."""
+        bias, weights, factors = self.machine.bias, self.machine.weights, self.machine.factors
+        row = tuple(values.tolist() for values in (self.vocabulary, bias, weights, factors))
+        literal_rows(spark, [row], _SAVED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model that `save` wrote."""
+        terms, bias, weights, factors = spark.read.schema(_SAVED_MODEL).parquet(path).first()
+        factors = np.reshape(factors, (len(factors), len(terms)))
+        return cls(pa.array(terms, pa.int64()), FactorizationMachine(np.array(bias), np.array(weights), factors))
+
 
 def fit_toxicity(
     docs: DataFrame,
