@@ -60,6 +60,24 @@ def test_changed_wording_is_spelled_out_and_not_taken_for_the_license(spark):
     assert finding.differences == expected
 
 
+def test_wording_close_to_many_templates_does_not_hide_a_notice_beside_it(spark):
+    # A common header of source files. Its GPL wording resembles many templates and matches none.
+    header = (
+        "Copyright (c) 2010 NVIDIA Corporation. All rights reserved. This program is free software; you can "
+        "redistribute it and/or modify it under the terms and conditions of the GNU General Public License, "
+        "version 2, as published by the Free Software Foundation."
+    )
+    [row] = scanned(spark, header)
+    assert row.licenses == ["LicenseRef-All-Rights-Reserved"]
+    assert header[row.findings[0].start : row.findings[0].end] == "All rights reserved"
+
+
+def test_a_shortened_wording_is_found_right_down_to_the_threshold(spark):
+    words = ["license", *[f"term{number % 7}" for number in range(29)]]
+    at, below = scanned(spark, " ".join(words[:20]), " ".join(words[:19]), templates=[("House", " ".join(words))])
+    assert [finding.similarity for finding in at.findings] == [0.8] and below.findings == []
+
+
 def test_talk_about_licenses_is_no_license(spark):
     decoys = [
         "This is not licensed under the MIT License.",

@@ -1,10 +1,11 @@
 """License scans by conditional compression.
 
 A block of text compresses much better with a template as its dictionary if it holds that template's wording. The
-savings rank the templates cheaply, and only the winners are compared word by word.
+savings rank the templates, and each one that shares enough words with the block is then compared word by word.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from functools import lru_cache
@@ -58,7 +59,6 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     cues: str = CUES,
-    winners: int = 8,
     min_similarity: float = 0.8,
 ) -> DataFrame:
     """Each row's `doc_id`, the sorted `licenses` whose exact wording its whole text holds, and all `findings`.
@@ -79,7 +79,7 @@ def scan_licenses(
         raise ValueError(f"No cue occurs in the wording of {', '.join(blind)}.")
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(pairs, cues, winners, min_similarity)
+        scanner = LicenseScanner(pairs, cues, min_similarity)
         for batch in text_slices(batches):
             has_cue = pc.match_substring_regex(batch["text"], cues, ignore_case=True).to_pylist()
             findings = [scanner.scan(text.as_py()) if cued else [] for text, cued in zip(batch["text"], has_cue)]
@@ -93,10 +93,12 @@ def scan_licenses(
 class LicenseScanner:
     """One task's compressors, one for each template."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], cues: str, winners: int, min_similarity: float):
-        self._cue, self._winners, self._min_similarity = re.compile(cues, re.IGNORECASE), winners, min_similarity
+    def __init__(self, templates: Sequence[tuple[str, str]], cues: str, min_similarity: float):
+        self._cue = re.compile(cues, re.IGNORECASE)
         self._licenses = [name for name, _ in templates]
         self._wordings = [_split(wording)[0] for _, wording in templates]
+        self._word_counts = [Counter(wording) for wording in self._wordings]
+        self._thresholds = [min_similarity if len(wording) >= _NOTICE_WORDS else 1 for wording in self._wordings]
         self._longest = max(map(len, self._wordings))
         self._phrase_words = min(3, *map(len, self._wordings))
         self._phrases = {phrase for wording in self._wordings for phrase in self._phrases_in(wording)}
@@ -147,14 +149,23 @@ class LicenseScanner:
                 blocks += [(start, first), (last, end)]
 
     def _best_in(self, block: Words) -> Finding | None:
-        """Rank the templates by how much of their greatest possible saving they reach, and confirm the winners."""
+        """Rank the templates by how much of their greatest possible saving they reach, and confirm all that may fit."""
         plain_size = _size(self._plain, block)
         saved = [plain_size - _size(primed, block) for primed in self._primed]
         ranking = sorted(range(len(saved)), key=lambda number: -saved[number] / self._full_savings[number])
-        matcher = SequenceMatcher(None, (), block, autojunk=False)
-        findings = [self._confirm(matcher, number, saved[number]) for number in sorted(ranking[: self._winners])]
+        matcher, counts = SequenceMatcher(None, (), block, autojunk=False), Counter(block)
+        findings: list[Finding | None] = [None] * len(ranking)
+        for number in ranking:
+            if self._similarity_bound(counts, number) >= self._thresholds[number]:
+                findings[number] = self._confirm(matcher, number, saved[number])
         return max(filter(None, findings), key=lambda finding: finding.merit, default=None)
 
+    def _similarity_bound(self, counts: Counter[str], number: int) -> float:
+        """The similarity if all words shared with the template stood in order and together. No match can exceed it."""
+        expected = self._word_counts[number]
+        shared = sum(min(expected[word], counts[word]) for word in expected.keys() & counts.keys())
+        return 2 * shared / (len(self._wordings[number]) + shared)
+
     def _confirm(self, matcher: SequenceMatcher, number: int, saved_bytes: int) -> Finding | None:
         wording, block = self._wordings[number], matcher.b
         matcher.set_seq1(wording)
@@ -162,7 +173,7 @@ class LicenseScanner:
             return None
         start, end = runs[0].b, runs[-1].b + runs[-1].size
         similarity = 2 * sum(run.size for run in runs) / (len(wording) + end - start)
-        if similarity < (self._min_similarity if len(wording) >= _NOTICE_WORDS else 1):
+        if similarity < self._thresholds[number]:
             return None
         gaps = [
             (" ".join(wording[before.a + before.size : after.a]), " ".join(block[before.b + before.size : after.b]))
