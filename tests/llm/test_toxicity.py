@@ -56,6 +56,32 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     assert accuracy(rank=0) < 0.92 and accuracy(rank=8) > 0.99
 
 
+def held_out_accuracy(spark, cases, **options):
+    """Learn from made-up texts that take the `cases` (word, group, toxic) in turn, and judge as many new ones."""
+    cases = cases * (2_400 // len(cases))
+    docs = frame(spark, [(n, f"{word} {prose(n, 10)} {group}") for n, (word, group, _) in enumerate(cases)])
+    labels = frame(spark, [(n, toxic) for n, (_, _, toxic) in enumerate(cases[:1_200])], LABELS)
+    scores = score_toxicity(docs.where("doc_id >= 1200"), fit_toxicity(docs, labels, **options))
+    return fmean(row.predicted == cases[row.doc_id][2] for row in scores.collect())
+
+
+def test_a_pair_is_learned_although_one_of_its_terms_says_nothing_alone(spark):
+    """Robots are named in half of the toxic texts and in half of the clean ones."""
+    toxic = [("rusty", "robots", 1), ("numbskull", "", 1)]
+    clean = [("rusty", "", 0), ("kind", "", 0), ("kind", "robots", 0), ("kind", "robots", 0)]
+    assert held_out_accuracy(spark, toxic + clean) > 0.99
+
+
+def test_a_pair_is_learned_although_neither_term_says_anything_alone(spark):
+    cases = [("rusty", "robots", 1), ("soggy", "mermaids", 1), ("rusty", "mermaids", 0), ("soggy", "robots", 0)]
+    assert held_out_accuracy(spark, cases) > 0.99
+
+
+def test_terms_beyond_the_size_of_the_vocabulary_still_count(spark):
+    cases = [("numbskull", "", 1), ("blockhead", "", 1), ("dimwit", "", 1), *[("", "", 0)] * 5]
+    assert held_out_accuracy(spark, cases, max_terms=1) > 0.99
+
+
 def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
     toxic = [int(number % 4 == 0) for number in range(600)]
     docs = frame(spark, [(n, prose(n, 20) + " turnip" * (1 + label)) for n, label in enumerate(toxic)])

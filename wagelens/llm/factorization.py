@@ -1,5 +1,6 @@
 """A factorization machine (Rendle, ICDM 2010) over sets of terms, with a logistic output."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,10 @@ from wagelens.session import send_with_tasks
 send_with_tasks(__name__)
 
 _FACTOR_SPREAD = 0.001
+# The most that the squared values of an example's shared buckets add up to.
+_SHARED_MASS = 4
+# The parts of a batch that are worked on side by side. Their number is fixed, so every machine fits the same model.
+_PARTS = 4
 
 
 @dataclass
@@ -18,15 +23,18 @@ class FactorizationMachine:
     """Log-odds as a bias, a weight for each term present, and the dot product of the factors of each pair present.
 
     Examples are lists of distinct term numbers. `factors` has one row per dimension and one column per term.
+    The last `shared` numbers are buckets that stand for many terms each. An example with many of them has their
+    values scaled down from 1, or their chance pairs would drown everything else in a long text.
     """
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
+    shared: int = 0
 
     def predict(self, examples: pa.ListArray) -> np.ndarray:
         """The probability of label 1 for each example."""
-        return self._forward(*_entries(examples), len(examples))[0]
+        return self._forward(_Entries(examples, len(self.weights) - self.shared))[0]
 
     @classmethod
     def fit(
@@ -40,6 +48,7 @@ class FactorizationMachine:
         dropout: float = 0.2,
         steps: int = 600,
         batch_rows: int = 1024,
+        shared: int = 0,
     ) -> "FactorizationMachine":
         """Minimise the summed log loss plus an L1 penalty on the weights and an L2 penalty on the factors.
 
@@ -50,34 +59,62 @@ class FactorizationMachine:
         """
         random = np.random.default_rng(0)
         prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-        model = cls(np.array([prior]), np.zeros(terms), np.zeros((0, terms)))
-        for dimensions in (0, rank) if terms and len(labels) else ():
-            model.factors = random.normal(0, _FACTOR_SPREAD, (dimensions, terms))
-            optimisers = _Adam(model.bias, 0.1), _Adam(model.weights, 0.1), _Adam(model.factors, 0.01)
-            for step in range(1, steps + 1):
-                batch = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
-                penalties = (0, weight_penalty * np.sign(model.weights), factor_penalty * model.factors)
-                gradients = model._gradients(_thinned(examples.take(batch), dropout, random), labels[batch])
-                for optimiser, gradient, penalty in zip(optimisers, gradients, penalties):
-                    optimiser.descend(gradient / len(batch) + penalty / len(labels), step, steps)
+        model = cls(np.array([prior]), np.zeros(terms), np.zeros((0, terms)), shared)
+        generators = random.spawn(_PARTS)
+
+        def gradients_of(part: np.ndarray, generator: np.random.Generator) -> tuple[np.ndarray, ...]:
+            return model._gradients(_thinned(examples.take(part), dropout, generator), labels[part])
+
+        with ThreadPoolExecutor(_PARTS) as pool:
+            for dimensions in (0, rank) if terms and len(labels) else ():
+                model.factors = random.normal(0, _FACTOR_SPREAD, (dimensions, terms))
+                optimisers = _Adam(model.bias, 0.1), _Adam(model.weights, 0.1), _Adam(model.factors, 0.01)
+                for step in range(1, steps + 1):
+                    batch = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
+                    penalties = (0, weight_penalty * np.sign(model.weights), factor_penalty * model.factors)
+                    gradients = map(sum, zip(*pool.map(gradients_of, np.array_split(batch, _PARTS), generators)))
+                    for optimiser, gradient, penalty in zip(optimisers, gradients, penalties):
+                        optimiser.descend(gradient / len(batch) + penalty / len(labels), step, steps)
         return model
 
-    def _forward(self, rows: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _forward(self, entries: "_Entries") -> tuple[np.ndarray, list[np.ndarray]]:
         """The probabilities and each dimension's factor sums. Squaring a sum gives all pairs in linear time."""
-        sums = [np.bincount(rows, factor[terms], size) for factor in self.factors]
-        alone = self.weights - (self.factors**2).sum(axis=0) / 2
-        log_odds = self.bias + np.bincount(rows, alone[terms], size) + sum(total**2 for total in sums) / 2
+        sums = [entries.by_example(factor) for factor in self.factors]
+        log_odds = self.bias + entries.by_example(self.weights)
+        if sums:
+            log_odds += (sum(total**2 for total in sums) - entries.by_example((self.factors**2).sum(axis=0), 2)) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, sums
 
     def _gradients(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows, terms = _entries(examples)
-        probabilities, sums = self._forward(rows, terms, len(examples))
-        errors = probabilities - labels
-        by_weight = np.bincount(terms, errors[rows], len(self.weights))
-        by_factor = -self.factors * by_weight
+        entries = _Entries(examples, len(self.weights) - self.shared)
+        probabilities, sums = self._forward(entries)
+        errors, terms = probabilities - labels, len(self.weights)
+        by_factor = -self.factors * (entries.by_term(errors, terms, 2) if sums else 0)
         for gradient, total in zip(by_factor, sums):
-            gradient += np.bincount(terms, (errors * total)[rows], len(self.weights))
-        return errors.sum(keepdims=True), by_weight, by_factor
+            gradient += entries.by_term(errors * total, terms)
+        return errors.sum(keepdims=True), entries.by_term(errors, terms), by_factor
+
+
+class _Entries:
+    """Examples as a sparse matrix, held in runs of terms that lie in one example and have the same value."""
+
+    def __init__(self, examples: pa.ListArray, first_shared: int):
+        self._terms, self._size = examples.flatten().to_numpy().astype(np.intp), len(examples)
+        offsets, shared = offsets_of(examples.value_lengths().to_numpy()), self._terms >= first_shared
+        bounds = np.union1d(offsets, np.flatnonzero(np.diff(shared)) + 1)
+        self._starts, self._lengths = bounds[:-1], np.diff(bounds)
+        self._rows, shared = np.searchsorted(offsets, self._starts, side="right") - 1, shared[self._starts]
+        buckets = np.bincount(self._rows, self._lengths * shared, self._size)[self._rows]
+        self._values = np.where(shared, np.sqrt(_SHARED_MASS / np.maximum(buckets, _SHARED_MASS)), 1)
+
+    def by_example(self, per_term: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each example, the sum of its terms' numbers, each times a power of the term's value."""
+        runs = np.add.reduceat(per_term[self._terms], self._starts)
+        return np.bincount(self._rows, runs * self._values**power, self._size)
+
+    def by_term(self, per_example: np.ndarray, terms: int, power: int = 1) -> np.ndarray:
+        """For each term, the sum of its examples' numbers, each times a power of the term's value there."""
+        return np.bincount(self._terms, np.repeat(per_example[self._rows] * self._values**power, self._lengths), terms)
 
 
 class _Adam:
@@ -95,9 +132,5 @@ class _Adam:
 
 
 def _thinned(examples: pa.ListArray, dropout: float, random: np.random.Generator) -> pa.ListArray:
-    stays = random.random(len(examples.values)) >= dropout
-    return pa.ListArray.from_arrays(offsets_of(stays)[examples.offsets.to_numpy()], examples.values.filter(stays))
-
-
-def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return examples.value_parent_indices().to_numpy(), examples.flatten().to_numpy()
+    stays = np.flatnonzero(random.random(len(examples.values)) >= dropout)
+    return pa.ListArray.from_arrays(np.searchsorted(stays, examples.offsets.to_numpy()), examples.values.take(stays))

@@ -32,6 +32,7 @@ SIGNIFICANT = 6.63
 _SIZES = 1 << np.arange(8, 24)
 _SIZE_TERMS = np.arange(len(_SIZES)) * COUNTED_REPEATS
 _SIZE_PENALTY = 0.1
+_BUCKET_PENALTY = 1.0
 _HASH_BITS = 40
 _TERM_BITS = _HASH_BITS + COUNTED_REPEATS.bit_length()
 _BASE = 0x9E3779B97F4A7C15
@@ -42,17 +43,17 @@ _SAVED_MODEL = "terms array<long>, bias array<double>, weights array<double>, fa
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, and the machine that weighs them."""
+    """The hashes of the terms with a place of their own, and the machine that weighs them and all other terms."""
 
     vocabulary: pa.Array
     machine: FactorizationMachine
 
     def score(self, column: str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty text scores as one without any known term."""
+        """The probability that the whole text is toxic. A null or empty text scores as one without any term."""
         machine, vocabulary = self.machine, self.vocabulary
 
         def scores(values: pa.Array) -> pa.Array:
-            return pa.array(machine.predict(known_terms(values, vocabulary)))
+            return pa.array(machine.predict(term_places(values, vocabulary, machine.shared)))
 
         return F.arrow_udf(scores, "double")(or_empty(column))
 
@@ -66,8 +67,9 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read a model that `save` wrote."""
         terms, bias, weights, factors = spark.read.schema(_SAVED_MODEL).parquet(path).first()
-        factors = np.reshape(factors, (len(factors), len(terms)))
-        return cls(pa.array(terms, pa.int64()), FactorizationMachine(np.array(bias), np.array(weights), factors))
+        factors = np.reshape(factors, (len(factors), len(weights)))
+        machine = FactorizationMachine(np.array(bias), np.array(weights), factors, len(weights) - len(terms))
+        return cls(pa.array(terms, pa.int64()), machine)
 
 
 def fit_toxicity(
@@ -77,13 +79,16 @@ def fit_toxicity(
     max_terms: int = 4096,
     min_evidence: float = SIGNIFICANT,
     rank: int = 8,
+    buckets: int = 16_384,
 ) -> ToxicityModel:
     """Learn from the `labels` (`doc_id`, `toxic`) of at most `max_examples` documents, drawn by a hash of the id.
 
-    The cluster counts their terms and keeps the `max_terms` that go most clearly with or against the label, each
-    with a G statistic of at least `min_evidence`, by default the 1% level. The machine is fitted in memory, on those
-    terms and the text's size, since a long text meets more of them by chance. The clearer a term's evidence, the less
-    its weight is shrunk, as in the adaptive lasso (Zou, JASA 2006).
+    The cluster counts their terms. The `max_terms` that go most clearly with or against the label, each with a G
+    statistic of at least `min_evidence`, by default the 1% level, get a weight and factors of their own. All others
+    are hashed into `buckets` shared ones, so a term that says nothing alone can still count in a pair.
+
+    The machine is fitted in memory, on the terms and the text's size, since a long text meets more of them by chance.
+    The clearer a term's evidence, the less its weight is shrunk, as in the adaptive lasso (Zou, JASA 2006).
 
     Labels with a null are ignored, and of conflicting ones toxic wins. Labels without a document are ignored too.
     With no example at all, every text scores 1/3.
@@ -93,19 +98,23 @@ def fit_toxicity(
     drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     sample = spread(materialize(texts(docs).join(F.broadcast(drawn), "doc_id").hint("rebalance")))
     vocabulary, penalties = _telling_terms(sample, max_terms, min_evidence)
+    # Without examples of both labels there is no vocabulary, and nothing to learn about any term.
+    shared = buckets if len(vocabulary) else 0
+    places, penalties = len(vocabulary) + shared, np.append(penalties, np.full(shared, _BUCKET_PENALTY))
 
     def numbered(values: pa.Array) -> pa.Array:
-        return known_terms(values, vocabulary)
+        return term_places(values, vocabulary, shared)
 
+    compact = "array<smallint>" if places <= 1 << 15 else "array<int>"
     examples = (
-        sample.select("doc_id", "toxic", F.arrow_udf(numbered, "array<int>")("text").alias("terms"))
+        sample.select("doc_id", "toxic", F.arrow_udf(numbered, "array<int>")("text").cast(compact).alias("terms"))
         .groupBy("doc_id", "toxic")
         .agg(F.max("terms").alias("terms"))
         .toArrow()
         .sort_by("doc_id")
     )
     terms, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(terms, toxic, len(vocabulary), rank, penalties))
+    return ToxicityModel(vocabulary, FactorizationMachine.fit(terms, toxic, places, rank, penalties, shared=shared))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,16 +155,20 @@ def hashed_terms(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows[word], sized]), np.concatenate([terms, _SIZE_TERMS[size]])
 
 
-def known_terms(values: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
-    """For each text, the places in `vocabulary` of its terms. A second and a third occurrence are terms too."""
-    hashes = pa.array(vocabulary.to_numpy() // COUNTED_REPEATS * COUNTED_REPEATS)
+def term_places(values: pa.Array, vocabulary: pa.Array, buckets: int) -> pa.ListArray:
+    """For each text, the distinct places of its terms: in `vocabulary`, or else in one of the `buckets` after it.
+
+    A second and a third occurrence are terms too.
+    """
     parts = [pa.array([], pa.list_(pa.int32()))]
     for start, end in stretches(pc.binary_length(values).to_numpy(), _SLICE_BYTES):
-        rows, terms = hashed_terms(values[start:end])
-        known = pc.is_in(terms, hashes).to_numpy(zero_copy_only=False)
-        rows, terms = _numbered_repeats(rows[known], terms[known])
+        rows, terms = _numbered_repeats(*hashed_terms(values[start:end]))
         places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-        rows, places = rows[places >= 0], places[places >= 0]
+        if buckets:
+            places = np.where(places >= 0, places, len(vocabulary) + terms % buckets)
+        keys = np.sort((rows << 32 | places)[places >= 0])
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        rows, places = keys >> 32, keys & ((1 << 32) - 1)
         offsets = offsets_of(np.bincount(rows, minlength=end - start))
         parts.append(pa.ListArray.from_arrays(offsets, places.astype(np.int32)))
     return pa.concat_arrays(parts)
