@@ -1,16 +1,25 @@
 """Toxicity scores against held-out labels. The insults and the groups they aim at are made up for the tests."""
 
+import math
 import random
+import tracemalloc
+import unicodedata
 import zlib
+from collections import Counter
+from itertools import combinations, groupby
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, frame, prose, table_rows
 from tests.support import as_tuples, assert_same_rows
-from wagelens.llm import queries
+from wagelens.llm import queries, terms
 from wagelens.llm.corpus import read_corpus
+from wagelens.llm.factorization import FactorizationMachine
+from wagelens.llm.interactions import interacting_terms
 from wagelens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -23,6 +32,83 @@ def model(spark):
     return fit_toxicity(frame(spark, rows + rows[:9] + [(None, None)]), frame(spark, labels, LABELS))
 
 
+def plain_terms(text):
+    """A text's terms, word by word and with Python's integers."""
+    lowered = "".join(character.lower()[0] for character in text)
+    runs = groupby(lowered, lambda character: unicodedata.category(character)[0] in "LMN")
+    words = ["".join(run) for is_word, run in runs if is_word]
+    found = {place for place, size in enumerate(terms.SIZES) if len(text.encode()) >= size}
+    for form, count in Counter(form for word in words for form in {word, *[word[:n] for n in range(3, 8)]}).items():
+        value = sum(ord(character) * pow(terms.BASE, n, 2**64) for n, character in enumerate(form)) % 2**64
+        value = (value ^ value >> 32) * terms.BASE % 2**64 >> 24
+        found |= {value * 64 + level for level, least in enumerate(terms.REPEATS) if count >= least}
+    return found
+
+
+def plain_score(model, text):
+    present = plain_terms(text or "")
+    places = [place for place, term in enumerate(model.vocabulary.to_pylist()) if term in present]
+    weights, factors = model.machine.weights, model.machine.factors.T
+    pairs = sum(factors[a] @ factors[b] for a, b in combinations(places, 2))
+    return (1 + math.tanh((model.machine.bias + weights[places].sum() + pairs) / 2)) / 2
+
+
+def test_sample_scores_are_the_sum_over_terms_and_pairs(spark, small_dir):
+    model, docs = queries.toxicity_model(spark, small_dir), table_rows(small_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, plain_score(model, text)) for doc_id, text in docs]
+    assert_same_rows(queries.toxicity_scores(spark, small_dir).select("doc_id", "score"), expected)
+
+
+def test_odd_texts_under_a_random_machine_are_the_sum_over_terms_and_pairs(spark):
+    vocabulary = sorted({term for _, text in ODD_ROWS for term in sorted(plain_terms(text or ""))[:60]})
+    machine = FactorizationMachine(np.random.default_rng(1).normal(0, 0.1, (4, len(vocabulary) + 1)))
+    model = ToxicityModel(pa.array(vocabulary), machine)
+    scores = score_toxicity(frame(spark, ODD_ROWS), model).drop("predicted")
+    assert_same_rows(scores, [(doc_id, plain_score(model, text)) for doc_id, text in ODD_ROWS])
+
+
+def test_the_search_for_pairs_finds_what_trying_every_pair_finds(spark):
+    rng = random.Random(3)
+    words = [f"{number:03x}" for number in range(1_150)]
+    texts = [" ".join(rng.sample(words, 400)) for _ in range(200)]
+    residuals = np.array([0.5 if (words[0] in text) == (words[1] in text) else -0.25 for text in texts])
+    of_text = list(map(plain_terms, texts))
+    every = sorted(set().union(*of_text))
+    has = np.array([[term in present for term in every] for present in of_text], float)
+    together = 2 * ((has.T * residuals) @ has) ** 2 / np.maximum((has.T * abs(residuals)) @ has, 1)
+    own = together.diagonal()
+    evidence = np.maximum(own, (together - np.maximum.outer(own, own)).max(axis=1))
+    expected = [(term, float(value)) for term, value in zip(every, evidence) if value >= 12]
+    assert len(every) > 1_024 and 2 < len(expected) < len(every)
+    examples = frame(spark, zip(texts, residuals), "text string, residual double")
+    assert_same_rows(interacting_terms(examples, 12), expected)
+
+
+def test_the_model_is_the_same_however_the_examples_are_partitioned(spark, like_a_cluster):
+    rng = random.Random(5)
+    rows = [(rng.sample(range(20), 6), rng.randrange(2)) for _ in range(300)]
+    examples = frame(spark, rows, "terms array<int>, label int")
+    start = FactorizationMachine.constant(20, 0.0).widened(20, 3)
+    one, many = (start.fitted(examples.repartition(parts), np.full(20, 0.1), 6).parameters for parts in (1, 7))
+    assert (one == many).all() and (one != start.parameters).any()
+
+
+def test_thirty_million_characters_are_read_whole_in_bounded_memory(model):
+    text = (prose(2, 1_000) + " ") * 4_900
+    values = pa.array([text + "numbskull"])
+    tracemalloc.start()
+    [score] = model.machine.predict(terms.term_places(values, model.vocabulary))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 30_000_000 and score > 0.5 and peak < 200 << 20
+
+
+def test_slices_of_a_long_text_cut_no_word_and_lose_no_count():
+    text = prose(4, 200_000)
+    [(_, rows, found)] = terms.term_lists(pa.array(["short", text]))
+    assert sorted(found[rows == 1]) == sorted(plain_terms(text))
+
+
 def test_held_out_documents_are_judged_well(spark, large_dir):
     labels = dict(table_rows(large_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, large_dir).collect()
@@ -30,7 +116,7 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     tested = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
-    assert fmean(predicted for toxic, predicted in tested if toxic) >= 0.8
+    assert fmean(predicted for toxic, predicted in tested if toxic) >= 0.9
     assert fmean(toxic for toxic, predicted in tested if predicted) >= 0.95
 
 
@@ -46,7 +132,7 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     rng, words, groups = random.Random(0), ["rusty", "soggy", "kind"], ["robots", "mermaids", "pipes"]
     cases = [(rng.choice(words), rng.choice(groups)) for _ in range(3_000)]
     toxic = [int(case in [("rusty", "robots"), ("soggy", "mermaids")]) for case in cases]
-    docs = frame(spark, [(n, f"{word} {prose(n, 10)} {group}") for n, (word, group) in enumerate(cases)])
+    docs = frame(spark, [(n, f"{word} {prose(n, 250)} {group}") for n, (word, group) in enumerate(cases)])
     labels = frame(spark, enumerate(toxic[:2_000]), LABELS)
 
     def accuracy(rank):
@@ -56,30 +142,32 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     assert accuracy(rank=0) < 0.92 and accuracy(rank=8) > 0.99
 
 
-def held_out_accuracy(spark, cases, **options):
+def held_out_accuracy(spark, cases, filler=10, **options):
     """Learn from made-up texts that take the `cases` (word, group, toxic) in turn, and judge as many new ones."""
     cases = cases * (2_400 // len(cases))
-    docs = frame(spark, [(n, f"{word} {prose(n, 10)} {group}") for n, (word, group, _) in enumerate(cases)])
+    docs = frame(spark, [(n, f"{word} {prose(n, filler)} {group}") for n, (word, group, _) in enumerate(cases)])
     labels = frame(spark, [(n, toxic) for n, (_, _, toxic) in enumerate(cases[:1_200])], LABELS)
     scores = score_toxicity(docs.where("doc_id >= 1200"), fit_toxicity(docs, labels, **options))
     return fmean(row.predicted == cases[row.doc_id][2] for row in scores.collect())
 
 
-def test_a_pair_is_learned_although_one_of_its_terms_says_nothing_alone(spark):
+@pytest.mark.parametrize("filler", [10, 250])
+def test_a_pair_is_learned_although_one_of_its_terms_says_nothing_alone(spark, filler):
     """Robots are named in half of the toxic texts and in half of the clean ones."""
     toxic = [("rusty", "robots", 1), ("numbskull", "", 1)]
     clean = [("rusty", "", 0), ("kind", "", 0), ("kind", "robots", 0), ("kind", "robots", 0)]
-    assert held_out_accuracy(spark, toxic + clean) > 0.99
+    assert held_out_accuracy(spark, toxic + clean, filler) > 0.99
 
 
-def test_a_pair_is_learned_although_neither_term_says_anything_alone(spark):
+@pytest.mark.parametrize("filler", [10, 250])
+def test_a_pair_is_learned_although_neither_term_says_anything_alone(spark, filler):
     cases = [("rusty", "robots", 1), ("soggy", "mermaids", 1), ("rusty", "mermaids", 0), ("soggy", "robots", 0)]
-    assert held_out_accuracy(spark, cases) > 0.99
+    assert held_out_accuracy(spark, cases, filler) > 0.99
 
 
-def test_terms_beyond_the_size_of_the_vocabulary_still_count(spark):
+def test_terms_that_miss_the_first_test_still_count(spark):
     cases = [("numbskull", "", 1), ("blockhead", "", 1), ("dimwit", "", 1), *[("", "", 0)] * 5]
-    assert held_out_accuracy(spark, cases, max_terms=1) > 0.99
+    assert held_out_accuracy(spark, cases, min_evidence=math.inf) > 0.99
 
 
 def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):

@@ -1,136 +1,124 @@
-"""A factorization machine (Rendle, ICDM 2010) over sets of terms, with a logistic output."""
+"""A factorization machine (Rendle, ICDM 2010) over sets of terms, with a logistic output, fitted on the executors."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from wagelens.llm.batches import offsets_of
 from wagelens.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_FACTOR_SPREAD = 0.001
-# The most that the squared values of an example's shared buckets add up to.
-_SHARED_MASS = 4
-# The parts of a batch that are worked on side by side. Their number is fixed, so every machine fits the same model.
-_PARTS = 4
+_FACTOR_SPREAD = 0.01
+_FIRST_STEP, _LARGEST_STEP = 0.1, 1.0
+# The L1 and L2 penalties on a weight and on a factor, before each term's own multiplier.
+_WEIGHT_PENALTIES = 0.1, 0.3
+_FACTOR_PENALTIES = 2.0, 2.0
 
 
-@dataclass
+@dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds as a bias, a weight for each term present, and the dot product of the factors of each pair present.
 
-    Examples are lists of distinct term numbers. `factors` has one row per dimension and one column per term.
-    The last `shared` numbers are buckets that stand for many terms each. An example with many of them has their
-    values scaled down from 1, or their chance pairs would drown everything else in a long text.
+    Examples are lists of distinct term numbers. `parameters` has a column for each term and a last one for the bias.
+    Its first row holds the weights, and each further row one dimension of the factors.
     """
 
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
-    shared: int = 0
+    parameters: np.ndarray
+
+    @classmethod
+    def constant(cls, terms: int, log_odds: float) -> "FactorizationMachine":
+        """A machine without factors that gives every example the same odds."""
+        return cls(np.append(np.zeros(terms), log_odds)[None])
+
+    @property
+    def bias(self) -> float:
+        return self.parameters[0, -1]
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.parameters[0, :-1]
+
+    @property
+    def factors(self) -> np.ndarray:
+        return self.parameters[1:, :-1]
+
+    def widened(self, terms: int, rank: int) -> "FactorizationMachine":
+        """These weights, zero weights up to so many `terms`, and small random factors that are the same every time."""
+        parameters = np.random.default_rng(0).normal(0, _FACTOR_SPREAD, (rank + 1, terms + 1))
+        parameters[0], parameters[:, -1] = 0, 0
+        parameters[0, : len(self.weights)], parameters[0, -1] = self.weights, self.bias
+        return FactorizationMachine(parameters)
 
     def predict(self, examples: pa.ListArray) -> np.ndarray:
         """The probability of label 1 for each example."""
-        return self._forward(_Entries(examples, len(self.weights) - self.shared))[0]
-
-    @classmethod
-    def fit(
-        cls,
-        examples: pa.ListArray,
-        labels: np.ndarray,
-        terms: int,
-        rank: int = 8,
-        weight_penalty: float | np.ndarray = 0.5,
-        factor_penalty: float = 4.0,
-        dropout: float = 0.2,
-        steps: int = 600,
-        batch_rows: int = 1024,
-        shared: int = 0,
-    ) -> "FactorizationMachine":
-        """Minimise the summed log loss plus an L1 penalty on the weights and an L2 penalty on the factors.
-
-        The weights are fitted alone first, so that pairs explain only what single terms cannot. Each step hides the
-        share `dropout` of the terms, so that one which tends to come with others learns to count alone as well.
-        The same examples in the same order give the same model. With `rank=0` it is a logistic regression.
-        `weight_penalty` is one number for all terms, or one for each.
+        return _logistic(self._forward(*_entries(examples), len(examples))[0])
+
+    def loss_and_gradient(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The examples' summed log loss, and its gradient in the shape of `parameters`."""
+        rows, terms = _entries(examples)
+        log_odds, sums = self._forward(rows, terms, len(examples))
+        errors, gradient = summable(_logistic(log_odds) - labels), np.zeros_like(self.parameters)
+        gradient[0] = np.append(np.bincount(terms, errors[rows], len(self.weights)), errors.sum())
+        for slopes, factor, total in zip(gradient[1:], self.factors, sums):
+            slopes[:-1] = np.bincount(terms, summable(errors[rows] * (total[rows] - factor[terms])), len(factor))
+        return summable(np.logaddexp(0, log_odds) - labels * log_odds).sum(), gradient
+
+    def fitted(self, examples: DataFrame, penalties: np.ndarray, passes: int) -> "FactorizationMachine":
+        """The best machine met in so many `passes` from this one over stored `examples` (`terms`, `label`).
+
+        Best means the least log loss plus elastic-net penalty, for which `penalties` has each term's multiplier. In a
+        pass the tasks add up the gradients of their own examples, and only those sums come back. Steps follow the
+        gradient's signs and grow while these hold (Igel and Hüsken, Neurocomputing 2003), which takes few passes.
+        The result does not depend on how the examples are partitioned.
         """
-        random = np.random.default_rng(0)
-        prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-        model = cls(np.array([prior]), np.zeros(terms), np.zeros((0, terms)), shared)
-        generators = random.spawn(_PARTS)
-
-        def gradients_of(part: np.ndarray, generator: np.random.Generator) -> tuple[np.ndarray, ...]:
-            return model._gradients(_thinned(examples.take(part), dropout, generator), labels[part])
-
-        with ThreadPoolExecutor(_PARTS) as pool:
-            for dimensions in (0, rank) if terms and len(labels) else ():
-                model.factors = random.normal(0, _FACTOR_SPREAD, (dimensions, terms))
-                optimisers = _Adam(model.bias, 0.1), _Adam(model.weights, 0.1), _Adam(model.factors, 0.01)
-                for step in range(1, steps + 1):
-                    batch = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
-                    penalties = (0, weight_penalty * np.sign(model.weights), factor_penalty * model.factors)
-                    gradients = map(sum, zip(*pool.map(gradients_of, np.array_split(batch, _PARTS), generators)))
-                    for optimiser, gradient, penalty in zip(optimisers, gradients, penalties):
-                        optimiser.descend(gradient / len(batch) + penalty / len(labels), step, steps)
-        return model
-
-    def _forward(self, entries: "_Entries") -> tuple[np.ndarray, list[np.ndarray]]:
-        """The probabilities and each dimension's factor sums. Squaring a sum gives all pairs in linear time."""
-        sums = [entries.by_example(factor) for factor in self.factors]
-        log_odds = self.bias + entries.by_example(self.weights)
-        if sums:
-            log_odds += (sum(total**2 for total in sums) - entries.by_example((self.factors**2).sum(axis=0), 2)) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2, sums
-
-    def _gradients(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries = _Entries(examples, len(self.weights) - self.shared)
-        probabilities, sums = self._forward(entries)
-        errors, terms = probabilities - labels, len(self.weights)
-        by_factor = -self.factors * (entries.by_term(errors, terms, 2) if sums else 0)
-        for gradient, total in zip(by_factor, sums):
-            gradient += entries.by_term(errors * total, terms)
-        return errors.sum(keepdims=True), entries.by_term(errors, terms), by_factor
-
-
-class _Entries:
-    """Examples as a sparse matrix, held in runs of terms that lie in one example and have the same value."""
-
-    def __init__(self, examples: pa.ListArray, first_shared: int):
-        self._terms, self._size = examples.flatten().to_numpy().astype(np.intp), len(examples)
-        offsets, shared = offsets_of(examples.value_lengths().to_numpy()), self._terms >= first_shared
-        bounds = np.union1d(offsets, np.flatnonzero(np.diff(shared)) + 1)
-        self._starts, self._lengths = bounds[:-1], np.diff(bounds)
-        self._rows, shared = np.searchsorted(offsets, self._starts, side="right") - 1, shared[self._starts]
-        buckets = np.bincount(self._rows, self._lengths * shared, self._size)[self._rows]
-        self._values = np.where(shared, np.sqrt(_SHARED_MASS / np.maximum(buckets, _SHARED_MASS)), 1)
-
-    def by_example(self, per_term: np.ndarray, power: int = 1) -> np.ndarray:
-        """For each example, the sum of its terms' numbers, each times a power of the term's value."""
-        runs = np.add.reduceat(per_term[self._terms], self._starts)
-        return np.bincount(self._rows, runs * self._values**power, self._size)
-
-    def by_term(self, per_example: np.ndarray, terms: int, power: int = 1) -> np.ndarray:
-        """For each term, the sum of its examples' numbers, each times a power of the term's value there."""
-        return np.bincount(self._terms, np.repeat(per_example[self._rows] * self._values**power, self._lengths), terms)
-
-
-class _Adam:
-    """Adam's updates of one array in place, at a rate that falls to nothing over the steps."""
-
-    def __init__(self, values: np.ndarray, rate: float):
-        self._values, self._rate = values, rate
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
-
-    def descend(self, gradient: np.ndarray, step: int, steps: int) -> None:
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient**2 - self._square)
-        direction = self._mean / (1 - 0.9**step) / (np.sqrt(self._square / (1 - 0.99**step)) + 1e-9)
-        self._values -= self._rate * (1 - (step - 1) / steps) * direction
-
-
-def _thinned(examples: pa.ListArray, dropout: float, random: np.random.Generator) -> pa.ListArray:
-    stays = np.flatnonzero(random.random(len(examples.values)) >= dropout)
-    return pa.ListArray.from_arrays(np.searchsorted(stays, examples.offsets.to_numpy()), examples.values.take(stays))
+        by_row = np.array([_WEIGHT_PENALTIES, *[_FACTOR_PENALTIES] * len(self.factors)])
+        lasso, ridge = (np.outer(strengths, np.append(penalties, 0)) for strengths in by_row.T)
+        values, steps, previous = self.parameters, np.full_like(self.parameters, _FIRST_STEP), 0
+        best, least = values, np.inf
+        for _ in range(passes):
+            loss, gradient = _summed_over_tasks(FactorizationMachine(values), examples)
+            if (cost := loss + (lasso * np.abs(values) + ridge * values**2 / 2).sum()) < least:
+                best, least = values, cost
+            slopes = gradient + ridge * values
+            signs = np.sign(slopes + lasso * np.sign(values)) * ((values != 0) | (np.abs(slopes) > lasso))
+            agreement = signs * previous
+            steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), _LARGEST_STEP)
+            previous = signs * (agreement >= 0)
+            moved = values - previous * steps
+            values = np.where((moved * values < 0) & (lasso > 0), 0, moved)
+        return FactorizationMachine(best)
+
+    def _forward(self, rows: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The log-odds and each dimension's factor sums. Squaring a sum gives all pairs in linear time."""
+        sums = [np.bincount(rows, factor[terms], size) for factor in self.factors]
+        alone = self.weights - (self.factors**2).sum(axis=0) / 2
+        return self.bias + np.bincount(rows, alone[terms], size) + sum(total**2 for total in sums) / 2, sums
+
+
+def summable(values: np.ndarray) -> np.ndarray:
+    """Round to 24 binary places, so that sums of the values are exact and hence the same in any order."""
+    return np.rint(values * 2.0**24) * 2.0**-24
+
+
+def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The example and the number of every term."""
+    rows = np.arange(len(examples)).repeat(examples.value_lengths().to_numpy())
+    return rows, examples.flatten().to_numpy().astype(np.intp)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _summed_over_tasks(machine: FactorizationMachine, examples: DataFrame) -> tuple[float, np.ndarray]:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := [machine.loss_and_gradient(batch["terms"], batch["label"].to_numpy()) for batch in batches]:
+            loss, gradient = map(sum, zip(*found))
+            yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
+
+    by_task = examples.select("terms", "label").mapInArrow(add_up, "loss double, gradient binary").collect()
+    gradients = (np.frombuffer(row.gradient).reshape(machine.parameters.shape) for row in by_task)
+    return sum(row.loss for row in by_task), sum(gradients)

@@ -4,46 +4,38 @@ Besides a weight for each term, the machine learns how terms act in pairs, such
 of a group, where neither is toxic alone.
 """
 
-import unicodedata
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing, literal_rows
-from wagelens.llm.batches import offsets_of, stretches, text_slices
 from wagelens.llm.corpus import or_empty, texts
 from wagelens.llm.factorization import FactorizationMachine
+from wagelens.llm.interactions import interacting_terms, term_masses
+from wagelens.llm.terms import SIZE_TERMS, term_places
 from wagelens.session import materialize, send_with_tasks, spread
 
 send_with_tasks(__name__)
 
 THRESHOLD = 0.5
-STEM_LENGTHS = (3, 4, 5, 6, 7)
-COUNTED_REPEATS = 3
-# The G statistic that chance exceeds once in a hundred.
-SIGNIFICANT = 6.63
-
-# A text has one term for each of these sizes in bytes that it reaches.
-_SIZES = 1 << np.arange(8, 24)
-_SIZE_TERMS = np.arange(len(_SIZES)) * COUNTED_REPEATS
-_SIZE_PENALTY = 0.1
-_BUCKET_PENALTY = 1.0
-_HASH_BITS = 40
-_TERM_BITS = _HASH_BITS + COUNTED_REPEATS.bit_length()
-_BASE = 0x9E3779B97F4A7C15
-_SLICE_BYTES = 1 << 19
-_TALLY_BYTES = 1 << 23
-_SAVED_MODEL = "terms array<long>, bias array<double>, weights array<double>, factors array<array<double>>"
+# The chi-squared values that chance exceeds once in a hundred and once in twenty million.
+SIGNIFICANT, SIGNIFICANT_PAIR = 6.63, 30.0
+
+# A term with this much evidence is penalised at the machine's usual strength, and one with more by less.
+_USUAL_EVIDENCE = 12.0
+_SIZE_EVIDENCE = 40.0
+_WEIGHT_PASSES, _FACTOR_PASSES = 12, 24
+# Each task of a pass returns an array as large as the model.
+_MOST_TASKS = 32
+_SAVED_MODEL = "terms array<long>, parameters array<array<double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms with a place of their own, and the machine that weighs them and all other terms."""
+    """The hashes of the terms that bear on the label, alone or in pairs, and the machine that weighs them."""
 
     vocabulary: pa.Array
     machine: FactorizationMachine
@@ -53,166 +45,105 @@ class ToxicityModel:
         machine, vocabulary = self.machine, self.vocabulary
 
         def scores(values: pa.Array) -> pa.Array:
-            return pa.array(machine.predict(term_places(values, vocabulary, machine.shared)))
+            return pa.array(machine.predict(term_places(values, vocabulary)))
 
         return F.arrow_udf(scores, "double")(or_empty(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new Parquet folder, so that later deliveries can be judged by the same one."""
-        bias, weights, factors = self.machine.bias, self.machine.weights, self.machine.factors
-        row = tuple(values.tolist() for values in (self.vocabulary, bias, weights, factors))
+        row = self.vocabulary.tolist(), self.machine.parameters.tolist()
         literal_rows(spark, [row], _SAVED_MODEL).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read a model that `save` wrote."""
-        terms, bias, weights, factors = spark.read.schema(_SAVED_MODEL).parquet(path).first()
-        factors = np.reshape(factors, (len(factors), len(weights)))
-        machine = FactorizationMachine(np.array(bias), np.array(weights), factors, len(weights) - len(terms))
-        return cls(pa.array(terms, pa.int64()), machine)
+        terms, parameters = spark.read.schema(_SAVED_MODEL).parquet(path).first()
+        return cls(pa.array(terms, pa.int64()), FactorizationMachine(np.array(parameters)))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 4096,
-    min_evidence: float = SIGNIFICANT,
     rank: int = 8,
-    buckets: int = 16_384,
+    min_evidence: float = SIGNIFICANT,
+    min_pair_evidence: float = SIGNIFICANT_PAIR,
 ) -> ToxicityModel:
-    """Learn from the `labels` (`doc_id`, `toxic`) of at most `max_examples` documents, drawn by a hash of the id.
+    """Learn from the `labels` (`doc_id`, `toxic`) of at most `max_examples` whole documents, drawn by a hash of the id.
 
-    The cluster counts their terms. The `max_terms` that go most clearly with or against the label, each with a G
-    statistic of at least `min_evidence`, by default the 1% level, get a weight and factors of their own. All others
-    are hashed into `buckets` shared ones, so a term that says nothing alone can still count in a pair.
+    Every term of theirs is tested twice, and any number may pass. Those that go with or against the label alone, by a
+    G statistic of `min_evidence`, get weights first. What these leave unexplained is then searched for terms that
+    matter in pairs, with `min_pair_evidence`. Last, the weights and `rank` factors of all of them are fitted together.
+    The clearer a term's evidence, the less it is shrunk, as in the adaptive lasso (Zou, JASA 2006), and a term with
+    none stays at zero. The examples never leave the executors. With `rank=0` the model is a logistic regression.
 
-    The machine is fitted in memory, on the terms and the text's size, since a long text meets more of them by chance.
-    The clearer a term's evidence, the less its weight is shrunk, as in the adaptive lasso (Zou, JASA 2006).
-
-    Labels with a null are ignored, and of conflicting ones toxic wins. Labels without a document are ignored too.
-    With no example at all, every text scores 1/3.
+    Labels with a null or without a document are ignored, and of conflicting ones toxic wins. Of the rows that share an
+    id, the greatest text is the example. Other columns are ignored. Without examples of both labels every text gets the
+    same score, which is 1/3 if there is no example at all.
     """
-    label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic")
-    marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
-    drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    sample = spread(materialize(texts(docs).join(F.broadcast(drawn), "doc_id").hint("rebalance")))
-    vocabulary, penalties = _telling_terms(sample, max_terms, min_evidence)
-    # Without examples of both labels there is no vocabulary, and nothing to learn about any term.
-    shared = buckets if len(vocabulary) else 0
-    places, penalties = len(vocabulary) + shared, np.append(penalties, np.full(shared, _BUCKET_PENALTY))
+    sample = _labelled_sample(docs, labels, max_examples)
+    examples, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = np.log((toxic + 0.5) / (examples - toxic + 1))
+    if toxic in (0, examples):
+        return ToxicityModel(pa.array([], pa.int64()), FactorizationMachine.constant(0, prior))
 
-    def numbered(values: pa.Array) -> pa.Array:
-        return term_places(values, vocabulary, shared)
-
-    compact = "array<smallint>" if places <= 1 << 15 else "array<int>"
-    examples = (
-        sample.select("doc_id", "toxic", F.arrow_udf(numbered, "array<int>")("text").cast(compact).alias("terms"))
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("terms").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    terms, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(terms, toxic, places, rank, penalties, shared=shared))
+    evidence = dict.fromkeys(SIZE_TERMS.tolist(), _SIZE_EVIDENCE)
+    evidence = _with_terms(evidence, _telling_terms(sample, examples, toxic, min_evidence))
+    model = _fitted(FactorizationMachine.constant(len(evidence), prior), sample, evidence, _WEIGHT_PASSES)
+    unexplained = sample.withColumn("residual", F.col("label") - model.score())
+    evidence = _with_terms(evidence, interacting_terms(unexplained, min_pair_evidence))
+    return _fitted(model.machine.widened(len(evidence), rank), sample, evidence, _FACTOR_PASSES)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `doc_id`, `score` and `predicted` label. Repeated rows and null ids are scored like any other."""
+    """Each row's `doc_id`, `score` and `predicted` label.
+
+    A text of any length is read whole, slice by slice, and a null one is empty. Repeated rows and null ids are scored
+    like any other, and a score of exactly 0.5 is toxic. Other columns are ignored, and an empty table gives no rows.
+    """
     scores = spread(texts(docs)).select("doc_id", model.score().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Keep, unchanged and without a shuffle, the rows that the model does not take for toxic."""
+    """Keep, with all their columns and without a shuffle, the rows that `score_toxicity` would not call toxic."""
     return docs.where(model.score() < THRESHOLD)
 
 
-def hashed_terms(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a term in the texts.
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The `label` and `text` of each drawn id, stored, so that the corpus is scanned for them once."""
+    label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")
+    marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
+    drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    found = texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return spread(materialize(found.drop("doc_id")))
+
+
+def _telling_terms(sample: DataFrame, examples: int, all_toxic: int, min_evidence: float) -> DataFrame:
+    """Every `term` of two or more examples whose G statistic, its `evidence`, is at least `min_evidence`."""
 
-    Terms are the lower-cased runs of letters, marks and digits, and their first few characters, which the forms of a
-    word share. All are hashed at once, as differences of one running polynomial over the characters. Hashes are
-    multiples of `COUNTED_REPEATS`, which leaves room to number a term's first occurrences in a text.
-    """
-    lowered = pc.utf8_lower(values)
-    codes = np.frombuffer((" ".join(lowered.to_pylist()) + " ").encode("utf-32-le"), np.uint32)
-    in_words = np.zeros(codes.max() + 1, bool)
-    in_words[codes] = True
-    in_words[in_words] = [unicodedata.category(chr(code))[0] in "LMN" for code in np.flatnonzero(in_words)]
-    starts, ends = np.flatnonzero(np.diff(in_words[codes], prepend=False)).reshape(-1, 2).T
-    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), (codes * powers).cumsum()])
-    rows = np.searchsorted(offsets_of(pc.utf8_length(lowered).to_numpy() + 1), starts, side="right") - 1
-
-    has_stem = [np.flatnonzero(ends - starts > length) for length in STEM_LENGTHS]
-    word = np.concatenate([np.arange(len(starts)), *has_stem])
-    stops = np.concatenate([ends, *[starts[longer] + length for longer, length in zip(has_stem, STEM_LENGTHS)]])
-    hashes = (sums[stops] - sums[starts][word]) * inverses[starts][word]
-    mixed = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)
-    terms = (mixed >> (64 - _HASH_BITS)).astype(np.int64) * COUNTED_REPEATS
-    sized, size = np.nonzero(pc.binary_length(values).to_numpy()[:, None] >= _SIZES)
-    return np.concatenate([rows[word], sized]), np.concatenate([terms, _SIZE_TERMS[size]])
-
-
-def term_places(values: pa.Array, vocabulary: pa.Array, buckets: int) -> pa.ListArray:
-    """For each text, the distinct places of its terms: in `vocabulary`, or else in one of the `buckets` after it.
-
-    A second and a third occurrence are terms too.
-    """
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for start, end in stretches(pc.binary_length(values).to_numpy(), _SLICE_BYTES):
-        rows, terms = _numbered_repeats(*hashed_terms(values[start:end]))
-        places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-        if buckets:
-            places = np.where(places >= 0, places, len(vocabulary) + terms % buckets)
-        keys = np.sort((rows << 32 | places)[places >= 0])
-        keys = keys[np.diff(keys, prepend=-1) > 0]
-        rows, places = keys >> 32, keys & ((1 << 32) - 1)
-        offsets = offsets_of(np.bincount(rows, minlength=end - start))
-        parts.append(pa.ListArray.from_arrays(offsets, places.astype(np.int32)))
-    return pa.concat_arrays(parts)
-
-
-def _numbered_repeats(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, each hash once, then plus 1 if it occurs a second time, and so on up to `COUNTED_REPEATS`."""
-    keys, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
-    repeats = np.arange(COUNTED_REPEATS)
-    keys = (keys[:, None] + repeats)[counts[:, None] > repeats]
-    return keys >> _TERM_BITS, keys & ((1 << _TERM_BITS) - 1)
-
-
-def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> tuple[pa.Array, np.ndarray]:
-    """The vocabulary, and the penalty on the weight of each of its terms."""
-    examples, all_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
-    if not all_toxic or all_toxic == examples:
-        return pa.array([], pa.int64()), np.zeros(0)
-    counts = (
-        sample.select("text", "toxic")
-        .mapInArrow(_tally_terms, "term long, docs long, toxic long")
-        .where(F.col("term") > int(_SIZE_TERMS[-1]))
-        .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-    )
-
-    def deviance(docs: Column, toxic: Column) -> Column:
-        cells = [(toxic, all_toxic / examples), (docs - toxic, 1 - all_toxic / examples)]
-        return sum(F.when(seen > 0, 2 * seen * F.log(seen / (docs * share))).otherwise(0) for seen, share in cells)
-
-    docs, toxic = F.col("docs"), F.col("toxic")
-    evidence = deviance(docs, toxic) + deviance(examples - docs, all_toxic - toxic)
-    telling = counts.where((docs > 1) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term").limit(max_terms)
-    chosen = telling.select("term", (SIGNIFICANT / F.greatest(evidence, F.lit(SIGNIFICANT))).alias("penalty"))
-    terms, penalties = (column.to_numpy() for column in chosen.toArrow().sort_by("term").columns)
-    return pa.array(np.append(_SIZE_TERMS, terms)), np.append(np.full(len(_SIZES), _SIZE_PENALTY), penalties)
-
-
-def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and in how many toxic ones, each term occurs, summed over many texts before the shuffle."""
-    for batch in text_slices(batches, _TALLY_BYTES):
-        labelled = []
-        for part in text_slices([batch], _SLICE_BYTES):
-            rows, terms = _numbered_repeats(*hashed_terms(part["text"]))
-            labelled.append(terms << 1 | part["toxic"].to_numpy()[rows])
-        keys, docs = np.unique(np.concatenate(labelled), return_counts=True)
-        yield pa.record_batch({"term": keys >> 1, "docs": docs, "toxic": docs * (keys & 1)})
+    def deviance(toxic: Column, clean: Column) -> Column:
+        cells = [(toxic, all_toxic / examples), (clean, 1 - all_toxic / examples)]
+        return sum(F.when(n > 0, 2 * n * F.log(n / ((toxic + clean) * share))).otherwise(0) for n, share in cells)
+
+    # With residuals of 1 and -1, a term's masses are its numbers of toxic and of clean examples.
+    counts = term_masses(sample.withColumn("residual", 2.0 * F.col("label") - 1))
+    toxic, clean = F.col("above"), F.col("below")
+    evidence = deviance(toxic, clean) + deviance(all_toxic - toxic, examples - all_toxic - clean)
+    return counts.where((toxic + clean > 1) & (evidence >= min_evidence)).select("term", evidence.alias("evidence"))
+
+
+def _with_terms(evidence: dict[int, float], found: DataFrame) -> dict[int, float]:
+    """Add the terms found to the end of a vocabulary. One that is in it already keeps its place."""
+    return evidence | {term: max(value, evidence.get(term, 0)) for term, value in sorted(found.collect())}
+
+
+def _fitted(start: FactorizationMachine, sample: DataFrame, evidence: dict[int, float], passes: int) -> ToxicityModel:
+    vocabulary = pa.array(evidence.keys(), pa.int64())
+
+    def numbered(values: pa.Array) -> pa.Array:
+        return term_places(values, vocabulary)
+
+    examples = materialize(sample.select("label", F.arrow_udf(numbered, "array<int>")("text").alias("terms")))
+    penalties = (_USUAL_EVIDENCE / np.maximum([*evidence.values()], SIGNIFICANT)) ** 2
+    return ToxicityModel(vocabulary, start.fitted(examples.coalesce(_MOST_TASKS), penalties, passes))
