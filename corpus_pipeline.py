@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: toxic documents, copies and near copies go, and the rest is packed.
 
 Each stage takes what the one before it kept. Its result is written to the shared folder as Parquet and read again, so
-a lost executor costs part of one stage at most. All stages but the last return the documents' own columns, unchanged.
-Null texts count as empty, of repeated rows one stays, and an empty table gives an empty result.
+a lost executor costs part of one stage at most. All stages but the last return the documents' own columns, unchanged,
+whatever their names. Every stage reads a text whole, however long it is. Null texts count as empty, a null id ranks
+after all others, of repeated rows one stays, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,21 @@ from wagelens.llm.digest_index import DigestIndex, drop_exact_duplicates
 from wagelens.llm.near_duplicates import drop_near_duplicates
 from wagelens.llm.packing import pack_documents
 from wagelens.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
-from wagelens.llm.toxicity import drop_toxic
+from wagelens.llm.toxicity import ToxicityModel, drop_toxic
 from wagelens.session import materialize
 
 
-def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents in `sf_dir` takes for toxic. Equal rows share their fate."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir))
+def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Drop what a saved model, or one of the labelled documents in `sf_dir`, takes for toxic. Equal rows fare alike."""
+    return drop_toxic(docs, ToxicityModel.load(spark, model_path) if model_path else toxicity_model(spark, sf_dir))
 
 
-def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in their runs of white space, keep the one with the smallest id."""
-    with DigestIndex(spark) as index:
+def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, index_path: str | None = None) -> DataFrame:
+    """Of texts that differ only in their runs of white space, keep the one with the smallest id.
+
+    With `index_path`, the texts that earlier runs put in that index go as well.
+    """
+    with DigestIndex(spark, index_path) as index:
         return drop_exact_duplicates(docs, index)
 
 
@@ -45,9 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` in `sf_dir` through all stages."""
+def run(spark: SparkSession, sf_dir: str, model_path: str | None = None, index_path: str | None = None) -> DataFrame:
+    """Take the table `documents` in `sf_dir` through all stages.
+
+    For a corpus that comes in deliveries, name a saved toxicity model and the digest index that they all share.
+    """
+    options = {"toxicity": {"model_path": model_path}, "exact_dedup": {"index_path": index_path}}
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir, **options.get(name, {})))
     return docs

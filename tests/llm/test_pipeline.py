@@ -1,8 +1,15 @@
 """The stages together. The documents, and the insult that marks the toxic ones, are made up for the tests."""
 
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.support import frame, prose
 from tests.support import as_tuples
+from wagelens.llm import queries
+from wagelens.llm.corpus import tokenizer_file
 from wagelens.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,5 +39,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert set(as_tuples(pieces.select("doc_id"))) == {row[:1] for row in clean}
 
 
+def test_deliveries_share_a_model_and_an_index_and_their_pieces_spell_what_was_kept(spark, tmp_path):
+    first = [(number, prose(number, 2_000 if number == 0 else 40)) for number in range(100)]
+    toxic = [(100 + number, f"{prose(number, 40)} numbskull") for number in range(30)]
+    later = [(200, prose(200, 3_000)), (201, first[0][1]), (202, "numbskull again")]
+    labels = [(doc_id, int(doc_id >= 100)) for doc_id, _ in first + toxic]
+    folders = write_corpus(spark, tmp_path / "a", first + toxic, labels), write_corpus(spark, tmp_path / "b", later, [])
+    model, index = str(tmp_path / "model"), str(tmp_path / "index")
+    queries.toxicity_model(spark, folders[0]).save(spark, model)
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    for folder, kept in zip(folders, [first, later[:1]]):
+        ids, filled = defaultdict(list), defaultdict(int)
+        pieces = corpus_pipeline.run(spark, folder, model, index).collect()
+        for piece in sorted(pieces, key=lambda piece: piece.start):
+            ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        assert ids == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in kept}
+        for piece in sorted(pieces, key=lambda piece: piece.offset):
+            assert piece.offset == filled[piece.sequence_id] <= 2_048 - piece.length
+            filled[piece.sequence_id] += piece.length
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
