@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.llm.support import ODD_ROWS, frame, sql_result
+from tests.llm.support import ODD_ROWS, frame, sql_result, table_rows
 from tests.support import assert_same_rows
 from wagelens.llm import queries
 from wagelens.llm.digest_index import DigestIndex, drop_exact_duplicates, text_digests
@@ -16,6 +16,20 @@ def kept(spark, rows, index):
     return drop_exact_duplicates(frame(spark, rows), index).select("doc_id", "text")
 
 
+def brute_force(rows):
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault(sha256(re.sub(rb"\s+", b" ", (text or "").encode())).hexdigest(), []).append(doc_id)
+    return [(i, min(ids), len(ids), i == min(ids), digest) for digest, ids in groups.items() for i in ids]
+
+
+def test_sample_documents_match_plain_grouping_across_both_deliveries(spark, sample_dir):
+    expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"))
+    middle = (min(expected)[0] + max(expected)[0]) // 2
+    assert any(keep_id <= middle < doc_id for doc_id, keep_id, *_ in expected)
+    assert_same_rows(queries.exact_duplicates(spark, sample_dir), expected)
+
+
 def test_sample_documents_match_the_sql(spark, sample_dir):
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), sql_result(queries.exact_duplicates, sample_dir))
 
@@ -23,13 +37,9 @@ def test_sample_documents_match_the_sql(spark, sample_dir):
 def test_odd_texts_and_a_hot_one(spark, like_a_cluster):
     rows = ODD_ROWS + [(100 + doc_id, text and text.replace(" ", "\n ")) for doc_id, text in ODD_ROWS]
     rows += [(doc_id, "hot") for doc_id in range(200, 2_200)] + [(50, ODD_ROWS[-1][1] + "!")]
-    groups = {}
-    for doc_id, text in rows:
-        groups.setdefault(sha256(re.sub(rb"\s+", b" ", (text or "").encode())).hexdigest(), []).append(doc_id)
     index, digests = DigestIndex(spark), text_digests(frame(spark, rows))
     index.add(digests)
-    expected = [(i, min(ids), len(ids), i == min(ids), digest) for digest, ids in groups.items() for i in ids]
-    assert_same_rows(index.verdicts(digests).drop("text_hash"), expected)
+    assert_same_rows(index.verdicts(digests).drop("text_hash"), brute_force(rows))
 
 
 def test_a_reopened_index_knows_earlier_deliveries_and_a_repeat_changes_nothing(spark, tmp_path):

@@ -23,7 +23,7 @@ def fingerprint_texts(
     lets fingerprints from different corpora be compared.
 
     A null, empty or blank text has the fingerprint 0, and a tied vote clears its bit. Rows equal in keys and text
-    give one row. Null keys are passed on, and other columns are ignored.
+    give one row. Null keys are passed on, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(*keys, text_hash(), or_empty("text").alias("text"))
     prints = simhash.vote(

@@ -31,8 +31,9 @@ def near_duplicate_groups(
     The fingerprint is the majority vote of the text's shingles, with A to Z lower-cased. Fingerprints link at up to
     `max_distance` differing bits, and `component_id` is the smallest id that links lead to. That document is kept.
 
-    Null, empty and blank texts have the fingerprint 0 and link like any other. Rows equal in id and text give one
-    row. A null id ranks after all others. Other columns are ignored, and an empty table gives no rows.
+    Every shingle of a text of any length votes. Null, empty and blank texts have the fingerprint 0 and link like any
+    other. Rows equal in id and text give one row. A null id ranks after all others. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = texts(docs).withColumn("text_hash", text_hash())
     prints = materialize(

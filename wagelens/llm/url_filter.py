@@ -23,8 +23,9 @@ def judge_urls(
     of rules; for a long one, each expression is dealt over `salts` keys, since most URLs share a few suffixes.
 
     The host is all that stands between `://` and the next `/`, `?` or `#`. A null URL, or one without `://`, has an
-    empty host and path. Rows equal in id and URL give one row, a null id is passed on, and other columns are
-    ignored. A rule without host or verdict is ignored, and one without path covers the whole host.
+    empty host and path. A URL of any length is judged whole. Rows equal in id and URL give one row, a null id is passed
+    on, other columns are ignored, and an empty table gives no rows. A rule without host or verdict is ignored, and one
+    without path covers the whole host.
     """
     listed = drop_missing(rules, "host", "verdict").select(
         ascii_lower(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict"
