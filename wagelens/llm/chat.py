@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.llm.corpus import or_empty
+from wagelens.operators.ordered import in_blocks, with_running
 from wagelens.session import materialize
 
 UNKNOWN_SPEAKER = "unknown"
@@ -26,79 +27,90 @@ def rotate_perspectives(
     speaker: str = "role",
     narrators: tuple[str, ...] = ("system",),
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = 512,
+    part_turns: int = 4096,
+    part_chars: int = 1 << 22,
 ) -> DataFrame:
     """Render each dialogue once for every participant, who becomes the assistant while the others are named users.
 
-    `turns` has `conv_id`, `turn`, `text` and the `speaker` column. `narrators` speak as the system and get no view
-    of their own. The result has one row per `conv_id`, `perspective` and `segment`, with
+    `turns` has `conv_id`, `turn`, `text` and the `speaker` column. Turn numbers give the order and nothing else.
+    `narrators` speak as the system and get no view of their own. There is one row per `conv_id` and `perspective`:
 
     - `text`: the rendered messages;
     - `turn_mask`: for each message, whether the model learns from it, which it does from the assistant's;
-    - `loss_spans`: `start` and `end`, in code points from 0, of what the assistant says, end marker included.
+    - `loss_spans`: `start` and `end` of what the assistant says, end marker included, in code points of the dialogue.
 
-    A dialogue is one segment unless its turn numbers go beyond `segment_turns`, or it has over twice as many rows.
-    Its segments, sorted and concatenated, are the whole dialogue; none grows with the dialogue's length.
+    Only a dialogue of more than `part_turns` messages or `part_chars` characters is too large for one row. It is stored
+    in so many `parts`, each with its number `part` from 0 and the `offset` of its text in the whole.
 
     Turns that tie are all kept, as are repeated rows, in an order fixed by their content. A null turn comes last,
     a null text is empty, a null or empty speaker is `unknown`, and the rows without `conv_id` form one dialogue.
-    A dialogue of narrators alone has one view, with a null perspective. Other columns are ignored.
+    A dialogue of narrators alone has one view, with a null perspective. No message is ever cut. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    messages = _in_segments(
-        turns.select(
-            "conv_id",
-            F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
-            F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-            or_empty("text").alias("text"),
-        ),
-        segment_turns,
+    message = F.struct(
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
+        or_empty("text").alias("text"),
     )
-    segments = messages.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages")
+    # Inside a struct, a null id joins like any other.
+    messages = turns.select(F.struct("conv_id").alias("dialogue"), message.alias("message"))
+    is_large = (F.count("*") > part_turns) | (F.sum(F.length("message.text")) > part_chars)
+    large = materialize(messages.groupBy("dialogue").agg(is_large.alias("is_large")).where("is_large"))
+    frames = _frames(narrators, template)
+    views = (
+        messages.join(large, "dialogue", "left_anti")
+        .groupBy("dialogue")
+        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
+        .withColumn("perspective", F.explode_outer(_participants(narrators)))
+        .withColumns({"part": F.lit(0), "parts": F.lit(1), "offset": F.lit(0).cast("long")})
     )
-    present = F.filter(F.array_distinct("messages.speaker"), lambda name: ~name.isin(*narrators))
-    perspectives = F.when(F.isnull("participant"), present).otherwise(F.array("participant"))
-    views = segments.join(
-        _participants_of_long_dialogues(messages, narrators), F.col("conv_id").eqNullSafe(F.col("long_id")), "left"
-    ).select("conv_id", F.explode_outer(perspectives).alias("perspective"), "segment", "messages")
-    return _rendered(views, narrators, template)
-
-
-def _in_segments(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """Add the `segment`: its `first_turn`, and a `part` that is 0 unless very many rows share turn numbers."""
-    ranged = messages.withColumn("first_turn", F.col("turn") - F.pmod("turn", F.lit(segment_turns)))
-    sizes = ranged.groupBy(F.col("conv_id").alias("crowded_id"), F.col("first_turn").alias("crowded_turn")).agg(
-        F.ceil(F.count("*") / segment_turns).alias("parts")
+    if not large.isEmpty():
+        parts = _in_parts(messages.join(large, "dialogue", "left_semi"), part_turns, part_chars)
+        views = views.unionByName(_views_of_parts(parts, narrators, frames))
+    return _rendered(views.withColumn("frames", frames))
+
+
+def _participants(narrators: tuple[str, ...]) -> Column:
+    return F.filter(F.array_distinct("messages.speaker"), lambda name: ~name.isin(*narrators))
+
+
+def _in_parts(messages: DataFrame, part_turns: int, part_chars: int) -> DataFrame:
+    """Cut dialogues of any size into consecutive lists of `messages`, with a `stretch` that rises along each."""
+    # The row number lets even identical rows be sorted across tasks.
+    numbered = messages.withColumn("message", F.col("message").withField("row", F.monotonically_increasing_id()))
+    blocks = in_blocks(materialize(numbered), ["dialogue"], "message")
+    sizes = {"turns": F.lit(1), "chars": F.length("message.text")}
+    return materialize(
+        with_running(blocks, ["dialogue"], "message", sum_before=sizes)
+        .groupBy("dialogue", F.expr(f"turns div {part_turns} + chars div {part_chars}").alias("stretch"))
+        .agg(F.sort_array(F.collect_list(F.col("message").dropFields("row"))).alias("messages"))
     )
-    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id")) & (F.col("first_turn") == F.col("crowded_turn"))
-    crowded = materialize(sizes.where(F.col("parts") > 2))
-    roomy = ranged.join(crowded, is_crowded, "left_anti").withColumn("part", F.lit(0).cast("long"))
-    # Identical rows hash alike, so they are counted first and their copies dealt out by number.
-    dealt = (
-        ranged.join(crowded, is_crowded)
-        .groupBy(*messages.columns, "parts")
-        .count()
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(segment_turns))))
-        .withColumn("copy", F.explode(F.expr(f"sequence(first_copy, least(first_copy + {segment_turns}, count) - 1)")))
-        .withColumns({"first_turn": F.col("turn"), "part": F.pmod(F.xxhash64("speaker", "text", "copy"), "parts")})
-    )
-    columns = [*messages.columns, F.struct("first_turn", "part").alias("segment")]
-    return roomy.select(*columns).union(dealt.select(*columns))
 
 
-def _participants_of_long_dialogues(messages: DataFrame, narrators: tuple[str, ...]) -> DataFrame:
-    """Each `participant` of the dialogues with several segments. Any other dialogue has its speakers at hand."""
-    long = (
-        messages.groupBy(F.col("conv_id").alias("long_id"))
-        .agg((F.min("segment") != F.max("segment")).alias("is_long"))
-        .where("is_long")
+def _views_of_parts(parts: DataFrame, narrators: tuple[str, ...], frames: Column) -> DataFrame:
+    """Each part for every participant of its whole dialogue. The window runs over the parts' lengths, not texts."""
+    participants = parts.select("dialogue", F.explode(_participants(narrators)).alias("perspective")).distinct()
+    key, view = ["dialogue", "stretch"], Window.partitionBy("dialogue", "perspective")
+    return (
+        parts.select(key)
+        .join(participants, "dialogue", "left")
+        .join(parts, key)
+        .select(*key, "perspective", F.length(_text(frames)).alias("length"))
+        .withColumns(
+            {
+                "part": F.row_number().over(view.orderBy("stretch")) - 1,
+                "parts": F.count("*").over(view).cast("int"),
+                "offset": F.sum("length").over(view.orderBy("stretch")) - F.col("length"),
+            }
+        )
+        .join(parts, key)
+        .drop("stretch", "length")
     )
-    speakers = messages.select("conv_id", "speaker").where(~F.col("speaker").isin(*narrators)).distinct()
-    found = speakers.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")))
-    return materialize(found.select("long_id", F.col("speaker").alias("participant")))
 
 
-def _rendered(views: DataFrame, narrators: tuple[str, ...], template: ChatTemplate) -> DataFrame:
+def _frames(narrators: tuple[str, ...], template: ChatTemplate) -> Column:
+    """Each of the `messages` as its `head` and `body` from the row's `perspective`, and whether it is `learned`."""
+
     def defused(text: Column) -> Column:
         for marker in (template.start, template.end):
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
@@ -118,19 +130,25 @@ def _rendered(views: DataFrame, narrators: tuple[str, ...], template: ChatTempla
             own.alias("learned"),
         )
 
+    return F.transform("messages", framed)
+
+
+def _text(frames: Column) -> Column:
+    return F.array_join(F.transform(frames, lambda frame: F.concat(frame.head, frame.body, F.lit("\n"))), "")
+
+
+def _rendered(views: DataFrame) -> DataFrame:
     def advanced(so_far: Column, frame: Column) -> Column:
         start = so_far.position + F.length(frame.head)
         end = start + F.length(frame.body)
         spans = F.when(frame.learned, F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end"))))
         return F.struct((end + 1).alias("position"), spans.otherwise(so_far.spans).alias("spans"))
 
-    outset = F.struct(F.lit(0).alias("position"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    lines = F.transform("frames", lambda frame: F.concat(frame.head, frame.body, F.lit("\n")))
-    return views.withColumn("frames", F.transform("messages", framed)).select(
-        "conv_id",
-        "perspective",
-        "segment",
-        F.array_join(lines, "").alias("text"),
+    no_spans = F.array().cast("array<struct<start:long,end:long>>")
+    outset = F.struct(F.col("offset").alias("position"), no_spans.alias("spans"))
+    return views.select(
+        *["dialogue.conv_id", "perspective", "part", "parts", "offset"],
+        _text(F.col("frames")).alias("text"),
         F.col("frames.learned").alias("turn_mask"),
         F.aggregate("frames", outset, advanced).spans.alias("loss_spans"),
     )
