@@ -1,14 +1,17 @@
 """License scans. The surrounding prose and the changed license texts are made up for the tests."""
 
+import random
+import re
 import textwrap
+from difflib import SequenceMatcher
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, frame, prose, table_rows
 from tests.support import assert_same_rows
-from wagelens.llm import queries
+from wagelens.llm import licenses, queries
 from wagelens.llm.license_templates import TEMPLATES
-from wagelens.llm.licenses import scan_licenses
+from wagelens.llm.licenses import CUES, LicenseScanner, scan_licenses
 
 MIT = TEMPLATES[0].wording
 
@@ -17,22 +20,58 @@ def scanned(spark, *texts, **options):
     return scan_licenses(frame(spark, enumerate(texts)), **options).orderBy("doc_id").collect()
 
 
-def test_sample_documents_against_a_plain_search(spark, sample_dir):
-    notices = {
-        "Apache-2.0": "licensed under the apache license, version 2.0",
-        "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
-        "GPL-3.0": "licensed under the gnu general public license, version 3",
-        "LicenseRef-All-Rights-Reserved": "all rights reserved",
-        "MIT": "released under the mit license",
-    }
-    expected = [
-        (doc_id, [name for name, notice in notices.items() if notice in " ".join(text.lower().split())])
-        for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text")
-    ]
-    assert any(found for _, found in expected)
+def plain(text):
+    return f" {' '.join(re.findall(r'[a-z0-9+]+', text.lower()))} "
+
+
+PLAIN_TEMPLATES = sorted([(name, plain(wording)) for name, wording in TEMPLATES], key=lambda pair: -len(pair[1]))
+
+
+def plain_search(text):
+    """The licenses whose wording a text holds, trying every template and the longest first."""
+    rest, found = plain(text), set()
+    for name, wording in PLAIN_TEMPLATES:
+        while wording in rest:
+            rest = rest.replace(wording, " | ")
+            found.add(name)
+    return sorted(found)
+
+
+def test_sample_documents_against_a_plain_search_for_every_template(spark, sample_dir):
+    docs = table_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, plain_search(text)) for doc_id, text in docs]
+    assert len({name for _, found in expected for name in found}) >= 5
     assert_same_rows(queries.license_findings(spark, sample_dir).select("doc_id", "licenses"), expected)
 
 
+def test_mixes_of_exact_and_changed_texts_against_a_comparison_with_every_template(spark):
+    rng, long = random.Random(0), [wording for _, wording in TEMPLATES if len(wording.split()) >= 30]
+    texts, expected = [], []
+    for number in range(100):
+        words = rng.choice(long).split()
+        words.insert(rng.randrange(4, 12), "gladly")
+        exact, changed = [template.wording for template in rng.sample(TEMPLATES, 2)], plain(" ".join(words)).split()
+        texts.append(f"\n{prose(number, 40)}.\n".join(rng.sample([*exact, " ".join(words)], 3)))
+        nearest, _ = max(PLAIN_TEMPLATES, key=lambda pair: SequenceMatcher(None, pair[1].split(), changed).ratio())
+        expected.append((plain_search(" and ".join(exact)), [nearest]))
+    rows = scanned(spark, *texts)
+    assert [(row.licenses, [found.license for found in row.findings if found.differences]) for row in rows] == expected
+
+
+def test_the_compression_ranking_decides_between_templates_that_fit(monkeypatch):
+    header, changed = TEMPLATES[4].wording, TEMPLATES[7].wording.replace("modify", "improve")
+
+    def winners():
+        scanner = LicenseScanner(TEMPLATES, CUES, 0.8)
+        return scanner.scan(header)[0].end, scanner.scan(changed)[0].license
+
+    assert winners() == (len(header) - 1, "GPL-3.0-or-later")
+    size = licenses._size
+    monkeypatch.setattr(licenses, "_size", lambda *arguments: -size(*arguments))
+    end, name = winners()
+    assert header[:end] == "Licensed under the Apache License, Version 2.0" and name != "GPL-3.0-or-later"
+
+
 def test_every_template_wins_against_its_relatives_in_any_surroundings(spark):
     cases = [
         (name, wording, f"{prose(number, words)}\n{wording} {prose(-number, words)}")
@@ -61,14 +100,14 @@ def test_changed_wording_is_spelled_out_and_not_taken_for_the_license(spark):
 
 
 def test_wording_close_to_many_templates_does_not_hide_a_notice_beside_it(spark):
-    # A common header of source files. Its GPL wording resembles many templates and matches none.
+    # A common header of source files. Its GPL wording resembles many templates.
     header = (
         "Copyright (c) 2010 NVIDIA Corporation. All rights reserved. This program is free software; you can "
         "redistribute it and/or modify it under the terms and conditions of the GNU General Public License, "
         "version 2, as published by the Free Software Foundation."
     )
     [row] = scanned(spark, header)
-    assert row.licenses == ["LicenseRef-All-Rights-Reserved"]
+    assert row.licenses == ["GPL-2.0-only", "LicenseRef-All-Rights-Reserved"]
     assert header[row.findings[0].start : row.findings[0].end] == "All rights reserved"
 
 
@@ -78,9 +117,38 @@ def test_a_shortened_wording_is_found_right_down_to_the_threshold(spark):
     assert [finding.similarity for finding in at.findings] == [0.8] and below.findings == []
 
 
+def test_a_negation_marks_the_notice_of_its_own_clause_and_no_other(spark):
+    negated = {
+        "This is not licensed under the MIT License.": True,
+        "This is not in any way licensed under the MIT License.": True,
+        "It isn't, whatever they say,\nreleased under the MIT License.": True,
+        "Provided with no warranty. Licensed under the MIT License.": False,
+        "Provided with no warranty and licensed under the MIT License.": False,
+        "Not for sale\n * Licensed under the MIT License": False,
+        "Journal of Botany, Vol. 3, No. 4. All rights reserved.": False,
+        "Journal of Botany, No 4, all rights reserved.": False,
+    }
+    for expected, row in zip(negated.values(), scanned(spark, *negated), strict=True):
+        [finding] = row.findings
+        assert finding.negated == expected and row.licenses == ([] if expected else [finding.license])
+
+
+def test_identifiers_count_whole_and_a_holder_may_be_named(spark):
+    named = re.sub("<[^>]*>", "the Regents of the Made-Up University", TEMPLATES[3].wording)
+    cases = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier:\t(GPL-2.0+ OR Other) */": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: GPL-3.0-only.": ["GPL-3.0-only"],
+        named: ["BSD-3-Clause"],
+        named.replace("University BE LIABLE", "University NOT BE LIABLE"): [],
+        TEMPLATES[4].wording.replace("may not use", "may freely use"): [],
+    }
+    assert [row.licenses for row in scanned(spark, *cases)] == list(cases.values())
+
+
 def test_talk_about_licenses_is_no_license(spark):
     decoys = [
-        "This is not licensed under the MIT License.",
+        "SPDX-License-Identifier: MIT-0",
         "Licensed under the Apache License, Version 1.1.",
         "Released under the Moon License.",
         "The fishing license was released to all, rights or no rights.",

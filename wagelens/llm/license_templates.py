@@ -8,7 +8,8 @@ class Template(NamedTuple):
     wording: str
 
 
-# The published texts and standard headers, without their copyright lines and list numbers.
+# The published texts and standard headers, without their copyright lines and list numbers. Angle brackets mark
+# the places for the holder's name.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -22,8 +23,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+THE SOFTWARE IS PROVIDED "AS IS" AND <THE AUTHOR> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <THE AUTHOR> BE LIABLE FOR ANY SPECIAL, DIRECT,
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
@@ -35,16 +36,16 @@ disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 {third_clause}
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+THIS SOFTWARE IS PROVIDED BY <THE COPYRIGHT HOLDERS AND CONTRIBUTORS> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
-DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+DISCLAIMED. IN NO EVENT SHALL <THE COPYRIGHT HOLDER OR CONTRIBUTORS> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
 SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
 SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
+_BSD_THIRD_CLAUSE = """Neither the name of <the copyright holder> nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -55,8 +56,14 @@ language governing permissions and limitations under the License."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+_GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms"
+_GNU_PUBLISHER = "as published by the Free Software Foundation"
+_GNU_HEADERS = [
+    ("or-later", "of the {name} {by}, either version {version} of the License, or (at your option) any later version."),
+    ("only", "of the {name} version {version} {by}."),
+    ("only", "of the {name} {by}, version {version}."),
+    ("only", "and conditions of the {name}, version {version}, {by}."),
+]
 
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -79,6 +86,8 @@ _NAMES = {
     **{f"CC-{terms}-4.0": f"CC {terms} 4.0" for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
 }
 
+_IDENTIFIERS = [*_NAMES, "Unlicense", *[f"{spdx}-{reach}" for spdx in _GNU_LICENSES for reach in ("only", "or-later")]]
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
@@ -87,7 +96,8 @@ TEMPLATES = (
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MOZILLA_HEADER),
     *[
-        Template(f"{spdx}-or-later", _GNU_HEADER.format(name=name, version=version))
+        Template(f"{spdx}-{reach}", f"{_GNU_GRANT} {terms.format(name=name, version=version, by=_GNU_PUBLISHER)}")
+        for reach, terms in _GNU_HEADERS
         for spdx, (name, version) in _GNU_LICENSES.items()
     ],
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -97,4 +107,6 @@ TEMPLATES = (
         for spdx, name in _NAMES.items()
         for verb in ("Licensed", "Released", "Distributed")
     ],
+    *[Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _IDENTIFIERS],
+    *[Template(f"{spdx}-or-later", f"SPDX-License-Identifier: {spdx}+") for spdx in _GNU_LICENSES],
 )

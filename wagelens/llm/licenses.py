@@ -1,10 +1,11 @@
 """License scans by conditional compression.
 
 A block of text compresses much better with a template as its dictionary if it holds that template's wording. The
-savings rank the templates, and each one that shares enough words with the block is then compared word by word.
+savings rank the templates. Going down that ranking, the first one that a word-by-word comparison confirms wins.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import Match, SequenceMatcher
@@ -31,13 +32,19 @@ CUES = "licen[sc]|copyright|rights|permission|distribut|released|warrant|liab|da
 
 _FINDINGS = (
     "doc_id long, findings array<struct<license: string, start: int, end: int, saved_bytes: int, similarity: double, "
-    "differences: array<struct<expected: string, found: string>>>>"
+    "differences: array<struct<expected: string, found: string>>, negated: boolean>>"
+)
+# A list number at the start of a line, which is skipped, an SPDX identifier, or a word with any decimals of a version.
+_WORD = re.compile(
+    r"^[^\w\n]*\d[.)](?=[ \t])|(?<=-(?i:identifier):)[ \t(]*([\w.+-]*[\w+])|([^\W_]+(?:\.\d+)*)", re.MULTILINE
 )
-# A list number at the start of a line, which is skipped, or a word, to which a version's decimals belong.
-_WORD = re.compile(r"^[^\w\n]*\d[.)](?=[ \t])|([^\W_]+(?:\.\d+)*)", re.MULTILINE)
 _SAME_WORD = {"licence": "license", "licenced": "licensed", "https": "http", "v": "version"}
-_NEGATIONS = {"not", "never", "no", "nor"}
+# English words of negation. "No" before a figure means "number".
+_NEGATION = re.compile(r"\b(?:not|never|neither|nor|none|nothing|cannot|no(?!\.?\s*\d))\b|n['’]t\b", re.IGNORECASE)
+# What ends the reach of a negation: the end of a sentence or clause, a blank line, or a line that starts in capitals.
+_CLAUSE_END = re.compile(r"""[.!?;:]["')]*\s|\b(?i:and|but)\b|\n(?=[^\w\n]*[\nA-Z])""")
 _NOTICE_WORDS = 20
+_NAME_WORDS = 12
 
 Words = tuple[str, ...]
 
@@ -49,11 +56,15 @@ class Finding(NamedTuple):
     saved_bytes: int
     similarity: float
     differences: list[tuple[str, str]]
+    negated: bool = False
 
     @property
     def merit(self) -> float:
         return (self.end - self.start) * (2 * self.similarity - 1)
 
+    def is_fragment_of(self, other: "Finding") -> bool:
+        return other.start <= self.start and self.end <= other.end and 2 * self.merit < other.merit
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -65,14 +76,16 @@ def scan_licenses(
 
     `templates` pairs licenses with their wordings, each of which must hold a match of the pattern `cues`. The words
     around the cues in a text form a candidate block if three in a row occur in some template. Case, punctuation,
-    line breaks and list numbers do not count.
+    line breaks and list numbers do not count, and a name may stand in place of a wording's `<bracketed words>`.
 
-    A finding has its `license`, its `start` and `end` in code points, the `saved_bytes`, its `similarity` and the
-    `differences` between the expected and the found words. A changed text is a finding down to `min_similarity`, but
-    is left out of `licenses`. A notice of under 20 words must be exact, and must not follow a negation.
+    A finding has its `license`, its `start` and `end` in code points, the `saved_bytes`, its `similarity`, the
+    `differences` between the expected and the found words, and whether its own clause has `negated` it. Changed and
+    negated findings are left out of `licenses`. A changed text is a finding down to `min_similarity`. A notice of under
+    20 words must be exact, since one changed word makes it that of another license.
 
-    Null and empty texts have no findings. Each row is scanned, also if it is repeated or its id is null. Of
-    templates that fit equally well, the first wins. Other columns are ignored. Nothing is shuffled.
+    A text of any length is scanned whole, and null and empty ones have no findings. Each row is scanned, also if it is
+    repeated or its id is null. Of templates that save equally much, the first ranks higher. Other columns are ignored,
+    an empty table gives no rows, and nothing is shuffled.
     """
     schema, pairs = StructType.fromDDL(_FINDINGS), [tuple(template) for template in templates]
     if blind := [name for name, wording in pairs if not re.search(cues, wording, re.IGNORECASE)]:
@@ -85,7 +98,7 @@ def scan_licenses(
             findings = [scanner.scan(text.as_py()) if cued else [] for text, cued in zip(batch["text"], has_cue)]
             yield pa.record_batch([batch["doc_id"], findings], to_arrow_schema(schema))
 
-    exact = F.filter("findings", lambda finding: F.size(finding.differences) == 0)
+    exact = F.filter("findings", lambda finding: (F.size(finding.differences) == 0) & ~finding.negated)
     scanned = spread(texts(docs)).mapInArrow(scan, schema)
     return scanned.select("doc_id", F.sort_array(F.array_distinct(exact["license"])).alias("licenses"), "findings")
 
@@ -97,6 +110,7 @@ class LicenseScanner:
         self._cue = re.compile(cues, re.IGNORECASE)
         self._licenses = [name for name, _ in templates]
         self._wordings = [_split(wording)[0] for _, wording in templates]
+        self._slots = [_name_slots(wording) for _, wording in templates]
         self._word_counts = [Counter(wording) for wording in self._wordings]
         self._thresholds = [min_similarity if len(wording) >= _NOTICE_WORDS else 1 for wording in self._wordings]
         self._longest = max(map(len, self._wordings))
@@ -106,10 +120,6 @@ class LicenseScanner:
         # Zstandard parses differently without any dictionary, so the yardstick gets one that matches nothing.
         self._plain = _compressor(("\0" * 8,))
         self._primed = [_compressor(wording) for wording in self._wordings]
-        self._full_savings = [
-            max(_size(self._plain, wording) - _size(primed, wording), 1)
-            for primed, wording in zip(self._primed, self._wordings)
-        ]
         self._best_in = lru_cache(maxsize=256)(self._best_in)
 
     def scan(self, text: str) -> list[Finding]:
@@ -121,7 +131,7 @@ class LicenseScanner:
             if not any(taken[finding.start : finding.end]):
                 taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 findings.append(finding._replace(start=spans[finding.start][0], end=spans[finding.end - 1][1]))
-        return sorted(findings, key=lambda finding: finding.start)
+        return _with_negations(text, sorted(findings, key=lambda finding: finding.start)) if findings else []
 
     def _blocks(self, words: Words) -> Iterator[tuple[int, int]]:
         """The stretches within reach of a cue. A long one is covered by windows that overlap by a whole template."""
@@ -144,42 +154,49 @@ class LicenseScanner:
             block = words[start:end]
             if not self._phrases.isdisjoint(self._phrases_in(block)) and (best := self._best_in(block)):
                 first, last = start + best.start, start + best.end
-                if last - first >= _NOTICE_WORDS or _NEGATIONS.isdisjoint(words[max(first - 2, 0) : first]):
-                    yield best._replace(start=first, end=last)
+                yield best._replace(start=first, end=last)
                 blocks += [(start, first), (last, end)]
 
     def _best_in(self, block: Words) -> Finding | None:
-        """Rank the templates by how much of their greatest possible saving they reach, and confirm all that may fit."""
+        """The best-ranked template that the block holds exactly, or else the best-ranked one that it holds changed.
+
+        A notice that is merely a fragment of a better-ranked, changed text does not count as exact.
+        """
         plain_size = _size(self._plain, block)
         saved = [plain_size - _size(primed, block) for primed in self._primed]
-        ranking = sorted(range(len(saved)), key=lambda number: -saved[number] / self._full_savings[number])
-        matcher, counts = SequenceMatcher(None, (), block, autojunk=False), Counter(block)
-        findings: list[Finding | None] = [None] * len(ranking)
-        for number in ranking:
-            if self._similarity_bound(counts, number) >= self._thresholds[number]:
-                findings[number] = self._confirm(matcher, number, saved[number])
-        return max(filter(None, findings), key=lambda finding: finding.merit, default=None)
+        matcher, counts, changed = SequenceMatcher(None, (), block, autojunk=False), Counter(block), []
+        for number in sorted(range(len(saved)), key=lambda number: -saved[number]):
+            may_fit = self._similarity_bound(counts, number) >= self._thresholds[number]
+            if may_fit and (finding := self._confirm(matcher, number, saved[number])):
+                if finding.differences:
+                    changed.append(finding)
+                elif not any(map(finding.is_fragment_of, changed)):
+                    return finding
+        return next(iter(changed), None)
 
     def _similarity_bound(self, counts: Counter[str], number: int) -> float:
         """The similarity if all words shared with the template stood in order and together. No match can exceed it."""
         expected = self._word_counts[number]
         shared = sum(min(expected[word], counts[word]) for word in expected.keys() & counts.keys())
-        return 2 * shared / (len(self._wordings[number]) + shared)
+        return 2 * shared / max(len(self._wordings[number]) - sum(map(len, self._slots[number])) + shared, 1)
 
     def _confirm(self, matcher: SequenceMatcher, number: int, saved_bytes: int) -> Finding | None:
         wording, block = self._wordings[number], matcher.b
         matcher.set_seq1(wording)
         if not (runs := _densest(matcher.get_matching_blocks()[:-1])):
             return None
-        start, end = runs[0].b, runs[-1].b + runs[-1].size
-        similarity = 2 * sum(run.size for run in runs) / (len(wording) + end - start)
+        start, end, gaps = runs[0].b, runs[-1].b + runs[-1].size, []
+        for before, after in zip([Match(0, start, 0), *runs], [*runs, Match(len(wording), end, 0)]):
+            first, found = before.a + before.size, block[before.b + before.size : after.b]
+            in_slot = any(slot.start <= first and after.a <= slot.stop for slot in self._slots[number])
+            if not in_slot or len(found) > _NAME_WORDS or _NEGATION.search(" ".join(found)):
+                gaps.append((wording[first : after.a], found))
+        shared = 2 * sum(run.size for run in runs)
+        similarity = shared / (shared + sum(len(expected) + len(found) for expected, found in gaps))
         if similarity < self._thresholds[number]:
             return None
-        gaps = [
-            (" ".join(wording[before.a + before.size : after.a]), " ".join(block[before.b + before.size : after.b]))
-            for before, after in zip([Match(0, start, 0), *runs], [*runs, Match(len(wording), end, 0)])
-        ]
-        return Finding(self._licenses[number], start, end, saved_bytes, similarity, list(filter(any, gaps)))
+        differences = [(" ".join(expected), " ".join(found)) for expected, found in gaps if expected or found]
+        return Finding(self._licenses[number], start, end, saved_bytes, similarity, differences)
 
     def _phrases_in(self, words: Words) -> Iterator[Words]:
         return zip(*[words[skipped:] for skipped in range(self._phrase_words)])
@@ -194,9 +211,26 @@ class LicenseScanner:
 
 def _split(text: str) -> tuple[Words, list[tuple[int, int]]]:
     """A text's words in their plain form, and where each stands."""
-    matches = [match for match in _WORD.finditer(text) if match[1]]
-    words = (match[1].lower().removesuffix(".0") for match in matches)
-    return tuple(_SAME_WORD.get(word, word) for word in words), [match.span() for match in matches]
+    matches = [match for match in _WORD.finditer(text) if match.lastindex]
+    words = (match[match.lastindex].lower().removesuffix(".0") for match in matches)
+    return tuple(_SAME_WORD.get(word, word) for word in words), [match.span(match.lastindex) for match in matches]
+
+
+def _name_slots(wording: str) -> list[range]:
+    """The places of the words in each pair of angle brackets."""
+    starts = [start for start, _ in _split(wording)[1]]
+    return [range(*[bisect_left(starts, edge) for edge in slot.span()]) for slot in re.finditer("<[^<>]*>", wording)]
+
+
+def _with_negations(text: str, findings: list[Finding]) -> list[Finding]:
+    """Mark the findings that follow a negation in their own clause."""
+    places = [[-1, *[match.start() for match in pattern.finditer(text)]] for pattern in (_NEGATION, _CLAUSE_END)]
+
+    def is_negated(finding: Finding) -> bool:
+        negation, clause_end = (found[bisect_left(found, finding.start) - 1] for found in places)
+        return negation > clause_end
+
+    return [finding._replace(negated=is_negated(finding)) for finding in findings]
 
 
 def _densest(runs: list[Match]) -> list[Match]:
