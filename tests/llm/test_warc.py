@@ -1,6 +1,8 @@
 """WARC round trips. The pages, the records quoted in them and the damaged files are made up for the tests."""
 
 import gzip
+import io
+import time
 from hashlib import sha1
 
 import pytest
@@ -9,6 +11,7 @@ from tests.llm.support import ODD_TEXTS, frame, table_rows
 from tests.support import as_tuples, assert_same_rows
 from wagelens.llm import queries
 from wagelens.llm.warc import payload_summary, read_warc, write_warc
+from wagelens.llm.warc_format import plain_successors
 
 PAGES = "page_id long, url string, html string"
 
@@ -64,6 +67,13 @@ def test_records_inside_payloads_are_not_read(spark, tmp_path, split_bytes):
     assert_same_rows(read_warc(spark, str(tmp_path), split_bytes).select("record_type", "payload"), expected)
 
 
+@pytest.mark.parametrize("false_header", [b"WARC/1.0\r\nWARC-Type: x\r\n", b"WARC/1.0\r\nContent-Length: 7\r\n"])
+def test_a_megabyte_of_false_headers_is_scanned_in_linear_time(false_header):
+    content, started = record(false_header * 45_000 + b"x"), time.process_time()
+    assert plain_successors(io.BytesIO(content), range(1 << 22), len(content)) == {0: len(content)}
+    assert time.process_time() - started < 1
+
+
 @pytest.mark.parametrize("split_bytes", [50, 1 << 20])
 def test_damage_is_reported_and_ends_only_its_own_file(spark, tmp_path, split_bytes):
     good, member = record(b"good"), stored_member(b"good")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wagelens.llm.corpus import or_empty
 from wagelens.llm.skew import salted_lookup
-from wagelens.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, decode_record, encode_record, successor
+from wagelens.llm.warc_format import decode_record, encode_record, gzip_successors, plain_successors
 from wagelens.session import materialize, send_with_tasks
 from wagelens.sources import filesystem
 
@@ -47,8 +47,8 @@ def write_warc(
     whole, and a task that is run again replaces its own.
 
     A null html is an empty payload and a null URL is `about:blank`; white space in a URL is percent-encoded. A
-    repeated row is written again, and a page without id is always a response. Other columns are ignored, and an
-    empty table leaves an empty folder.
+    repeated row is written again, a page without id is always a response, and a page of any size is one record. Other
+    columns are ignored, and an empty table leaves an empty folder.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, folder):
@@ -159,14 +159,9 @@ def _open(path: str) -> io.BufferedReader:
 
 def _propose_records(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     for path, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
-        magic = GZIP_MAGIC if path.endswith(".gz") else PLAIN_MAGIC
-        successors, exits = {}, {}
+        split, exits = range(start, start + split_bytes), {}
         with _open(path) as file:
-            file.seek(start)
-            content, found = file.read(split_bytes + len(magic) - 1), -1
-            while (found := content.find(magic, found + 1)) >= 0:
-                if following := successor(file, start + found, size):
-                    successors[start + found] = following
+            successors = gzip_successors(file, split) if path.endswith(".gz") else plain_successors(file, split, size)
         for offset, following in reversed(successors.items()):
             exits[offset] = exits.get(following, following)
         if successors:

@@ -49,22 +49,44 @@ def encode_record(page: dict, date: str, compress: bool) -> bytes:
     return zlib.compress(record, level=3, wbits=_GZIP_WINDOW) if compress else record
 
 
-def successor(file: BinaryIO, offset: int, size: int) -> int | None:
-    """Where the next record would start if one started at `offset`, or None if no whole record stands there."""
-    file.seek(offset)
-    head = file.read(_READ_BYTES)
-    if head.startswith(GZIP_MAGIC):
-        return _member_end(file, head)
-    if not _HEADER_START.match(head):
-        return None
-    while _BLANK_LINE not in head and (more := file.read(len(head))):
-        head += more
-    header, blank_line, _ = head.partition(_BLANK_LINE)
-    length = _CONTENT_LENGTH.search(header + blank_line)
-    if not length or (block_end := offset + len(header) + len(blank_line) + int(length[1])) >= size:
-        return None
-    file.seek(block_end)
-    return block_end + len(_BLANK_LINE) if file.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+def plain_successors(file: BinaryIO, split: range, size: int) -> dict[int, int]:
+    """For each offset in a `split` of a plain file at which a whole record stands, where the next one would start.
+
+    Headers that a payload quotes may share one blank line and one length, so neither is searched for twice.
+    """
+    file.seek(split.start)
+    content = file.read(len(split) + _READ_BYTES)
+    starts = [header.start() for header in _HEADER_START.finditer(content) if header.start() < len(split)]
+    while starts and content.find(_BLANK_LINE, starts[-1]) < 0 and (more := file.read(len(content))):
+        content += more
+    block_ends, blank_line, length = {}, -1, None
+    for start in starts:
+        if blank_line < start:
+            blank_line = content.find(_BLANK_LINE, start)
+        if not length or length.start() < start:
+            length = _CONTENT_LENGTH.search(content, start)
+        if blank_line < 0 or not length:
+            break
+        if length.start() < blank_line:
+            block_ends[split.start + start] = split.start + blank_line + len(_BLANK_LINE) + int(length[1])
+
+    def is_closed(block_end: int) -> bool:
+        file.seek(min(block_end, size))
+        return file.read(len(_BLANK_LINE)) == _BLANK_LINE
+
+    closed = set(filter(is_closed, sorted(set(block_ends.values()))))
+    return {offset: end + len(_BLANK_LINE) for offset, end in block_ends.items() if end in closed}
+
+
+def gzip_successors(file: BinaryIO, split: range) -> dict[int, int]:
+    """For each offset in a `split` at which a gzip member with one whole record stands, where that member ends."""
+    file.seek(split.start)
+    content, successors = file.read(len(split) + len(GZIP_MAGIC) - 1), {}
+    for offset in [split[magic.start()] for magic in re.finditer(GZIP_MAGIC, content)]:
+        file.seek(offset)
+        if end := _member_end(file, file.read(_READ_BYTES)):
+            successors[offset] = end
+    return successors
 
 
 def decode_record(stored: bytes) -> dict:
