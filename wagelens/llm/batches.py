@@ -57,6 +57,11 @@ class WordCache:
         self._words = pa.array([], pa.string())
         self._results = analyse(self._words)
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that the words and their results take."""
+        return self._words.nbytes + self._results.nbytes
+
     def look_up(self, words: pa.Array) -> pa.RecordBatch:
         """One row of results for each of `words`, in their order."""
         if len(self._words) > self._capacity:
