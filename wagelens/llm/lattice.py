@@ -25,9 +25,9 @@ _CHARACTERS_AT_ONCE = 1 << 18
 
 
 class PieceLattice:
-    """All ways of spelling words with a model's pieces. A path scores the sum of its pieces' scores."""
+    """All ways of spelling words with a model's pieces. A path scores the sum of `scores`, or of the model's own."""
 
-    def __init__(self, model: SentencePieceProcessor):
+    def __init__(self, model: SentencePieceProcessor, scores: np.ndarray | None = None):
         ids = range(model.get_piece_size())
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         self._pieces = {model.id_to_piece(i): i for i in ids if not any(is_kind(i) for is_kind in special)}
@@ -35,7 +35,7 @@ class PieceLattice:
         self._unknown = model.unk_id()
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._has_bytes = self._unknown not in self._byte_ids
-        self._scores = np.array([*map(model.get_score, ids), -np.inf])
+        self._scores = np.array([*(map(model.get_score, ids) if scores is None else scores), -np.inf])
         self._scores[self._unknown] = self._scores[list(self._pieces.values())].min() - _UNKNOWN_PENALTY
         prefixes = sorted({piece[:end] for piece in self._pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}

@@ -21,34 +21,57 @@ send_with_tasks(__name__)
 
 _SPACE = "▁"
 _IDS_AT_ONCE = 1 << 18
+# Appended to a model file, this protobuf field stops the model from adding a leading space and from trimming spaces.
+_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
 _SEGMENTATIONS = pa.schema(
     dict(doc_id=pa.int64(), rank=pa.int32(), score=pa.float64(), ids=pa.list_(pa.int32()), lossless=pa.bool_())
 )
 
 
-def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3) -> DataFrame:
+def piece_log_probabilities(docs: DataFrame, model_path: str) -> np.ndarray:
+    """For each piece id, the logarithm of its share of the model's own encoding of all texts, counted from one.
+
+    Each task returns one count per piece. Null and empty texts add nothing, repeated rows count, other columns are
+    ignored, and an empty table makes all pieces equally likely.
+    """
+    codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = codec.value.count_pieces(batch["text"].to_pylist() for batch in text_slices(batches, text_bytes=2 << 20))
+        yield pa.record_batch({"id": np.arange(len(uses)), "uses": uses})
+
+    counted = spread(texts(docs).select("text")).mapInArrow(count, "id long, uses long").groupBy("id").sum("uses")
+    ids, found = (column.to_numpy() for column in counted.toArrow().columns)
+    codec.destroy()
+    uses = np.bincount(ids, found, SentencePieceProcessor(model_file=model_path).get_piece_size()) + 1
+    # With few binary places, a path has the same score in whatever order its pieces are added up.
+    return np.rint(np.log(uses / uses.sum()) * 2**16) / 2**16
+
+
+def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3, scores: np.ndarray | None = None) -> DataFrame:
     """The `n_best` highest-scoring segmentations of each whole text: `doc_id`, `rank` from 1, `score` and `ids`.
 
     `lossless` says whether decoding the ids gives the text back. It does not where the model normalises text, or
     where a text holds U+2581, SentencePiece's own sign for a space.
 
-    A segmentation scores the sum of its pieces' scores. For a unigram model that is its log-probability, and rank 1 is
-    the usual encoding. A BPE model scores pieces by merge order, so rank 1 may differ from what merging gives.
+    A segmentation scores the sum of its pieces' `scores`. They default to the model's own, which for a unigram model
+    are log-probabilities. Those of a BPE model are only merge ranks, so give it `piece_log_probabilities`.
 
     A text with fewer segmentations has fewer rows, and tied ones come in a fixed order. A null or empty text has one
-    row, without ids. Each row is encoded, also if it is repeated or its id is null. Other columns are ignored.
+    row, without ids. Each row is encoded, also if it is repeated or its id is null. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
-    codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path))
+    codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path, scores))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_bytes=2 << 20):
             values = batch["text"].to_pylist()
-            rows, ranks, scores, paths = zip(*codec.value.encode(values, n_best))
+            rows, ranks, totals, paths = zip(*codec.value.encode(values, n_best))
             ids = pa.ListArray.from_arrays(offsets_of([len(path) for path in paths]), np.concatenate(paths))
             lossless = [text == values[row] for row, text in zip(rows, codec.value.decode(ids))]
-            yield pa.record_batch([batch["doc_id"].take(list(rows)), ranks, scores, ids, lossless], _SEGMENTATIONS)
+            yield pa.record_batch([batch["doc_id"].take(list(rows)), ranks, totals, ids, lossless], _SEGMENTATIONS)
 
     return spread(texts(docs)).mapInArrow(encode, from_arrow_schema(_SEGMENTATIONS))
 
@@ -70,8 +93,16 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
 class PieceCodec:
     """A SentencePiece model to broadcast. Each Python worker builds its lattice once and keeps its words."""
 
-    def __init__(self, model_path: str):
-        self._definition = Path(model_path).read_bytes()
+    def __init__(self, model_path: str, scores: np.ndarray | None = None):
+        self._definition, self._scores = Path(model_path).read_bytes(), scores
+
+    def count_pieces(self, slices: Iterable[list[str]]) -> np.ndarray:
+        """How often the model's own encoding of the texts uses each piece."""
+        uses = np.zeros(self._model.get_piece_size(), np.int64)
+        for values in slices:
+            words, _ = self._lattice.words([self._model.normalize(text) for text in values])
+            uses += np.bincount(self._own_encodings.look_up(words)["ids"].flatten().to_numpy(), minlength=len(uses))
+        return uses
 
     def encode(self, values: list[str], n_best: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """The row, rank, score and ids of each text's best segmentations.
@@ -111,7 +142,17 @@ class PieceCodec:
 
     @cached_property
     def _lattice(self) -> PieceLattice:
-        return PieceLattice(self._model)
+        return PieceLattice(self._model, self._scores)
+
+    @cached_property
+    def _own_encodings(self) -> WordCache:
+        model = SentencePieceProcessor(model_proto=self._definition + _SPACES_AS_THEY_ARE)
+
+        def encode(words: pa.Array) -> pa.RecordBatch:
+            ids = model.encode(words.to_pylist(), num_threads=1) if len(words) else []
+            return pa.record_batch({"ids": pa.array(ids, pa.list_(pa.int32()))})
+
+        return WordCache(encode, capacity=600_000)
 
     @cached_property
     def _cache(self) -> WordCache:
