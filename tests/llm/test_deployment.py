@@ -14,7 +14,8 @@ from wagelens import build_session
 from wagelens.llm import queries
 
 spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
-for name in ("license_findings", "best_segmentations", "toxicity_scores", "archived_pages", "packed_pieces"):
+names = "license_findings best_segmentations toxicity_scores archived_pages packed_pieces main_texts token_alignments"
+for name in names.split():
     assert getattr(queries, name)(spark, sys.argv[2]).toArrow().num_rows
 """
 

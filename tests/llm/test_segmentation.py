@@ -1,6 +1,9 @@
 """N-best segmentations against an enumeration of all of them, and against SentencePiece's own search."""
 
+import math
 import random
+from collections import Counter
+from heapq import nlargest
 from pathlib import Path
 
 import pytest
@@ -10,7 +13,7 @@ from tests.llm.support import ODD_ROWS, frame, prose, table_rows
 from tests.support import as_tuples, assert_same_rows
 from wagelens.llm import queries
 from wagelens.llm.corpus import tokenizer_file
-from wagelens.llm.segmentation import decode_ids, encode_n_best
+from wagelens.llm.segmentation import decode_ids, encode_n_best, piece_log_probabilities
 
 
 @pytest.fixture(scope="module")
@@ -67,9 +70,47 @@ def test_scores_agree_with_sentencepiece_on_a_unigram_model(spark, path, tmp_pat
         assert [score for score, _ in found] == expected
 
 
-def test_sample_documents_decode_to_themselves(spark, small_dir, model):
+def plain_log_probabilities(model, texts):
+    uses = Counter(range(model.get_piece_size())) + Counter(piece for text in texts for piece in model.encode(text))
+    total = uses.total()
+    return [math.log(uses[piece] / total) for piece in range(model.get_piece_size())]
+
+
+@pytest.fixture(scope="module")
+def sample(spark, small_dir):
     documents = dict(table_rows(small_dir, "documents", "doc_id", "text"))
-    rows = as_tuples(queries.best_segmentations(spark, small_dir))
+    return documents, sorted(as_tuples(queries.best_segmentations(spark, small_dir)))
+
+
+def test_sample_scores_are_the_three_best_by_plain_dynamic_programming(sample, model):
+    documents, rows = sample
+    scores = plain_log_probabilities(model, documents.values())
+    pieces = {model.id_to_piece(i): score for i, score in enumerate(scores) if i > 2 and not model.is_byte(i)}
+    unknown, expected = min(pieces.values()) - 10, []
+    for _, text in sorted(documents.items()):
+        text, best = model.normalize(text), [[0.0]]
+        for end in range(1, len(text) + 1):
+            steps = [(start, pieces.get(text[start:end])) for start in range(max(end - 16, 0), end - 1)]
+            steps.append((end - 1, pieces.get(text[end - 1], unknown)))
+            best.append(nlargest(3, [before + score for start, score in steps if score for before in best[start]]))
+        expected += best[-1]
+    assert [row[2] for row in rows] == pytest.approx(expected, rel=1e-6)
+
+
+def test_the_best_segmentation_is_about_as_long_as_the_models_own(sample, model):
+    documents, rows = sample
+    own = sum(len(model.encode(text)) for text in documents.values())
+    assert sum(len(ids) for _, rank, _, ids, _ in rows if rank == 1) == pytest.approx(own, rel=0.02)
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS * 2, []], ids=["odd", "empty"])
+def test_piece_probabilities_are_those_of_the_models_own_encoding(spark, path, model, rows):
+    expected = plain_log_probabilities(model, [text or "" for _, text in rows])
+    assert piece_log_probabilities(frame(spark, rows), path).tolist() == pytest.approx(expected, abs=1e-5)
+
+
+def test_sample_documents_decode_to_themselves(sample, model):
+    documents, rows = sample
     assert {row[0] for row in rows} == set(documents) and {row[1] for row in rows} == {1, 2, 3}
     assert all(lossless and model.decode(ids) == documents[doc_id] for doc_id, _, _, ids, lossless in rows)
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from wagelens.frames import literal_rows
 from wagelens.llm import simhash, warc
+from wagelens.llm.alignment import align_tokens, with_link_statistics
 from wagelens.llm.chat import rotate_perspectives
 from wagelens.llm.corpus import read_corpus, tokenizer_file
 from wagelens.llm.digest_index import DigestIndex, text_digests
 from wagelens.llm.licenses import scan_licenses
 from wagelens.llm.near_duplicates import near_duplicate_groups
 from wagelens.llm.packing import pack_documents
-from wagelens.llm.segmentation import encode_n_best
+from wagelens.llm.segmentation import encode_n_best, piece_log_probabilities
+from wagelens.llm.site_templates import extract_main_text
 from wagelens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wagelens.llm.url_filter import judge_urls
 from wagelens.session import scratch_path
@@ -26,6 +28,7 @@ URL_RULES = [
 ]
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 FOLDS = 5
@@ -43,8 +46,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The piece ids of every document's three best segmentations, each checked by decoding it."""
-    return encode_n_best(read_corpus(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    """The piece ids of every document's three likeliest segmentations, each checked by decoding it."""
+    docs, model_path = read_corpus(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_n_best(docs, model_path, scores=piece_log_probabilities(docs, model_path))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +103,21 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article without its site's template, and how many characters were removed on what grounds."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length, "template_chars", "markup_chars")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, with a digest of its groups if it has any."""
+    paths = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read_corpus(spark, data_dir, "documents"), *paths).withColumn("groups_sha256", digest)
+    rated = with_link_statistics(aligned.drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
