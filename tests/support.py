@@ -134,6 +134,11 @@ def exported_lines(store, name):
     return files[0][:1] + [line for lines in files for line in lines[1:]]
 
 
+def stored_files(store):
+    """Every file of a store with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*") if path.is_file()}
+
+
 class Stop(BaseException):
     """Stands for the process being killed: no `except Exception` can catch it."""
 

@@ -1,13 +1,14 @@
 """The table store, its exports, and the shared scratch folder."""
 
 import json
-from collections import defaultdict
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import Stop, as_tuples, assert_same_rows, exported_lines, load, stopping_at
@@ -60,7 +61,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(store, rows):
     assert_same_rows(store.read("t"), [("a", 5), (None, 6), ("b", 4), ("c", 8), ("c", 9)])
 
 
-def test_many_upserts_are_folded_into_few_folders(store, rows):
+def test_many_upserts_leave_few_folders(store, rows):
     for value in range(20):
         store.upsert("t", rows((str(value % 3), value)), ["key"])
     table = store.read("t")
@@ -68,14 +69,44 @@ def test_many_upserts_are_folded_into_few_folders(store, rows):
     assert len({Path(file).parent for file in table.inputFiles()}) < 8
 
 
-def test_small_upserts_leave_the_bulk_alone_and_their_files_stay_few(spark, store, rows):
-    bulk = store.replace("t", spark.range(100_000).selectExpr("cast(id AS string) AS key", "-1 AS value")).inputFiles()
-    for value in range(100):
+def test_untouched_partitions_keep_their_files_and_the_folders_stay_few(spark, store, rows):
+    bulk = spark.range(100_000).selectExpr("cast(id AS string) AS key", "-1 AS value")
+    files = store.upsert("t", bulk, ["key"], partitioning="int(key) div 10000").inputFiles()
+    for value in range(25):
         store.upsert("t", rows((str(value), value)), ["key"], cleared=rows((str(value - 1), 0)))
-    assert set(bulk) <= set(store.read("t").inputFiles())
-    assert as_tuples(store.read("t").where("key < 100")) == [("99", 99)] and store.read("t").count() == 100_000 - 99
+    table = store.read("t")
+    assert {Path(file).parent.name for file in {*files} - {*table.inputFiles()}} == {"_partition=0"}
+    assert as_tuples(table.where("key < 25")) == [("24", 24)] and table.count() == 100_000 - 24
+    assert store.read_beside("t", rows(("99999", 0))).count() == 10_000
     assert len(list(Path(store.path("t")).glob("_versions/*.json"))) == 2
-    assert len(list(Path(store.path("t")).iterdir())) <= 20
+    assert len(list(Path(store.path("t")).rglob("*.parquet"))) == 9 + 2 * 2
+
+
+def test_the_files_of_a_table_hold_just_its_rows_after_any_writes(spark, store, rows):
+    rng, expected = random.Random(1), []
+    for step in range(12):
+        batch, cleared = ([(rng.choice([None, *"abcdefghij"]), step) for _ in range(size)] for size in (5, 2))
+        if step in (0, 7):
+            store.append("t", rows(*batch))
+        else:
+            store.upsert("t", rows(*batch), ["key"], cleared=rows(*cleared))
+            expected = [row for row in expected if row[0] not in dict(batch + cleared)]
+        expected += batch
+    assert_same_rows(spark.read.parquet(*store.read("t").inputFiles()), expected)
+
+
+def test_a_stopped_or_empty_upsert_changes_nothing(store, rows):
+    files = store.upsert("wages", rows(("a", 1), ("b", 2)), ["key"]).inputFiles()
+    with stopping_at("wages"):
+        store.upsert("wages", rows(("a", 3)), ["key"], cleared=rows(("b", 0)))
+    assert store.upsert("wages", rows(), ["key"], cleared=rows()).isEmpty()
+    assert sorted(store.read("wages").inputFiles()) == sorted(files)
+    assert len(list(Path(store.path("wages")).glob("_versions/*.json"))) == 1
+
+
+def test_a_partitioning_by_more_than_the_key_is_refused(store, rows):
+    with pytest.raises(AnalysisException, match="value"):
+        store.upsert("t", rows(("a", 1)), ["key"], partitioning="value")
 
 
 def test_the_number_of_readable_versions_is_a_setting(store, rows, configure):
@@ -87,7 +118,7 @@ def test_the_number_of_readable_versions_is_a_setting(store, rows, configure):
 def test_files_of_an_earlier_run_are_listed_but_never_removed(store, rows, monkeypatch):
     earlier = store.replace("t", rows(("a", 0)))
     path = store.export_csv("t", earlier)
-    monkeypatch.setattr(store_module, "_own_files", defaultdict(store_module._OwnFiles))
+    monkeypatch.setattr(store_module, "_PROCESS", "later")
     for value in (1, 2, 3):
         assert store.export_csv("t", store.replace("t", rows(("a", value)))) == path
     assert as_tuples(earlier) == [("a", 0)] and as_tuples(store.read_csv_export("t")) == [("a", 3)]
@@ -109,13 +140,32 @@ def test_an_export_keeps_its_path_leaves_one_copy_and_outlasts_a_stop(store, row
     assert [file.parent.name for file in folder.rglob("*.csv")] == ["current"]
 
 
+@pytest.mark.parametrize("next_use", ["opening", "asking"])
+def test_an_export_stopped_between_its_renames_is_mended_at_the_next_use(spark, store, rows, next_use):
+    current, rename = Path(store.export_csv("wages", rows(("a", 1)))), filesystem.rename
+
+    def stop_at_the_second(spark, path, new_path):
+        if new_path == str(current):
+            raise Stop
+        rename(spark, path, new_path)
+
+    with mock.patch.object(filesystem, "rename", stop_at_the_second), pytest.raises(Stop):
+        store.export_csv("wages", rows(("a", 2)))
+    assert not current.exists()
+    if next_use == "opening":
+        TableStore(spark, store.root)
+    else:
+        assert store.export_path("wages") == str(current)
+    assert [line for file in current.glob("*.csv") for line in file.read_text().split()[1:]] == ["a,2"]
+
+
 def test_unused_folders_are_those_that_the_table_no_longer_reads(store, rows, configure):
     configure({KEPT_VERSIONS_SETTING: "3"})
-    old = store.replace("t", rows(("a", 1)))
-    store.replace("t", rows(("a", 2)))
-    store.upsert("t", rows(("b", 3)), ["key"])
-    [unused] = store.unused_folders("t")
-    assert all(unused in file for file in old.inputFiles())
+    old = store.replace("t", rows(("0", 1))).inputFiles()
+    old += store.upsert("t", rows(("1", 2), ("2", 2)), ["key"], partitioning="key").inputFiles()
+    store.upsert("t", rows(("2", 3)), ["key"])
+    superseded = {str(Path(file.removeprefix("file://")).parent) for file in {*old} - {*store.read("t").inputFiles()}}
+    assert store.unused_folders("t") == sorted(superseded) and len(superseded) == 2
 
 
 def test_rows_of_another_shape_are_refused(store, rows):

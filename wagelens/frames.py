@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the rows whose keys occur in `other`. Null keys equal each other."""
+    return _matched(rows, other, keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the rows whose keys do not occur in `other`. Null keys equal each other."""
+    return _matched(rows, other, keys, "left_anti")
+
+
+def _matched(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     wanted = other.select(*[F.col(key).alias(f"wanted_{key}") for key in keys]).distinct()
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], "left_semi")
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], how)
 
 
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -42,3 +52,9 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def equal_ranges(column: str, first: int, last: int, parts: int) -> list[Column]:
+    """So many conditions that cut the values from `first` to `last` into rising ranges. They reach the Parquet scan."""
+    starts = [first + (last - first + 1) * part // parts for part in range(parts + 1)]
+    return [F.col(column).between(start, end - 1) if start < end else F.lit(False) for start, end in pairwise(starts)]

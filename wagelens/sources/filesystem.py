@@ -42,12 +42,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    filesystem, hadoop_path = locate(spark, path)
-    return filesystem.getContentSummary(hadoop_path).getLength()
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not in use."""
     (filesystem, old), (_, new) = locate(spark, path), locate(spark, new_path)

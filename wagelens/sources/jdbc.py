@@ -62,8 +62,12 @@ class JdbcServing:
         with self._staged(table, batches.select(BATCH)) as staged_batches:
             self._load(table, rows, superseded=_has_key_in(staged_batches))
 
-    def upsert(self, table: ServingTable, rows: DataFrame) -> None:
-        self._load(table, rows, superseded=_has_key_in("{staging}"))
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        if deleted is None:
+            self._load(table, rows, superseded=_has_key_in("{staging}"))
+            return
+        with self._staged(table, deleted.select(*table.key).union(rows.select(*table.key))) as staged_keys:
+            self._load(table, rows, superseded=_has_key_in(staged_keys))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         self._load(table, rows, superseded="1 = 1")

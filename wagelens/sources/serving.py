@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wagelens.functions.numbers import MONEY
-from wagelens.sources.store import TableStore
+from wagelens.sources.store import UNDIVIDED, TableStore
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,8 @@ class Serving(Protocol):
     def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
         """Put the rows in place of all that the table holds of these batches. A batch without rows is removed."""
 
-    def upsert(self, table: ServingTable, rows: DataFrame) -> None:
-        """Add the rows, each in place of the one with its key."""
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Add the rows, each in place of the one with its key, and remove those with the keys in `deleted`."""
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -127,10 +127,15 @@ class StoredServing:
         return self._tables.read(table.name)
 
     def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
-        self._tables.upsert(table.name, rows, BATCH, cleared=batches)
+        self._tables.upsert(table.name, rows, BATCH, batches, self._partitioning(table))
 
-    def upsert(self, table: ServingTable, rows: DataFrame) -> None:
-        self._tables.upsert(table.name, rows, list(table.key))
+    def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        self._tables.upsert(table.name, rows, list(table.key), deleted, self._partitioning(table))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         self._tables.replace(table.name, rows)
+
+    def _partitioning(self, table: ServingTable) -> str | None:
+        if "batch_id" in (table.key or BATCH):
+            return self._tables.by_runs("batch_id")
+        return UNDIVIDED if table in (WAGES_BY_SOURCE, WAGES_COMPARISON) else None

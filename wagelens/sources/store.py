@@ -5,6 +5,8 @@ folder, and only then does a small numbered file name the folders that make up t
 the highest number, so they see the old table or the new one. A table has one writer at a time.
 An export's files lie at the fixed path `exports/<name>/current`, for readers that know nothing of this.
 
+A table that is kept by key is divided into partitions, and an upsert rewrites just those that it touches.
+
 A process removes the superseded folders and version files that it wrote itself, so a long-running job does not
 pile them up. It never removes those of an earlier run; `unused_folders` lists them for a retention job.
 """
@@ -12,29 +14,34 @@ pile them up. It never removes those of an earlier run; `unused_folders` lists t
 import json
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.frames import union_all
+from wagelens.frames import union_all, without_keys_of
 from wagelens.session import scratch_path
 from wagelens.sources import filesystem
 from wagelens.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-# The session setting for how many versions of a table stay readable, the current one included.
+# Session settings: how many versions of a table stay readable, and how a table is divided at its first upsert.
 KEPT_VERSIONS_SETTING = "spark.wagelens.store.keptVersions"
+KEY_BUCKETS_SETTING = "spark.wagelens.store.keyBuckets"
+RUNS_PER_PARTITION_SETTING = "spark.wagelens.store.runsPerPartition"
+_DEFAULTS = {KEPT_VERSIONS_SETTING: 2, KEY_BUCKETS_SETTING: 8, RUNS_PER_PARTITION_SETTING: 64}
+
+# The partitioning for a table that stays small.
+UNDIVIDED = "0"
 
-_KEPT_VERSIONS = 2
-_VERSION = "_version"
-_CLEARED = "_cleared"
+# Starts the name of every folder that this process writes.
+_PROCESS = uuid.uuid4().hex
+_PARTITION = "_partition"
 _CURRENT = "current"
-_MOST_PATCHES = 16
 _LOGGED_REPORT_ROWS = 20
 
 
@@ -44,34 +51,29 @@ class MissingTableError(LookupError):
 
 @dataclass
 class _Version:
-    """One state of a table: its folders, and the folders of upserted rows that override them by key."""
+    """One state of a table. A folder whose name ends in `_partition=<number>` has rows of that partition only."""
 
     number: int
     schema: dict
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    partitioning: str | None = None
     properties: dict = field(default_factory=dict)
-
-
-@dataclass
-class _OwnFiles:
-    """The versions and folders of one table that this process has written and not yet removed."""
-
-    versions: list[_Version] = field(default_factory=list)
-    folders: set[str] = field(default_factory=set)
-
-
-_own_files: dict[str, _OwnFiles] = defaultdict(_OwnFiles)
+    process: str = ""
 
 
 class TableStore:
     """Named Parquet tables, CSV or JSON exports and reports under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the store at `root`, or start a new one in the shared scratch folder."""
+        """Open the store at `root`, or start a new one in the shared scratch folder.
+
+        An export that a stopped job left without its fixed path gets it back here.
+        """
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        if filesystem.exists(spark, self.path("exports")):
+            for name in filesystem.child_names(spark, self.path("exports")):
+                self._move_into_place(f"exports/{name}")
 
     def path(self, name: str) -> str:
         """The folder of that name inside the store."""
@@ -88,9 +90,21 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame while its version is kept."""
         version = self._require(name)
-        if not version.patches:
-            return self._scan(name, version.folders, StructType.fromJson(version.schema))
-        return self._patched(name, version).where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
+        return self._scan(name, version.folders, StructType.fromJson(version.schema))
+
+    def read_beside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `read`, but only the partitions that `rows` would belong to. The others are not even listed."""
+        version = self._require(name)
+        wanted = _partitions_of(rows, version.partitioning) if version.partitioning else set()
+        return self._scan(name, _folders_of(wanted, version), StructType.fromJson(version.schema))
+
+    def partitioning(self, name: str) -> str | None:
+        """What divides the table into partitions. None if it is absent, or had no upsert since it was replaced."""
+        return version.partitioning if (version := self._latest(name)) else None
+
+    def by_runs(self, column: str = "run_id") -> str:
+        """The partitioning that keeps consecutive runs or batches together, so that new ones leave the old alone."""
+        return f"{column} div {self._setting(RUNS_PER_PARTITION_SETTING)}"
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
@@ -120,44 +134,62 @@ class TableStore:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all of `rows` to the table, or none of them if the job stops."""
         version = self._successor(name, rows)
-        if version.patches:
-            raise ValueError(f"{name} is kept by key; use upsert")
         version.folders.append(self._write(name, rows))
         self._commit(name, version)
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str], cleared: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: list[str],
+        cleared: DataFrame | None = None,
+        partitioning: str | None = None,
+    ) -> DataFrame:
         """Put `rows` in place of all stored rows with the same keys, and return them as stored.
 
         The keys in `cleared` lose their stored rows in the same step, even if `rows` has none for them. Null keys equal
-        each other, and a key may have several rows. Only the changes are written, so the cost follows the batch.
+        each other, and a key may have several rows. With nothing to put or clear, the table is left as it is.
+
+        `partitioning` is an SQL expression that makes a whole number of the key's columns, by default a hash bucket.
+        The first upsert settles it. Only the partitions of the given keys are read and written again.
         """
         version = self._successor(name, rows)
-        if version.patches and version.key != list(key):
-            raise ValueError(f"{name} is keyed by {version.key}, not by {key}")
-        version.key = list(key)
-        if len(version.patches) >= _MOST_PATCHES:
-            version = self._folded(name, version)
-        marks = [] if cleared is None else [cleared.select(*key, F.lit(True).alias(_CLEARED))]
-        folder = self._write(name, union_all([rows, *marks]).withColumn(_VERSION, F.lit(version.number).cast("bigint")))
-        (version.patches if version.folders or version.patches or marks else version.folders).append(folder)
+        was_settled = version.partitioning is not None
+        buckets = f"pmod(xxhash64({', '.join(key)}), {self._setting(KEY_BUCKETS_SETTING)})"
+        version.partitioning = version.partitioning or partitioning or buckets
+        # This fails if the partitioning needs more than the key, in which case an old row could lie elsewhere.
+        key_types = rows.select(key).withColumn(_PARTITION, F.expr(version.partitioning)).dtypes[:-1]
+        added = self._write_partitions(name, rows, version.partitioning)
+        stored = self._scan(name, added, rows.schema)
+        touched, superseded = set(map(_partition_in, added)), [stored.select(key)]
+        if cleared is not None and version.folders:
+            superseded.append(cleared.select(*[F.col(column).cast(kind) for column, kind in key_types]))
+            touched |= _partitions_of(superseded[-1], version.partitioning)
+        if was_settled and not touched:
+            return stored
+        if stale := _folders_of(touched, version):
+            kept = without_keys_of(self._scan(name, stale, rows.schema), union_all(superseded), key)
+            added += self._write_partitions(name, kept, version.partitioning)
+        version.folders = sorted({*version.folders, *added} - {*stale})
         self._commit(name, version)
-        return self._with_marks(name, [folder], rows.schema).where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
+        return stored
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
         """Replace the export of that name with the files that `write` puts in a new folder, and return its fixed path.
 
         The old files stay at that path until the new ones are complete; then two renames exchange them.
         """
-        name, folder = f"exports/{name}", self._new_folder(f"exports/{name}")
+        name, folder = f"exports/{name}", _new_folder()
         root = self.path(name)
+        self._move_into_place(name)
         version = _Version(self._next_number(name), rows.schema.jsonValue(), [folder])
         write(rows, f"{root}/{folder}")
         filesystem.create_once(self.spark, f"{root}/{folder}/_folder", folder)
         self._commit(name, version)
         if superseded := filesystem.read_last_match(self.spark, f"{root}/{_CURRENT}/_folder"):
             filesystem.rename(self.spark, f"{root}/{_CURRENT}", f"{root}/{superseded}")
-        filesystem.rename(self.spark, f"{root}/{folder}", f"{root}/{_CURRENT}")
-        self._retire(name, kept_versions=1)
+        self._move_into_place(name)
+        self._retire(name, version, kept_versions=1)
         return f"{root}/{_CURRENT}"
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
@@ -169,8 +201,9 @@ class TableStore:
         return self.export(name, lines, lambda rows, path: rows.write.text(path))
 
     def export_path(self, name: str) -> str:
-        """The folder of an export's current files: its fixed path, unless a job stopped before moving them there."""
+        """The folder of an export's newest files: its fixed path, unless a stopped job left the older ones there."""
         name = f"exports/{name}"
+        self._move_into_place(name)
         unmoved = f"{self.path(name)}/{self._require(name).folders[0]}"
         return unmoved if filesystem.exists(self.spark, unmoved) else f"{self.path(name)}/{_CURRENT}"
 
@@ -189,56 +222,49 @@ class TableStore:
 
     def unused_folders(self, name: str) -> list[str]:
         """The folders of a table, or of `exports/<name>`, that are left from old versions and unfinished writes."""
-        version = self._require(name)
-        in_use = {"_versions", _CURRENT, *version.folders, *version.patches}
-        children = filesystem.child_names(self.spark, self.path(name))
-        return [f"{self.path(name)}/{child}" for child in children if child not in in_use]
-
-    def _patched(self, name: str, version: _Version) -> DataFrame:
-        """The rows and clearing marks that no later patch overrides."""
-        schema = StructType.fromJson(version.schema)
-        rows = self._with_marks(name, version.folders + version.patches, schema)
-        patches = self._with_marks(name, version.patches, schema)
-        newest = patches.groupBy(version.key).agg(F.max(_VERSION).alias(_VERSION))
-        overridden = [rows[c].eqNullSafe(newest[c]) for c in version.key] + [rows[_VERSION] < newest[_VERSION]]
-        return rows.join(newest, overridden, "left_anti")
-
-    def _folded(self, name: str, version: _Version) -> _Version:
-        """Merge the newer patches into one, along with each older folder that is no larger than they are together.
-
-        The bulk of a table is thus rewritten only once it has taken in changes of its own size.
-        """
-        root = self.path(name)
-        bulk = sum(filesystem.size(self.spark, f"{root}/{folder}") for folder in version.folders)
-        sizes = [filesystem.size(self.spark, f"{root}/{folder}") for folder in version.patches]
-        first = len(sizes) // 2
-        while first and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        if first or bulk > sum(sizes):
-            merged = self._patched(name, replace(version, folders=[], patches=version.patches[first:]))
-            return replace(version, patches=[*version.patches[:first], self._write(name, merged)])
-        whole = self.read(name).sortWithinPartitions(*version.key)
-        return replace(version, folders=[self._write(name, whole)], patches=[])
-
-    def _with_marks(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
-        marked = StructType([*schema, *StructType.fromDDL(f"{_VERSION} bigint, {_CLEARED} boolean")])
-        return self._scan(name, folders, marked).fillna({_VERSION: 0, _CLEARED: False})
-
-    def _new_folder(self, name: str) -> str:
-        folder = uuid.uuid4().hex
-        _own_files[self.path(name)].folders.add(folder)
-        return folder
+        root, folders = self.path(name), self._require(name).folders
+        parents = {folder.partition("/")[0] for folder in folders}
+        present = filesystem.child_names(self.spark, root)
+        present += [partition for parent in parents - {*folders} for partition in self._partition_folders(name, parent)]
+        return [f"{root}/{folder}" for folder in sorted({*present} - {"_versions", _CURRENT, *parents, *folders})]
+
+    def _move_into_place(self, name: str) -> None:
+        """Move an export's newest files to its fixed path if that is vacant. Another process may get there first."""
+        current = f"{self.path(name)}/{_CURRENT}"
+        if not filesystem.exists(self.spark, current) and (version := self._latest(name)):
+            try:
+                filesystem.rename(self.spark, f"{self.path(name)}/{version.folders[0]}", current)
+            except (OSError, Py4JJavaError):
+                if not filesystem.exists(self.spark, current):
+                    raise
+
+    def _setting(self, key: str) -> int:
+        return max(int(self.spark.conf.get(key, None) or _DEFAULTS[key]), 1)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
+        folder = _new_folder()
         rows.write.parquet(f"{self.path(name)}/{folder}")
         return folder
 
+    def _write_partitions(self, name: str, rows: DataFrame, partitioning: str) -> list[str]:
+        """Write a folder for each partition of `rows`. Spark gives a small one a single file and splits a large one."""
+        folder, placed = _new_folder(), rows.withColumn(_PARTITION, _partition_number(partitioning))
+        gathered = placed if partitioning == UNDIVIDED else placed.hint("rebalance", _PARTITION)
+        gathered.write.partitionBy(_PARTITION).parquet(f"{self.path(name)}/{folder}")
+        return self._partition_folders(name, folder)
+
+    def _partition_folders(self, name: str, folder: str) -> list[str]:
+        children = filesystem.child_names(self.spark, f"{self.path(name)}/{folder}")
+        return [f"{folder}/{child}" for child in children if child.startswith(f"{_PARTITION}=")]
+
     def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path(name)}/{folder}" for folder in folders])
 
     def _latest(self, name: str) -> _Version | None:
-        text = filesystem.read_last_match(self.spark, f"{self.path(name)}/_versions/*.json")
+        return self._load(f"{self.path(name)}/_versions/*.json")
+
+    def _load(self, pattern: str) -> _Version | None:
+        text = filesystem.read_last_match(self.spark, pattern)
         return _Version(**json.loads(text)) if text else None
 
     def _require(self, name: str) -> _Version:
@@ -259,18 +285,49 @@ class TableStore:
         version.number += 1
         return version
 
-    def _version_file(self, name: str, version: _Version) -> str:
-        return f"{self.path(name)}/_versions/{version.number:012d}.json"
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self.path(name)}/_versions/{number:012d}.json"
 
     def _commit(self, name: str, version: _Version) -> None:
-        filesystem.create_once(self.spark, self._version_file(name, version), json.dumps(asdict(version)))
-        _own_files[self.path(name)].versions.append(version)
-        self._retire(name, max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, None) or _KEPT_VERSIONS), 1))
+        version.process = _PROCESS
+        filesystem.create_once(self.spark, self._version_file(name, version.number), json.dumps(asdict(version)))
+        self._retire(name, version, self._setting(KEPT_VERSIONS_SETTING))
 
-    def _retire(self, name: str, kept_versions: int) -> None:
+    def _retire(self, name: str, latest: _Version, kept_versions: int) -> None:
         """Remove what this process wrote for the table and none of its latest versions uses."""
-        own = _own_files[self.path(name)]
-        while len(own.versions) > kept_versions:
-            filesystem.remove(self.spark, self._version_file(name, own.versions.pop(0)))
-        unused = own.folders.difference(*[version.folders + version.patches for version in own.versions])
-        own.folders -= {folder for folder in unused if filesystem.remove(self.spark, f"{self.path(name)}/{folder}")}
+        root, number = self.path(name), latest.number - 1
+        in_use, others = set(latest.folders), set(filesystem.child_names(self.spark, root))
+        while version := self._load(self._version_file(name, number)):
+            if latest.number - number < kept_versions:
+                in_use.update(version.folders)
+            elif version.process == _PROCESS:
+                others.update(version.folders)
+                filesystem.remove(self.spark, self._version_file(name, number))
+            else:
+                break
+            number -= 1
+        for folder in others - in_use - {folder.partition("/")[0] for folder in in_use}:
+            if folder.startswith(_PROCESS):
+                filesystem.remove(self.spark, f"{root}/{folder}")
+
+
+def _new_folder() -> str:
+    return f"{_PROCESS}-{uuid.uuid4().hex[:16]}"
+
+
+def _partition_number(partitioning: str) -> Column:
+    return F.coalesce(F.expr(partitioning).cast("bigint"), F.lit(0))
+
+
+def _partitions_of(rows: DataFrame, partitioning: str) -> set[int]:
+    return {number for [number] in rows.select(_partition_number(partitioning)).distinct().collect()}
+
+
+def _partition_in(folder: str) -> int | None:
+    return int(folder.rpartition("=")[2]) if "=" in folder else None
+
+
+def _folders_of(partitions: set[int], version: _Version) -> list[str]:
+    """The folders that can hold rows of these partitions, which includes all that were written whole."""
+    wanted = {*partitions, None}
+    return [folder for folder in version.folders if _partition_in(folder) in wanted]

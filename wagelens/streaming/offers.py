@@ -10,7 +10,7 @@ from wagelens.operators.adverts import ADVERT
 from wagelens.operators.gap import national_comparison
 from wagelens.operators.offers import SALARY
 from wagelens.operators.tallies import tally
-from wagelens.sources.store import TableStore
+from wagelens.sources.store import UNDIVIDED, TableStore
 from wagelens.sources.tables import read_stream, read_table
 from wagelens.streaming.runner import keep_current
 
@@ -26,7 +26,7 @@ def stream_pay_gap(
     def compare(_: DataFrame) -> None:
         # All regions are compared anew, so that they always share one baseline, even after it has changed.
         comparison = national_comparison(store.read("salary_counts"), read_table(spark, data_dir, "wages_timeseries"))
-        store.upsert("live_comparison", comparison.select("region", *figures), ["region"])
+        store.upsert("live_comparison", comparison.select("region", *figures), ["region"], partitioning=UNDIVIDED)
 
     key = ["region", SALARY]
     keep_current(store, "salary_counts", tally(offers, *key), key, poll_interval, then=compare)
@@ -49,7 +49,7 @@ def stream_daily_offers(
             F.try_divide(F.sum(SALARY), F.count(SALARY)).alias("avg_offer"),
         )
     )
-    return keep_current(store, "daily_offers", days, key, poll_interval)
+    return keep_current(store, "daily_offers", days, key, poll_interval, partitioning="unix_date(day) div 28")
 
 
 def stream_advert_register(
@@ -84,7 +84,8 @@ def stream_crawl_sessions(
         store.create("crawl_sessions", sessions.crawl_sessions(changed).schema)
         stale = sessions.sessions_beside(store.read("crawl_sessions"), changed)
         redrawn = sessions.crawl_sessions(sessions.activity_in(store.read("crawl_hours"), stale, changed))
-        store.upsert("crawl_sessions", redrawn, ["source", "session_start"], cleared=stale)
+        by_week = "unix_date(date(session_start)) div 7"
+        store.upsert("crawl_sessions", redrawn, ["source", "session_start"], stale, by_week)
 
     keep_current(store, "crawl_hours", hours, sessions.ACTIVITY_KEY, poll_interval, then=redraw)
     return store.read("crawl_sessions")

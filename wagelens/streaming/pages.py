@@ -42,13 +42,12 @@ def stream_crawl_progress(
     fetches = latest_fetches(_extracted_pages(spark, data_dir), salary_sum=salary_sum)
 
     def follow(changed: DataFrame) -> None:
-        # Run ids rise with time, so this bound lets the scan skip the pages of older runs.
-        recent = store.read("crawl_pages").where(F.col("run_id") >= changed.agg(F.min("run_id")).scalar())
-        crawls = follow_crawls(with_keys_of(recent, changed, CRAWL))
+        crawls = follow_crawls(with_keys_of(store.read_beside("crawl_pages", changed), changed, CRAWL))
         mean = F.try_divide(sum_over_kept("salary_sum"), "kept_offers").alias("avg_offer")
-        store.upsert("crawl_progress", crawls.select(*CRAWL, "kept_pages", "kept_offers", mean), CRAWL)
+        progress = crawls.select(*CRAWL, "kept_pages", "kept_offers", mean)
+        store.upsert("crawl_progress", progress, CRAWL, partitioning=store.by_runs())
 
-    keep_current(store, "crawl_pages", fetches, [*CRAWL, "page"], poll_interval, then=follow)
+    keep_current(store, "crawl_pages", fetches, [*CRAWL, "page"], poll_interval, follow, store.by_runs())
     return store.read("crawl_progress")
 
 

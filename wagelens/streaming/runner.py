@@ -33,6 +33,7 @@ def keep_current(
     key: list[str],
     poll_interval: str | None = None,
     then: Callable[[DataFrame], None] | None = None,
+    partitioning: str | None = None,
 ) -> DataFrame:
     """Upsert the rows that each micro-batch changes into a stored table, and return the table when the stream ends.
 
@@ -41,7 +42,7 @@ def keep_current(
     """
 
     def apply(changed: DataFrame) -> None:
-        stored = store.upsert(name, changed, key)
+        stored = store.upsert(name, changed, key, partitioning=partitioning)
         if then:
             then(stored)
 
