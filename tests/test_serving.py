@@ -4,11 +4,12 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force.files import judged_handoffs
-from tests.support import as_tuples, assert_same_rows, stopping_at
+from tests.support import arrow_table, as_tuples, assert_same_rows, stopping_at
 from wagelens.frames import literal_rows
 from wagelens.operators.constraints import conform, split_valid
 from wagelens.plans import serving as jobs
@@ -169,11 +170,27 @@ def test_uploads_and_publications_share_one_table(spark, like_a_cluster, tables,
     assert as_tuples(serving.read(WAGES).select("avg_wage")) == [(300,)]
 
 
-def test_a_new_delivery_adds_to_the_means_and_a_repeated_one_counts_once(spark, tables, store):
+def test_the_means_follow_the_table_however_its_files_change(spark, tmp_path_factory, store, serving):
+    def merged(**files):
+        folder = tmp_path_factory.mktemp("tables") / "job_listings.parquet"
+        folder.mkdir()
+        for name, rows in files.items():
+            pq.write_table(arrow_table("job_listings", rows), folder / f"{name}.parquet")
+        return as_tuples(jobs.merge_wages_by_source(spark, str(folder.parent), store, serving))
+
     first, second = [offer("North", 20_000)] * 2, [offer("North", 50_000)]
-    for delivery in (first, second, first):
-        result = jobs.merge_wages_by_source(spark, tables(job_listings=delivery), store)
-    assert as_tuples(result) == [("North", "portal", Decimal("30000.00"), 3)]
+    assert merged(a=first) == merged(renamed=first) == [("North", "portal", Decimal("20000.00"), 2)]
+    all_three = [("North", "portal", Decimal("30000.00"), 3)]
+    assert merged(renamed=first, added=second) == merged(renamed=first + second) == all_three
+    assert merged(other=[offer("South", 1)]) == [("South", "portal", Decimal("1.00"), 1)]
+
+
+def test_named_batches_outlast_the_files_and_a_corrected_one_takes_its_old_rows_away(spark, tables, store):
+    serving = StoredServing(store)
+    for region in ("Wrong", "North"):
+        jobs.merge_offer_batch("a", literal_rows(spark, [offer(region, 10)], SCHEMAS["job_listings"]), store, serving)
+    result = jobs.merge_wages_by_source(spark, tables(job_listings=[offer("North", 20)]), store)
+    assert as_tuples(result) == [("North", "portal", Decimal("15.00"), 2)]
 
 
 def test_the_offers_of_one_day_are_merged_in_two_batches(spark, tables, store):

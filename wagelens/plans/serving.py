@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing, union_all
+from wagelens.frames import drop_missing, literal_rows, union_all, without_keys_of
 from wagelens.functions.numbers import MONEY, exact_mean_money, nan_to_null
 from wagelens.operators import publishing, uploads
 from wagelens.operators.constraints import (
@@ -37,10 +37,13 @@ from wagelens.sources.serving import (
     ServingTable,
     StoredServing,
 )
-from wagelens.sources.store import TableStore
+from wagelens.sources.store import UNDIVIDED, TableStore
 from wagelens.sources.tables import read_table
 
 _BATCHES_PER_DELIVERY = 2
+_FILE_BATCH = "file:"
+_OFFER_SUMS = "offer_sums"
+_SUM_COLUMNS = ["batch", *WAGES_BY_SOURCE.key, "offers", "salary_sum"]
 
 
 def publish_tables(
@@ -93,9 +96,10 @@ def publish_records(
 
     serving.upsert(BATCH_LEDGER, conform(due.drop("digest"), BATCH_LEDGER))
     concurrently(store.spark, *[partial(publish, table) for table in publishing.PUBLISHED_TABLES])
+    entries, entry_key = files.drop("digest", "held"), ["origin", *publishing.FILE]
     logged, _ = concurrently(
         store.spark,
-        lambda: store.upsert("publish_log", files.drop("digest", "held"), ["origin", *publishing.FILE]),
+        lambda: store.upsert("publish_log", entries, entry_key, partitioning=store.by_runs("batch_id")),
         lambda: serving.upsert(BATCH_LEDGER, conform(due, BATCH_LEDGER)),
     )
     return logged
@@ -213,7 +217,8 @@ def merge_wages_by_source(
     """Merge each delivery of offers into the serving table `wages_by_source`, once however often it comes.
 
     A delivery is a file of the offers table, known by its name and its content. One scan sums up all of them, and
-    their offers are then merged in two batches, each with half of every delivery.
+    their offers are then merged in two batches, each with half of every delivery. In the same steps the files that are
+    no longer in the table are withdrawn, so a renamed, grown or replaced file never counts twice.
     """
     store = store or TableStore(spark)
     serving = serving or StoredServing(store)
@@ -228,8 +233,10 @@ def merge_wages_by_source(
     deliveries = sums.groupBy("file").agg(F.concat_ws(":", "file", F.sum("content")).alias("delivery"))
     named = drop_missing(sums, *WAGES_BY_SOURCE.key).join(deliveries, "file")
     for part in range(_BATCHES_PER_DELIVERY):
-        batch = named.where(F.col("part") == part).withColumn("batch", F.concat_ws(":", "delivery", "part"))
-        _merge_sums(batch.select("batch", *WAGES_BY_SOURCE.key, "offers", "salary_sum"), store, serving)
+        prefix = f"{_FILE_BATCH}{part}:"
+        batch = named.where(F.col("part") == part).withColumn("batch", F.concat(F.lit(prefix), "delivery"))
+        merged = store.read(_OFFER_SUMS) if store.exists(_OFFER_SUMS) else batch.limit(0)
+        _merge_sums(batch, merged.where(F.col("batch").startswith(prefix)), store, serving)
     return serving.read(WAGES_BY_SOURCE).drop("created_at")
 
 
@@ -237,25 +244,30 @@ def merge_offer_batch(batch_name: str, offers: DataFrame, store: TableStore, ser
     """Merge one batch of offers into `wages_by_source` without reading the offers of earlier batches.
 
     Each batch's exact sums are kept under its name, and the means are derived from them. A batch that is delivered
-    again, or resumed after a stop, replaces its own sums and so counts once.
+    again, or resumed after a stop, replaces its own sums and so counts once. Names that start with `file:` are taken.
     """
     groups = drop_missing(offers, *WAGES_BY_SOURCE.key).groupBy(F.lit(batch_name).alias("batch"), *WAGES_BY_SOURCE.key)
-    _merge_sums(groups.agg(*_salary_sums()), store, serving)
+    _merge_sums(groups.agg(*_salary_sums()), literal_rows(store.spark, [(batch_name,)], "batch string"), store, serving)
+
+
+def publish_means(means: DataFrame, serving: Serving) -> None:
+    """Make `wages_by_source` hold just these stored `means`, by one step of inserts, updates and deletes.
+
+    What is due follows from the table itself, so this also mends whatever a stopped job left undone.
+    """
+    table = WAGES_BY_SOURCE
+    serving.create(table)
+    held = serving.read(table)
+    changed = keep_created_at(without_keys_of(means, held, [*table.key, "avg_offer", "offers"]), held, table)
+    serving.upsert(table, conform(changed, table), deleted=without_keys_of(held, means, list(table.key)))
 
 
 def _salary_sums() -> list[Column]:
     return [F.count("salary_offer").alias("offers"), F.sum("salary_offer").alias("salary_sum")]
 
 
-def _merge_sums(sums: DataFrame, store: TableStore, serving: Serving) -> None:
-    pair = list(WAGES_BY_SOURCE.key)
-    touched = store.upsert("offer_sums", sums, ["batch", *pair])
-    means = (
-        store.read("offer_sums")
-        .join(touched, pair, "left_semi")
-        .groupBy(pair)
-        .agg(exact_mean_money(F.sum("salary_sum"), F.sum("offers")).alias("avg_offer"), F.sum("offers").alias("offers"))
-    )
-    serving.create(WAGES_BY_SOURCE)
-    dated = keep_created_at(means, serving.read(WAGES_BY_SOURCE), WAGES_BY_SOURCE)
-    serving.upsert(WAGES_BY_SOURCE, conform(dated, WAGES_BY_SOURCE))
+def _merge_sums(sums: DataFrame, replaced: DataFrame | None, store: TableStore, serving: Serving) -> None:
+    store.upsert(_OFFER_SUMS, sums.select(_SUM_COLUMNS), ["batch"], replaced, UNDIVIDED)
+    mean = exact_mean_money(F.sum("salary_sum"), F.sum("offers")).alias("avg_offer")
+    means = store.read(_OFFER_SUMS).groupBy(*WAGES_BY_SOURCE.key).agg(mean, F.sum("offers").alias("offers"))
+    publish_means(materialize(means), serving)
