@@ -4,8 +4,10 @@ from pathlib import Path
 
 from tests import awkward
 from tests.brute_force import files, pages
-from tests.support import as_tuples, assert_same_rows, stopping_at
+from tests.support import as_tuples, assert_same_rows, stopping_at, stored_files
 from wagelens.plans.deliveries import apply_deliveries
+from wagelens.plans.pages import ingest_offers
+from wagelens.sources.store import RUNS_PER_PARTITION_SETTING
 
 SETTINGS = {"portals": awkward.PORTALS, "region_names": awkward.REGION_NAMES}
 
@@ -21,15 +23,18 @@ def test_a_late_page_publishes_others_and_a_failed_repeat_withdraws_them(spark,
     assert as_tuples(store.read("reports/page_errors").select("page_id")) == [(3,)]
 
 
-def test_growing_input_with_a_stop_and_a_repeat(spark, tables, awkward_dir, store):
+def test_growing_input_with_a_stop_and_a_repeat(spark, configure, tables, awkward_dir, store):
+    configure({RUNS_PER_PARTITION_SETTING: "3"})
     early = awkward.all_tables()
     early |= {"listing_pages": early["listing_pages"][20:170], "landing_pages": early["landing_pages"][1::2]}
     apply_deliveries(spark, tables(**early | {"stat_files": early["stat_files"][::3]}), store, deliveries=1)
     with stopping_at("serving/job_listings"):
         apply_deliveries(spark, awkward_dir, store, deliveries=1)
-    for _ in range(2):
-        log = apply_deliveries(spark, awkward_dir, store, deliveries=1)
+    apply_deliveries(spark, awkward_dir, store, deliveries=1)
+    before = stored_files(store)
+    log = apply_deliveries(spark, awkward_dir, store)
 
+    assert stored_files(store) == before
     assert_same_rows(log, pages.apply_deliveries(awkward_dir))
     served = store.read("serving/job_listings").select("batch_id", "region", "salary_offer", "job_title", "source")
     assert_same_rows(served, [offer[2:7] for offer in pages.ingest_offers(awkward_dir)])
@@ -41,6 +46,28 @@ def test_growing_input_with_a_stop_and_a_repeat(spark, tables, awkward_dir, stor
     assert {file.parent.name for file in Path(store.path("exports")).rglob("*.csv")} == {"current"}
 
 
+def runs(tables, *run_ids):
+    fetched = [(n, n, "link.test", "north", 1, awkward.START, 200, f"<p>{20_000 + n} Kč") for n in run_ids]
+    return tables(listing_pages=fetched, landing_pages=[], stat_files=[], **SETTINGS)
+
+
+def test_a_delivery_reads_no_pages_or_offers_of_untouched_runs(spark, tables, store):
+    apply_deliveries(spark, runs(tables, 2), store)
+    for name in ("job_listings", "serving/job_listings", "delivered/pages", "offer_changes"):
+        for file in Path(store.path(name)).rglob("*.parquet"):
+            # Damaged on purpose, so that any read of it fails.
+            file.write_bytes(b"no longer Parquet")
+    apply_deliveries(spark, runs(tables, 2, 1_000), store)
+    assert as_tuples(store.read_csv_export("wages_comparison").select("offers", "avg_offer")) == [(2, 20_501.0)]
+
+
+def test_the_gap_follows_an_offers_table_that_another_job_has_replaced(spark, tables, store):
+    apply_deliveries(spark, runs(tables, 2), store)
+    ingest_offers(spark, runs(tables, 500), store)
+    apply_deliveries(spark, runs(tables, 1_000), store)
+    assert as_tuples(store.read_csv_export("wages_comparison").select("offers", "avg_offer")) == [(2, 20_750.0)]
+
+
 def test_a_late_download_can_displace_the_only_usable_one(spark, tables, store):
     guessed = [
         (file_id, 1, "wages_timeseries", 2, ordinal, "/a", awkward.START, 200, f"a,{'b' * 100}\n2025,{wage}".encode())

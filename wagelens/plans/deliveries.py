@@ -1,24 +1,26 @@
 """The refresh, one delivery at a time: only what is new is decoded, and only what it touches is worked out again.
 
 The store's section `delivered` keeps the decoded pages, downloads and links. Every step replaces rows by key with what
-follows from those, so a delivery that comes again, or is resumed after a stop, counts once.
+follows from those, so a delivery that comes again, or is resumed after a stop, counts once. All tables are partitioned
+by run, and the gap comes from a tally, so the pages and offers of untouched partitions are not read.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.frames import union_all, with_keys_of
+from wagelens.frames import equal_ranges, union_all, with_keys_of, without_keys_of
 from wagelens.functions.periods import load_time_ntz
 from wagelens.operators import changes, releases
 from wagelens.operators.crawls import CRAWL, OFFER_COLUMNS, is_within_cap
 from wagelens.operators.extraction import extract_pages, with_portal, with_region
+from wagelens.operators.offers import SALARY
 from wagelens.operators.releases import RELEASE
+from wagelens.operators.tallies import tally
 from wagelens.plans.pages import OFFERS_TABLE
 from wagelens.plans.refresh import export_stored_metrics, publish_store
 from wagelens.plans.statistics import DATASET_EXPORTS, store_dataset
@@ -33,7 +35,13 @@ PAGE_ERRORS = "reports/page_errors"
 
 _APPLIED = "delivered/applied"
 _APPLIED_SCHEMA = "page_id bigint, run_id bigint, dataset string, file_id bigint"
-_KEYS = {"listing_pages": ["page_id"], "landing_pages": RELEASE, "stat_files": ["file_id"]}
+_KEYS = {"listing_pages": ["page_id", "run_id"], "landing_pages": RELEASE, "stat_files": ["file_id", "run_id"]}
+_PAGE = _KEYS["listing_pages"]
+_TALLY = "delivered/salaries"
+_LOG_SCHEMA = (
+    "cause_page_id bigint, page_id bigint, position int, change string, run_id bigint, region string, "
+    "salary_offer int, job_title string, source string, page int, region_slug string"
+)
 
 
 @dataclass(frozen=True)
@@ -55,18 +63,19 @@ def apply_deliveries(
 ) -> DataFrame:
     """Apply the pages and downloads that the store has not seen, and return the log of published and withdrawn offers.
 
-    The backlog is worked off in so many `deliveries`, oldest first, and all results are current after each.
+    The backlog is worked off in so many `deliveries`, oldest first, and all results are current after each. Without a
+    backlog, only the ids of the input are read and no table changes.
     """
     if deliveries < 1:
         raise ValueError("There must be at least one delivery.")
     store = store or TableStore(spark)
     settings = [read_table(spark, data_dir, name) for name in ("portals", "region_names")]
     store.create(_APPLIED, StructType.fromDDL(_APPLIED_SCHEMA))
-    for delivery in _backlog(spark, data_dir, materialize(store.read(_APPLIED)), deliveries):
+    store.create(CHANGE_LOG, StructType.fromDDL(_LOG_SCHEMA))
+    for delivery, keys in _backlog(spark, data_dir, store.read(_APPLIED), deliveries):
         apply_delivery(delivery, *settings, store, serving or StoredServing(store))
-        applied = union_all(getattr(delivery, name).select(key) for name, key in _KEYS.items())
-        store.upsert(_APPLIED, applied, applied.columns)
-    return store.read(CHANGE_LOG).select("cause_page_id", *OFFER_COLUMNS[:2], "change", *OFFER_COLUMNS[2:])
+        store.upsert(_APPLIED, keys, keys.columns, partitioning=store.by_runs())
+    return store.read(CHANGE_LOG).drop("region_slug")
 
 
 def apply_delivery(
@@ -76,47 +85,60 @@ def apply_delivery(
 
     A page that brought no html or could not be decoded goes into the report `page_errors`, and ends its own crawl only.
     """
-    arrived, _ = concurrently(
-        store.spark,
-        lambda: _update_crawls(with_portal(spread(delivery.listing_pages), portals), region_names, store),
-        lambda: _update_statistics(spread(delivery.landing_pages), spread(delivery.stat_files), store),
-    )
-    publish_store(store, serving, runs=arrived.select("run_id").distinct())
-    export_stored_metrics(store)
-
-
-def _update_crawls(pages: DataFrame, region_names: DataFrame, store: TableStore) -> DataFrame:
-    """Decode and keep the pages, replay the crawls that they belong to, and return the pages as kept."""
+    pages, statistics = delivery.listing_pages, (delivery.landing_pages, delivery.stat_files)
+    no_pages, *no_statistics = concurrently(store.spark, *[rows.isEmpty for rows in (pages, *statistics)])
+    updates = [] if no_pages else [lambda: _update_crawls(with_portal(spread(pages), portals), region_names, store)]
+    updates += [] if all(no_statistics) else [lambda: _update_statistics(*map(spread, statistics), store)]
+    if updates:
+        concurrently(store.spark, *updates)
+        publish_store(store, serving, runs=materialize(pages.select("run_id").distinct()))
+        export_stored_metrics(store, _TALLY if store.partitioning(OFFERS_TABLE) else OFFERS_TABLE)
+
+
+def _update_crawls(pages: DataFrame, region_names: DataFrame, store: TableStore) -> None:
+    """Decode and keep the pages, and replay the crawls that they belong to."""
+    upsert = partial(store.upsert, partitioning=store.by_runs())
     decoded = with_region(extract_pages(pages.where(is_within_cap())), region_names)
     error = F.coalesce("error", F.when(F.col("failed"), "The fetch brought no html.")).alias("error")
     columns = ["page_id", *CRAWL, "page"]
-    arrived = store.upsert("delivered/pages", decoded.select(*columns, "region", "offers", error), ["page_id"])
-    # Run ids rise with time, so this bound lets the scan skip the pages of older runs.
-    recent = store.read("delivered/pages").where(F.col("run_id") >= arrived.agg(F.min("run_id")).scalar())
-    fetches = materialize(with_keys_of(recent, arrived, CRAWL))
+    arrived = upsert("delivered/pages", decoded.select(*columns, "region", "offers", error), _PAGE)
+    fetches = materialize(with_keys_of(store.read_beside("delivered/pages", arrived), arrived, CRAWL))
     changed = materialize(changes.page_changes(fetches))
-    offers = changes.standing_offers(fetches, changed).withColumn("scraped_at", load_time_ntz())
     concurrently(
         store.spark,
-        lambda: store.upsert(CHANGE_LOG, changes.offer_changes(fetches, changed), CRAWL, cleared=arrived),
-        lambda: store.upsert(OFFERS_TABLE, offers, ["page_id"], cleared=fetches),
-        lambda: store.upsert(PAGE_ERRORS, arrived.where(F.isnotnull("error")).select(*columns, "error"), ["page_id"]),
+        lambda: upsert(CHANGE_LOG, changes.offer_changes(fetches, changed), CRAWL, cleared=arrived),
+        lambda: _replace_offers(fetches, changes.standing_offers(fetches, changed), store),
+        lambda: upsert(PAGE_ERRORS, arrived.where(F.isnotnull("error")).select(*columns, "error"), _PAGE),
     )
-    return arrived
+
+
+def _replace_offers(fetches: DataFrame, offers: DataFrame, store: TableStore) -> None:
+    """Put `offers` in place of those of these `fetches`, after tallying their partitions as they are about to be.
+
+    An offers table that another job has replaced has no partitions yet, so the whole tally is then made anew.
+    """
+    settled = store.partitioning(OFFERS_TABLE)
+    runs = F.expr(settled or store.by_runs()).alias("runs")
+    stale = fetches.select(runs) if settled or not store.exists(_TALLY) else store.read(_TALLY)
+    standing = [offers]
+    if store.exists(OFFERS_TABLE):
+        standing.append(without_keys_of(store.read_beside(OFFERS_TABLE, fetches), fetches, _PAGE))
+    store.upsert(_TALLY, tally(union_all(standing), runs, "region", "source", SALARY), ["runs"], stale, "runs")
+    store.upsert(OFFERS_TABLE, offers.withColumn("scraped_at", load_time_ntz()), _PAGE, fetches, store.by_runs())
 
 
 def _update_statistics(landing_pages: DataFrame, stat_files: DataFrame, store: TableStore) -> None:
     """Choose anew for the runs and datasets that got a file or link, and reload each dataset whose source changed."""
     delivered = store.section("delivered")
+    upsert = partial(delivered.upsert, partitioning=store.by_runs())
     arrived = concurrently(
         store.spark,
-        lambda: delivered.upsert("downloads", releases.candidate_downloads(stat_files), ["file_id"]),
-        lambda: delivered.upsert("links", releases.data_links(landing_pages), RELEASE),
+        lambda: upsert("downloads", releases.candidate_downloads(stat_files), _KEYS["stat_files"]),
+        lambda: upsert("links", releases.data_links(landing_pages), RELEASE),
     )
     touched = union_all(rows.select(RELEASE) for rows in arrived).distinct()
-    downloads, links = (delivered.read(name) for name in ("downloads", "links"))
-    chosen = releases.chosen_downloads(*[rows.join(touched, RELEASE, "left_semi") for rows in (downloads, links)])
-    delivered.upsert("choices", chosen, RELEASE, cleared=touched)
+    beside = [delivered.read_beside(name, touched).join(touched, RELEASE, "semi") for name in ("downloads", "links")]
+    upsert("choices", releases.chosen_downloads(*beside), RELEASE, cleared=touched)
     latest = delivered.read("choices").where(F.col("dataset").isin(*DATASET_EXPORTS)).groupBy("dataset")
     sources = dict(latest.agg(F.max(F.struct("run_id", "file_id"))).collect())
 
@@ -125,24 +147,28 @@ def _update_statistics(landing_pages: DataFrame, stat_files: DataFrame, store: T
         # A late file can displace the only usable one, which then leaves the table empty.
         source = sources[dataset].asDict() if dataset in sources else held | {"file_id": None}
         if source["file_id"] != held.get("file_id"):
-            figures = downloads.where(F.col("file_id") == source["file_id"]).select(F.inline("clean_rows"))
-            store_dataset(dataset, figures, source, store)
+            download = delivered.read("downloads").where(F.col("file_id") == source["file_id"])
+            store_dataset(dataset, download.select(F.inline("clean_rows")), source, store)
 
     concurrently(store.spark, *[partial(reload, dataset) for dataset in DATASET_EXPORTS])
     open_wage_view(store)
 
 
-def _backlog(spark: SparkSession, data_dir: str, applied: DataFrame, parts: int) -> Iterator[Delivery]:
-    """The rows that have not been applied. Their range is found from the keys alone, so old content is not read."""
-    unseen = [
-        _stretches(read_table(spark, data_dir, name).join(applied, key, "left_anti"), F.col(key[0]), parts)
-        for name, key in _KEYS.items()
-    ]
-    return map(Delivery, *unseen)
-
-
-def _stretches(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:
-    first, last = rows.agg(F.min(order), F.max(order)).fillna(0).first()
-    starts = [first + (last - first + 1) * part // parts for part in range(parts)]
-    ranges = [(order >= start) & (order < end) for start, end in pairwise(starts)] + [order >= starts[-1]]
-    return [rows.where(within) for within in ranges]
+def _backlog(
+    spark: SparkSession, data_dir: str, applied: DataFrame, parts: int
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """The rows that have not been applied, and their keys. These are found first, so old content is not read."""
+    raw = {name: read_table(spark, data_dir, name) for name in _KEYS}
+    new_keys = [raw[name].select(key).join(applied, key, "left_anti") for name, key in _KEYS.items()]
+
+    def in_parts(keys: DataFrame) -> tuple[DataFrame, list]:
+        stored, order = materialize(keys), keys.columns[0]
+        first, last = stored.agg(F.min(order), F.max(order)).first()
+        return stored, [] if first is None else equal_ranges(order, first, last, parts)
+
+    unseen = dict(zip(_KEYS, concurrently(spark, *[partial(in_parts, keys) for keys in new_keys])))
+    for part in range(parts if any(ranges for _, ranges in unseen.values()) else 0):
+        within = {name: ranges[part] if ranges else F.lit(False) for name, (_, ranges) in unseen.items()}
+        due = {name: keys.where(within[name]) for name, (keys, _) in unseen.items()}
+        rows = {name: raw[name].where(within[name]).join(due[name], key, "left_semi") for name, key in _KEYS.items()}
+        yield Delivery(**rows), union_all(due.values())

@@ -73,7 +73,8 @@ def publish_store(store: TableStore, serving: Serving, runs: DataFrame | None =
     def published_offers(ledger: DataFrame) -> DataFrame:
         return in_runs(ledger.where(F.col("table_name") == JOB_LISTINGS.name))
 
-    offers = _table_or_empty(store, OFFERS_TABLE)
+    is_partial = runs is not None and store.exists(OFFERS_TABLE)
+    offers = store.read_beside(OFFERS_TABLE, runs) if is_partial else _table_or_empty(store, OFFERS_TABLE)
     run = F.col("run_id") if "run_id" in offers.columns else F.lit(0)
     files = [in_runs(publishing.records_from_table(offers, JOB_LISTINGS, run))]
     for dataset, table in _PUBLISHED_DATASETS.items():
@@ -84,9 +85,9 @@ def publish_store(store: TableStore, serving: Serving, runs: DataFrame | None =
     return publish_records(records, publishing.file_statuses(records), REFRESH, store, serving, published_offers)
 
 
-def export_stored_metrics(store: TableStore) -> DataFrame:
-    """Compare the stored offers with the stored national wage, export the result and return it."""
-    offers, series = _table_or_empty(store, OFFERS_TABLE), _table_or_empty(store, SERIES)
+def export_stored_metrics(store: TableStore, offers_table: str = OFFERS_TABLE) -> DataFrame:
+    """Compare the stored offers, or a tally of them, with the stored national wage; export and return the result."""
+    offers, series = _table_or_empty(store, offers_table), _table_or_empty(store, SERIES)
     return export_metrics(offers, series, store, numeric_periods=True)
 
 
@@ -108,7 +109,7 @@ def refresh_replay(spark: SparkSession, data_dir: str, store: TableStore | None
     )
     offers, series = crawled_offers(spark, data_dir), released_figures(spark, data_dir, dataset=SERIES)
     history = comparison_history(runs, offers, series)
-    return store.upsert("comparison_history", history.sortWithinPartitions("run_id"), ["run_id"])
+    return store.upsert("comparison_history", history, ["run_id"], partitioning=store.by_runs())
 
 
 @contextmanager
