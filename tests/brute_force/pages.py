@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from hashlib import sha256
 from html.parser import HTMLParser
 from itertools import takewhile
@@ -221,6 +222,21 @@ def apply_deliveries(data_dir):
     return log
 
 
+def replace_offer_snapshots(data_dir):
+    runs, held, log = defaultdict(lambda: defaultdict(list)), {}, []
+    for _, _, run_id, region, salary, _, source, _ in ingest_offers(data_dir):
+        runs[run_id][region, source].append(salary)
+    for run_id, pairs in sorted(runs.items()):
+        cents = Decimal("0.01"), ROUND_HALF_UP
+        state = {pair: (len(pay), (Decimal(sum(pay)) / len(pay)).quantize(*cents)) for pair, pay in pairs.items()}
+        for pair in held.keys() | state.keys():
+            if (old := held.get(pair)) != (new := state.get(pair)):
+                change = "updated" if old and new else "inserted" if new else "deleted"
+                log.append((run_id, *pair, change, *(old or (None, None)), *(new or (None, None))))
+        held = state
+    return log
+
+
 def pagination_cutoff(data_dir):
     rows = []
     for key, pages, kept, cap in crawls(data_dir):

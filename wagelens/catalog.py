@@ -6,14 +6,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from wagelens.plans import comparison, deliveries, estimates, files, offers, pages, refresh, serving, statistics, wages
+from wagelens.plans import (
+    comparison,
+    deliveries,
+    estimates,
+    files,
+    offers,
+    pages,
+    refresh,
+    serving,
+    snapshots,
+    statistics,
+    wages,
+)
 from wagelens.streaming import offers as offer_streams
 from wagelens.streaming import pages as page_streams
 from wagelens.streaming import wages as wage_streams
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (refresh, deliveries, pages, statistics, files, serving, comparison, offers, wages, estimates)
+_LOAD_MODULES = (refresh, deliveries, snapshots, pages, statistics, files, serving)
+_REPORT_MODULES = (comparison, offers, wages, estimates)
 _STREAM_MODULES = (page_streams, offer_streams, wage_streams)
 
 
@@ -21,7 +34,7 @@ def jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and a folder of input tables."""
     return {
         name: function
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in _LOAD_MODULES + _REPORT_MODULES + _STREAM_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

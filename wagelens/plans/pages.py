@@ -19,13 +19,16 @@ def ingest_offers(spark: SparkSession, data_dir: str, store: TableStore | None =
 
     The table is also exported as CSV and summed up per portal. If there are no offers, the old table stays.
     """
-    store = store or TableStore(spark)
-    offers = crawled_offers(spark, data_dir)
+    return store_offers(crawled_offers(spark, data_dir), store or TableStore(spark))
+
+
+def store_offers(offers: DataFrame, store: TableStore) -> DataFrame:
+    """Make any `offers` the offers table, with its CSV and its report, and return them as stored."""
     stored = store.replace_unless_empty(OFFERS_TABLE, offers.withColumn("scraped_at", load_time_ntz()))
     if stored is None:
         return offers.limit(0)
     concurrently(
-        spark,
+        store.spark,
         lambda: store.export_csv(OFFERS_TABLE, stored.drop("page_id", "position", "run_id")),
         lambda: store.report("source_stats", salary_stats(stored, "source")),
     )
