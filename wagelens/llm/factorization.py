@@ -56,30 +56,32 @@ class FactorizationMachine:
         """The probability of label 1 for each example."""
         return _logistic(self._forward(*_entries(examples), len(examples))[0])
 
-    def loss_and_gradient(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The examples' summed log loss, and its gradient in the shape of `parameters`."""
-        rows, terms = _entries(examples)
-        log_odds, sums = self._forward(rows, terms, len(examples))
-        errors, gradient = summable(_logistic(log_odds) - labels), np.zeros_like(self.parameters)
-        gradient[0] = np.append(np.bincount(terms, errors[rows], len(self.weights)), errors.sum())
-        for slopes, factor, total in zip(gradient[1:], self.factors, sums):
-            slopes[:-1] = np.bincount(terms, summable(errors[rows] * (total[rows] - factor[terms])), len(factor))
-        return summable(np.logaddexp(0, log_odds) - labels * log_odds).sum(), gradient
+    def loss_and_gradient(self, examples: DataFrame) -> tuple[float, np.ndarray]:
+        """The log loss of `examples` (`terms`, `label`) and its gradient. Each task returns one sum of each."""
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if found := [self._backward(batch["terms"], batch["label"].to_numpy()) for batch in batches]:
+                loss, gradient = map(sum, zip(*found))
+                yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
+
+        by_task = examples.select("terms", "label").mapInArrow(add_up, "loss double, gradient binary").collect()
+        gradient = sum(np.frombuffer(row.gradient).reshape(self.parameters.shape) for row in by_task)
+        gradient[1:] -= gradient[0] * self.parameters[1:]
+        return sum(row.loss for row in by_task), gradient
 
     def fitted(self, examples: DataFrame, penalties: np.ndarray, passes: int) -> "FactorizationMachine":
         """The best machine met in so many `passes` from this one over stored `examples` (`terms`, `label`).
 
-        Best means the least log loss plus elastic-net penalty, for which `penalties` has each term's multiplier. In a
-        pass the tasks add up the gradients of their own examples, and only those sums come back. Steps follow the
-        gradient's signs and grow while these hold (Igel and Hüsken, Neurocomputing 2003), which takes few passes.
-        The result does not depend on how the examples are partitioned.
+        Best means the least log loss plus elastic-net penalty, for which `penalties` has each term's multiplier. Steps
+        follow the gradient's signs and grow while these hold (Igel and Hüsken, Neurocomputing 2003), which takes few
+        passes. The result does not depend on how the examples are partitioned.
         """
         by_row = np.array([_WEIGHT_PENALTIES, *[_FACTOR_PENALTIES] * len(self.factors)])
         lasso, ridge = (np.outer(strengths, np.append(penalties, 0)) for strengths in by_row.T)
         values, steps, previous = self.parameters, np.full_like(self.parameters, _FIRST_STEP), 0
         best, least = values, np.inf
         for _ in range(passes):
-            loss, gradient = _summed_over_tasks(FactorizationMachine(values), examples)
+            loss, gradient = FactorizationMachine(values).loss_and_gradient(examples)
             if (cost := loss + (lasso * np.abs(values) + ridge * values**2 / 2).sum()) < least:
                 best, least = values, cost
             slopes = gradient + ridge * values
@@ -93,10 +95,21 @@ class FactorizationMachine:
 
     def _forward(self, rows: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The log-odds and each dimension's factor sums. Squaring a sum gives all pairs in linear time."""
-        sums = [np.bincount(rows, factor[terms], size) for factor in self.factors]
+        paired = np.flatnonzero(self.factors.any(axis=0)[terms])
+        sums = [np.bincount(rows[paired], factor[terms[paired]], size) for factor in self.factors]
         alone = self.weights - (self.factors**2).sum(axis=0) / 2
         return self.bias + np.bincount(rows, alone[terms], size) + sum(total**2 for total in sums) / 2, sums
 
+    def _backward(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The log loss, and its gradient if each term were also paired with itself."""
+        rows, terms = _entries(examples)
+        log_odds, sums = self._forward(rows, terms, len(examples))
+        errors, gradient = summable(_logistic(log_odds) - labels), np.zeros_like(self.parameters)
+        for slopes, total in zip(gradient, [1, *sums]):
+            slopes[:] = np.bincount(terms, summable(errors * total)[rows], len(slopes))
+        gradient[0, -1] = errors.sum()
+        return summable(np.logaddexp(0, log_odds) - labels * log_odds).sum(), gradient
+
 
 def summable(values: np.ndarray) -> np.ndarray:
     """Round to 24 binary places, so that sums of the values are exact and hence the same in any order."""
@@ -111,14 +124,3 @@ def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
-
-
-def _summed_over_tasks(machine: FactorizationMachine, examples: DataFrame) -> tuple[float, np.ndarray]:
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if found := [machine.loss_and_gradient(batch["terms"], batch["label"].to_numpy()) for batch in batches]:
-            loss, gradient = map(sum, zip(*found))
-            yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
-
-    by_task = examples.select("terms", "label").mapInArrow(add_up, "loss double, gradient binary").collect()
-    gradients = (np.frombuffer(row.gradient).reshape(machine.parameters.shape) for row in by_task)
-    return sum(row.loss for row in by_task), sum(gradients)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import literal_rows
 from wagelens.llm.batches import text_slices
 from wagelens.llm.factorization import summable
 from wagelens.llm.terms import term_lists, term_places
@@ -24,6 +25,8 @@ send_with_tasks(__name__)
 _TALLY_BYTES = 1 << 22
 _TILE_TERMS = 1024
 _BLOCK_ROWS = 2048
+_TILE_BLOCKS = "a int, b int, bits_a binary, bits_b binary, residuals binary"
+_EVIDENCE = "term long, evidence double"
 
 
 def term_masses(examples: DataFrame) -> DataFrame:
@@ -39,11 +42,12 @@ def interacting_terms(examples: DataFrame, min_evidence: float) -> DataFrame:
     Where single terms explain the labels, that leaves next to none. The others are cut into tiles, and each task
     multiplies the example matrices of two tiles. No pair is ever listed.
     """
-    heavy = term_masses(examples).where(2 * F.greatest("above", "below") >= min_evidence)
-    terms = pa.array(np.sort(heavy.select("term").toArrow()["term"].to_numpy()))
-    blocks = examples.select("text", "residual").where(F.lit(len(terms) > 0)).mapInArrow(
-        partial(_tile_blocks, terms=terms), "a int, b int, bits_a binary, bits_b binary, residuals binary"
-    )
+    # No term has more mass than all examples together, so this often spares reading the texts.
+    [mass] = examples.groupBy(F.col("residual") > 0).sum("residual").agg(F.max(F.abs("sum(residual)"))).first()
+    heavy = term_masses(examples).where(2 * F.greatest("above", "below") >= min_evidence).select("term")
+    if 2 * (mass or 0) < min_evidence or not len(terms := heavy.toArrow()["term"].combine_chunks().sort()):
+        return literal_rows(examples.sparkSession, [], _EVIDENCE)
+    blocks = examples.select("text", "residual").mapInArrow(partial(_tile_blocks, terms=terms), _TILE_BLOCKS)
 
     def strongest(group: pa.Table) -> pa.Table:
         evidence = _pair_evidence(group)
@@ -51,7 +55,7 @@ def interacting_terms(examples: DataFrame, min_evidence: float) -> DataFrame:
         strong = evidence >= min_evidence
         return pa.table({"term": terms.take(places[strong]), "evidence": evidence[strong]})
 
-    found = blocks.groupBy("a", "b").applyInArrow(strongest, "term long, evidence double")
+    found = blocks.groupBy("a", "b").applyInArrow(strongest, _EVIDENCE)
     return found.groupBy("term").agg(F.max("evidence").alias("evidence"))
 
 

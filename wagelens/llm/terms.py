@@ -26,7 +26,7 @@ HASH_BITS, REPEAT_BITS = 40, 6
 SIZE_TERMS = np.arange(len(SIZES))
 BASE = 0x9E3779B97F4A7C15
 
-_SLICE = 1 << 19
+_SLICE = 1 << 18
 _HASH_MASK = (1 << HASH_BITS) - 1
 
 
@@ -37,8 +37,10 @@ def term_lists(values: pa.Array, wanted: pa.Array | None = None) -> Iterator[tup
     """
     hashes = None if wanted is None else pc.unique(pc.shift_right(wanted, REPEAT_BITS))
     sizes = pc.binary_length(values).to_numpy()
+    longest = min((sizes + 1).sum(), 2 * _SLICE)
+    powers = np.array([np.full(longest, base, np.uint64).cumprod() for base in (BASE, pow(BASE, -1, 1 << 64))])
     for start, end in stretches(sizes + 1, _SLICE):
-        keys, counts = _counted(values[start:end], hashes)
+        keys, counts = _counted(values[start:end], hashes, powers)
         levels = np.searchsorted(REPEATS, counts, side="right")
         keys, level = keys.repeat(levels), np.arange(levels.sum()) - offsets_of(levels)[:-1].repeat(levels)
         sized, size = np.nonzero(sizes[start:end, None] >= SIZES)
@@ -57,12 +59,13 @@ def term_places(values: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _counted(values: pa.Array, hashes: pa.Array | None) -> tuple[np.ndarray, np.ndarray]:
+def _counted(values: pa.Array, hashes: pa.Array | None, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct row and hash, as one number, and how often it occurs. Only the last text can be a long one."""
     *short, last = values.to_pylist()
     found = []
     for number, part in enumerate(_slices(last)):
-        keys = _occurrences([part]) + (len(short) << HASH_BITS) if number else _occurrences([*short, part])
+        skipped = len(short) if number else 0
+        keys = _occurrences([*short[skipped:], part], *powers) + (skipped << HASH_BITS)
         if hashes is not None:
             keys = keys[pc.is_in(keys & _HASH_MASK, hashes).to_numpy(zero_copy_only=False)]
         found.append(np.unique(keys, return_counts=True))
@@ -88,7 +91,7 @@ def _is_in_word(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
 
-def _occurrences(texts: list[str]) -> np.ndarray:
+def _occurrences(texts: list[str], powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
     """The row and hash of every word and stem. All are hashed at once, as differences of one running polynomial."""
     lowered = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
     codes = np.frombuffer((" ".join(lowered) + " ").encode("utf-32-le"), np.uint32)
@@ -96,13 +99,15 @@ def _occurrences(texts: list[str]) -> np.ndarray:
     in_words[codes] = True
     in_words[in_words] = [_is_in_word(chr(code)) for code in np.flatnonzero(in_words)]
     starts, ends = np.flatnonzero(np.diff(in_words[codes], prepend=False)).reshape(-1, 2).T
-    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (BASE, pow(BASE, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), (codes * powers).cumsum()])
-    rows = np.searchsorted(offsets_of([len(text) + 1 for text in lowered]), starts, side="right") - 1
-
-    has_stem = [np.flatnonzero(ends - starts > length) for length in STEM_LENGTHS]
-    word = np.concatenate([np.arange(len(starts)), *has_stem])
-    stops = np.concatenate([ends, *[starts[longer] + length for longer, length in zip(has_stem, STEM_LENGTHS)]])
-    hashes = (sums[stops] - sums[starts][word]) * inverses[starts][word]
-    mixed = (hashes ^ (hashes >> 32)) * np.uint64(BASE)
-    return rows[word] << HASH_BITS | (mixed >> (64 - HASH_BITS)).astype(np.int64)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[: len(codes)], out=sums[1:])
+    first_words = np.searchsorted(starts, offsets_of([len(text) + 1 for text in lowered]))
+    rows = (np.arange(len(texts)) << HASH_BITS).repeat(np.diff(first_words))
+
+    def keys(words: np.ndarray | slice, stops: np.ndarray) -> np.ndarray:
+        hashes = (sums[stops] - before[words]) * scale[words]
+        return rows[words] | ((hashes ^ (hashes >> 32)) * np.uint64(BASE) >> (64 - HASH_BITS)).view(np.int64)
+
+    before, scale, lengths = sums[starts], inverses[starts], ends - starts
+    stems = [keys(longer := np.flatnonzero(lengths > length), starts[longer] + length) for length in STEM_LENGTHS]
+    return np.concatenate([keys(slice(None), ends), *stems])

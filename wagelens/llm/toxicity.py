@@ -82,17 +82,21 @@ def fit_toxicity(
     same score, which is 1/3 if there is no example at all.
     """
     sample = _labelled_sample(docs, labels, max_examples)
-    examples, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    prior = np.log((toxic + 0.5) / (examples - toxic + 1))
-    if toxic in (0, examples):
+    size, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = np.log((toxic + 0.5) / (size - toxic + 1))
+    if toxic in (0, size):
         return ToxicityModel(pa.array([], pa.int64()), FactorizationMachine.constant(0, prior))
 
-    evidence = dict.fromkeys(SIZE_TERMS.tolist(), _SIZE_EVIDENCE)
-    evidence = _with_terms(evidence, _telling_terms(sample, examples, toxic, min_evidence))
-    model = _fitted(FactorizationMachine.constant(len(evidence), prior), sample, evidence, _WEIGHT_PASSES)
-    unexplained = sample.withColumn("residual", F.col("label") - model.score())
-    evidence = _with_terms(evidence, interacting_terms(unexplained, min_pair_evidence))
-    return _fitted(model.machine.widened(len(evidence), rank), sample, evidence, _FACTOR_PASSES)
+    sizes = dict.fromkeys(SIZE_TERMS.tolist(), _SIZE_EVIDENCE)
+    alone = _with_terms(sizes, _telling_terms(sample, size, toxic, min_evidence))
+    examples = _numbered(sample, alone)
+    additive = FactorizationMachine.constant(len(alone), prior).fitted(examples, _penalties(alone), _WEIGHT_PASSES)
+    unexplained = sample.join(F.broadcast(_residuals(examples, additive)), "doc_id")
+    evidence = _with_terms(alone, interacting_terms(unexplained, min_pair_evidence))
+    if len(evidence) > len(alone):
+        examples = _numbered(sample, evidence)
+    machine = additive.widened(len(evidence), rank).fitted(examples, _penalties(evidence), _FACTOR_PASSES)
+    return ToxicityModel(pa.array(evidence.keys(), pa.int64()), machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,12 +115,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The `label` and `text` of each drawn id, stored, so that the corpus is scanned for them once."""
+    """The `label` and `text` of each drawn `doc_id`, stored, so that the corpus is scanned for them once."""
     label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")
     marks = drop_missing(labels, "doc_id", "toxic").groupBy("doc_id").agg(label)
     drawn = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     found = texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return spread(materialize(found.drop("doc_id")))
+    return spread(materialize(found))
 
 
 def _telling_terms(sample: DataFrame, examples: int, all_toxic: int, min_evidence: float) -> DataFrame:
@@ -138,12 +142,24 @@ def _with_terms(evidence: dict[int, float], found: DataFrame) -> dict[int, float
     return evidence | {term: max(value, evidence.get(term, 0)) for term, value in sorted(found.collect())}
 
 
-def _fitted(start: FactorizationMachine, sample: DataFrame, evidence: dict[int, float], passes: int) -> ToxicityModel:
+def _penalties(evidence: dict[int, float]) -> np.ndarray:
+    return (_USUAL_EVIDENCE / np.maximum([*evidence.values()], SIGNIFICANT)) ** 2
+
+
+def _numbered(sample: DataFrame, evidence: dict[int, float]) -> DataFrame:
+    """The examples with the places of their `terms` instead of their texts, stored for the many passes over them."""
     vocabulary = pa.array(evidence.keys(), pa.int64())
 
-    def numbered(values: pa.Array) -> pa.Array:
+    def places(values: pa.Array) -> pa.Array:
         return term_places(values, vocabulary)
 
-    examples = materialize(sample.select("label", F.arrow_udf(numbered, "array<int>")("text").alias("terms")))
-    penalties = (_USUAL_EVIDENCE / np.maximum([*evidence.values()], SIGNIFICANT)) ** 2
-    return ToxicityModel(vocabulary, start.fitted(examples.coalesce(_MOST_TASKS), penalties, passes))
+    terms = F.arrow_udf(places, "array<int>")("text").alias("terms")
+    return materialize(sample.select("doc_id", "label", terms)).coalesce(_MOST_TASKS)
+
+
+def _residuals(examples: DataFrame, machine: FactorizationMachine) -> DataFrame:
+    def predicted(terms: pa.Array) -> pa.Array:
+        return pa.array(machine.predict(terms))
+
+    residual = F.col("label") - F.arrow_udf(predicted, "double")("terms")
+    return materialize(examples.select("doc_id", residual.alias("residual")))
