@@ -20,7 +20,7 @@ END = "\N{END OF TEXT}"
 
 def csv_records(text):
     """The header and the records, padded to its width; None for a malformed file."""
-    lines = io.StringIO(f"{text.removeprefix(chr(0xFEFF))}\n{END}", newline="\n")
+    lines = io.StringIO(f"{text.removeprefix(chr(0xFEFF))}\n{END}", newline="")
     *records, last = [record for record in csv.reader(lines) if record]
     if last != [END] or any(len(record) > len(records[0]) for record in records):
         return None

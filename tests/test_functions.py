@@ -88,7 +88,7 @@ def test_numbers_agree_with_plain_python(spark, texts):
 
 
 @BATCHES
-@given(texts_of("a", "NA", " ", ",", ",", '"', '""', "\n", "\r\n", "\N{BYTE ORDER MARK}"))
+@given(texts_of("a", "NA", " ", ",", ",", '"', '""', "\n", "\r\n", "\r", "\N{BYTE ORDER MARK}"))
 def test_csv_agrees_with_the_standard_library(spark, texts):
     texts = [*texts, *[f"a,b,c\n{text}" for text in texts]]
     sheets = with_csv_sheet(literal_rows(spark, [(text,) for text in texts], "text string"), F.col("text"))
@@ -101,10 +101,10 @@ def test_csv_agrees_with_the_standard_library(spark, texts):
             assert [sheet.header, *padded] == expected, sheet.text
 
 
-def test_csv_field_may_be_very_long_and_hold_a_lone_carriage_return(spark):
+def test_csv_field_may_be_very_long_and_a_lone_carriage_return_ends_a_record(spark):
     text = 'a,b\n"' + 'say ""hi"",\n' * 50_000 + '",x\ry\n'
     sheet = with_csv_sheet(literal_rows(spark, [(text,)], "text string"), F.col("text")).first()
-    assert sheet.rows[0].cells == ['say "hi",\n' * 50_000, "x\ry"]
+    assert [row.cells for row in sheet.rows] == [['say "hi",\n' * 50_000, "x"], ["y"]]
 
 
 def test_each_rounding_rule(spark, either_ansi_mode):

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ["", "NA", "N/A", "NaN", "NULL", "null"]
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_UP_TO_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_UP_TO_SEPARATOR = r"[^,\r\n]*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_UP_TO_SEPARATOR}'
 _FIELD_OR_OPEN_QUOTE = rf'(?:"{_IN_QUOTES}"?)?+{_UP_TO_SEPARATOR}'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"{_BYTE_ORDER_MARK}({_FIELD_OR_OPEN_QUOTE}(?:,{_FIELD_OR_OPEN_QUOTE})*+)(?:\r?\n|\z)"
+_RECORD = rf"{_BYTE_ORDER_MARK}({_FIELD_OR_OPEN_QUOTE}(?:,{_FIELD_OR_OPEN_QUOTE})*+)(?:\r\n?|\n|\z)"
 _QUOTED_PART = rf'\A"({_IN_QUOTES})"'
 
 
@@ -26,7 +26,7 @@ def null_if_missing(cell: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """The file's records, without a leading byte-order mark, line ends or empty lines."""
+    """The file's records, without a leading byte-order mark, line ends (LF, CRLF or CR) or empty lines."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
