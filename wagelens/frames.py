@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BROADCAST_ROWS = 100_000
+_SALTS = 1024
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow puts them in the plan, so reading them starts no Python worker."""
@@ -44,6 +47,24 @@ def _matched(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> Da
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys], how)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a stored `table` with one narrow row per `key`, evenly even if one key has most of the rows.
+
+    A short table is broadcast, unless the session forbids that. Otherwise each key's rows are dealt over salts, and
+    a row of the table is copied only to the salts at which its key occurs. Null keys equal each other.
+    """
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_short = may_broadcast and table.count() <= _BROADCAST_ROWS
+    salt = F.lit(0) if is_short else F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+    slot = F.struct(key, salt.alias("salt"))
+    placed = rows.withColumn("_slot", slot)
+    if is_short:
+        copies = F.broadcast(table.withColumn("_slot", slot))
+    else:
+        copies = placed.select("_slot").distinct().join(table, F.col("_slot")[key].eqNullSafe(F.col(key)))
+    return placed.join(copies.drop(key), "_slot", how).drop("_slot")
+
+
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

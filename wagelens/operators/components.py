@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import lookup_join
 from wagelens.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = edges.coalesce(1).mapInArrow(_label_remainder, schema)
     for renaming in reversed(renamings):
         later = materialize(labels).toDF("component", "final")
-        labels = renaming.join(later, "component", "left").select(
+        labels = lookup_join(renaming, later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -55,9 +56,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    halfway = materialize(lookup_join(edges, renaming.toDF("a", "new_a"), "a").drop("a").distinct())
     return (
-        edges.join(renaming.toDF("a", "new_a"), "a")
-        .join(renaming.toDF("b", "new_b"), "b")
+        lookup_join(halfway, renaming.toDF("b", "new_b"), "b")
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing, union_all
+from wagelens.frames import drop_missing, lookup_join, union_all
 from wagelens.functions.salaries import MAX_SALARY, MIN_SALARY, is_plausible
 from wagelens.operators.offers import SALARY
 from wagelens.operators.ordered import in_blocks, with_running
@@ -96,7 +96,7 @@ def salary_outliers(offers: DataFrame, min_offers: int = 20, spreads: float = 3.
     reach = (F.col("q3") - F.col("q1")) * spreads
     direction = F.when(F.col(SALARY) < F.col("q1") - reach, "low").when(F.col(SALARY) > F.col("q3") + reach, "high")
     return (
-        salaries.join(quartiles, "job_title")
+        lookup_join(salaries, quartiles, "job_title")
         .select("job_title", SALARY, F.col(COPIES).alias("offers"), "q1", "q3", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

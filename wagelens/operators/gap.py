@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing
+from wagelens.frames import drop_missing, lookup_join
 from wagelens.functions.periods import quarter_label, quarter_start
 from wagelens.operators.offers import SALARY, mean_offers, region_offer_stats
 from wagelens.operators.quantiles import median, ranked
@@ -116,10 +116,9 @@ def gap_by_quarter(offers: DataFrame, series: DataFrame) -> DataFrame:
 
 def gap_by_title(offers: DataFrame, wages: DataFrame) -> DataFrame:
     """Every job title's offers against the official wages of the regions in which they are advertised."""
-    # A stored side has a known size, so Spark broadcasts it while it is small and splits hot regions after that.
     regional = materialize(_regional_wages(wages).drop("wage_rows"))
     titled = tally(drop_missing(offers, "job_title", "region", SALARY), "job_title", "region", SALARY)
-    priced = materialize(titled.join(regional, "region"))
+    priced = materialize(lookup_join(titled, regional, "region"))
     figures = priced.groupBy("job_title").agg(
         row_count().alias("offers"),
         F.count_distinct("region").alias("regions"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.frames import lookup_join
 from wagelens.functions.numbers import is_finite, parse_number
 from wagelens.operators.quantiles import BELOW, TOTAL, ranked
 from wagelens.operators.tallies import COPIES
@@ -51,11 +52,8 @@ def wage_rank(wages: DataFrame) -> DataFrame:
     """Every published wage with its rank from the top. Ties share a rank and leave gaps."""
     higher_wages = F.col(TOTAL) - F.col(BELOW) - F.col(COPIES)
     ranks = ranked(published_wages(wages), [], "avg_wage").select("avg_wage", (higher_wages + 1).alias("rank"))
-    return (
-        wage_deviation(wages)
-        .join(materialize(ranks), "avg_wage")
-        .select("region", "avg_wage", "rank", "diff_from_avg")
-    )
+    placed = lookup_join(wage_deviation(wages), materialize(ranks), "avg_wage")
+    return placed.select("region", "avg_wage", "rank", "diff_from_avg")
 
 
 def series_summary(series: DataFrame) -> DataFrame:
