@@ -66,9 +66,16 @@ def all_tables(seed=7):
         ],
         "wage_uploads": _uploads(rng),
         "handoff_files": _handoff_files(rng),
+        "sector_labels": _sector_labels(rng),
     }
 
 
+def _sector_labels(rng):
+    titles, sectors = [*TITLES, "Pilot"], ["North", "North", "North", "South", "", None]
+    labels = [(n, rng.choice(titles), rng.choice(sectors), START + timedelta(days=9 * n)) for n in range(70)]
+    return labels + labels[::7]
+
+
 def _offers(rng):
     days = [0, 0, 1, 14, 15, 27, 28, 29, 44, 62, 93, 130, 200, 276, 365, 393, 548, 549, 600]
     pauses = [timedelta(minutes=minutes) for minutes in (0, 60, 120, 200)] + [timedelta(hours=3, microseconds=1)]

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import estimates as brute_force
+from tests.brute_force.files import ingest_statistics
 from tests.support import as_tuples, assert_same_rows, load
 from wagelens.frames import literal_rows
 from wagelens.models.region import RegionModel
 from wagelens.models.salary import SalaryModel
-from wagelens.models.sector import assign_sectors, sector_pay_gap
+from wagelens.models.sector import assign_sectors
 from wagelens.operators import sketches
 from wagelens.operators.clipping import clipped_pay_gap
 from wagelens.operators.effects import region_pay_effects
@@ -182,22 +183,30 @@ def test_no_training_offers_give_no_predictions(spark, tables, job):
     assert job(spark, data_dir).isEmpty()
 
 
-def test_offers_go_to_the_sector_that_their_title_names(spark):
-    official = {"Zdravotnictví": 50_000, "Stavebnictví": 38_000, "Zemědělství, lesnictví": 33_000, "Celkem": 44_000}
-    pay = {"Zdravotní sestra": 45_000, "ZEMEDELEC": 30_000, "Stavební dělník": 40_000, "Zedník": 42_000}
-    pay |= {"Kuchař": 33_000, None: 35_000}
-    result = sector_pay_gap(
-        literal_rows(spark, [*pay.items(), ("Zedník", 200)], "job_title string, salary_offer int"),
-        literal_rows(spark, official.items(), "region string, value double"),
-        literal_rows(spark, [("Stavebnictví", "zedník")], "sector string, phrase string"),
+def test_offers_go_to_the_sector_that_their_labels_or_their_title_name(spark, tables, store):
+    health, building, farming = "Zdravotnictví", "Stavebnictví", "Zemědělství"
+    official = f"a,b\n{health},50000\n{building},37000\n{building},38000\nCelkem,44000".encode()
+    pay = [("Zdravotní sestra", 45_000), ("ZEMEDELEC", 30_000), ("Stavební dělník", 40_000), ("Zedník", 42_000)]
+    pay += [("Zedník", None), ("Kuchař", 200), (None, 35_000)]
+    labels = [(1, "zedník", building, EARLY), (2, "Lékař", health, EARLY), (3, "Oráč", farming, EARLY)]
+    labels += [(4, "Kuchař", health, TEST_FROM), (5, "Zedník", building, TEST_FROM), (6, "Lékař", farming, TEST_FROM)]
+    data_dir = tables(
+        job_listings=[("North", salary, title, None, 1, EARLY) for title, salary in pay],
+        sector_labels=[*labels, labels[4], (7, "Pilot", None, EARLY)],
+        stat_files=[(1, 1, "wages_by_sector", 1, 1, "/a.csv", EARLY, 200, official)],
+        landing_pages=[],
     )
-    expected = [
-        ("Zdravotnictví", 1, -5_000.0, 1 / 6),
-        ("Stavebnictví", 2, 3_000.0, 2 / 6),
-        ("Zemědělství, lesnictví", 1, -3_000.0, 1 / 6),
-        ("(unassigned)", 2, -10_000.0, 2 / 6),
-    ]
-    assert_same_rows(result.select("sector", "offers", "pay_gap", "offer_share"), expected)
+    sectors = {
+        (health, 1, 45_000.0, 50_000.0, -5_000.0): {"Zdravotní sestra": 1, "Lékař": 0},
+        (building, 2, 41_000.0, 38_000.0, 3_000.0): {"Stavební dělník": 1, "Zedník": 1, "zedník": 0},
+        (farming, 1, 30_000.0, None, None): {"ZEMEDELEC": 1, "Oráč": 0},
+        (None, 2, 17_600.0, None, None): {"Kuchař": 1, None: 1, "Pilot": 0},
+    }
+    expected = [(title, name, n, *gap) for (name, *gap), titles in sectors.items() for title, n in titles.items()]
+    assert_same_rows(estimates.sector_pay_gap(spark, data_dir, store), expected)
+    columns = ["sector", "offers", "avg_offer", "avg_wage", "pay_gap", "offer_share"]
+    assert_same_rows(store.read("sector_comparison")[columns], [(*figures, figures[1] / 6) for figures in sectors])
+    assert_same_rows(store.read("reports/sector_model_quality"), [(3, 2 / 3, 0.5)])
 
 
 def test_a_faint_likeness_to_a_sector_name_assigns_nothing(spark):
@@ -213,13 +222,16 @@ def test_a_faint_likeness_to_a_sector_name_assigns_nothing(spark):
     assert dict(as_tuples(assigned.select("job_title", "sector"))) == right
 
 
-def test_sectors_learned_from_labels_are_right_for_nine_in_ten_later_adverts(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "sector_labels").dropna().distinct()
-    earlier, later = (labels.where(f"labelled_at {side} '2025-10-01'") for side in ("<", ">="))
-    assigned = assign_sectors(later, literal_rows(spark, [], "sector string, phrase string"), earlier)
-    guesses = dict(as_tuples(assigned.select("job_title", "sector")))
-    verdicts = [guesses[row.job_title] == row.sector for row in later.collect() if row.job_title in guesses]
-    assert fmean(verdicts) >= 0.9 and len(verdicts) >= 0.6 * later.count()
+@pytest.mark.parametrize(("folder", "share", "precision"), [("small_dir", 0.6, 0.7), ("sample_dir", 0.7, 0.9)])
+def test_sectors_learned_from_labels_are_right_for_most_later_adverts(spark, store, request, folder, share, precision):
+    data_dir = request.getfixturevalue(folder)
+    labels = {row.label_id: row for row in load(data_dir, "sector_labels") if None not in (row.job_title, row.sector)}
+    later = [row for row in labels.values() if row.labelled_at >= TEST_FROM]
+    guesses = dict(as_tuples(estimates.sector_pay_gap(spark, data_dir, store).select("job_title", "sector")))
+    verdicts = [guesses[row.job_title] == row.sector for row in later if guesses[row.job_title]]
+    assert fmean(verdicts) >= precision and len(verdicts) >= share * len(later)
+    quality = len(later), len(verdicts) / len(later), fmean(verdicts)
+    assert_same_rows(store.read("reports/sector_model_quality"), [quality])
 
 
 def test_keywords_come_from_a_file_and_wages_from_the_latest_run(spark, tables, tmp_path):
@@ -234,8 +246,20 @@ def test_keywords_come_from_a_file_and_wages_from_the_latest_run(spark, tables,
     assert as_tuples(result.select("sector", "pay_gap")) == [("Building", 5_000.0)]
 
 
-def test_every_plausible_offer_is_in_one_sector(spark, data_dir):
-    plausible = sum(15_000 <= (row.salary_offer or 0) <= 200_000 for row in load(data_dir, "job_listings"))
-    sectors = estimates.sector_pay_gap(spark, data_dir).collect()
-    assert sum(row.offers for row in sectors) == plausible
-    assert len({row.sector for row in sectors}) == len(sectors)
+def test_every_title_has_the_figures_of_the_sector_that_it_was_given(spark, data_dir):
+    labels, pay = load(data_dir, "sector_labels"), defaultdict(list)
+    for row in [*load(data_dir, "job_listings"), *labels]:
+        pay[row.job_title] += [] if getattr(row, "salary_offer", None) is None else [row.salary_offer]
+    official = [row for row in ingest_statistics(data_dir) if row[1] == "wages_by_sector"]
+    last_run = max((row[0] for row in official), default=None)
+    wages = dict(sorted(row[4:] for row in official if row[0] == last_run))
+    result = as_tuples(estimates.sector_pay_gap(spark, data_dir))
+
+    sectors, expected = {title: name for title, name, *_ in result}, []
+    for name in {None, *[row.sector for row in labels if row.labelled_at < TEST_FROM]}:
+        titles = [title for title in pay if sectors[title] == name]
+        salaries = [salary for title in titles for salary in pay[title]]
+        figures = fmean(salaries) if salaries else None, wages.get(name)
+        gap = None if None in figures else figures[0] - figures[1]
+        expected += [(title, name, len(pay[title]), len(salaries), *figures, gap) for title in titles]
+    assert_same_rows(result, expected)

@@ -1,6 +1,6 @@
 """The economic sector of an offer, from its job title.
 
-Adverts whose sector was looked up are the best evidence: a word that they nearly always place in one sector assigns
+Adverts whose sector was looked up are the best evidence: a word that they mostly place in one sector assigns
 it. Without such a word, the sectors' names are tried. A title with neither kind of evidence stays unassigned.
 
 Czech occupations tend to share a stem with their sector: "zdravotní sestra" with "Zdravotnictví", "zemědělec"
@@ -12,20 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.frames import drop_missing, union_all
-from wagelens.functions.salaries import is_plausible
-from wagelens.functions.titles import plain_form, plain_words
+from wagelens.functions.titles import plain_words
 from wagelens.operators.gap import pay_gap, pay_gap_pct
-from wagelens.operators.offers import SALARY, salary_sums
 from wagelens.operators.tallies import COPIES, row_count, tally
 from wagelens.operators.titles import title_words
 from wagelens.session import materialize
 
-UNASSIGNED = "(unassigned)"
-
-# The plain forms of the labels that the statistics give to the row for the whole economy.
-_TOTAL_LABEL = r"\A(?:uhrn|celkem|(?:cr|ceska republika) celkem)\z"
 _MIN_NAME_MATCH = 0.5
-_MIN_LABEL_AGREEMENT = 0.6
+_MIN_LABEL_AGREEMENT = 0.4
 
 
 def assign_sectors(titles: DataFrame, phrases: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -46,44 +40,37 @@ def assign_sectors(titles: DataFrame, phrases: DataFrame, labels: DataFrame | No
     )
 
 
-def sector_pay_gap(
-    offers: DataFrame, sector_wages: DataFrame, keywords: DataFrame | None = None, labels: DataFrame | None = None
-) -> DataFrame:
-    """Each sector's plausible offers, and their `offer_share` of all, against its official wage.
+def sector_comparison(titles: DataFrame, sector_wages: DataFrame) -> DataFrame:
+    """Each `sector` of the stored `titles` with its offers, their `offer_share` of all, and their gap to its wage.
 
-    `sector_wages` has the sector's name as `region`, and `keywords` may add pairs of `sector` and `phrase`. Offers
-    without clear evidence form the sector `(unassigned)`, which is set against the wage of the whole economy.
+    `titles` have `salary_sums` and a `sector`, and those without one form the row of the null sector. `sector_wages`
+    has the sector's name as `region`; of several wages the greatest counts.
     """
-    label = F.when(plain_form("region").rlike(_TOTAL_LABEL), UNASSIGNED).otherwise(F.col("region"))
-    wages = materialize(
-        sector_wages.withColumn("sector", label).groupBy("sector").agg(F.max("value").alias("avg_wage"))
-    )
-    named = wages.where(F.col("sector") != UNASSIGNED)
-    phrases = named.select("sector", F.col("sector").alias("phrase"))
-    if keywords is not None:
-        phrases = union_all([phrases, keywords.join(named, "sector", "left_semi")])
-    titles = materialize(salary_sums(offers.where(is_plausible(F.col(SALARY))), "job_title"))
-    sectors = (
-        titles.join(assign_sectors(titles, phrases, labels), "job_title", "left")
-        .groupBy(F.coalesce("sector", F.lit(UNASSIGNED)).alias("sector"))
+    wages = sector_wages.groupBy(F.col("region").alias("sector")).agg(F.max("value").alias("avg_wage"))
+    return (
+        titles.groupBy("sector")
         .agg(
             F.count("job_title").alias("titles"),
-            F.sum("offers").alias("offers"),
-            (F.sum("salary_sum") / F.sum("offers")).alias("avg_offer"),
+            F.sum("salaries").alias("offers"),
+            F.try_divide(F.sum("salary_sum"), F.sum("salaries")).alias("avg_offer"),
         )
+        .withColumn("offer_share", F.try_divide("offers", titles.agg(F.sum("salaries")).scalar()))
+        .join(wages, "sector", "left")
+        .withColumns({"pay_gap": pay_gap(), "pay_gap_pct": pay_gap_pct()})
     )
+
+
+def assignment_quality(titles: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: the number of `test_labels`, their `assigned_share`, and the `precision` of those assignments."""
+    guesses = titles.select("job_title", F.col("sector").alias("guess"))
+    assigned, right = row_count(F.isnotnull("guess")), row_count(F.col("guess") == F.col("sector"))
     return (
-        wages.join(sectors, "sector", "full")
-        .fillna(0, ["titles", "offers"])
-        .select(
-            "sector",
-            "titles",
-            "offers",
-            F.try_divide("offers", titles.agg(F.sum("offers")).scalar()).alias("offer_share"),
-            "avg_offer",
-            "avg_wage",
-            pay_gap().alias("pay_gap"),
-            pay_gap_pct().alias("pay_gap_pct"),
+        tally(labels, "job_title", "sector")
+        .join(guesses, "job_title", "left")
+        .agg(
+            row_count().alias("test_labels"),
+            F.try_divide(assigned, row_count()).alias("assigned_share"),
+            F.try_divide(right, assigned).alias("precision"),
         )
     )
 
@@ -96,7 +83,7 @@ def _labelled_words(labels: DataFrame) -> DataFrame:
     """
     adverts = tally(drop_missing(labels, "job_title", "sector"), "job_title", "sector")
     worded = materialize(adverts.withColumn("word", F.explode(plain_words("job_title"))))
-    # One advert is added below the line, so that a single label, which may be mistaken, assigns nothing.
+    # One advert is added below the line, so that a single label, which may be mistaken, yields to better evidence.
     words = materialize(
         tally(worded, "word", "sector")
         .groupBy("word")

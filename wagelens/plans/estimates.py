@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing
+from wagelens.frames import drop_missing, literal_rows, lookup_join, union_all
 from wagelens.functions.regions import is_known_region
 from wagelens.functions.salaries import is_plausible
 from wagelens.models import sector
 from wagelens.models.region import RegionModel
 from wagelens.models.salary import FEATURES, SalaryModel
 from wagelens.operators import adjustments, clipping, effects, titles
-from wagelens.operators.offers import SALARY
+from wagelens.operators.offers import SALARY, salary_sums
 from wagelens.operators.quantiles import median, ranked
 from wagelens.operators.releases import latest_release
 from wagelens.operators.tallies import COPIES, mean, row_count, tally
@@ -19,7 +19,7 @@ from wagelens.session import concurrently, materialize
 from wagelens.sources import filesystem
 from wagelens.sources.csv_files import read_csv_by_header
 from wagelens.sources.store import TableStore
-from wagelens.sources.tables import read_table, table_path
+from wagelens.sources.tables import SCHEMAS, read_table, table_path
 
 TEST_FROM = "2025-10-01"
 
@@ -50,18 +50,45 @@ def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_families(read_table(spark, data_dir, "job_listings"))
 
 
-def sector_pay_gap(spark: SparkSession, data_dir: str, *, keywords_csv: str | None = None) -> DataFrame:
-    """Sort the offers into economic sectors by their titles and compare each with its latest official wage.
+def sector_pay_gap(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    *,
+    test_from: str = TEST_FROM,
+    keywords_csv: str | None = None,
+) -> DataFrame:
+    """Give every job title its economic sector, if that is clear, and the sector's gap to its latest official wage.
 
-    It learns from the table `sector_labels`, if there is one. `keywords_csv` names CSV files with the columns `sector`
-    and `phrase`, for jobs that are neither labelled nor named after their sector.
+    It learns from the `sector_labels` before `test_from`, and the report `sector_model_quality` tries it on the later
+    ones. The table `sector_comparison` gets one row per sector and one, without a sector, for the unassigned offers.
+    `keywords_csv` names CSV files with the columns `sector` and `phrase`, for jobs that no label covers.
     """
-    figures = materialize(released_figures(spark, data_dir, dataset="wages_by_sector"))
-    keywords = read_csv_by_header(spark, keywords_csv, "sector string, phrase string") if keywords_csv else None
-    offers = read_table(spark, data_dir, "job_listings")
-    has_labels = filesystem.exists(spark, table_path(data_dir, "sector_labels"))
-    labels = read_table(spark, data_dir, "sector_labels").distinct() if has_labels else None
-    return sector.sector_pay_gap(offers, latest_release(figures, "wages_by_sector"), keywords, labels)
+    store = store or TableStore(spark)
+    if filesystem.exists(spark, table_path(data_dir, "sector_labels")):
+        looked_up = read_table(spark, data_dir, "sector_labels")
+    else:
+        looked_up = literal_rows(spark, [], SCHEMAS["sector_labels"])
+    adverts = union_all([read_table(spark, data_dir, "job_listings"), looked_up])
+    figures, sums, labels = concurrently(
+        spark,
+        lambda: materialize(released_figures(spark, data_dir, dataset="wages_by_sector")),
+        lambda: materialize(salary_sums(adverts, "job_title").drop("offers")),
+        lambda: materialize(drop_missing(looked_up, "job_title", "sector").distinct()),
+    )
+    wages, is_test = latest_release(figures, "wages_by_sector"), _is_test(test_from, "labelled_at")
+    phrases = labels.where(~is_test).select("sector", F.col("sector").alias("phrase")).distinct()
+    if keywords_csv:
+        keywords = read_csv_by_header(spark, keywords_csv, "sector string, phrase string")
+        phrases = phrases.union(keywords.join(wages, F.col("sector") == F.col("region"), "left_semi"))
+    assigned = materialize(sums.join(sector.assign_sectors(sums, phrases, labels.where(~is_test)), "job_title", "left"))
+    comparison, _ = concurrently(
+        spark,
+        lambda: store.replace("sector_comparison", sector.sector_comparison(assigned, wages)),
+        lambda: store.report("sector_model_quality", sector.assignment_quality(assigned, labels.where(is_test))),
+    )
+    gaps = comparison.select("sector", F.col("offers").alias("sector_offers"), "avg_offer", "avg_wage", "pay_gap")
+    return lookup_join(assigned.select("job_title", "sector", F.col("salaries").alias("offers")), gaps, "sector")
 
 
 def predict_salary(
@@ -120,5 +147,5 @@ def impute_region(
     return predictions
 
 
-def _is_test(test_from: str) -> Column:
-    return F.col("scraped_at") >= F.lit(test_from).cast("timestamp_ntz")
+def _is_test(test_from: str, time: str = "scraped_at") -> Column:
+    return F.col(time) >= F.lit(test_from).cast("timestamp_ntz")
