@@ -27,6 +27,8 @@ UNTELLING_LAYOUTS = {
         <div class=c>{divs}</div></div><div id=z>{comments}</div>""",
     "inset": """<div class=c><h1>{title}</h1><div class=i><p>{fixed}</p></div>{paragraphs}<p>Tell your friends.</p>
         </div><div class=d>{advert}</div>""",
+    "titled": """<title>{title} | S</title><div class=f>{advert}</div><div class=g>{title}</div>
+        <div class="c3ad9 has-sidebar">{paragraphs}</div><div class=h>{comments}</div>""",
 }
 TELLING_LAYOUT = """<html><head><title>{title}</title><style>p {{ color: red }}</style></head><body class=with-sidebar>
     <header><h1>The Site</h1><nav><a href=/>Home</a></nav></header><div id=cookieNotice>{fixed}</div>
@@ -101,7 +103,7 @@ def test_recurring_subtrees_are_those_that_plain_counting_finds(spark, untelling
         counts[url.split("/")[2]].update({value for element in filled for value in (element.layout, element.wording)})
     expected = [(host, value, n / 12) for host, found in counts.items() for value, n in found.items() if n >= 6]
     templates = site_templates(frame(spark, untelling_sites[0], PAGES), min_share=0.5)
-    assert_same_rows(templates.selectExpr("host", "inline(subtrees)").drop("new_text"), expected)
+    assert_same_rows(templates.selectExpr("host", "inline(subtrees)").drop("text", "new_text"), expected)
 
 
 def test_markup_suffices_on_sites_of_any_size(spark):
@@ -110,6 +112,13 @@ def test_markup_suffices_on_sites_of_any_size(spark):
     assert found == {url: text for _, texts in sites for url, text in texts.items()}
 
 
+def test_adverts_that_take_turns_inside_the_articles_go_and_captions_stay(spark):
+    html = "<article><p>{}<div class=x>{advert}</div><div class=y>{}</div><p>{}</article>"
+    texts = {f"http://a.test/{number}": [prose(f"{number} {part}", 20) for part in "abc"] for number in range(60)}
+    rows = [(n, url, html.format(*text, advert=prose(n % 20, 9))) for n, (url, text) in enumerate(texts.items())]
+    assert extracted(spark, rows) == {url: "\n".join(text) for url, text in texts.items()}
+
+
 def test_copies_versions_and_shared_passages_stay(spark):
     story = [prose(number, 30) for number in range(4)]
     articles = {

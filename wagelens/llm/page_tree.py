@@ -26,13 +26,13 @@ _ENDED_BY |= {tag: pair for pair in ({"dt", "dd"}, {"td", "th"}, _HEADINGS) for
 
 # Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
 _FURNITURE_WORDS = re.compile(
-    r"""\b(nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination|pager|toolbar|topbar
+    r"""(?<!\bhas\ )(?<!\bwith\ )(?<!\bno\ )\b(nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination|pager|toolbar|topbar
     |masthead|banner|(?<!article\ )(?<!entry\ )(?<!post\ )header|footer|foot|contentinfo|copyright
     |sidebar|side|aside|complementary|widget|related|recommended|share|sharing|social
     |notice|alert|cookies?|consent|gdpr|popup|modal|dialog
     |ads?|advert\w*|sponsor\w*|promo\w*
     |newsletter|subscribe|signup|login|search
-    |comments?|replies|discussion)\b""",
+    |comments?|replies|discussion)\d?\b""",
     re.VERBOSE,
 )
 _MARKUP = re.compile(
@@ -42,7 +42,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 # Eight digits after any leading zeros are beyond Unicode already, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -81,13 +81,14 @@ class Element:
 
 
 class Page:
-    """The `blocks` of visible text and the `elements`, both in page order. Any markup can be read, in linear time.
+    """The `title`, and the `blocks` of visible text and `elements` in page order. Any markup is read in linear time.
 
     Inline tags do not divide a block. One `<br>` is a space, and two in a row end the block. Text that stands bare
     between elements gets a nameless element of its own, after all the others.
     """
 
     def __init__(self, html: str):
+        self.title = ""
         self.blocks: list[str] = []
         self.elements = [Element("", None, 0)]
         self._open, self._open_tags, self._owners, self._link_chars = self.elements[:], Counter(), [], []
@@ -103,12 +104,19 @@ class Page:
     def link_chars(self, element: Element) -> int:
         return self._links[element.end] - self._links[element.start]
 
+    def is_headline(self, element: Element) -> bool:
+        """Whether it is a main heading, or a single block that makes up most of the page's title."""
+        if element.is_furniture or element.end != element.start + 1:
+            return False
+        text = self.blocks[element.start]
+        return element.tag == "h1" or (2 * len(text) > len(self.title) and text in self.title)
+
     def _read(self, html: str) -> None:
         position, unseen, after_break = 0, None, False
         while position < len(html):
             markup = _MARKUP.search(html, position)
             if not unseen and (text := html[position : markup.start() if markup else None]):
-                self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+                self._pieces.append(_decoded(text))
                 self._linked += self._pieces[-1:] * bool(self._link_depth)
                 after_break = after_break and text.isspace()
             position = markup.end() if markup else len(html)
@@ -117,6 +125,8 @@ class Page:
             is_end, tag, attributes = markup[1], markup[2].lower(), markup[3]
             if tag in _RAW_TEXT_END and not is_end and not attributes.endswith("/"):
                 position = _RAW_TEXT_END[tag].search(html, position).start()
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[markup.end() : position]).split())
             elif unseen:
                 unseen = None if is_end and tag == unseen else unseen
             elif tag in _UNSEEN:
@@ -188,7 +198,7 @@ class Page:
         leaves = Counter((element.parent, element.place) for element in others if not element.layouts)
         for element in others:
             tag, parent = element.tag, element.parent
-            # An element around the article is no furniture, be it called with-sidebar or never closed.
+            # An element around the article is no furniture, whatever it is called and even if it is never closed.
             is_bulk = 2 * self.chars(element) > self._chars[-1]
             wraps = tag == "body" or element.landmarks - {"h1"} or (element.landmarks and (is_bulk or parent.article))
             element.is_furniture = parent.is_furniture or (element.is_furniture and not wraps)
@@ -206,5 +216,9 @@ class Page:
                 self.elements.append(Element("", owner, number, end=number + 1, container=container, **hashes))
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _hash(*parts: object) -> int:
     return xxh3_64_intdigest(repr(parts).encode()) >> 1

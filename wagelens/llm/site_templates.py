@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wagelens.frames import lookup_join
 from wagelens.llm.batches import text_slices
 from wagelens.llm.corpus import or_empty
 from wagelens.llm.page_tree import Element, Page
@@ -38,9 +39,13 @@ _TEXTS = pa.schema(
 
 
 class Recurrence(NamedTuple):
-    """The `share` of a site's pages that have a subtree and, for a layout, its mean characters of `new_text`."""
+    """The `share` of a site's pages that have a subtree.
+
+    A layout also has its mean characters of running `text`, and of `new_text`, in which each wording counts only once.
+    """
 
     share: float = 0.0
+    text: float | None = None
     new_text: float | None = None
 
 
@@ -57,17 +62,17 @@ def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1)
         .groupBy("host", "layout", "wording")
         .agg(F.count("*").alias("pages"), F.max("prose").alias("prose"), *[F.sum(n).alias(n) for n in _COUNTS[3:]])
     )
-    # A wording's text counts once for its layout, however often it recurs.
     both = F.expr("stack(2, wording, pages, NULL, NULL, layout, layout_pages, prose, instances)")
+    sums = {"text": F.sum(F.col("prose") * F.col("instances")), "new_text": F.sum("prose")}
     recurring = (
         wordings.select("host", both.alias("hash", "pages", "prose", "instances"))
         .where(F.isnotnull("prose") | (F.col("pages") >= min_pages))
         .groupBy("host", "hash")
-        .agg(F.sum("pages").alias("pages"), (F.sum("prose") / F.sum("instances")).alias("new_text"))
+        .agg(F.sum("pages").alias("pages"), *[(total / F.sum("instances")).alias(name) for name, total in sums.items()])
         .where(F.col("pages") >= min_pages)
     )
     return (
-        salted_lookup(materialize(recurring), sited.groupBy("host").count(), "host")
+        lookup_join(materialize(recurring), materialize(sited.groupBy("host").count()), "host")
         .withColumn("share", F.col("pages") / F.col("count"))
         .where(F.col("share") >= min_share)
         .groupBy("host")
@@ -148,7 +153,7 @@ class _Article:
 
     def __init__(self, page: Page, site: dict[int, Recurrence]):
         self._page, self._site = page, site
-        titles = [e for e in page.elements if e.tag == "h1" and not e.is_furniture and e.end > e.start]
+        titles = sorted(filter(page.is_headline, page.elements), key=lambda title: (title.tag == "h1", title.start))
         edges = {edge for title in titles for edge in (title.start, title.end)}
 
         def promise(container: Element) -> tuple[float, int]:
@@ -170,11 +175,13 @@ class _Article:
         self._frame = range(min(self._headline.start, kin[0].start), kin[-1].end)
 
     def template_subtrees(self) -> list[Element]:
-        """Subtrees beside the body whose layout recurs, and subtrees within it whose very wording does."""
+        """Subtrees beside the body whose layout recurs, and subtrees within it whose wording does, too."""
         beside, boxes, paragraphs = [], [], []
         for element in self._page.elements:
             if self._is_beside(element):
                 beside += [element] * (element.layout in self._site)
+            elif self._is_part(element) and element.is_box and 2 * self._novelty(element) < self._novelty(self._core):
+                boxes.append(element)
             elif self._is_part(element) and self._share(element) > self._share(self._core):
                 if element.is_box:
                     boxes.append(element)
@@ -201,6 +208,11 @@ class _Article:
     def _is_site_wide(self, element: Element) -> bool:
         return self._share(element) >= _SITE_WIDE > self._share(self._core)
 
+    def _novelty(self, element: Element) -> float:
+        """The new share of its layout's text. It is low for a slot in which a few adverts take turns."""
+        _, text, new_text = self._site.get(element.layout, Recurrence())
+        return new_text / text if text else 1
+
     def _share(self, element: Element) -> float:
         return self._site.get(element.wording, Recurrence()).share
 
