@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import lookup_join
 from wagelens.session import materialize
 
 
@@ -24,7 +25,7 @@ def in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     """
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
     return (
-        entries.join(materialize(sizes.where(F.col("tiles") > 1)), "bucket", "left")
+        lookup_join(entries, materialize(sizes.where(F.col("tiles") > 1)), "bucket", "left")
         .fillna({"tiles": 1})
         .groupBy("bucket", "tiles", F.pmod(F.hash("member"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("member").alias("members"))
