@@ -7,7 +7,7 @@ In each lane, a sequence's fingerprint is the sum of its items' hashes times ris
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -22,22 +22,27 @@ class MonoidHash:
     def names(self) -> list[str]:
         return [f"lane_{lane}" for lane in range(self.lanes)]
 
-    def item_hashes(self, *columns: str) -> dict[str, Column]:
-        """For each lane, an independent hash of the columns that make up an item."""
-        return {name: self._reduced(F.xxhash64(F.lit(name), *columns)) for name in self.names}
-
-    def placed(self, position: str) -> dict[str, Column]:
-        """What an item with its `item_hashes` adds to each lane when it stands at `position`, counted from 0."""
-        return {name: self._reduced(self._power(name, position) * F.col(name)) for name in self.names}
-
-    def of(self, length: Column, sums: list[Column]) -> Column:
-        """The fingerprint of `length` items whose `placed` hashes have these sums."""
-        lanes = [self._reduced(total).alias(name) for name, total in zip(self.names, sums)]
-        return F.struct(length.cast("long").alias("length"), *lanes)
+    def item(self, *columns: str) -> Column:
+        """The fingerprint of the one item that these columns make up. Each lane hashes them independently."""
+        return self._of(F.lit(1), [F.xxhash64(F.lit(name), *columns) for name in self.names])
 
     def empty(self) -> Column:
         """The fingerprint of no items."""
-        return self.of(F.lit(0), [F.lit(0)] * self.lanes)
+        return self._of(F.lit(0), [F.lit(0)] * self.lanes)
+
+    def with_products(self, rows: DataFrame, factor: str, window: WindowSpec) -> DataFrame:
+        """In place of the fingerprint `factor`, its products along the `window`: `before` each row and `through` it."""
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        own = [F.col(factor)["length"], *map(F.col, self.names)]
+        before = [F.coalesce(F.sum(value).over(earlier), F.lit(0)) for value in own]
+        through = [total + value for total, value in zip(before, own)]
+        placed = {name: self._power(name, "position") * F.col(factor)[name] % self.prime for name in self.names}
+        return (
+            rows.withColumn("position", before[0])
+            .withColumns(placed)
+            .withColumns({"before": self._of(before[0], before[1:]), "through": self._of(through[0], through[1:])})
+            .drop(factor, "position", *self.names)
+        )
 
     def shift(self, old_head: str, new_head: str) -> Column:
         """For each lane, the factor that moves items from behind one head to behind another."""
@@ -48,7 +53,7 @@ class MonoidHash:
         """The product of `new_head` and what follows `old_head` in `whole`, given their `shift`."""
         whole, old, new, factor = map(F.col, (whole, old_head, new_head, shift))
         sums = [new[name] + factor[name] * (whole[name] - old[name]) for name in self.names]
-        return self.of(new["length"] + whole["length"] - old["length"], sums)
+        return self._of(new["length"] + whole["length"] - old["length"], sums)
 
     def _power(self, lane: str, exponent: str) -> Column:
         """The lane's base to any whole power, as the product of one table entry for each hexadecimal digit."""
@@ -59,5 +64,6 @@ class MonoidHash:
             product = f"{product} * array({table})[{digit}] % {self.prime}"
         return F.expr(product)
 
-    def _reduced(self, value: Column) -> Column:
-        return F.pmod(value, F.lit(self.prime)).cast("int")
+    def _of(self, length: Column, sums: list[Column]) -> Column:
+        lanes = [F.pmod(total, F.lit(self.prime)).cast("int").alias(name) for name, total in zip(self.names, sums)]
+        return F.struct(length.cast("long").alias("length"), *lanes)

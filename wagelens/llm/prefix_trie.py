@@ -7,13 +7,13 @@ at its last turn where that is stored. Texts are fetched only to confirm the pre
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.frames import literal_rows
+from wagelens.frames import literal_rows, lookup_join, union_all
 from wagelens.llm.corpus import or_empty
 from wagelens.llm.monoid_hash import MonoidHash
-from wagelens.llm.skew import salted_lookup
+from wagelens.llm.skew import weighted_lookup
 from wagelens.operators.ordered import BLOCK, in_blocks, with_running
 from wagelens.session import concurrently, materialize
 
@@ -59,31 +59,47 @@ def build_trie(turns: DataFrame, branches: DataFrame | None = None, hashing: Mon
         splices = _splices(prefixes, branches, hashing)
         visits = materialize(_visits(prefixes, splices, hashing))
         groups = materialize(_prefix_groups(visits))
-        has_collision, nodes = concurrently(
-            spark, lambda: _has_collision(groups, visits, stored), lambda: materialize(_with_children(groups))
+        shared = materialize(groups.where("is_shared"))
+        shared_visits, nodes = concurrently(
+            spark,
+            lambda: materialize(_with_owner(visits["node", "source", "party"], "node", shared).dropna(subset="owner")),
+            lambda: materialize(_with_owner(groups, "parent", shared)),
         )
-        if not has_collision:
+        if not _has_collision(shared, shared_visits, stored):
             ends = splices.select(F.col("conv_id").alias("member_id"), _rebuilt("whole", hashing).alias("node"))
-            names = nodes.select("node", "conv_id", "depth")
-            return PrefixTrie(_with_subtrees(nodes, visits, splices), salted_lookup(ends, names, "node").drop("node"))
+            names = [F.coalesce("owner", "member_id").alias("conv_id"), F.col("node.length").alias("depth")]
+            described = _described(nodes, shared_visits, splices)
+            return PrefixTrie(described, _with_owner(ends, "node", shared).select("member_id", *names))
         hashing = replace(hashing, lanes=2 * hashing.lanes)
     raise RuntimeError(f"Different prefixes still share a fingerprint after {_ATTEMPTS} attempts; use a larger prime.")
 
 
 def _stored_prefixes(stored: DataFrame, hashing: MonoidHash) -> DataFrame:
     """Each stored turn's `source` and `chars`, and its conversation's fingerprints `before` and `through` it."""
-    lanes = hashing.names
+    item = hashing.item("role", "text").alias("item")
+    items = stored.select("conv_id", "source", F.length("text").alias("chars"), item)
+    long = materialize(stored.groupBy("conv_id").count().where(F.col("count") > 1 << _BLOCK_BITS))
+    in_order = Window.partitionBy("conv_id").orderBy("source")
+    parts = [hashing.with_products(items.join(long, "conv_id", "left_anti"), "item", in_order)]
+    if not long.isEmpty():
+        parts.append(_products_by_blocks(items.join(long, "conv_id", "left_semi"), hashing))
+    return materialize(union_all(part.select("source", "chars", "before", "through") for part in parts))
+
+
+def _products_by_blocks(items: DataFrame, hashing: MonoidHash) -> DataFrame:
+    """For conversations that no task should hold: the products within each block, times that of all earlier blocks."""
     # The row number lets even identical rows be sorted across tasks.
-    order = F.struct("source", F.monotonically_increasing_id().alias("row")).alias("order")
-    hashed = stored.withColumns(hashing.item_hashes("role", "text"))
-    hashed = materialize(hashed.select("conv_id", order, F.length("text").alias("chars"), *lanes))
-    blocks = in_blocks(hashed, ["conv_id"], "order")
-    placed = with_running(blocks, ["conv_id"], "order", sum_before={"position": F.lit(1)})
-    sums = {f"earlier_{name}": F.col(name).cast("decimal(18,0)") for name in lanes}
-    summed = with_running(placed.withColumns(hashing.placed("position")), ["conv_id"], "position", sum_before=sums)
-    before = hashing.of(F.col("position"), list(map(F.col, sums)))
-    through = hashing.of(F.col("position") + 1, [F.col(earlier) + F.col(own) for earlier, own in zip(sums, lanes)])
-    return materialize(summed.select("order.source", "chars", before.alias("before"), through.alias("through")))
+    numbered = materialize(items.withColumn("order", F.struct("source", F.monotonically_increasing_id().alias("row"))))
+    block = ["conv_id", BLOCK]
+    blocks = in_blocks(numbered, ["conv_id"], "order")
+    local = materialize(hashing.with_products(blocks, "item", Window.partitionBy(block).orderBy("order")))
+    wholes = local.groupBy(block).agg(F.max("through").alias("whole"))
+    heads = (
+        hashing.with_products(wholes, "whole", Window.partitionBy("conv_id").orderBy(BLOCK))
+        .select(*block, hashing.empty().alias("old_head"), F.col("before").alias("new_head"))
+        .withColumn("shift", hashing.shift("old_head", "new_head"))
+    )
+    return local.join(heads, block).withColumns({name: _rebuilt(name, hashing) for name in ("before", "through")})
 
 
 def _splices(prefixes: DataFrame, branches: DataFrame, hashing: MonoidHash) -> DataFrame:
@@ -102,7 +118,7 @@ def _splices(prefixes: DataFrame, branches: DataFrame, hashing: MonoidHash) -> D
         return found.withColumn(name, F.coalesce(name, hashing.empty())).drop("length")
 
     bases = conversations.select("cut", "cut.conv_id").distinct().join(conversations.drop("cut"), "conv_id")
-    based = salted_lookup(conversations, with_head(bases, "new_head").select("cut", "new_head"), "cut")
+    based = lookup_join(conversations, materialize(with_head(bases, "new_head")["cut", "new_head"]), "cut", "left")
     spliced = with_head(based, "old_head").withColumn("new_head", F.coalesce("new_head", hashing.empty()))
     added = {"base_id": F.col("cut.conv_id"), "shift": hashing.shift("old_head", "new_head")}
     return materialize(spliced.withColumns(added).drop("cut"))
@@ -111,7 +127,8 @@ def _splices(prefixes: DataFrame, branches: DataFrame, hashing: MonoidHash) -> D
 def _visits(prefixes: DataFrame, splices: DataFrame, hashing: MonoidHash) -> DataFrame:
     """Every `node` that a `party` of conversations passes, with its `parent` and the `source` of its last turn.
 
-    All branches that take the same head pass through it as one party. Past it, each is a party of its own.
+    All branches that take the same head pass through it as one party. Past it, each is a party of its own, and
+    `goes_on` says whether it has a further turn.
     """
     conv_id, position = F.col("source.conv_id").alias("conv_id"), F.col("before.length")
     blocks = F.explode(F.sequence(F.lit(0), F.shiftright("whole.length", _BLOCK_BITS)))
@@ -120,7 +137,7 @@ def _visits(prefixes: DataFrame, splices: DataFrame, hashing: MonoidHash) -> Dat
         .join(splices.withColumn(BLOCK, blocks), ["conv_id", BLOCK])
         .where(position >= F.col("old_head.length"))
         .withColumns({"node": _rebuilt("through", hashing), "parent": _rebuilt("before", hashing)})
-        .withColumns({"party": _own_party(), "n_convs": F.lit(1)})
+        .withColumns({"party": _own_party(), "n_convs": F.lit(1), "goes_on": F.col("through") != F.col("whole")})
     )
     first, taken, step = F.col("first"), F.col("party.taken"), 1 << _BLOCK_BITS
     heads = (
@@ -132,60 +149,69 @@ def _visits(prefixes: DataFrame, splices: DataFrame, hashing: MonoidHash) -> Dat
         .withColumns({"node": F.coalesce("through", hashing.empty()), "parent": F.col("before")})
     )
     columns = ["node", "parent", "source", "chars", "party", "conv_id", "n_convs"]
-    return suffixes.select(columns).union(heads.select(columns))
+    return union_all([suffixes.select(*columns, "goes_on"), heads.select(columns)])
 
 
 def _prefix_groups(visits: DataFrame) -> DataFrame:
+    """One row per node. All but those that lie in the own turns of a single conversation count as shared."""
     return visits.groupBy("node").agg(
-        F.min("conv_id").alias("conv_id"),
         F.sum("n_convs").alias("n_convs"),
-        F.min("source").alias("source"),
-        F.min("chars").alias("chars"),
-        F.min("parent").alias("parent"),
+        *[F.min(name).alias(name) for name in ("conv_id", "source", "chars", "parent", "goes_on")],
         (F.min("parent") != F.max("parent")).alias("parents_differ"),
-        (F.count("*") > 1).alias("is_shared"),
+        ((F.count("*") > 1) | F.min("goes_on").isNull()).alias("is_shared"),
     )
 
 
-def _has_collision(groups: DataFrame, visits: DataFrame, stored: DataFrame) -> bool:
+def _with_owner(rows: DataFrame, key: str, shared: DataFrame) -> DataFrame:
+    """Add the smallest member of the node `key` as `owner`, if that node is shared."""
+    return weighted_lookup(rows, shared.select("node", "conv_id", "n_convs").toDF(key, "owner", "weight"))
+
+
+def _has_collision(shared: DataFrame, shared_visits: DataFrame, stored: DataFrame) -> bool:
     """Whether any group mixes prefixes. By induction none does if each has one parent and one role and text."""
-    shared = groups.where("is_shared").select("node", "is_shared")
-    sources = materialize(salted_lookup(visits.select("node", "source"), shared, "node").where("is_shared").distinct())
+    sources = materialize(shared_visits.select("node", "source").distinct())
     fetched = stored.select("source", "role", "text").join(sources, "source", "left_semi").distinct()
     last_turns = fetched.join(sources, "source").select("node", "role", "text").distinct().groupBy("node").count()
-    mixed = last_turns.where("count > 1").select("node").union(groups.where("parents_differ").select("node"))
-    return not mixed.isEmpty()
-
-
-def _with_children(groups: DataFrame) -> DataFrame:
-    children = groups.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    added = {"depth": F.col("node.length"), "saved": (F.col("n_convs") - 1) * F.col("chars")}
-    nodes = groups.withColumns(added).drop("chars", "parents_differ", "is_shared")
-    return nodes.join(children, "node", "left").fillna(0, ["n_children", "saved"])
+    mixed = last_turns.where("count > 1").select("node").union(shared.where("parents_differ").select("node"))
+    return mixed.count() > 0
+
+
+def _described(nodes: DataFrame, shared_visits: DataFrame, splices: DataFrame) -> DataFrame:
+    """The figures of all nodes. Below one that is not shared lies just the rest of its conversation."""
+    above = F.when(F.isnotnull("parent"), F.coalesce("owner", "conv_id"))
+    nodes = nodes.withColumns({"depth": F.col("node.length"), "parent_conv_id": above})
+    lone = nodes.where("NOT is_shared").withColumn("n_children", F.col("goes_on").cast("long"))
+    lone = lone.withColumns({"n_leaves": F.lit(1), "saved_tokens": F.lit(0)})
+    children = nodes.where(F.isnotnull("owner")).groupBy("parent").count().toDF("node", "n_children")
+    shared = materialize(nodes.where("is_shared").join(children, "node", "left").fillna(0, ["n_children", "chars"]))
+    return union_all([lone, _with_subtrees(shared, lone, shared_visits, splices)]).select(
+        *["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"],
+        F.col("source.conv_id").alias("source_conv_id"),
+        F.col("source.turn").alias("source_turn"),
+    )
 
 
-def _with_subtrees(nodes: DataFrame, visits: DataFrame, splices: DataFrame) -> DataFrame:
-    """Sum over all subtrees at once, without climbing the trie level by level.
+def _with_subtrees(shared: DataFrame, lone: DataFrame, shared_visits: DataFrame, splices: DataFrame) -> DataFrame:
+    """Sum over the subtrees of all shared nodes at once, without climbing the trie level by level.
 
     Let a node belong to its smallest member. A subtree is then all that belongs to the members of its top, less the
     top's ancestors among that, and those can only belong to the top's own smallest member.
     """
+    is_leaf, saved = F.col("n_children") == 0, (F.col("n_convs") - 1) * F.col("chars")
     totals = [F.sum(name).alias(name) for name in ("n_leaves", "saved")]
-    owned = nodes.withColumn("n_leaves", (F.col("n_children") == 0).cast("long")).groupBy("conv_id").agg(*totals)
-    parties = splices.join(owned, "conv_id").withColumn("party", F.explode(F.array(_own_party(), _head_party())))
-    of_members = salted_lookup(visits.select("node", "party"), parties.groupBy("party").agg(*totals), "party")
-    owners = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    blocks = salted_lookup(nodes, owners, "parent").withColumn(BLOCK, F.shiftright("depth", _BLOCK_BITS))
+    owned = union_all([shared, lone.where(is_leaf)]).withColumns({"n_leaves": is_leaf.cast("long"), "saved": saved})
+    parties = (
+        splices.join(owned.groupBy("conv_id").agg(*totals), "conv_id")
+        .withColumn("party", F.explode(F.array(_own_party(), _head_party())))
+        .groupBy("party")
+        .agg(*totals)
+    )
+    of_members = lookup_join(shared_visits.select("node", "party"), materialize(parties), "party")
+    blocks = shared.withColumn(BLOCK, F.shiftright("depth", _BLOCK_BITS))
     return (
-        with_running(materialize(blocks.drop("parent")), ["conv_id"], "depth", sum_before={"above": F.col("saved")})
-        .drop("saved")
+        with_running(blocks, ["conv_id"], "depth", sum_before={"saved_above": saved})
         .join(of_members.groupBy("node").agg(*totals), "node")
-        .select(
-            *["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"],
-            (F.col("saved") - F.col("above")).alias("saved_tokens"),
-            F.col("source.conv_id").alias("source_conv_id"),
-            F.col("source.turn").alias("source_turn"),
-        )
+        .withColumn("saved_tokens", F.col("saved") - F.col("saved_above"))
     )
 
 

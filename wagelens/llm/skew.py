@@ -17,6 +17,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = 1024
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def weighted_lookup(rows: DataFrame, table: DataFrame, hot_keys: int = 100_000) -> DataFrame:
+    """Left-join `rows` to a stored `table` of a key, a value that is never null, and how many rows may have the key.
+
+    At most `hot_keys` keys can have more than their share of that weight, and those are broadcast. Their rows pass the
+    join with all other keys under a salt that matches nothing. So `rows` cross one shuffle at most, and evenly.
+    """
+    key, value, weight = table.columns
+    is_hot = F.col(weight) > (table.agg(F.sum(weight)).first()[0] or 0) // hot_keys
+    cold = table.select(key, value, is_hot.cast("long").alias("_salt")).where(~is_hot)
+    return (
+        rows.join(F.broadcast(table.where(is_hot).select(key, F.col(value).alias("_hot"))), key, "left")
+        .withColumn("_salt", F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*rows.columns)))
+        .join(cold, [key, "_salt"], "left")
+        .select(*rows.columns, F.coalesce("_hot", value).alias(value))
+    )
+
+
 def in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     """Gather the distinct rows (`bucket`, `member`) into lists of about `tile_size` members at most.
 
