@@ -21,6 +21,7 @@ send_with_tasks(__name__)
 
 _SPACE = "▁"
 _IDS_AT_ONCE = 1 << 18
+_CACHED_WORDS = 600_000
 # Appended to a model file, this protobuf field stops the model from adding a leading space and from trimming spaces.
 _SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
 _SEGMENTATIONS = pa.schema(
@@ -37,7 +38,7 @@ def piece_log_probabilities(docs: DataFrame, model_path: str) -> np.ndarray:
     codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = codec.value.count_pieces(batch["text"].to_pylist() for batch in text_slices(batches, text_bytes=2 << 20))
+        uses = codec.value.count_pieces(batch["text"].to_pylist() for batch in text_slices(batches))
         yield pa.record_batch({"id": np.arange(len(uses)), "uses": uses})
 
     counted = spread(texts(docs).select("text")).mapInArrow(count, "id long, uses long").groupBy("id").sum("uses")
@@ -66,7 +67,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3, scores: np.
     codec = broadcast_with_code(docs.sparkSession, PieceCodec(model_path, scores))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_bytes=2 << 20):
+        for batch in text_slices(batches):
             values = batch["text"].to_pylist()
             rows, ranks, totals, paths = zip(*codec.value.encode(values, n_best))
             ids = pa.ListArray.from_arrays(offsets_of([len(path) for path in paths]), np.concatenate(paths))
@@ -101,7 +102,9 @@ class PieceCodec:
         uses = np.zeros(self._model.get_piece_size(), np.int64)
         for values in slices:
             words, _ = self._lattice.words([self._model.normalize(text) for text in values])
-            uses += np.bincount(self._own_encodings.look_up(words)["ids"].flatten().to_numpy(), minlength=len(uses))
+            distinct, counts = words.value_counts().flatten()
+            ids = self._own_encodings.look_up(distinct)["ids"]
+            np.add.at(uses, ids.flatten().to_numpy(), counts.to_numpy().repeat(ids.value_lengths().to_numpy()))
         return uses
 
     def encode(self, values: list[str], n_best: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
@@ -152,11 +155,11 @@ class PieceCodec:
             ids = model.encode(words.to_pylist(), num_threads=1) if len(words) else []
             return pa.record_batch({"ids": pa.array(ids, pa.list_(pa.int32()))})
 
-        return WordCache(encode, capacity=600_000)
+        return WordCache(encode, _CACHED_WORDS)
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._lattice.best_paths, capacity=300_000)
+        return WordCache(self._lattice.best_paths, _CACHED_WORDS)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
