@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import Stop, as_tuples, assert_same_rows, exported_lines, load, stopping_at
+from tests.support import Stop, as_tuples, assert_same_rows, exported_lines, load, stopping_at, stored_files
 from wagelens import TableStore
 from wagelens.frames import literal_rows
 from wagelens.plans import files
@@ -99,9 +99,9 @@ def test_a_stopped_or_empty_upsert_changes_nothing(store, rows):
     files = store.upsert("wages", rows(("a", 1), ("b", 2)), ["key"]).inputFiles()
     with stopping_at("wages"):
         store.upsert("wages", rows(("a", 3)), ["key"], cleared=rows(("b", 0)))
+    before = stored_files(store)
     assert store.upsert("wages", rows(), ["key"], cleared=rows()).isEmpty()
-    assert sorted(store.read("wages").inputFiles()) == sorted(files)
-    assert len(list(Path(store.path("wages")).glob("_versions/*.json"))) == 1
+    assert sorted(store.read("wages").inputFiles()) == sorted(files) and stored_files(store) == before
 
 
 def test_a_partitioning_by_more_than_the_key_is_refused(store, rows):

@@ -251,7 +251,9 @@ class TableStore:
         folder, placed = _new_folder(), rows.withColumn(_PARTITION, _partition_number(partitioning))
         gathered = placed if partitioning == UNDIVIDED else placed.hint("rebalance", _PARTITION)
         gathered.write.partitionBy(_PARTITION).parquet(f"{self.path(name)}/{folder}")
-        return self._partition_folders(name, folder)
+        if not (written := self._partition_folders(name, folder)):
+            filesystem.remove(self.spark, f"{self.path(name)}/{folder}")
+        return written
 
     def _partition_folders(self, name: str, folder: str) -> list[str]:
         children = filesystem.child_names(self.spark, f"{self.path(name)}/{folder}")
