@@ -140,6 +140,7 @@ def test_blocks_references_and_broken_markup_by_hand(spark):
         '<p title="a>b">1 < 2<!-- <p>no --></i></div> > 0<a href="cut': "1 < 2 > 0",
         "<nav><a href=/>Home</a><article><h1>Open</h1><p><a href=/>Just a link</a></article>": "Open\nJust a link",
         "<p>seen<svg><text>no</text></svg><p hidden>no<p style='display: none'>no<script>no": "seen",
+        "<form><button>Go</form><p>a<span hidden>b<span>c</span>d</span>e<noscript><p>f</p>g</noscript>": "ae",
         "<nav>Home</nav><article></article><footer>Bye</footer>": "",
         f"<p>&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\ufffd",
         "<div>x" * 30_000: "\n".join("x" * 30_000),

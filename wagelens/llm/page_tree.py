@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -41,11 +42,15 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+_TITLE = re.compile("<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 # Eight digits after any leading zeros are beyond Unicode already, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
+# A text, and of the tag after it: the name, the attributes and whether it is an end tag.
+Token = tuple[str, str, str, bool]
+
 
 @dataclass(eq=False)
 class Element:
@@ -88,7 +93,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.title = ""
+        self.title = " ".join(_decoded(title[1]).split()) if (title := _TITLE.search(html)) else ""
         self.blocks: list[str] = []
         self.elements = [Element("", None, 0)]
         self._open, self._open_tags, self._owners, self._link_chars = self.elements[:], Counter(), [], []
@@ -112,25 +117,16 @@ class Page:
         return element.tag == "h1" or (2 * len(text) > len(self.title) and text in self.title)
 
     def _read(self, html: str) -> None:
-        position, unseen, after_break = 0, None, False
-        while position < len(html):
-            markup = _MARKUP.search(html, position)
-            if not unseen and (text := html[position : markup.start() if markup else None]):
-                self._pieces.append(_decoded(text))
-                self._linked += self._pieces[-1:] * bool(self._link_depth)
+        after_break = False
+        for text, tag, attributes, is_end in _visible(_tokens(html)):
+            if text:
+                self._pieces.append(text)
+                self._linked += [text] * bool(self._link_depth)
                 after_break = after_break and text.isspace()
-            position = markup.end() if markup else len(html)
-            if not markup or not markup[2]:
-                continue
-            is_end, tag, attributes = markup[1], markup[2].lower(), markup[3]
-            if tag in _RAW_TEXT_END and not is_end and not attributes.endswith("/"):
-                position = _RAW_TEXT_END[tag].search(html, position).start()
-                if tag == "title" and not self.title:
-                    self.title = " ".join(_decoded(html[markup.end() : position]).split())
-            elif unseen:
-                unseen = None if is_end and tag == unseen else unseen
-            elif tag in _UNSEEN:
-                unseen = None if is_end or attributes.endswith("/") else tag
+            if tag in _BLOCKS and not is_end:
+                self._start(tag, attributes)
+            elif tag in _BLOCKS and self._open_tags[tag]:
+                self._end(tag)
             elif tag == "a":
                 self._link_depth = len(self._open) if not is_end and "href" in attributes.lower() else 0
             elif tag == "hr" or (tag == "br" and after_break):
@@ -138,10 +134,6 @@ class Page:
             elif tag == "br":
                 self._pieces.append(" ")
                 after_break = True
-            elif tag in _BLOCKS and not is_end:
-                self._start(tag, attributes)
-            elif self._open_tags[tag]:
-                self._end(tag)
         self._end_block()
         while self._open:
             self._close()
@@ -158,9 +150,7 @@ class Page:
         self._end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close()
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        names, is_hidden = _names_and_hiding(attributes)
         is_marked = tag not in _HEADINGS and bool(_FURNITURE_WORDS.search(" ".join(_NAME_WORD.findall(names)).lower()))
         parent = self._open[-1]
         # A number after a name, as in post-17, tells pages apart and not places.
@@ -216,6 +206,42 @@ class Page:
                 self.elements.append(Element("", owner, number, end=number + 1, container=container, **hashes))
 
 
+def _tokens(html: str) -> Iterator[Token]:
+    """Each tag with the text before it. Comments and the raw text of scripts and the like are passed over."""
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        slash, name, attributes = markup.groups("")
+        yield _decoded(html[position : markup.start()]), name.lower(), attributes, bool(slash)
+        position = markup.end()
+        if (raw_end := _RAW_TEXT_END.get(name.lower())) and not slash and not attributes.endswith("/"):
+            position = raw_end.search(html, position).start()
+    yield _decoded(html[position:]), "", "", False
+
+
+def _visible(tokens: Iterator[Token]) -> Iterator[Token]:
+    """Leave out what lies in controls, embedded media and hidden spans. One left open ends with its parent block."""
+    for token in tokens:
+        yield token
+        _, unseen, attributes, is_end = token
+        hides = unseen in _UNSEEN or (unseen == "span" and _names_and_hiding(attributes)[1])
+        if hides and not is_end and not attributes.endswith("/"):
+            depths = Counter([unseen])
+            for _, tag, attributes, is_end in tokens:
+                depths[tag] += -1 if is_end else not attributes.endswith("/")
+                if not depths[unseen] or (depths[tag] < 0 and tag in _BLOCKS):
+                    yield "", tag, attributes, is_end
+                    break
+
+
+def _names_and_hiding(attributes: str) -> tuple[str, bool]:
+    """An element's class, id and role in one text, and whether its attributes hide it."""
+    if not attributes:
+        return "", False
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return " ".join(values[name] for name in ("class", "id", "role") if name in values), is_hidden
+
+
 def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
