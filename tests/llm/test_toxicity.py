@@ -93,6 +93,15 @@ def test_the_model_is_the_same_however_the_examples_are_partitioned(spark, like_
     assert (one == many).all() and (one != start.parameters).any()
 
 
+def test_hundreds_of_terms_that_come_together_do_not_derail_the_fit(spark):
+    rng = random.Random(7)
+    rows = [(rng.sample(range(1, 1_500), rng.choice([5, 700])) + [0] * label, label) for label in [1, 0, 0, 0, 0] * 60]
+    examples, penalties = frame(spark, rows, "terms array<int>, label int"), np.append(0.001, np.full(1_499, 0.05))
+    machine = FactorizationMachine.constant(1_500, -1.4).widened(1_500, 8).fitted(examples, penalties, 36)
+    found, labels = zip(*rows)
+    assert (machine.predict(pa.array(found)).round() == labels).all()
+
+
 def test_thirty_million_characters_are_read_whole_in_bounded_memory(model):
     text = (prose(2, 1_000) + " ") * 4_900
     values = pa.array([text + "numbskull"])

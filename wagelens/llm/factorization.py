@@ -12,10 +12,16 @@ from wagelens.session import send_with_tasks
 send_with_tasks(__name__)
 
 _FACTOR_SPREAD = 0.01
-_FIRST_STEP, _LARGEST_STEP = 0.1, 1.0
+# The first step of the bias, of a weight with the usual penalty and of a factor, and the limits for any step.
+_BIAS_STEP, _WEIGHT_STEP, _FACTOR_STEP = 0.1, 0.02, 0.05
+_LARGEST_FIRST_STEP, _LARGEST_STEP = 0.3, 1.0
+# A pass whose cost is so many times the least one is taken back.
+_SETBACK = 10
 # The L1 and L2 penalties on a weight and on a factor, before each term's own multiplier.
-_WEIGHT_PENALTIES = 0.1, 0.3
+_WEIGHT_PENALTIES = 0.1, 1.0
 _FACTOR_PENALTIES = 2.0, 2.0
+# With less, one misjudged long text would set the factors of all its terms moving at once.
+_LEAST_FACTOR_MULTIPLIER = 0.5
 
 
 @dataclass(frozen=True)
@@ -56,11 +62,11 @@ class FactorizationMachine:
         """The probability of label 1 for each example."""
         return _logistic(self._forward(*_entries(examples), len(examples))[0])
 
-    def loss_and_gradient(self, examples: DataFrame) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(self, examples: DataFrame, margin: float = 0) -> tuple[float, np.ndarray]:
         """The log loss of `examples` (`terms`, `label`) and its gradient. Each task returns one sum of each."""
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if found := [self._backward(batch["terms"], batch["label"].to_numpy()) for batch in batches]:
+            if found := [self._backward(batch["terms"], batch["label"].to_numpy(), margin) for batch in batches]:
                 loss, gradient = map(sum, zip(*found))
                 yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
 
@@ -69,21 +75,27 @@ class FactorizationMachine:
         gradient[1:] -= gradient[0] * self.parameters[1:]
         return sum(row.loss for row in by_task), gradient
 
-    def fitted(self, examples: DataFrame, penalties: np.ndarray, passes: int) -> "FactorizationMachine":
+    def fitted(
+        self, examples: DataFrame, penalties: np.ndarray, passes: int, margin: float = 0
+    ) -> "FactorizationMachine":
         """The best machine met in so many `passes` from this one over stored `examples` (`terms`, `label`).
 
-        Best means the least log loss plus elastic-net penalty, for which `penalties` has each term's multiplier. Steps
-        follow the gradient's signs and grow while these hold (Igel and Hüsken, Neurocomputing 2003), which takes few
-        passes. The result does not depend on how the examples are partitioned.
+        Best means the least log loss plus elastic-net penalty, for which `penalties` has each term's multiplier. In the
+        loss, label 1 has to win by `margin` in log-odds. Steps follow the gradient's signs and grow while these hold
+        (Igel and Hüsken, Neurocomputing 2003), which takes few passes. The examples' partitioning has no effect.
         """
-        by_row = np.array([_WEIGHT_PENALTIES, *[_FACTOR_PENALTIES] * len(self.factors)])
-        lasso, ridge = (np.outer(strengths, np.append(penalties, 0)) for strengths in by_row.T)
-        values, steps, previous = self.parameters, np.full_like(self.parameters, _FIRST_STEP), 0
-        best, least = values, np.inf
+        rank = len(self.factors)
+        by_term = np.pad([penalties, *[np.maximum(penalties, _LEAST_FACTOR_MULTIPLIER)] * rank], [(0, 0), (0, 1)])
+        lasso, ridge = np.array([_WEIGHT_PENALTIES, *[_FACTOR_PENALTIES] * rank]).T[:, :, None] * by_term
+        values, steps, previous = self.parameters, np.full_like(self.parameters, _FACTOR_STEP), 0
+        steps[0] = np.append(np.minimum(_WEIGHT_STEP / np.sqrt(penalties), _LARGEST_FIRST_STEP), _BIAS_STEP)
+        best, best_gradient, least = values, None, np.inf
         for _ in range(passes):
-            loss, gradient = FactorizationMachine(values).loss_and_gradient(examples)
+            loss, gradient = FactorizationMachine(values).loss_and_gradient(examples, margin)
             if (cost := loss + (lasso * np.abs(values) + ridge * values**2 / 2).sum()) < least:
-                best, least = values, cost
+                best, best_gradient, least = values, gradient, cost
+            elif cost > _SETBACK * least:
+                values, gradient, steps, previous = best, best_gradient, steps / 2, 0
             slopes = gradient + ridge * values
             signs = np.sign(slopes + lasso * np.sign(values)) * ((values != 0) | (np.abs(slopes) > lasso))
             agreement = signs * previous
@@ -100,10 +112,11 @@ class FactorizationMachine:
         alone = self.weights - (self.factors**2).sum(axis=0) / 2
         return self.bias + np.bincount(rows, alone[terms], size) + sum(total**2 for total in sums) / 2, sums
 
-    def _backward(self, examples: pa.ListArray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    def _backward(self, examples: pa.ListArray, labels: np.ndarray, margin: float) -> tuple[float, np.ndarray]:
         """The log loss, and its gradient if each term were also paired with itself."""
         rows, terms = _entries(examples)
         log_odds, sums = self._forward(rows, terms, len(examples))
+        log_odds = log_odds - margin * labels
         errors, gradient = summable(_logistic(log_odds) - labels), np.zeros_like(self.parameters)
         for slopes, total in zip(gradient, [1, *sums]):
             slopes[:] = np.bincount(terms, summable(errors * total)[rows], len(slopes))

@@ -28,6 +28,8 @@ SIGNIFICANT, SIGNIFICANT_PAIR = 6.63, 30.0
 _USUAL_EVIDENCE = 12.0
 _SIZE_EVIDENCE = 40.0
 _WEIGHT_PASSES, _FACTOR_PASSES = 12, 24
+# Toxic examples are the rare class, which generalises only with room to spare (Cao et al., NeurIPS 2019).
+_MARGIN = 4
 # Each task of a pass returns an array as large as the model.
 _MOST_TASKS = 32
 _SAVED_MODEL = "terms array<long>, parameters array<array<double>>"
@@ -95,7 +97,7 @@ def fit_toxicity(
     evidence = _with_terms(alone, interacting_terms(unexplained, min_pair_evidence))
     if len(evidence) > len(alone):
         examples = _numbered(sample, evidence)
-    machine = additive.widened(len(evidence), rank).fitted(examples, _penalties(evidence), _FACTOR_PASSES)
+    machine = additive.widened(len(evidence), rank).fitted(examples, _penalties(evidence), _FACTOR_PASSES, _MARGIN)
     return ToxicityModel(pa.array(evidence.keys(), pa.int64()), machine)
 
 
