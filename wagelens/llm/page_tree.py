@@ -27,7 +27,8 @@ _ENDED_BY |= {tag: pair for pair in ({"dt", "dd"}, {"td", "th"}, _HEADINGS) for
 
 # Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
 _FURNITURE_WORDS = re.compile(
-    r"""(?<!\bhas\ )(?<!\bwith\ )(?<!\bno\ )\b(nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination|pager|toolbar|topbar
+    r"""(?<!\bhas\ )(?<!\bwith\ )(?<!\bno\ )\b(nav|navbar|navigation|menu|menubar|breadcrumbs?
+    |pagination|pager|toolbar|topbar
     |masthead|banner|(?<!article\ )(?<!entry\ )(?<!post\ )header|footer|foot|contentinfo|copyright
     |sidebar|side|aside|complementary|widget|related|recommended|share|sharing|social
     |notice|alert|cookies?|consent|gdpr|popup|modal|dialog

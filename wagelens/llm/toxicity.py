@@ -43,7 +43,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, column: str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty text scores as one without any term."""
+        """How likely the whole text is toxic, from 0 to 1 and erring high. A null or empty text has no terms."""
         machine, vocabulary = self.machine, self.vocabulary
 
         def scores(values: pa.Array) -> pa.Array:
