@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from wagelens.frames import equal_ranges, union_all, with_keys_of, without_keys_of
 from wagelens.functions.periods import load_time_ntz
 from wagelens.operators import changes, releases
-from wagelens.operators.crawls import CRAWL, OFFER_COLUMNS, is_within_cap
+from wagelens.operators.crawls import CRAWL, is_within_cap
 from wagelens.operators.extraction import extract_pages, with_portal, with_region
 from wagelens.operators.offers import SALARY
 from wagelens.operators.releases import RELEASE
