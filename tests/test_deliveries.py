@@ -61,6 +61,13 @@ def test_a_delivery_reads_no_pages_or_offers_of_untouched_runs(spark, tables, st
     assert as_tuples(store.read_csv_export("wages_comparison").select("offers", "avg_offer")) == [(2, 20_501.0)]
 
 
+def test_runs_named_by_their_start_time_do_not_get_a_folder_each(spark, tables, store):
+    apply_deliveries(spark, runs(tables, *range(0, 128 * 600, 600)), store, deliveries=1)
+    for name in ("job_listings", "serving/job_listings", "serving/published_batches", "publish_log", "offer_changes"):
+        table = store.read(name)
+        assert table.count() == 128 and len({Path(file).parent for file in table.inputFiles()}) == 2
+
+
 def test_the_gap_follows_an_offers_table_that_another_job_has_replaced(spark, tables, store):
     apply_deliveries(spark, runs(tables, 2), store)
     ingest_offers(spark, runs(tables, 500), store)

@@ -82,6 +82,22 @@ def test_untouched_partitions_keep_their_files_and_the_folders_stay_few(spark, s
     assert len(list(Path(store.path("t")).rglob("*.parquet"))) == 9 + 2 * 2
 
 
+@pytest.mark.parametrize("gap", [1, 16_000_003, 2**54])
+def test_consecutive_runs_share_a_partition_however_far_apart_their_ids_lie(spark, store, gap):
+    runs = spark.range(256).select((F.col("id") * gap).alias("run_id"))
+    with_stray = runs.union(literal_rows(spark, [(-(2**62),)], "run_id long"))
+    stored = store.upsert("t", runs, ["run_id"], partitioning=store.by_runs("t", with_stray))
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 4
+    assert store.read_beside("t", runs.where("run_id = 0")).count() == 64
+    assert TableStore(spark, store.root).by_runs("t", runs.limit(1)) == store.partitioning("t")
+
+
+@pytest.mark.parametrize("ids", [[], [None], [7, 7], [-(2**63), 2**63 - 1]])
+def test_runs_without_a_usual_gap_are_stored_all_the_same(spark, store, ids):
+    runs = literal_rows(spark, [(run_id,) for run_id in ids], "run_id long")
+    assert_same_rows(store.upsert("t", runs, ["run_id"], partitioning=store.by_runs("t", runs)), runs)
+
+
 def test_the_files_of_a_table_hold_just_its_rows_after_any_writes(spark, store, rows):
     rng, expected = random.Random(1), []
     for step in range(12):

@@ -74,7 +74,7 @@ def apply_deliveries(
     store.create(CHANGE_LOG, StructType.fromDDL(_LOG_SCHEMA))
     for delivery, keys in _backlog(spark, data_dir, store.read(_APPLIED), deliveries):
         apply_delivery(delivery, *settings, store, serving or StoredServing(store))
-        store.upsert(_APPLIED, keys, keys.columns, partitioning=store.by_runs())
+        store.upsert(_APPLIED, keys, keys.columns, partitioning=store.by_runs(_APPLIED, keys))
     return store.read(CHANGE_LOG).drop("region_slug")
 
 
@@ -97,7 +97,7 @@ def apply_delivery(
 
 def _update_crawls(pages: DataFrame, region_names: DataFrame, store: TableStore) -> None:
     """Decode and keep the pages, and replay the crawls that they belong to."""
-    upsert = partial(store.upsert, partitioning=store.by_runs())
+    upsert = partial(store.upsert, partitioning=store.by_runs("delivered/pages", pages))
     decoded = with_region(extract_pages(pages.where(is_within_cap())), region_names)
     error = F.coalesce("error", F.when(F.col("failed"), "The fetch brought no html.")).alias("error")
     columns = ["page_id", *CRAWL, "page"]
@@ -117,20 +117,21 @@ def _replace_offers(fetches: DataFrame, offers: DataFrame, store: TableStore) ->
 
     An offers table that another job has replaced has no partitions yet, so the whole tally is then made anew.
     """
-    settled = store.partitioning(OFFERS_TABLE)
-    runs = F.expr(settled or store.by_runs()).alias("runs")
+    settled, by_runs = store.partitioning(OFFERS_TABLE), store.by_runs(OFFERS_TABLE, fetches)
+    runs = F.expr(by_runs).alias("runs")
     stale = fetches.select(runs) if settled or not store.exists(_TALLY) else store.read(_TALLY)
     standing = [offers]
     if store.exists(OFFERS_TABLE):
         standing.append(without_keys_of(store.read_beside(OFFERS_TABLE, fetches), fetches, _PAGE))
     store.upsert(_TALLY, tally(union_all(standing), runs, "region", "source", SALARY), ["runs"], stale, "runs")
-    store.upsert(OFFERS_TABLE, offers.withColumn("scraped_at", load_time_ntz()), _PAGE, fetches, store.by_runs())
+    store.upsert(OFFERS_TABLE, offers.withColumn("scraped_at", load_time_ntz()), _PAGE, fetches, by_runs)
 
 
 def _update_statistics(landing_pages: DataFrame, stat_files: DataFrame, store: TableStore) -> None:
     """Choose anew for the runs and datasets that got a file or link, and reload each dataset whose source changed."""
     delivered = store.section("delivered")
-    upsert = partial(delivered.upsert, partitioning=store.by_runs())
+    runs = union_all(rows.select("run_id") for rows in (landing_pages, stat_files))
+    upsert = partial(delivered.upsert, partitioning=delivered.by_runs("downloads", runs))
     arrived = concurrently(
         store.spark,
         lambda: upsert("downloads", releases.candidate_downloads(stat_files), _KEYS["stat_files"]),

@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 RUN_LOG = "run_log"
 SERIES = "wages_timeseries"
 
+_HISTORY = "comparison_history"
 _RUN_LOG_SCHEMA = "stage string, started_at timestamp, seconds double, outcome string, error string"
 _PUBLISHED_DATASETS = {"wages_by_region": WAGES, "wages_by_sector": WAGES_BY_SECTOR, SERIES: WAGES_TIMESERIES}
 
@@ -109,7 +110,7 @@ def refresh_replay(spark: SparkSession, data_dir: str, store: TableStore | None
     )
     offers, series = crawled_offers(spark, data_dir), released_figures(spark, data_dir, dataset=SERIES)
     history = comparison_history(runs, offers, series)
-    return store.upsert("comparison_history", history, ["run_id"], partitioning=store.by_runs())
+    return store.upsert(_HISTORY, history, ["run_id"], partitioning=store.by_runs(_HISTORY, runs))
 
 
 @contextmanager

@@ -43,6 +43,7 @@ from wagelens.sources.tables import read_table
 _BATCHES_PER_DELIVERY = 2
 _FILE_BATCH = "file:"
 _OFFER_SUMS = "offer_sums"
+_PUBLISH_LOG = "publish_log"
 _SUM_COLUMNS = ["batch", *WAGES_BY_SOURCE.key, "offers", "salary_sum"]
 
 
@@ -94,13 +95,14 @@ def publish_records(
         else:
             serving.replace_batches(table, batches, conform(rows, table))
 
+    def log_statuses() -> DataFrame:
+        entries, by_batches = files.drop("digest", "held"), store.by_runs(_PUBLISH_LOG, files, "batch_id")
+        return store.upsert(_PUBLISH_LOG, entries, ["origin", *publishing.FILE], partitioning=by_batches)
+
     serving.upsert(BATCH_LEDGER, conform(due.drop("digest"), BATCH_LEDGER))
     concurrently(store.spark, *[partial(publish, table) for table in publishing.PUBLISHED_TABLES])
-    entries, entry_key = files.drop("digest", "held"), ["origin", *publishing.FILE]
     logged, _ = concurrently(
-        store.spark,
-        lambda: store.upsert("publish_log", entries, entry_key, partitioning=store.by_runs("batch_id")),
-        lambda: serving.upsert(BATCH_LEDGER, conform(due, BATCH_LEDGER)),
+        store.spark, log_statuses, lambda: serving.upsert(BATCH_LEDGER, conform(due, BATCH_LEDGER))
     )
     return logged
 

@@ -72,7 +72,8 @@ def load_runs(
     is_newest = F.col("run_id") == means.agg(F.max("run_id")).first()[0]
 
     def publish() -> None:
-        changes = store.upsert(MEAN_LOG, mean_changes(means).where(is_new), ["run_id"], partitioning=store.by_runs())
+        by_runs = store.by_runs(MEAN_LOG, means)
+        changes = store.upsert(MEAN_LOG, mean_changes(means).where(is_new), ["run_id"], partitioning=by_runs)
         if not changes.isEmpty():
             publish_means(means.where(is_newest), serving)
             store.export_csv(WAGES_BY_SOURCE.name, serving.read(WAGES_BY_SOURCE).drop("created_at"))

@@ -127,15 +127,15 @@ class StoredServing:
         return self._tables.read(table.name)
 
     def replace_batches(self, table: ServingTable, batches: DataFrame, rows: DataFrame) -> None:
-        self._tables.upsert(table.name, rows, BATCH, batches, self._partitioning(table))
+        self._tables.upsert(table.name, rows, BATCH, batches, self._partitioning(table, batches))
 
     def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        self._tables.upsert(table.name, rows, list(table.key), deleted, self._partitioning(table))
+        self._tables.upsert(table.name, rows, list(table.key), deleted, self._partitioning(table, rows))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         self._tables.replace(table.name, rows)
 
-    def _partitioning(self, table: ServingTable) -> str | None:
+    def _partitioning(self, table: ServingTable, keys: DataFrame) -> str | None:
         if "batch_id" in (table.key or BATCH):
-            return self._tables.by_runs("batch_id")
+            return self._tables.by_runs(table.name, keys, "batch_id")
         return UNDIVIDED if table in (WAGES_BY_SOURCE, WAGES_COMPARISON) else None

@@ -13,6 +13,7 @@ pile them up. It never removes those of an earlier run; `unused_folders` lists t
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -43,6 +44,7 @@ _PROCESS = uuid.uuid4().hex
 _PARTITION = "_partition"
 _CURRENT = "current"
 _LOGGED_REPORT_ROWS = 20
+_LARGEST_ID = 2**63 - 1
 
 
 class MissingTableError(LookupError):
@@ -71,6 +73,7 @@ class TableStore:
         """
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        self._id_gaps: dict[str, int] = {}
         if filesystem.exists(spark, self.path("exports")):
             for name in filesystem.child_names(spark, self.path("exports")):
                 self._move_into_place(f"exports/{name}")
@@ -102,9 +105,17 @@ class TableStore:
         """What divides the table into partitions. None if it is absent, or had no upsert since it was replaced."""
         return version.partitioning if (version := self._latest(name)) else None
 
-    def by_runs(self, column: str = "run_id") -> str:
-        """The partitioning that keeps consecutive runs or batches together, so that new ones leave the old alone."""
-        return f"{column} div {self._setting(RUNS_PER_PARTITION_SETTING)}"
+    def by_runs(self, name: str, runs: DataFrame, column: str = "run_id") -> str:
+        """The table's partitioning, or else one that keeps consecutive runs together, so new ones leave the old alone.
+
+        Ids may lie any distance apart, as timestamps do, so their usual gap is measured on `runs`, which should be
+        cheap to read. If that has fewer than two, they are taken to rise by one. The gap decides only how many
+        folders a table has, never its rows.
+        """
+        if settled := self.partitioning(name):
+            return settled
+        gap = self._id_gaps[column] = self._id_gaps.get(column) or _usual_gap(runs, column)
+        return f"{column} div {min(max(gap, 1) * self._setting(RUNS_PER_PARTITION_SETTING), _LARGEST_ID)}"
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
@@ -317,6 +328,14 @@ def _new_folder() -> str:
     return f"{_PROCESS}-{uuid.uuid4().hex[:16]}"
 
 
+def _usual_gap(rows: DataFrame, column: str) -> int:
+    """The mean step through the middle half of the distinct ids, so that strays do not count. 0 if there is none."""
+    ids = rows.select(column).distinct()
+    count, quartiles = ids.agg(F.count(column), F.percentile_approx(column, [0.25, 0.75])).first()
+    steps = math.ceil(0.75 * count) - math.ceil(0.25 * count)
+    return (quartiles[1] - quartiles[0]) // steps if steps else 0
+
+
 def _partition_number(partitioning: str) -> Column:
     return F.coalesce(F.expr(partitioning).cast("bigint"), F.lit(0))
 

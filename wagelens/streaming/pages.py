@@ -40,14 +40,15 @@ def stream_crawl_progress(
     store = store or TableStore(spark)
     salary_sum = F.aggregate("offers", F.lit(0).cast("bigint"), lambda total, offer: total + offer["salary_offer"])
     fetches = latest_fetches(_extracted_pages(spark, data_dir), salary_sum=salary_sum)
+    by_runs = store.by_runs("crawl_pages", read_table(spark, data_dir, "listing_pages"))
 
     def follow(changed: DataFrame) -> None:
         crawls = follow_crawls(with_keys_of(store.read_beside("crawl_pages", changed), changed, CRAWL))
         mean = F.try_divide(sum_over_kept("salary_sum"), "kept_offers").alias("avg_offer")
         progress = crawls.select(*CRAWL, "kept_pages", "kept_offers", mean)
-        store.upsert("crawl_progress", progress, CRAWL, partitioning=store.by_runs())
+        store.upsert("crawl_progress", progress, CRAWL, partitioning=by_runs)
 
-    keep_current(store, "crawl_pages", fetches, [*CRAWL, "page"], poll_interval, follow, store.by_runs())
+    keep_current(store, "crawl_pages", fetches, [*CRAWL, "page"], poll_interval, follow, by_runs)
     return store.read("crawl_progress")
 
 
