@@ -1,12 +1,15 @@
 """Deliveries end where one refresh of everything would, however they are cut, repeated or stopped."""
 
 from pathlib import Path
+from unittest import mock
 
 from tests import awkward
 from tests.brute_force import files, pages
 from tests.support import as_tuples, assert_same_rows, stopping_at, stored_files
 from wagelens.plans.deliveries import apply_deliveries
 from wagelens.plans.pages import ingest_offers
+from wagelens.plans.refresh import publish_store
+from wagelens.sources.serving import StoredServing
 from wagelens.sources.store import RUNS_PER_PARTITION_SETTING
 
 SETTINGS = {"portals": awkward.PORTALS, "region_names": awkward.REGION_NAMES}
@@ -68,6 +71,19 @@ def test_runs_named_by_their_start_time_do_not_get_a_folder_each(spark, tables,
         assert table.count() == 128 and len({Path(file).parent for file in table.inputFiles()}) == 2
 
 
+def test_only_the_serving_tables_with_something_new_are_written(spark, tables, store):
+    serving = mock.Mock(wraps=StoredServing(store))
+
+    def written():
+        return {call.args[0].name for call in serving.upsert.call_args_list + serving.replace_batches.call_args_list}
+
+    apply_deliveries(spark, runs(tables, 2), store, serving)
+    assert written() == {"job_listings", "published_batches"}
+    serving.reset_mock()
+    assert as_tuples(publish_store(store, serving).select("batch_id", "status")) == [(2, "published")]
+    assert not written()
+
+
 def test_the_gap_follows_an_offers_table_that_another_job_has_replaced(spark, tables, store):
     apply_deliveries(spark, runs(tables, 2), store)
     ingest_offers(spark, runs(tables, 500), store)

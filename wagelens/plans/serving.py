@@ -99,8 +99,12 @@ def publish_records(
         entries, by_batches = files.drop("digest", "held"), store.by_runs(_PUBLISH_LOG, files, "batch_id")
         return store.upsert(_PUBLISH_LOG, entries, ["origin", *publishing.FILE], partitioning=by_batches)
 
+    [changed] = due.agg(F.collect_set("table_name")).first()
+    if not changed:
+        return log_statuses()
+    tables = [table for table in publishing.PUBLISHED_TABLES if table.name in changed]
     serving.upsert(BATCH_LEDGER, conform(due.drop("digest"), BATCH_LEDGER))
-    concurrently(store.spark, *[partial(publish, table) for table in publishing.PUBLISHED_TABLES])
+    concurrently(store.spark, *[partial(publish, table) for table in tables])
     logged, _ = concurrently(
         store.spark, log_statuses, lambda: serving.upsert(BATCH_LEDGER, conform(due, BATCH_LEDGER))
     )
