@@ -82,6 +82,14 @@ def test_untouched_partitions_keep_their_files_and_the_folders_stay_few(spark, s
     assert len(list(Path(store.path("t")).rglob("*.parquet"))) == 9 + 2 * 2
 
 
+def test_files_do_not_multiply_with_the_tasks_without_adaptive_execution(spark, store, configure):
+    tasks, partitions = 8, 10
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    ids = spark.range(1_000, numPartitions=tasks)
+    assert_same_rows(store.upsert("t", ids, ["id"], partitioning=f"id % {partitions}"), ids)
+    assert len(list(Path(store.path("t")).rglob("*.parquet"))) < partitions + tasks
+
+
 @pytest.mark.parametrize("gap", [1, 16_000_003, 2**54])
 def test_consecutive_runs_share_a_partition_however_far_apart_their_ids_lie(spark, store, gap):
     runs = spark.range(256).select((F.col("id") * gap).alias("run_id"))

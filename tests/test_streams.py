@@ -15,6 +15,7 @@ from tests import awkward
 from tests.brute_force import files, pages
 from tests.support import arrow_table, as_tuples, assert_same_rows, run_sql, stopping_at
 from wagelens.catalog import equivalent_sql, jobs
+from wagelens.sources.store import KEY_BUCKETS_SETTING
 from wagelens.sources.tables import BATCH_BYTES_SETTING
 
 # Each stream with the table that it watches and the last table that it writes in a micro-batch.
@@ -93,6 +94,23 @@ def test_a_file_that_was_written_long_before_it_arrives_counts(spark, inbox, sto
     assert days.first().offers == 2
 
 
+def test_a_backlog_of_runs_leaves_one_file_in_each_partition(spark, tables, store):
+    # Made up for the test: a failed fetch in each of so many runs that they fill four partitions.
+    fetches = [(run, run, "portal", None, 1, awkward.START, None, None) for run in range(256)]
+    data_dir = tables(listing_pages=fetches, portals=[("portal", "generic", 5)])
+    progress = jobs()["stream_crawl_progress"](spark, data_dir, store)
+    assert_same_rows(progress, [(run, "portal", None, 0, 0, None) for run in range(256)])
+    for table in ("crawl_pages", "crawl_progress"):
+        assert len(list(Path(store.path(table)).rglob("*.parquet"))) == 4
+
+
+def test_a_large_partition_of_a_batch_is_written_by_several_tasks(spark, tables, store, configure):
+    configure({KEY_BUCKETS_SETTING: "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    offers = [("North", salary, "cook", "portal", 1, awkward.START) for salary in range(5_000)]
+    register = jobs()["stream_advert_register"](spark, tables(job_listings=offers), store)
+    assert register.count() == 5_000 and len(register.inputFiles()) > 1
+
+
 def test_a_late_row_joins_two_sessions(spark, inbox, store):
     def seen(hour, region):
         return region, 1, None, "portal", 1, awkward.START.replace(hour=hour)

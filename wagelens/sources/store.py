@@ -15,7 +15,8 @@ import json
 import logging
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -170,7 +171,7 @@ class TableStore:
         version.partitioning = version.partitioning or partitioning or buckets
         # This fails if the partitioning needs more than the key, in which case an old row could lie elsewhere.
         key_types = rows.select(key).withColumn(_PARTITION, F.expr(version.partitioning)).dtypes[:-1]
-        added = self._write_partitions(name, rows, version.partitioning)
+        added = self._write_partitions(name, rows, key, version.partitioning)
         stored = self._scan(name, added, rows.schema)
         touched, superseded = set(map(_partition_in, added)), [stored.select(key)]
         if cleared is not None and version.folders:
@@ -180,7 +181,7 @@ class TableStore:
             return stored
         if stale := _folders_of(touched, version):
             kept = without_keys_of(self._scan(name, stale, rows.schema), union_all(superseded), key)
-            added += self._write_partitions(name, kept, version.partitioning)
+            added += self._write_partitions(name, kept, key, version.partitioning)
         version.folders = sorted({*version.folders, *added} - {*stale})
         self._commit(name, version)
         return stored
@@ -257,15 +258,35 @@ class TableStore:
         rows.write.parquet(f"{self.path(name)}/{folder}")
         return folder
 
-    def _write_partitions(self, name: str, rows: DataFrame, partitioning: str) -> list[str]:
+    def _write_partitions(self, name: str, rows: DataFrame, key: list[str], partitioning: str) -> list[str]:
         """Write a folder for each partition of `rows`. Spark gives a small one a single file and splits a large one."""
         folder, placed = _new_folder(), rows.withColumn(_PARTITION, _partition_number(partitioning))
-        gathered = placed if partitioning == UNDIVIDED else placed.hint("rebalance", _PARTITION)
-        gathered.write.partitionBy(_PARTITION).parquet(f"{self.path(name)}/{folder}")
+        with nullcontext(placed) if partitioning == UNDIVIDED else self._gathered(name, placed, key) as gathered:
+            gathered.write.partitionBy(_PARTITION).parquet(f"{self.path(name)}/{folder}")
         if not (written := self._partition_folders(name, folder)):
             filesystem.remove(self.spark, f"{self.path(name)}/{folder}")
         return written
 
+    @contextmanager
+    def _gathered(self, name: str, placed: DataFrame, key: list[str]) -> Iterator[DataFrame]:
+        """Bring each partition's rows together. Otherwise every task would write a file into every partition.
+
+        Spark ignores a rebalance without adaptive execution, which a stream with state turns off for its batches.
+        Such rows are set down once as they are, and gathered from there in the store's own session.
+        """
+        if _is_adaptive(placed.sparkSession):
+            yield placed.hint("rebalance", _PARTITION)
+            return
+        folder = self._write(name, placed)
+        try:
+            staged = self._scan(name, [folder], placed.schema)
+            if _is_adaptive(self.spark):
+                yield staged.hint("rebalance", _PARTITION)
+            else:
+                yield staged.repartitionByRange(_PARTITION, *key)
+        finally:
+            filesystem.remove(self.spark, f"{self.path(name)}/{folder}")
+
     def _partition_folders(self, name: str, folder: str) -> list[str]:
         children = filesystem.child_names(self.spark, f"{self.path(name)}/{folder}")
         return [f"{folder}/{child}" for child in children if child.startswith(f"{_PARTITION}=")]
@@ -328,6 +349,10 @@ def _new_folder() -> str:
     return f"{_PROCESS}-{uuid.uuid4().hex[:16]}"
 
 
+def _is_adaptive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 def _usual_gap(rows: DataFrame, column: str) -> int:
     """The mean step through the middle half of the distinct ids, so that strays do not count. 0 if there is none."""
     ids = rows.select(column).distinct()
