@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from wagelens.catalog import jobs
+from wagelens.operators.offers import offer_cube
 
 ONE_SCAN_OF_THE_OFFERS = [
     "pay_gap",
@@ -47,6 +48,17 @@ def scans(plans, table):
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plans)
 
 
+def distinct_offers(spark, count):
+    return spark.range(count).selectExpr(
+        "string(id % 14) AS region",
+        "int(id % 1000) AS salary_offer",
+        "string(id) AS job_title",
+        "string(id % 5) AS source",
+        "int(id % 10) AS page",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 100)) AS scraped_at",
+    )
+
+
 @pytest.mark.parametrize("name", ONE_SCAN_OF_THE_OFFERS)
 def test_offers_are_scanned_once_in_the_jvm_without_buffering_groups(plans_of, name):
     plans = plans_of(name)
@@ -84,5 +96,13 @@ def test_downloads_are_scanned_once_and_chosen_without_their_sheets(plans_of, na
     assert not re.search(r"Aggregate.*clean_rows|named_struct\(file_id.*clean_rows, ", plans)
 
 
+def test_the_cube_is_built_in_tasks_sized_by_its_multiplied_rows(spark, capsys):
+    offer_cube(distinct_offers(spark, 1_000_000)).explain()
+    [(tasks, origin)] = re.findall(r"hashpartitioning\(job_title#\d+, (\d+)\), (\w+)", capsys.readouterr().out)
+    assert 8 * 1_000_000 / int(tasks) <= 500_000
+    # Adaptive execution would merge partitions of any other origin again.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 def test_all_batches_of_offers_come_from_one_scan(plans_of):
     assert len(scans(plans_of("merge_wages_by_source"), "job_listings")) == 1

@@ -1,5 +1,6 @@
 """Small general DataFrame helpers."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,6 +14,10 @@ from pyspark.sql.types import StructType
 
 _BROADCAST_ROWS = 100_000
 _SALTS = 1024
+_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 4_000_000
+# Up to this many partitions, Spark by default streams a shuffle to disk. With more, each task sorts its rows first.
+_STREAMED_PARTITIONS = 200
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -65,6 +70,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return placed.join(copies.drop(key), "_slot", how).drop("_slot")
 
 
+def shuffled_by(rows: DataFrame, *keys: Column | str, growth: int = 1) -> DataFrame:
+    """Partition `rows` by `keys`, over enough tasks that each can aggregate its share in memory.
+
+    Spark sizes tasks by compressed bytes, which is too coarse for an aggregation that keeps most of its rows, or
+    that first makes `growth` rows of each. The rows are counted here, so they should be cheap to read.
+    """
+    size = rows.count() * growth
+    usual = min(math.ceil(size / _ROWS_PER_TASK), _STREAMED_PARTITIONS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(usual, math.ceil(size / _MOST_ROWS_PER_TASK), cores), *keys)
+
+
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

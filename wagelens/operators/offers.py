@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.frames import drop_missing, union_all
+from wagelens.frames import drop_missing, shuffled_by, union_all
 from wagelens.functions.numbers import percentage, round_to_int
 from wagelens.functions.periods import month_start, quarter_label, quarter_start
 from wagelens.functions.regions import is_known_region
@@ -175,7 +175,7 @@ def offer_cube(offers: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4, 2 and 1 for a region, portal and quarter that is left out, which tells it from a null
     in the data. Rows are tallied before the cube multiplies them by eight, and are partitioned by the value that is
-    counted, so that the eight copies are merged where they are made.
+    counted, so that the eight copies are merged where they are made. The tasks are sized by the multiplied rows.
     """
     dimensions = ["region", "source", "quarter"]
     cell = ["rolled_up", *dimensions]
@@ -183,8 +183,7 @@ def offer_cube(offers: DataFrame) -> DataFrame:
 
     def cubed(column: str) -> DataFrame:
         return (
-            tally(paid, *dimensions, column)
-            .repartition(column)
+            shuffled_by(materialize(tally(paid, *dimensions, column)), column, growth=8)
             .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
             .withColumns(
                 {
