@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from wagelens.catalog import jobs
-from wagelens.operators.offers import offer_cube
+from wagelens.operators.adverts import advert_spells
+from wagelens.operators.offers import offer_cube, offer_quality
 
 ONE_SCAN_OF_THE_OFFERS = [
     "pay_gap",
@@ -104,5 +105,16 @@ def test_the_cube_is_built_in_tasks_sized_by_its_multiplied_rows(spark, capsys):
     assert origin == "REPARTITION_BY_NUM"
 
 
+@pytest.mark.parametrize("count", [5_000_000, 50_000_000])
+def test_nearly_distinct_offers_are_dealt_into_small_tasks_before_they_are_tallied(spark, capsys, count):
+    offers = distinct_offers(spark, count)
+    for result in (offer_quality(offers, spark.sql("SELECT 'North' AS region")), advert_spells(offers)):
+        result.explain()
+        above_the_offers = capsys.readouterr().out.partition("Range (")[0]
+        first_step = re.findall(r"(?:Exchange|Aggregate).*", above_the_offers)[-1]
+        shuffle = re.match(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", first_step)
+        assert shuffle and count / int(shuffle[1]) <= 500_000
+
+
 def test_all_batches_of_offers_come_from_one_scan(plans_of):
     assert len(scans(plans_of("merge_wages_by_source"), "job_listings")) == 1

@@ -8,7 +8,7 @@ from wagelens.functions.periods import day_of, month_start
 from wagelens.operators.offers import SALARY
 from wagelens.operators.ordered import in_blocks, with_running
 from wagelens.operators.quantiles import BELOW, TOTAL, median
-from wagelens.operators.tallies import COPIES, counted, mean, row_count, tally
+from wagelens.operators.tallies import COPIES, counted, fine_tally, mean, row_count, tally
 
 ADVERT = ["source", "region", "job_title", SALARY]
 
@@ -43,7 +43,7 @@ def advert_spells(offers: DataFrame, max_gap_days: int = 14) -> DataFrame:
 
     Sightings are tallied by day first, so an advert's window holds no more rows than the calendar has days.
     """
-    days = tally(drop_missing(offers, *ADVERT), *ADVERT, day_of("scraped_at").alias("day"))
+    days = fine_tally(drop_missing(offers, *ADVERT).withColumn("day", day_of("scraped_at")), *ADVERT, "day")
     in_time_order = Window.partitionBy(ADVERT).orderBy("day")
     return (
         days.withColumn("gap", F.datediff("day", F.lag("day").over(in_time_order)))

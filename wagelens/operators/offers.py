@@ -9,7 +9,17 @@ from wagelens.functions.periods import month_start, quarter_label, quarter_start
 from wagelens.functions.regions import is_known_region
 from wagelens.functions.salaries import is_plausible
 from wagelens.operators.quantiles import median, ranked
-from wagelens.operators.tallies import COPIES, counted, mean, row_count, sample_stddev, tally, value_count, value_sum
+from wagelens.operators.tallies import (
+    COPIES,
+    counted,
+    fine_tally,
+    mean,
+    row_count,
+    sample_stddev,
+    tally,
+    value_count,
+    value_sum,
+)
 from wagelens.session import materialize
 
 SALARY = "salary_offer"
@@ -209,7 +219,7 @@ def offer_cube(offers: DataFrame) -> DataFrame:
 
 def offer_quality(offers: DataFrame, region_names: DataFrame) -> DataFrame:
     """Per portal and month: the offers that lack a region, a title or a plausible salary, or are repeats."""
-    distinct_rows = tally(offers, "region", SALARY, "job_title", "source", "page", "scraped_at")
+    distinct_rows = fine_tally(offers, "region", SALARY, "job_title", "source", "page", "scraped_at")
     by_region = distinct_rows.groupBy("source", month_start("scraped_at").alias("month_start"), "region").agg(
         row_count().alias(COPIES),
         row_count(F.isnull(SALARY)).alias("missing_salary"),

@@ -8,6 +8,8 @@ lets a job scan the offers once and derive all its figures from the tally.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.frames import shuffled_by
+
 COPIES = "copies"
 
 
@@ -21,6 +23,14 @@ def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return counted(rows).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
 
 
+def fine_tally(rows: DataFrame, *columns: str) -> DataFrame:
+    """`tally` for columns that tell most rows apart. The rows should be cheap to read.
+
+    Aggregating those before the shuffle would save little, and each task would hold its whole input split in memory.
+    """
+    return tally(shuffled_by(rows, *columns), *columns)
+
+
 def row_count(condition: Column | None = None) -> Column:
     """Aggregate over a tally: the number of rows, or of those that meet a condition."""
     copies = F.col(COPIES) if condition is None else F.when(condition, F.col(COPIES))
